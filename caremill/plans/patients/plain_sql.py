@@ -143,3 +143,9 @@ SELECT doc_path, member_id, (n + 9) // 10 AS page_number, ((n - 1) % 10 + 1)::IN
        {_CURSOR}
 FROM ordered o WINDOW page AS (PARTITION BY (n + 9) // 10)
 """
+
+PATIENT_SAME_MEMBER_PAIRS = """
+SELECT a.doc_path, b.doc_path AS other_doc_path, member_id, a.last_name,
+       b.last_name AS other_last_name
+FROM patients a LEFT JOIN patients b USING (member_id)
+"""

@@ -37,7 +37,4 @@ SELECT file_id, line_number,
 FROM ({_STUDENTS}) WHERE line <> '' AND NOT ({_WELL_FORMED})
 """
 
-LATER_STUDENT_LABELS = f"""
-SELECT file_id, line_number, CASE passed WHEN 'yes' THEN 1 WHEN 'no' THEN 0 END AS label
-FROM ({_STUDENTS}) WHERE {_WELL_FORMED} AND arrived_at >= TIMESTAMPTZ '2026-09-01 00:00:00+00'
-"""
+WELL_FORMED_STUDENTS = f"FROM ({_STUDENTS}) WHERE {_WELL_FORMED}"

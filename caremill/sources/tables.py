@@ -5,8 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from caremill.sources.files import FileSystem
 from caremill.sources.schemas import TABLES
 
-# A backlog is worked off in batches of about this size, so a failure repeats little work.
-BATCH_BYTES = 64 * 2**30
+FILE_STREAM_OPTIONS = {
+    # A backlog is worked off in batches of about this size, so a failure repeats little work.
+    "maxBytesPerTrigger": 256 * 2**30,
+    # By default Spark silently skips a file that is a week older than the newest one.
+    "maxFileAge": "36500d",
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,5 +32,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if not FileSystem(spark, path).is_folder(path):
         # A file stream takes a folder or a pattern, so one file is given as a one-choice pattern.
         path = table_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", BATCH_BYTES)
-    return reader.parquet(path)
+    return spark.readStream.schema(TABLES[name]).options(**FILE_STREAM_OPTIONS).parquet(path)

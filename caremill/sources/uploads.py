@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremill.sources.files import FileSystem
-from caremill.sources.tables import BATCH_BYTES, read_table, stream_table
+from caremill.sources.tables import FILE_STREAM_OPTIONS, read_table, stream_table
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -60,7 +60,7 @@ def stream_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     if not folder:
         return stream_table(spark, data_dir, "inbox_files")
     files = spark.readStream.load(
-        folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, maxBytesPerTrigger=BATCH_BYTES
+        folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, **FILE_STREAM_OPTIONS
     )
     return _as_uploads(files, folder)
 

@@ -40,7 +40,7 @@ def refresh_passed_students(change: Transaction, uploads: DataFrame) -> None:
         candidates = candidates.unionByName(loaded.withColumn("is_new", F.lit(0)))
     by_age = candidates.orderBy(F.desc("arrived_at"), F.desc("file_id"), "is_new")
     newest, is_new = materialize_counted(by_age.limit(1), "is_new")
-    if is_new:
+    if is_new or LOADED_CLASS_FILE not in change.store:
         lines = class_files.upload_lines(files.join(F.broadcast(newest), "file_id", "left_semi"))
         change.replace(LOADED_CLASS_FILE, newest.drop("is_new"))
         change.replace(results.PASSED_STUDENTS, results.passed_students(lines, "file_id"))

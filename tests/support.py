@@ -83,3 +83,14 @@ def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str | Path, sql:
     expected = run_sql(data_dir, sql)
     assert actual.schema.names == expected.schema.names
     assert_rows(actual, expected)
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same columns, but computing any row raises an error."""
+    return rows.where("assert_true(rand() < 0, 'made-up failure') IS NULL")
