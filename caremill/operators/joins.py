@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caremill.scratch import materialize_counted
 from caremill.session import task_count
 
 MAX_TILED_KEYS = 10_000
@@ -53,7 +54,9 @@ def tiled_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A tiled join is 'inner' or 'left', not {how!r}.")
-    grids = F.broadcast(_grids(left, right, keys, tile_pairs))
+    grids, tiled_keys = materialize_counted(_grids(left, right, keys, tile_pairs))
+    if not tiled_keys:
+        return lookup(left, right, keys, how)
     tile = [*keys, "_left_slice", "_right_slice"]
     tasks = task_count(left.sparkSession)
     lefts = _deal(left, grids, keys, "_left", "_right").withColumnRenamed("_is_tiled", "_tiled")
@@ -96,7 +99,7 @@ def _deal(
     salt = F.xxhash64(*rows.columns, F.spark_partition_id())
     own_slices, other_slices = (F.coalesce(f"{name}_slices", F.lit(1)) for name in (side, other))
     return (
-        rows.join(grids, list(keys), "left")
+        rows.join(F.broadcast(grids), list(keys), "left")
         .withColumn(f"{side}_slice", F.pmod(salt, own_slices))
         .select(
             *rows.columns,

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caremill.functions.text import normalize_code, path_segment
-from caremill.operators.joins import lookup
 from caremill.operators.versions import newest_versions
 from caremill.plans.gaps.rules import RuleSet
 
@@ -25,7 +24,14 @@ def with_keys(documents: DataFrame) -> DataFrame:
 
 
 def keyed_gaps(care_gaps: DataFrame) -> DataFrame:
-    return with_keys(care_gaps).withColumnRenamed("doc_path", "hcc_path")
+    """Gaps with their keys, and their path as ``hcc_path``.
+
+    A gap without a gap key gets one with a slash in it. Like null, that matches nothing; unlike
+    null, it does not send all such gaps to the same task.
+    """
+    gap_key = F.coalesce("gap_key", F.concat(F.lit("/"), "doc_path"))
+    keyed = with_keys(care_gaps).withColumn("gap_key", gap_key)
+    return keyed.withColumnRenamed("doc_path", "hcc_path")
 
 
 def keyed_diagnoses(gap_diagnoses: DataFrame) -> DataFrame:
@@ -40,7 +46,7 @@ def bucketed_diagnoses(gap_diagnoses: DataFrame, rule_sets: Sequence[RuleSet]) -
         path_segment("doc_path", 5).alias("dx_key"),
         F.col("code").alias("normalized_code"),
         "source_name",
-        *(rules.bucket().alias(f"bucket_{rules.name}") for rules in rule_sets),
+        *(rules.bucket("source_name").alias(f"bucket_{rules.name}") for rules in rule_sets),
     )
 
 
@@ -62,18 +68,18 @@ def selected_codes() -> Column:
     return F.array_distinct(F.transform(F.array_compact("selected_medical_codes"), normalize_code))
 
 
-def with_feedback(gaps: DataFrame, feedback: DataFrame) -> DataFrame:
-    """Add each keyed gap's newest ``feedback``, and ``has_feedback``."""
-    answers = feedback.withColumnsRenamed(
+def with_feedback(gaps: DataFrame, gap_feedback: DataFrame) -> DataFrame:
+    """Add to each keyed gap the feedback that counts for it, if any, and ``has_feedback``."""
+    answers = newest_feedback(gap_feedback).withColumnsRenamed(
         {
             "doc_path": "feedback_path",
             "gap_type": "feedback_gap_type",
             "source_name": "feedback_source",
         }
     )
-    return lookup(gaps, answers, GAP_KEYS).withColumn("has_feedback", F.isnotnull("feedback_path"))
+    answered = gaps.join(answers, list(GAP_KEYS), "left")
+    return answered.withColumn("has_feedback", F.isnotnull("feedback_path"))
 
 
 def answered_gaps(care_gaps: DataFrame, gap_feedback: DataFrame) -> DataFrame:
-    """Every gap with the feedback that counts for it, if any."""
-    return with_feedback(keyed_gaps(care_gaps), newest_feedback(gap_feedback))
+    return with_feedback(keyed_gaps(care_gaps), gap_feedback)

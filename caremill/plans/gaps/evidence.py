@@ -1,7 +1,8 @@
 """The evidence for a gap: its diagnoses, set against the codes that its provider selected.
 
-Diagnoses are reduced to one row per gap before they meet the gaps, and they meet selected codes
-only on equal codes. Nothing multiplies, however many diagnoses or answers one gap has.
+A gap's diagnoses are reduced, before the shuffle, to the distinct pairs of code and source. However
+many rows a gap has, that set is no larger than the code list allows, and no larger than the gap's
+own audit string. Everything else is then worked out within the gap's row.
 """
 
 from collections.abc import Sequence
@@ -9,108 +10,83 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caremill.functions.aggregates import distinct_list
+from caremill.functions.text import normalize_code
 from caremill.operators.joins import lookup
 from caremill.plans.gaps import documents
-from caremill.plans.gaps.documents import GAP_KEYS
-from caremill.plans.gaps.rules import ANY, BUCKETS, MATCHED, RuleSet
+from caremill.plans.gaps.rules import ANY, BUCKETS, MATCHED, RuleSet, flag
 
 # What the audit string shows for a diagnosis without a code or without a source.
 NO_CODE, NO_SOURCE = "No-Code", "No-Source"
 
-COUNTS = (
+EVIDENCE_COLUMNS = (
     "total_feedback_codes_count",
     "matched_codes_count",
     "distinct_sources_matched",
     "dx_source_count",
+    *(flag(bucket, scope) for scope in (MATCHED, ANY) for bucket in BUCKETS),
+    "dx_source_verification",
 )
 
 
-def gaps_with_evidence(
-    care_gaps: DataFrame,
-    gap_diagnoses: DataFrame,
-    gap_feedback: DataFrame,
-    rule_sets: Sequence[RuleSet],
-) -> DataFrame:
-    """Every gap with its feedback, the counts, the audit string and each rule set's flags.
-
-    Spark drops the aggregates that a caller does not select.
-    """
-    diagnoses = documents.keyed_diagnoses(gap_diagnoses)
-    feedback = documents.newest_feedback(gap_feedback)
-    compared = feedback.join(_compare_codes(feedback, diagnoses, rule_sets), list(GAP_KEYS), "left")
-    gaps = documents.with_feedback(documents.keyed_gaps(care_gaps), compared)
-    numbers = [*COUNTS, *(flag for rules in rule_sets for flag in _flag_names(rules))]
-    defaults = {**dict.fromkeys(numbers, 0), "dx_source_verification": f"{NO_CODE} ({NO_SOURCE})"}
-    return lookup(gaps, _summarize(diagnoses, rule_sets), ["gap_key"]).fillna(defaults)
+def with_evidence(answered_gaps: DataFrame, gap_diagnoses: DataFrame) -> DataFrame:
+    """Add the evidence that no rule set affects: the counts, the audit string and the sources."""
+    found = (
+        documents.with_keys(gap_diagnoses)
+        .groupBy("gap_key")
+        .agg(F.collect_set(F.struct("icd_code", "source_name")).alias("diagnoses"))
+    )
+    matched = F.filter(
+        "diagnoses", lambda dx: F.array_contains("selected", normalize_code(dx["icd_code"]))
+    )
+    audit_entries = F.sort_array(F.array_distinct(F.transform("diagnoses", _audit_entry)))
+    return (
+        lookup(answered_gaps.withColumn("selected", documents.selected_codes()), found, ["gap_key"])
+        .withColumn("matched", matched)
+        .withColumns(
+            {
+                "total_feedback_codes_count": _distinct_count(F.col("selected")),
+                "matched_codes_count": _distinct_count(F.transform("matched.icd_code", normalize_code)),
+                "distinct_sources_matched": _distinct_count(F.col("matched.source_name")),
+                "dx_source_count": _distinct_count(F.col("diagnoses.source_name")),
+                "dx_source_verification": F.nvl(
+                    F.array_join(audit_entries, " | "), F.lit(f"{NO_CODE} ({NO_SOURCE})")
+                ),
+            }
+        )
+    )
 
 
 def under(evidence: DataFrame, rules: RuleSet) -> DataFrame:
-    """Read the evidence under one rule set: the credited source, and its flags by plain names."""
-    plain = {flag: flag.removesuffix(f"_{rules.name}") for flag in _flag_names(rules)}
-    credited = evidence.withColumn("hcc_level_source", rules.credited_source())
-    return credited.withColumnsRenamed(plain)
-
-
-def evidence_sheet(evidence: DataFrame, rules: RuleSet) -> DataFrame:
-    """The evidence alone, as an auditor reads it."""
-    flags = [flag.removesuffix(f"_{rules.name}") for flag in _flag_names(rules)]
-    return under(evidence, rules).select("hcc_path", *COUNTS, *flags, "dx_source_verification")
+    """Read the evidence under a rule set: the bucket flags, and ``hcc_level_source``."""
+    scopes = {MATCHED: "matched", ANY: "diagnoses"}
+    buckets = {
+        f"buckets_{scope}": F.nvl(F.transform(f"{column}.source_name", rules.bucket), F.array())
+        for scope, column in scopes.items()
+    }
+    flags = {
+        flag(bucket, scope): F.array_contains(f"buckets_{scope}", bucket).cast("int")
+        for scope in scopes
+        for bucket in BUCKETS
+    }
+    flagged = evidence.withColumns(buckets).withColumns(flags)
+    return flagged.withColumn("hcc_level_source", rules.credit_rule())
 
 
 def rule_shift(evidence: DataFrame, rule_sets: Sequence[RuleSet]) -> DataFrame:
     """How many gaps have each combination of sources and categories under the rule sets."""
-    sources = [rules.credited_source().alias(f"source_{rules.name}") for rules in rule_sets]
+    sources = [f"source_{rules.name}" for rules in rule_sets]
+    for rules, source in zip(rule_sets, sources):
+        evidence = under(evidence, rules).withColumnRenamed("hcc_level_source", source)
     categories = [rules.decision().alias(f"category_{rules.name}") for rules in rule_sets]
     return evidence.groupBy(*sources, *categories).agg(F.count("*").alias("gap_count"))
 
 
-def _flag_names(rules: RuleSet) -> list[str]:
-    return [rules.flag(bucket, scope) for scope in (MATCHED, ANY) for bucket in BUCKETS]
+def _distinct_count(values: Column) -> Column:
+    distinct = F.array_except(values, F.array(F.lit(None)))
+    return F.zeroifnull(F.array_size(distinct)).cast("bigint")
 
 
-def _with_buckets(diagnoses: DataFrame, rule_sets: Sequence[RuleSet]) -> DataFrame:
-    return diagnoses.withColumns({f"bucket_{rules.name}": rules.bucket() for rules in rule_sets})
-
-
-def _flags(rule_sets: Sequence[RuleSet], scope: str) -> list[Column]:
-    return [
-        F.max((F.col(f"bucket_{rules.name}") == bucket).cast("int")).alias(rules.flag(bucket, scope))
-        for rules in rule_sets
-        for bucket in BUCKETS
-    ]
-
-
-def _summarize(diagnoses: DataFrame, rule_sets: Sequence[RuleSet]) -> DataFrame:
-    """Per gap key, what all of its diagnoses show."""
-    code, source = F.nvl("icd_code", F.lit(NO_CODE)), F.nvl("source_name", F.lit(NO_SOURCE))
-    audit_entry = F.concat(code, F.lit(" ("), source, F.lit(")"))
-    return (
-        _with_buckets(diagnoses, rule_sets)
-        .groupBy("gap_key")
-        .agg(
-            F.size(F.collect_set("source_name")).cast("bigint").alias("dx_source_count"),
-            distinct_list(audit_entry, " | ").alias("dx_source_verification"),
-            *_flags(rule_sets, ANY),
-        )
-    )
-
-
-def _compare_codes(
-    feedback: DataFrame, diagnoses: DataFrame, rule_sets: Sequence[RuleSet]
-) -> DataFrame:
-    """Per answered gap, what the diagnoses with a selected code show."""
-    selected = feedback.select(
-        *GAP_KEYS, F.posexplode(documents.selected_codes()).alias("place", "code")
-    )
-    offered = _with_buckets(diagnoses.select("gap_key", "code", "source_name").distinct(), rule_sets)
-    return (
-        lookup(selected, offered.withColumn("matched", F.lit(True)), ["gap_key", "code"])
-        .groupBy(*GAP_KEYS)
-        .agg(
-            (F.max("place") + 1).cast("bigint").alias("total_feedback_codes_count"),
-            F.count_distinct(F.when(F.col("matched"), F.col("place"))).alias("matched_codes_count"),
-            F.count_distinct("source_name").alias("distinct_sources_matched"),
-            *_flags(rule_sets, MATCHED),
-        )
-    )
+def _audit_entry(diagnosis: Column) -> Column:
+    code = F.nvl(diagnosis["icd_code"], F.lit(NO_CODE))
+    source = F.nvl(diagnosis["source_name"], F.lit(NO_SOURCE))
+    return F.concat(code, F.lit(" ("), source, F.lit(")"))

@@ -25,12 +25,13 @@ from caremill.sources.tables import read_table, read_tables
 GAP_TABLES = ("care_gaps", "gap_diagnoses", "gap_feedback")
 
 
-def _evidence(spark: SparkSession, data_dir: str, *rule_sets: RuleSet) -> DataFrame:
-    return evidence.gaps_with_evidence(*read_tables(spark, data_dir, *GAP_TABLES), rule_sets)
+def _evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    gaps, diagnoses, feedback = read_tables(spark, data_dir, *GAP_TABLES)
+    return evidence.with_evidence(documents.answered_gaps(gaps, feedback), diagnoses)
 
 
 def _attribution(spark: SparkSession, data_dir: str, rules: RuleSet) -> DataFrame:
-    credited = evidence.under(_evidence(spark, data_dir, rules), rules)
+    credited = evidence.under(_evidence(spark, data_dir), rules)
     return credited.select("hcc_path", "has_feedback", "hcc_level_source")
 
 
@@ -41,7 +42,7 @@ def _decisions(spark: SparkSession, data_dir: str, config: GapConfig, rules: Rul
 
 def _credited(spark: SparkSession, data_dir: str, config: GapConfig, rules: RuleSet) -> DataFrame:
     sources = RecordSources.read(spark, data_dir)
-    placed = records.placed_evidence(sources, [rules], config.excluded_patients)
+    placed = records.placed_evidence(sources, config.excluded_patients)
     return records.credited_records(placed, rules)
 
 
@@ -79,7 +80,8 @@ def gap_evidence(
     spark: SparkSession, data_dir: str, config: GapConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Show the counts, source flags and audit string on which each gap's credit rests."""
-    return evidence.evidence_sheet(_evidence(spark, data_dir, config.v2), config.v2)
+    flagged = evidence.under(_evidence(spark, data_dir), config.v2)
+    return flagged.select("hcc_path", *evidence.EVIDENCE_COLUMNS)
 
 
 def gap_attribution_v1(
@@ -100,8 +102,7 @@ def gap_rule_shift(
     spark: SparkSession, data_dir: str, config: GapConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Count the gaps that change source or decision when the second rule set replaces the first."""
-    rule_sets = [config.v1, config.v2]
-    return evidence.rule_shift(_evidence(spark, data_dir, *rule_sets), rule_sets)
+    return evidence.rule_shift(_evidence(spark, data_dir), [config.v1, config.v2])
 
 
 def gap_records_v1(
@@ -201,8 +202,7 @@ def report_gap_mix(
 ) -> DataFrame:
     """Break each provider group's workload down into suspected, known and closed gaps."""
     sources = RecordSources.read(spark, data_dir)
-    gaps = documents.keyed_gaps(sources.care_gaps)
-    return reports.gap_mix(records.place(gaps, sources, config.excluded_patients))
+    return reports.gap_mix(records.placed_gaps(sources, config.excluded_patients))
 
 
 def report_suspects_by_source(

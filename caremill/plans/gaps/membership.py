@@ -34,19 +34,14 @@ def attribute_providers(member_providers: DataFrame, providers: DataFrame) -> Da
 def placements(attribution: DataFrame, member_years: DataFrame) -> DataFrame:
     """Per member and year of service, each combination of ``tin`` and ``market``.
 
-    Repeated source rows count as often as they occur, but travel as one row with its ``copies``.
+    A repeated market row counts each time, but travels once, with its number of ``copies``.
     """
-
-    def counted(rows: DataFrame, year: str, value: str) -> DataFrame:
-        known = rows.dropna(subset=["member_id", year]).withColumn("yos", F.col(year).cast("string"))
-        return known.groupBy("member_id", "yos", value).agg(F.count("*").alias(f"{value}_rows"))
-
-    groups = counted(attribution, "attributed_year", "tin")
-    markets = counted(member_years, "payment_year", "market")
-    copies = F.nvl("tin_rows", F.lit(1)) * F.nvl("market_rows", F.lit(1))
-    return groups.join(markets, ["member_id", "yos"], "full").select(
-        "member_id", "yos", "tin", "market", copies.alias("copies")
-    )
+    keys = ["member_id", "year"]
+    groups = attribution.selectExpr("member_id", "attributed_year AS year", "tin")
+    years = member_years.withColumnRenamed("payment_year", "year")
+    markets = years.groupBy(*keys, "market").agg(F.count("*").alias("copies"))
+    both = groups.dropna(subset=keys).join(markets.dropna(subset=keys), keys, "full")
+    return both.selectExpr("member_id", "string(year) AS yos", "tin", "market", "copies")
 
 
 def with_membership(

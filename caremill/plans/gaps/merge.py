@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from caremill.operators.joins import lookup
 from caremill.plans.gaps import documents
 from caremill.plans.gaps.documents import GAP_KEYS
-from caremill.plans.gaps.evidence import gaps_with_evidence
+from caremill.plans.gaps.evidence import under, with_evidence
 from caremill.plans.gaps.rules import RuleSet
 from caremill.scratch import materialize
 from caremill.sources.store import TableStore
@@ -18,13 +18,16 @@ from caremill.sources.store import TableStore
 ATTRIBUTIONS = "gap_attributions"
 
 
-def _attributions(evidence: DataFrame, rules: RuleSet, *carried: str) -> DataFrame:
-    return evidence.select(
+def _attributions(
+    gaps: DataFrame, diagnoses: DataFrame, feedback: DataFrame, rules: RuleSet, *carried: str
+) -> DataFrame:
+    evidence = with_evidence(documents.answered_gaps(gaps, feedback), diagnoses)
+    return under(evidence, rules).select(
         "hcc_path",
         "gap_type",
         "updated_at",
         "feedback_path",
-        rules.credited_source().alias("source"),
+        F.col("hcc_level_source").alias("source"),
         rules.decision().alias("category"),
         *carried,
     )
@@ -38,8 +41,7 @@ def store_attributions(
     rules: RuleSet,
 ) -> None:
     """Compute every gap's credited source and decision, and store them."""
-    evidence = gaps_with_evidence(care_gaps, gap_diagnoses, gap_feedback, [rules])
-    store.replace(ATTRIBUTIONS, _attributions(evidence, rules))
+    store.replace(ATTRIBUTIONS, _attributions(care_gaps, gap_diagnoses, gap_feedback, rules))
 
 
 def merge_feedback(
@@ -58,10 +60,10 @@ def merge_feedback(
     )
     touched_keys = documents.with_keys(touched).select("gap_key").distinct()
     diagnoses = lookup(documents.with_keys(gap_diagnoses), touched_keys, ["gap_key"], "left_semi")
-    evidence = gaps_with_evidence(touched, diagnoses, new_feedback, [rules])
-    updates = materialize(_attributions(evidence, rules, "old_source", "old_category"))
+    old = ("old_source", "old_category")
+    updates = materialize(_attributions(touched, diagnoses, new_feedback, rules, *old))
     with store.transaction() as change:
-        change.upsert(ATTRIBUTIONS, updates.drop("old_source", "old_category"), ["hcc_path"])
+        change.upsert(ATTRIBUTIONS, updates.drop(*old), ["hcc_path"])
     return updates.selectExpr(
         "hcc_path", "old_source", "source AS new_source", "old_category", "category AS new_category"
     ).where("old_source != new_source OR old_category IS DISTINCT FROM new_category")

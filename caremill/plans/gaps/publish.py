@@ -25,9 +25,8 @@ def publish_reports(
 
     The joins run once for both rule sets. Readers see either all new tables or all old ones.
     """
-    rule_sets = [config.v1, config.v2]
-    placed = materialize(records.placed_evidence(sources, rule_sets, config.excluded_patients))
-    first, second = (records.credited_records(placed, rules) for rules in rule_sets)
+    placed = materialize(records.placed_evidence(sources, config.excluded_patients))
+    first, second = (records.credited_records(placed, rules) for rules in (config.v1, config.v2))
     encounters = history.flatten_encounters(member_gaps, config.years)
     with store.transaction() as change:
         written = change.replace_all(

@@ -64,31 +64,27 @@ class RecordSources:
         return cls(*read_tables(spark, data_dir, *(field.name for field in fields(cls))))
 
 
-def place(gaps: DataFrame, sources: RecordSources, excluded_patients: Sequence[str]) -> DataFrame:
-    """Add patient, provider group, market and ``copies`` to keyed gaps."""
+def placed_gaps(sources: RecordSources, excluded_patients: Sequence[str]) -> DataFrame:
+    """Keyed gaps with their patient, provider group, market and ``copies``."""
     attribution = membership.attribute_providers(sources.member_providers, sources.providers)
-    placed = membership.placements(attribution, sources.member_years)
-    names = {"gap_type": "hcc_gap_type", "gap_status": "hcc_gap_status"}
-    named = gaps.withColumns({new: F.col(old) for old, new in names.items()})
-    return membership.with_membership(named, sources.patients, placed, excluded_patients)
+    placements = membership.placements(attribution, sources.member_years)
+    gaps = documents.keyed_gaps(sources.care_gaps)
+    placed = membership.with_membership(gaps, sources.patients, placements, excluded_patients)
+    return placed.selectExpr("*", "gap_type AS hcc_gap_type", "gap_status AS hcc_gap_status")
 
 
 def decision_records(
     sources: RecordSources, rules: RuleSet, excluded_patients: Sequence[str]
 ) -> DataFrame:
     """Records without evidence or a credited source, for reports that need no diagnoses."""
-    gaps = documents.answered_gaps(sources.care_gaps, sources.gap_feedback)
-    return place(gaps.withColumn("decision_category", rules.decision()), sources, excluded_patients)
+    gaps = documents.with_feedback(placed_gaps(sources, excluded_patients), sources.gap_feedback)
+    return gaps.withColumn("decision_category", rules.decision())
 
 
-def placed_evidence(
-    sources: RecordSources, rule_sets: Sequence[RuleSet], excluded_patients: Sequence[str]
-) -> DataFrame:
-    """All the joins behind the records, done once for any number of rule sets."""
-    gaps = evidence.gaps_with_evidence(
-        sources.care_gaps, sources.gap_diagnoses, sources.gap_feedback, rule_sets
-    )
-    return place(gaps, sources, excluded_patients)
+def placed_evidence(sources: RecordSources, excluded_patients: Sequence[str]) -> DataFrame:
+    """All the joins behind the records, which are the same under every rule set."""
+    gaps = documents.with_feedback(placed_gaps(sources, excluded_patients), sources.gap_feedback)
+    return evidence.with_evidence(gaps, sources.gap_diagnoses)
 
 
 def credited_records(placed: DataFrame, rules: RuleSet) -> DataFrame:

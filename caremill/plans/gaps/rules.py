@@ -28,13 +28,13 @@ class RuleSet:
     name: str
     source_buckets: Mapping[str, Sequence[str]]
     decisions: Mapping[str, Sequence[str]]
-    credit_rule: Callable[["RuleSet"], Column]
+    credit_rule: Callable[[], Column]
     record_evidence: Sequence[str] = ()
 
-    def bucket(self) -> Column:
-        """The bucket of ``source_name``, whatever its case."""
+    def bucket(self, source_name: Column | str) -> Column:
+        """The bucket of a source, whatever the case of its name."""
         buckets = {b: [name.lower() for name in names] for b, names in self.source_buckets.items()}
-        return classify(F.lower("source_name"), buckets, "OTHER")
+        return classify(F.lower(source_name), buckets, "OTHER")
 
     def category(self) -> Column:
         """The decision category of ``action_reason``, which must match exactly."""
@@ -44,38 +44,36 @@ class RuleSet:
         """A gap's decision category; null if it has no feedback."""
         return F.when(F.col("has_feedback"), self.category())
 
-    def credited_source(self) -> Column:
-        """The bucket that gets the credit, for gaps that carry this rule set's evidence."""
-        return self.credit_rule(self)
 
-    def flag(self, bucket: str, scope: str) -> str:
-        """The evidence column that is 1 if a diagnosis in ``scope`` falls into ``bucket``."""
-        return f"has_{bucket.lower()}_{scope}_{self.name}"
+def flag(bucket: str, scope: str) -> str:
+    """The evidence column that is 1 if a diagnosis in ``scope`` falls into ``bucket``."""
+    return f"has_{bucket.lower()}_{scope}"
 
-    def first_flagged(self, scope: str, *buckets: str) -> Column:
-        """The first of ``buckets`` that a diagnosis in ``scope`` falls into, else null."""
-        return F.coalesce(*(F.when(F.col(self.flag(b, scope)) == 1, b) for b in buckets))
+
+def _first_flagged(scope: str, *buckets: str) -> Column:
+    """The first of ``buckets`` that a diagnosis in ``scope`` falls into, else null."""
+    return F.coalesce(*(F.when(F.col(flag(bucket, scope)) == 1, bucket) for bucket in buckets))
 
 
 def _has_unsupported_code() -> Column:
     return F.col("matched_codes_count") < F.col("total_feedback_codes_count")
 
 
-def _credit_client_or_vendor(rules: RuleSet) -> Column:
+def _credit_client_or_vendor() -> Column:
     """The client gets the credit unless the vendor added something.
 
     With feedback that takes a selected code without a diagnosis, or a vendor diagnosis among
     several matched sources; a vendor that is the only matched source gets nothing.
     """
     vendor = (
-        F.when(~F.col("has_feedback"), rules.first_flagged(ANY, VENDOR))
+        F.when(~F.col("has_feedback"), _first_flagged(ANY, VENDOR))
         .when(_has_unsupported_code(), VENDOR)
-        .when(F.col("distinct_sources_matched") > 1, rules.first_flagged(MATCHED, VENDOR))
+        .when(F.col("distinct_sources_matched") > 1, _first_flagged(MATCHED, VENDOR))
     )
     return F.coalesce(vendor, F.lit(CLIENT))
 
 
-def _credit_by_precedence(rules: RuleSet) -> Column:
+def _credit_by_precedence() -> Column:
     """The strongest source gets the credit, and the vendor whatever nobody else can claim.
 
     Only the vendor and the client can raise a suspicion. Types are tested as substrings, so
@@ -85,15 +83,15 @@ def _credit_by_precedence(rules: RuleSet) -> Column:
     answered, gap_type = F.col("has_feedback"), F.col("gap_type")
     known, suspect = gap_type.ilike("%known%"), gap_type.ilike("%suspect%")
     confirmed_known = F.coalesce(
-        rules.first_flagged(MATCHED, *all_sources),
-        F.when(F.col("feedback_gap_type").ilike("%known%"), rules.first_flagged(ANY, REGULATOR)),
+        _first_flagged(MATCHED, *all_sources),
+        F.when(F.col("feedback_gap_type").ilike("%known%"), _first_flagged(ANY, REGULATOR)),
     )
     source = (
         F.when(answered & known, confirmed_known)
         .when(answered & suspect & _has_unsupported_code(), VENDOR)
-        .when(answered & suspect, rules.first_flagged(MATCHED, *suspecting))
-        .when(suspect, rules.first_flagged(ANY, *suspecting))
-        .otherwise(rules.first_flagged(ANY, *all_sources))
+        .when(answered & suspect, _first_flagged(MATCHED, *suspecting))
+        .when(suspect, _first_flagged(ANY, *suspecting))
+        .otherwise(_first_flagged(ANY, *all_sources))
     )
     return F.coalesce(source, F.lit(VENDOR))
 

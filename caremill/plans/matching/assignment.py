@@ -55,6 +55,7 @@ def assign_claims(encounters: DataFrame, claims: DataFrame, max_days: int) -> Da
             assigned.append(served)
             visits = lookup(visits, served, ["encounter_id"], "left_anti")
             offers = lookup(offers, served, ["claim_id"], "left_anti")
+        visits = materialize(_in_reach(visits, offers, max_days))
     return encounters.select("encounter_id").join(union_all(assigned), "encounter_id", "left")
 
 
@@ -66,12 +67,9 @@ def _in_reach(rows: DataFrame, others: DataFrame, max_days: int) -> DataFrame:
 
 
 def _in_groups(visits: DataFrame, offers: DataFrame, max_days: int) -> DataFrame:
-    """Encounters and claims that have a possible partner, stacked, with their ``component``."""
-    rows = materialize(
-        _in_reach(visits, offers, max_days).unionByName(
-            _in_reach(offers, visits, max_days).distinct(), allowMissingColumns=True
-        )
-    )
+    """Encounters and the claims within their reach, stacked, with their ``component``."""
+    reachable = _in_reach(offers, visits, max_days).distinct()
+    rows = materialize(visits.unionByName(reachable, allowMissingColumns=True))
     shared_claims = (
         rows.groupBy("claim_id")
         .agg(F.min("member_id").alias("a"), F.max("member_id").alias("last"))

@@ -57,7 +57,7 @@ def match_request(
         "claim_id",
         "claim_dos",
         "provider_name",
-        match_status(ROSTER_NAME_BANDS).alias("match_status"),
+        match_status(threshold_days, ROSTER_NAME_BANDS).alias("match_status"),
         F.col("score").alias("name_fuzzy_score"),
         (~F.col("is_perfect")).alias("review_required"),
     )

@@ -11,7 +11,7 @@ WITH placed AS (
   WHERE service_start_date IS NOT NULL AND CAST(:encounter_dos AS DATE) IS NOT NULL
 ),
 finalists AS (
-  SELECT member_id, claim_dos, is_perfect, is_near, min(claim_id) AS claim_id
+  SELECT member_id, claim_dos, is_perfect, days_diff, min(claim_id) AS claim_id
   FROM placed
   WHERE struct(NOT is_perfect, NOT is_near, days_diff)
       = (SELECT min(struct(NOT is_perfect, NOT is_near, days_diff)) FROM placed)
@@ -22,7 +22,7 @@ rosters AS (
   FROM {member_providers}
   WHERE member_id IN (SELECT member_id FROM finalists)
 )
-SELECT claim_id, claim_dos, provider_name, is_perfect, is_near,
+SELECT claim_id, claim_dos, provider_name, is_perfect, days_diff,
        1 - levenshtein(lower(provider_name), lower(CAST(:provider_name AS STRING)))
          / greatest(length(lower(provider_name)), 1) AS score
 FROM finalists LEFT JOIN rosters USING (member_id)

@@ -33,9 +33,11 @@ def facts_for_each(name: str, values: Column) -> Column:
     return F.transform(F.coalesce(values, F.array()), lambda v: F.concat_ws("=", F.lit(name), v))
 
 
-def facts_for_level(name: str, value: Column, steps: Sequence[float]) -> Column:
+def facts_for_level(column: str, steps: Sequence[int]) -> Column:
     """A fact for each step that a number reaches, so that close numbers share most of theirs."""
-    return facts_for_each(f"{name}>", F.filter(F.lit(list(steps)), lambda step: value >= step))
+    reached = " + ".join(f"if(`{column}` >= {step}, 1, 0)" for step in steps)
+    facts = ", ".join(f"'{column}>={step}'" for step in steps)
+    return F.expr(f"slice(array({facts}), 1, {reached})")
 
 
 def train(examples: DataFrame, model_path: str) -> None:

@@ -53,7 +53,7 @@ def gap_dismissals(
         fact("condition", normalize_name("hcc_description")),
         fact("version", normalize_code("hcc_model_version")),
         facts_for_each("feed", F.col("feeds")),
-        facts_for_level("diagnoses", F.col("diagnoses"), COUNT_STEPS),
+        facts_for_level("diagnoses", COUNT_STEPS),
     )
     decision, year = rules.decision(), F.col("yos")
     return gaps.select(
@@ -66,17 +66,21 @@ def gap_dismissals(
 
 def claim_denials(claims: DataFrame, current_from: date) -> DataFrame:
     """Each claim's newest version by what is known at filing, labelled 1 if it was denied."""
-    stay = F.datediff("service_end_date", "service_start_date")
+    numbers = {
+        **{name: F.array_size(name) for name in CLAIM_LISTS},
+        "days": F.datediff("service_end_date", "service_start_date"),
+        "billed": F.coalesce("billed_amount", "charged_amount"),
+    }
     facts = F.concat(
         *(fact(name, F.col(name)) for name in CLAIM_CODES),
-        *(facts_for_level(name, F.array_size(name), COUNT_STEPS) for name in CLAIM_LISTS),
+        *(facts_for_level(name, COUNT_STEPS) for name in (*CLAIM_LISTS, "days")),
         facts_for_each("visit", F.col("visit_type")),
-        facts_for_level("billed", F.coalesce("billed_amount", "charged_amount"), AMOUNT_STEPS),
-        facts_for_level("days", stay, COUNT_STEPS),
+        facts_for_level("billed", AMOUNT_STEPS),
     )
     # The facts settle the last ties, so that training sees the same rows in every run.
     version = [*CLAIM_VERSION, "allowable", "facts"]
-    return newest_versions(claims.withColumn("facts", facts), ["claim_id"], version).select(
+    described = claims.withColumns(numbers).withColumn("facts", facts)
+    return newest_versions(described, ["claim_id"], version).select(
         "claim_id",
         (~F.col("allowable")).cast("int").alias("label"),
         "facts",
@@ -88,14 +92,13 @@ def student_passes(uploads: DataFrame, current_from: datetime) -> DataFrame:
     """Well-formed student lines by all fields but the last, labelled 1 if the student passed."""
     lines = class_files.upload_lines(class_files.class_uploads(uploads))
     values = {name: strip(class_files.field(name)) for name in class_files.FIELDS[:-1]}
+    numbers = {name: parse_integer(values[name]) for name in STUDENT_NUMBERS}
     facts = [
-        facts_for_level(name, parse_integer(value), COUNT_STEPS)
-        if name in STUDENT_NUMBERS
-        else fact(name, value)
+        facts_for_level(name, COUNT_STEPS) if name in numbers else fact(name, value)
         for name, value in values.items()
     ]
     passed = F.col("passed")
-    return class_files.parse_strictly(lines).select(
+    return class_files.parse_strictly(lines).withColumns(numbers).select(
         "file_id",
         "line_number",
         F.when(passed == "yes", 1).when(passed == "no", 0).alias("label"),

@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from caremill.plans.organisation import hires, loading, staffing
+from caremill.scratch import materialize
+from caremill.session import in_parallel
 from caremill.sources.catalog import Dataset
 from caremill.sources.csv_files import detect_columns
 from caremill.sources.uploads import is_csv, read_uploads
@@ -15,6 +17,11 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [loading.table_rows(uploads, name) for name in names]
 
 
+def _stored_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """For joins that count their inputs first, which would otherwise parse the uploads twice."""
+    return in_parallel(spark, materialize, _tables(spark, data_dir, *names))
+
+
 def org_tables_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load new employee, department and project uploads, and say what became of every upload."""
     report = loading.load_tables(Dataset(spark, output), read_uploads(spark, data_dir))
@@ -80,17 +87,19 @@ def recent_hires_page(
 
 def employees_by_location(spark: SparkSession, data_dir: str, pattern: str = "%Ind%") -> DataFrame:
     """List who works in the locations that match a pattern, and in which department."""
-    return staffing.employees_located(*_tables(spark, data_dir, "employees", "departments"), pattern)
+    tables = _stored_tables(spark, data_dir, "employees", "departments")
+    return staffing.employees_located(*tables, pattern)
 
 
 def employee_project_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the projects that each employee could work on within their department."""
-    return staffing.employee_projects(*_tables(spark, data_dir, *loading.LAYOUTS))
+    return staffing.employee_projects(*_stored_tables(spark, data_dir, *loading.LAYOUTS))
 
 
 def department_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every department's projects, showing also the departments without any."""
-    return staffing.projects_by_department(*_tables(spark, data_dir, "departments", "projects"))
+    tables = _stored_tables(spark, data_dir, "departments", "projects")
+    return staffing.projects_by_department(*tables)
 
 
 def department_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +125,7 @@ def location_budget_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_staffing(spark: SparkSession, data_dir: str, location: str = "India") -> DataFrame:
     """Set the budgets of a location's departments against their people and projects."""
-    return staffing.staffing_at(*_tables(spark, data_dir, *loading.LAYOUTS), location)
+    return staffing.staffing_at(*_stored_tables(spark, data_dir, *loading.LAYOUTS), location)
 
 
 def department_salary_trends(

@@ -50,12 +50,13 @@ def load_tables(dataset: Dataset, uploads: DataFrame) -> DataFrame:
 
     The account is also stored as ``load_report``, where a rejected upload has its ``reason``.
     """
-    accounts = []
-    for table in LAYOUTS:
+
+    def load(table: str) -> DataFrame:
         dataset.create_table(table, f"{table_schema(table)}, line_number int, file_id bigint")
         dataset.append(table, table_rows(unloaded_uploads(uploads, dataset.read(table)), table))
-        accounts.append(_account(uploads, dataset.read(table), table))
-    return dataset.replace("load_report", union_all(accounts))
+        return _account(uploads, dataset.read(table), table)
+
+    return dataset.replace("load_report", union_all(in_parallel(dataset.spark, load, list(LAYOUTS))))
 
 
 def _account(uploads: DataFrame, loaded: DataFrame, table: str) -> DataFrame:

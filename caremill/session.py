@@ -1,7 +1,9 @@
 """The Spark session that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -30,3 +32,10 @@ def task_count(spark: SparkSession) -> int:
     """Tasks for a stage whose cost is in computing, which Spark cannot tell from its bytes."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def in_parallel[T, R](spark: SparkSession, action: Callable[[T], R], items: Sequence[T]) -> list[R]:
+    """Run an action on each item as concurrent Spark jobs, which keeps the cluster full."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [run.result() for run in runs]

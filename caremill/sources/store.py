@@ -8,16 +8,15 @@ make up each table. A failed write leaves the last commit as it was. Nothing is
 import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caremill.scratch import new_folder
+from caremill.session import in_parallel
 from caremill.sources.files import FileSystem
 
 _DELETED = "_deleted"
@@ -128,10 +127,9 @@ class Transaction:
         return self.store.rows(self.tables[name])
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace independent tables with concurrent jobs, which keeps the cluster full."""
-        replace = inheritable_thread_target(self.store.spark)(self.replace)
-        with ThreadPoolExecutor(len(tables)) as pool:
-            return dict(zip(tables, pool.map(replace, tables, tables.values())))
+        """Replace several tables side by side, and return them as written."""
+        written = in_parallel(self.store.spark, lambda item: self.replace(*item), list(tables.items()))
+        return dict(zip(tables, written))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to a table, creating it if needed."""

@@ -26,6 +26,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def spread(table: DataFrame, unique_key: str) -> DataFrame:
+    """Share a table of few files among all cores, before work that costs far more than reading."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table if len(table.inputFiles()) >= cores else table.repartition(cores, unique_key)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a source table as a stream: the rows it has now, then those of each file added."""
     path = table_path(data_dir, name)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremill.sources.files import FileSystem
-from caremill.sources.tables import FILE_STREAM_OPTIONS, read_table, stream_table
+from caremill.sources.tables import FILE_STREAM_OPTIONS, read_table, spread, stream_table
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -48,10 +48,7 @@ def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = _inbox_folder(spark, data_dir)
     if folder:
         return _as_uploads(spark.read.load(folder, "binaryFile", recursiveFileLookup=True), folder)
-    uploads = read_table(spark, data_dir, "inbox_files")
-    cores = spark.sparkContext.defaultParallelism
-    # Parsing costs far more than reading, so a table of few files is spread over all cores first.
-    return uploads if len(uploads.inputFiles()) >= cores else uploads.repartition(cores, "file_id")
+    return spread(read_table(spark, data_dir, "inbox_files"), "file_id")
 
 
 def stream_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame
 from caremill.operators.joins import lookup
 from caremill.operators.versions import superseding
 from caremill.plans.claims.listings import CLAIM_VERSION
-from caremill.plans.matching.best_claim import OWN_MEMBER, match_by_roster_name
-from caremill.scratch import materialize
+from caremill.plans.matching.best_claim import match_by_roster_name
 from caremill.sources.store import Transaction
 
 CURRENT_CLAIMS = "current_claims"
@@ -26,14 +25,9 @@ def append_matches(
     member_providers: DataFrame,
     threshold_days: int,
 ) -> None:
-    """Match a batch of encounters. Claims are scanned once, for the members in the batch."""
+    """Match a batch of encounters with their members' claims, and append the answers."""
     members = encounters.select("member_id").distinct()
-    billed = claims.select("member_id", "claim_id", "service_start_date", "rendering_provider_npi")
-    matches = match_by_roster_name(
-        encounters,
-        materialize(lookup(billed, members, OWN_MEMBER, "left_semi")),
-        member_providers,
-        threshold_days,
-        OWN_MEMBER,
-    )
+    # Cut down first, so that a small batch does not shuffle the whole static tables.
+    theirs = (lookup(rows, members, ["member_id"], "left_semi") for rows in (claims, member_providers))
+    matches = match_by_roster_name(encounters, *theirs, threshold_days, own_member=True)
     change.append(MATCHES, matches)

@@ -32,7 +32,7 @@ def upsert_latest(change: Transaction, feedback: DataFrame, rule_sets: Sequence[
 
 def gap_weights(sources: records.RecordSources, excluded_patients: Sequence[str]) -> DataFrame:
     """How many records each gap has, which is how often a decision on it counts."""
-    placed = records.place(documents.keyed_gaps(sources.care_gaps), sources, excluded_patients)
+    placed = records.placed_gaps(sources, excluded_patients)
     return placed.groupBy(*GAP_KEYS).agg(F.sum("copies").alias("copies"))
 
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from caremill.plans.gaps import evidence, jobs, plain_sql, publish, records, reports
+from caremill.plans.gaps.documents import answered_gaps
 from caremill.plans.gaps.rules import DEFAULT_CONFIG, V1, V2, load_config
 from caremill.sources.store import TableStore
 from caremill.sources.tables import read_table
@@ -43,9 +44,10 @@ def test_each_branch_of_both_rule_sets(spark):
         if answer:
             feedback.append((f"{path}/feedback/0", None, None, answer[1], answer[0]))
         expected.append((path, *credits))
-    tables = map(frame, [spark] * 3, jobs.GAP_TABLES, (gaps, diagnoses, feedback))
-    judged = evidence.gaps_with_evidence(*tables, [V1, V2])
-    assert_rows(judged.select("hcc_path", V1.credited_source(), V2.credited_source()), expected)
+    answered = answered_gaps(frame(spark, "care_gaps", gaps), frame(spark, "gap_feedback", feedback))
+    found = evidence.with_evidence(answered, frame(spark, "gap_diagnoses", diagnoses))
+    first = evidence.under(found, V1).withColumnRenamed("hcc_level_source", "first")
+    assert_rows(evidence.under(first, V2).select("hcc_path", "first", "hcc_level_source"), expected)
 
 
 def test_mappings_and_exclusions_come_from_configuration(spark, odd_dir, tmp_path):

@@ -7,7 +7,15 @@ from random import Random
 import pytest
 
 from caremill.operators import name_search
-from caremill.plans.matching import assignment, best_claim, jobs, plain_sql, provider_names, request
+from caremill.plans.matching import (
+    assignment,
+    best_claim,
+    finalists,
+    jobs,
+    plain_sql,
+    provider_names,
+    request,
+)
 from caremill.sources.tables import read_tables
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_rows, frame, run_sql, source_rows, tuples
@@ -47,7 +55,7 @@ def test_dates_outrank_names_and_band_limits_are_inclusive(spark):
     ]
     encounters = [(n, str(n), DAY, "n", "abcdefghij", "QA") for n in range(len(CONTESTS) + 1)]
     matches = best_claim.match_by_claim_name(
-        frame(spark, "encounters", encounters), frame(spark, "claims", claims), 7, ["member_id"]
+        frame(spark, "encounters", encounters), frame(spark, "claims", claims), 7, own_member=True
     )
     expected = [(n, *outcome) for n, (_, *outcome) in enumerate(CONTESTS)]
     assert_rows(matches.select("encounter_id", "claim_id", "match_status"), expected)
@@ -59,12 +67,19 @@ def test_the_threshold_is_a_parameter(spark, odd_dir):
 
 
 def test_long_rosters_and_large_blocks_change_no_match(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(best_claim, "MAX_POOLED_ROSTER", 3)
-    monkeypatch.setattr(name_search, "NAMES_PER_PACK", 2)
+    monkeypatch.setattr(finalists, "MAX_POOLED_ROSTER", 3)
+    monkeypatch.setattr(name_search, "SMALL_BLOCK", 2)
     matches = jobs.claims_best_match_fuzzy(spark, odd_dir)
     assert_matches_sql(matches, odd_dir, plain_sql.CLAIMS_BEST_MATCH_FUZZY)
 
 
+@pytest.mark.parametrize("few_encounters", [0, 1000], ids=["all searched", "all compared"])
+@pytest.mark.parametrize("job", [jobs.member_best_match_state, jobs.member_best_match_fuzzy])
+def test_searching_and_comparing_agree(spark, odd_dir, monkeypatch, job, few_encounters):
+    monkeypatch.setattr(best_claim, "FEW_ENCOUNTERS", few_encounters)
+    assert_matches_sql(job(spark, odd_dir), odd_dir, getattr(plain_sql, job.__name__.upper()))
+
+
 def test_a_request_gets_the_match_of_the_batch_job(spark, odd_dir):
     encounters = {row["encounter_id"]: row for row in source_rows(odd_dir, "encounters").to_pylist()}
     matches = run_sql(odd_dir, plain_sql.CLAIMS_BEST_MATCH_FUZZY).sort_by("encounter_id").to_pylist()
