@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from caremill.scratch import materialize_counted
 from caremill.session import task_count
 
+TILE_PAIRS = 1_000_000
 MAX_TILED_KEYS = 10_000
 MAX_SLICES = 4096
 REPEATS_PER_CHUNK = 10_000
@@ -38,25 +39,31 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     )
 
 
-def tiled_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    tile_pairs: int = 1_000_000,
+def join_many(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join for keys that may repeat on both sides.
+    """An inner or left join for keys that may repeat on both sides, tiled if any key is heavy."""
+    grids, heavy_keys = materialize_counted(_grids(left, right, keys, TILE_PAIRS))
+    return _join_tiles(left, right, keys, how, grids) if heavy_keys else lookup(left, right, keys, how)
 
-    Such a key can be small in bytes and huge in output, which adaptive execution does not see.
-    Both sides are counted first, and a key with more than ``tile_pairs`` result rows is cut into
-    a grid of tiles: each row falls into one slice of its side and meets every slice of the other.
-    The grids of the ``MAX_TILED_KEYS`` heaviest keys are broadcast; all other keys join untiled.
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_pairs: int) -> DataFrame:
+    """An inner join whose rows are costly to process, spread evenly over all tasks.
+
+    A key that repeats on both sides can be small in bytes and huge in output, which adaptive
+    execution does not see. Both sides are counted first, and a key with more than ``tile_pairs``
+    result rows is cut into a grid: each row falls into one slice of its side and meets every slice
+    of the other. The grids of the ``MAX_TILED_KEYS`` heaviest keys are broadcast; other keys join
+    untiled.
     """
+    return _join_tiles(left, right, keys, "inner", _grids(left, right, keys, tile_pairs))
+
+
+def _join_tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, grids: DataFrame
+) -> DataFrame:
     if how not in ("inner", "left"):
         raise ValueError(f"A tiled join is 'inner' or 'left', not {how!r}.")
-    grids, tiled_keys = materialize_counted(_grids(left, right, keys, tile_pairs))
-    if not tiled_keys:
-        return lookup(left, right, keys, how)
     tile = [*keys, "_left_slice", "_right_slice"]
     tasks = task_count(left.sparkSession)
     lefts = _deal(left, grids, keys, "_left", "_right").withColumnRenamed("_is_tiled", "_tiled")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caremill.operators.joins import lookup, tiled_join
+from caremill.operators.joins import join_many, lookup
 from caremill.operators.ranking import with_position
 
 # The columns that tell which of a claim's versions is the newest, in order of importance.
@@ -20,7 +20,7 @@ def timeline(claims: DataFrame, member_id: str) -> DataFrame:
 
 def with_patients(claims: DataFrame, patients: DataFrame) -> DataFrame:
     """Each claim row with each patient document of its member, or with nulls if there is none."""
-    return tiled_join(
+    return join_many(
         claims.select("claim_id", "member_id", "service_start_date"),
         patients.select("member_id", "doc_path", "first_name", "last_name"),
         ["member_id"],

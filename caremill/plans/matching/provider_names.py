@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from caremill.functions.text import name_similarity, normalize_name
 from caremill.operators.components import with_component
-from caremill.operators.edit_join import near_pairs
+from caremill.operators.edit_join import connecting_pairs, near_pairs
 from caremill.operators.joins import lookup
 from caremill.operators.ranking import first_per_key
 from caremill.scratch import materialize
@@ -58,8 +58,7 @@ def cluster_spellings(claims: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("claim_rows"))
         .dropna()
     )
-    texts = _one_block(spellings, "spelling")
-    links = near_pairs(texts, texts, CLUSTER_CHARS_PER_EDIT).selectExpr("probe a", "entry b")
+    links = connecting_pairs(spellings.toDF("text", "weight"), CLUSTER_CHARS_PER_EDIT)
     clustered = materialize(with_component(spellings, "spelling", links))
     commonest = F.min_by("spelling", F.struct(-F.col("claim_rows"), "spelling"))
     clusters = clustered.groupBy("component").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremill.functions.arrays import has_element
-from caremill.operators.joins import lookup, tiled_join
+from caremill.operators.joins import join_many, lookup
 
 
 def _flagged(pairs: DataFrame, *leading: str) -> DataFrame:
@@ -35,7 +35,7 @@ def member_claims_on_day(encounters: DataFrame, claims: DataFrame) -> DataFrame:
     """Each encounter with each claim of its member on its day, flagged in the same way."""
     keys = ["member_id", "encounter_dos"]
     billed = claims.withColumnRenamed("service_start_date", "encounter_dos")
-    pairs = tiled_join(
+    pairs = join_many(
         encounters.select(*keys, "encounter_id", "encounter_npi").dropna(subset=keys),
         billed.select(*keys, "claim_id", "rendering_provider_npi").dropna(subset=keys),
         keys,

@@ -6,7 +6,7 @@ from importlib.resources import files
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caremill.operators.joins import lookup, tiled_join, union_all
+from caremill.operators.joins import join_many, lookup, union_all
 from caremill.operators.ranking import offset_page
 from caremill.plans.organisation.loading import EMPLOYEE_COLUMNS, LAYOUTS
 from caremill.sources.stored_sql import run_sql_file
@@ -31,7 +31,7 @@ def recent_hires(employees: DataFrame, after: date, size: int, offset: int) -> D
 def employees_located(employees: DataFrame, departments: DataFrame, pattern: str) -> DataFrame:
     """Employees with their department, where its location is like the SQL ``pattern``."""
     located = departments.where(F.col("location").like(pattern))
-    return tiled_join(
+    return join_many(
         employees.select("dept_id", "first_name", "last_name"),
         located.select("dept_id", "dept_name", "location"),
         ["dept_id"],
@@ -40,18 +40,18 @@ def employees_located(employees: DataFrame, departments: DataFrame, pattern: str
 
 def employee_projects(employees: DataFrame, departments: DataFrame, projects: DataFrame) -> DataFrame:
     """Each employee with each project of their department."""
-    named_projects = tiled_join(
+    named_projects = join_many(
         projects.select("dept_id", "proj_name"),
         departments.select("dept_id", "dept_name"),
         ["dept_id"],
     )
     staff = employees.select("dept_id", "emp_id", "first_name", "last_name")
-    return tiled_join(staff, named_projects, ["dept_id"]).drop("dept_id")
+    return join_many(staff, named_projects, ["dept_id"]).drop("dept_id")
 
 
 def projects_by_department(departments: DataFrame, projects: DataFrame) -> DataFrame:
     """Each department with each of its projects, or with nulls if it has none."""
-    return tiled_join(
+    return join_many(
         departments.select("dept_id", "dept_name"),
         projects.select("dept_id", "proj_name", "proj_id"),
         ["dept_id"],
@@ -110,7 +110,7 @@ def staffing_at(
             projects.selectExpr("dept_id", "proj_id AS id", "false AS is_employee"),
         ]
     )
-    held = tiled_join(local, holdings.dropna().distinct(), ["dept_id"], "left")
+    held = join_many(local, holdings.dropna().distinct(), ["dept_id"], "left")
     return (
         held.drop("dept_id")
         .distinct()

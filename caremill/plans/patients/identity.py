@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from caremill.functions.text import normalize_name
 from caremill.operators.components import with_component
-from caremill.operators.joins import lookup, tiled_join
+from caremill.operators.joins import join_many, lookup
 from caremill.scratch import materialize
 
 
@@ -41,6 +41,6 @@ def same_member_documents(patients: DataFrame) -> DataFrame:
     """
     documents = patients.select("member_id", "doc_path", "last_name")
     others = documents.toDF("member_id", "other_doc_path", "other_last_name")
-    return tiled_join(documents, others, ["member_id"], "left").select(
+    return join_many(documents, others, ["member_id"], "left").select(
         "doc_path", "other_doc_path", "member_id", "last_name", "other_last_name"
     )

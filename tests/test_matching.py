@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from caremill.operators import name_search
+from caremill.operators import edit_join, name_search
 from caremill.plans.matching import (
     assignment,
     best_claim,
@@ -68,7 +68,8 @@ def test_the_threshold_is_a_parameter(spark, odd_dir):
 
 def test_long_rosters_and_large_blocks_change_no_match(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(finalists, "MAX_POOLED_ROSTER", 3)
-    monkeypatch.setattr(name_search, "SMALL_BLOCK", 2)
+    monkeypatch.setattr(name_search, "SMALL_BLOCK_COMPARISONS", 20)
+    monkeypatch.setattr(name_search, "SMALL_TOTAL_COMPARISONS", 0)
     matches = jobs.claims_best_match_fuzzy(spark, odd_dir)
     assert_matches_sql(matches, odd_dir, plain_sql.CLAIMS_BEST_MATCH_FUZZY)
 
@@ -160,7 +161,10 @@ def test_an_oversized_member_is_assigned_the_same_across_the_cluster(spark, monk
     assert_rows(assigned, assigned_one_by_one(encounters, claims, 2))
 
 
-def test_name_clusters_equal_comparing_all_pairs(spark):
+@pytest.mark.parametrize("dense_bucket", [3, 1000], ids=["through hubs", "pair by pair"])
+def test_name_clusters_equal_comparing_all_pairs(spark, monkeypatch, dense_bucket):
+    monkeypatch.setattr(edit_join, "DENSE_BUCKET", dense_bucket)
+    monkeypatch.setattr(edit_join, "CHEAP_COMPARISONS_PER_CORE", 0)
     names = mistyped_names(6, 400)
     counts = Counter(filter(None, (name.strip() for name in names)))
     links = [

@@ -67,10 +67,11 @@ def test_lookup_refuses_keys_that_would_hash_differently(spark):
 @pytest.mark.parametrize("tiled_keys", [1, 100])
 def test_tiled_join_equals_a_plain_join(spark, monkeypatch, how, tiled_keys):
     monkeypatch.setattr(joins, "MAX_TILED_KEYS", tiled_keys)
+    monkeypatch.setattr(joins, "TILE_PAIRS", 9)
     lefts = [(1, n) for n in range(30)] + [(2, 0), (3, 0), (None, 0)] + [(4, 0)] * 20
     rights = [(1, 0)] * 30 + [(2, n) for n in range(40)] + [(4, 1), (None, 0), (5, 0)]
     left, right = frame(spark, "key int, a int", lefts), frame(spark, "key int, b int", rights)
-    assert_rows(joins.tiled_join(left, right, ["key"], how, 9), left.join(right, "key", how))
+    assert_rows(joins.join_many(left, right, ["key"], how), left.join(right, "key", how))
 
 
 def test_tiled_join_spreads_one_key_over_the_tasks(spark):
