@@ -38,7 +38,7 @@ FIELD_READERS = {
     "bigint": parse_integer,
     "double": parse_decimal,
     "date": parse_iso_date,
-    "string": lambda text: text,
+    "string": lambda text: F.nullif(text, F.lit("")),
 }
 
 

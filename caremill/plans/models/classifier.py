@@ -41,16 +41,22 @@ def facts_for_level(column: str, steps: Sequence[int]) -> Column:
 
 
 def train(examples: DataFrame, model_path: str) -> None:
-    """Fit logistic regression to the examples that have a ``label``, and save it to a new folder."""
-    labelled = examples.select("facts", "label").dropna(subset="label")
-    size, positives = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if positives in (0, size):
+    """Fit logistic regression to the examples that have a ``label``, and save it to a new folder.
+
+    Equal examples are counted first, so each pass of the fit reads only the distinct ones.
+    """
+    labelled = materialize(examples.dropna(subset="label").groupBy("facts", "label").count())
+    size, outcomes = labelled.agg(F.sum("count"), F.max("label") - F.min("label") + 1).first()
+    if outcomes != 2:
         # One outcome alone teaches nothing; two blank examples give a model that says 0.5.
-        blank = examples.sparkSession.range(2)
-        labelled = blank.selectExpr("CAST(array() AS array<string>) AS facts", "id AS label")
+        blank = "CAST(array() AS array<string>) AS facts"
+        labelled, size = examples.sparkSession.range(2).selectExpr(blank, "id label", "1 count"), 2
     hashing = HashingTF(inputCol="facts", outputCol="features", numFeatures=HASH_BUCKETS, binary=True)
     regression = LogisticRegression(
-        regParam=PRIOR_STRENGTH / max(size, 1), standardization=False, maxIter=MAX_ITERATIONS
+        weightCol="count",
+        regParam=PRIOR_STRENGTH / size,
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
     )
     Pipeline(stages=[hashing, regression]).fit(labelled).save(model_path)
 

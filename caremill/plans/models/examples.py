@@ -52,7 +52,7 @@ def gap_dismissals(
         fact("code", normalize_code("hcc_code")),
         fact("condition", normalize_name("hcc_description")),
         fact("version", normalize_code("hcc_model_version")),
-        facts_for_each("feed", F.col("feeds")),
+        facts_for_each("feed", F.sort_array("feeds")),
         facts_for_level("diagnoses", COUNT_STEPS),
     )
     decision, year = rules.decision(), F.col("yos")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremill.operators.joins import union_all
-from caremill.scratch import work_folder
+from caremill.scratch import materialize, work_folder
 from caremill.session import in_parallel
 from caremill.sources import csv_files
 from caremill.sources.catalog import Dataset
@@ -29,7 +29,12 @@ LAYOUTS = {
     "projects": {"proj_id": "bigint", "proj_name": "string", "dept_id": "bigint"},
 }
 EMPLOYEE_COLUMNS = tuple(LAYOUTS["employees"])
-STAGING = "employees_staging"
+STAGING, LOAD_REPORT = "employees_staging", "load_report"
+
+_REPORT_SCHEMA = """
+    file_id bigint, file_name string, table_name string, data_lines bigint, bad_lines bigint,
+    loaded_rows bigint, reason string
+"""
 
 
 def table_schema(table: str) -> str:
@@ -37,7 +42,7 @@ def table_schema(table: str) -> str:
 
 
 def check_uploads(uploads: DataFrame, table: str) -> DataFrame:
-    """The uploads meant for ``table``, each with its ``records`` and ``problems``."""
+    """The uploads meant for ``table``, checked against its layout."""
     return csv_files.check_csv(uploads.where(is_kind(table)), LAYOUTS[table])
 
 
@@ -47,41 +52,34 @@ def table_rows(uploads: DataFrame, table: str) -> DataFrame:
 
 
 def load_tables(dataset: Dataset, uploads: DataFrame) -> DataFrame:
-    """Add the uploads that the three tables do not hold yet, and account for every upload.
+    """Load new uploads into the three tables, and return ``load_report``.
 
-    The account is also stored as ``load_report``, where a rejected upload has its ``reason``.
+    That table accounts for every upload ever seen, and gives a rejected one its ``reason``.
     """
 
     def load(table: str) -> DataFrame:
         dataset.create_table(table, f"{table_schema(table)}, line_number int, file_id bigint")
-        dataset.append(table, table_rows(unloaded_uploads(uploads, dataset.read(table)), table))
-        return _account(uploads, dataset.read(table), table)
-
-    return dataset.replace("load_report", union_all(in_parallel(dataset.spark, load, list(LAYOUTS))))
-
-
-def _account(uploads: DataFrame, loaded: DataFrame, table: str) -> DataFrame:
-    """Lines and rows per upload. One that loaded did so whole, so only the others are parsed."""
-    counts = loaded.groupBy("file_id").agg(F.count("*").alias("loaded_rows"))
-    counted = uploads.join(counts, "file_id", "left").fillna({"loaded_rows": 0})
-    unexplained = F.when(F.col("loaded_rows") == 0, F.col("content")).otherwise("")
-    return check_uploads(counted.withColumn("content", unexplained), table).select(
-        "file_id",
-        "file_name",
-        F.lit(table).alias("table_name"),
-        (F.col("loaded_rows") + F.size("records")).alias("data_lines"),
-        F.size("problems").cast("bigint").alias("bad_lines"),
-        "loaded_rows",
-        F.get("problems", 0).alias("reason"),
+        checked = materialize(check_uploads(unloaded_uploads(uploads, reported), table))
+        # A run that stopped before its report may have loaded some of these already.
+        dataset.append(table, accepted_records(unloaded_uploads(checked, dataset.read(table))))
+        counts = dataset.read(table).groupBy("file_id").agg(F.count("*").alias("loaded_rows"))
+        verdicts = checked.dropna(subset="data_lines").withColumn("table_name", F.lit(table))
+        return verdicts.join(counts, "file_id", "left").fillna({"loaded_rows": 0})
+
+    dataset.create_table(LOAD_REPORT, _REPORT_SCHEMA)
+    reported = dataset.read(LOAD_REPORT)
+    accounts = union_all(
+        account.select(reported.columns) for account in in_parallel(dataset.spark, load, list(LAYOUTS))
     )
+    dataset.append(LOAD_REPORT, accounts)
+    return dataset.read(LOAD_REPORT)
 
 
 def export_employee_uploads(uploads: DataFrame) -> str:
     """Write the accepted employee uploads to a work folder of CSV files, and return its path."""
     folder = work_folder(uploads.sparkSession)
-    checked = check_uploads(uploads.withColumn("text", F.col("content")), "employees")
-    has_rows = (F.size("problems") == 0) & (F.size("records") > 0)
-    accepted = checked.select(F.explode(F.when(has_rows, F.array("text"))).alias("content"))
+    accepted_ids = table_rows(uploads, "employees").select("file_id").distinct()
+    accepted = uploads.where(is_kind("employees")).join(accepted_ids, "file_id", "left_semi")
     csv_files.export_csv_folder(accepted, folder, EMPLOYEE_COLUMNS)
     return folder
 

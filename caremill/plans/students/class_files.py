@@ -7,7 +7,8 @@ from caremill.functions.parsing import parse_integer
 from caremill.functions.text import strip
 from caremill.scratch import work_folder
 from caremill.sources.csv_files import export_csv_folder
-from caremill.sources.uploads import content_lines, is_csv, is_kind
+from caremill.sources.lines import numbered_lines
+from caremill.sources.uploads import is_csv, is_kind
 
 # The fields of a class file, in order.
 FIELDS = """
@@ -31,9 +32,7 @@ def export_class_uploads(uploads: DataFrame) -> str:
 
 def upload_lines(uploads: DataFrame) -> DataFrame:
     """Each ``line`` below an upload's header, with its ``line_number``."""
-    kept = uploads.drop("content").columns
-    lines = uploads.select(*kept, F.posexplode(content_lines()).alias("index", "line"))
-    return lines.where("index > 0").select(*kept, (F.col("index") + 1).alias("line_number"), "line")
+    return numbered_lines(uploads).where("line_number > 1")
 
 
 def field(name: str) -> Column:

@@ -45,9 +45,12 @@ class Dataset:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Create the table or replace its rows and columns. The old rows stay if the write fails."""
-        self._store.replace(table, rows)
         name = self.full_name(table)
-        if self.spark.catalog.tableExists(name) and self.read(table).dtypes == rows.dtypes:
+        exists = self.spark.catalog.tableExists(name)
+        if exists and self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table; replacing it would delete its files.")
+        self._store.replace(table, rows)
+        if exists and self.read(table).dtypes == rows.dtypes:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION ?", [self._folder(table)])
         else:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")

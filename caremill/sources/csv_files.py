@@ -1,16 +1,13 @@
-"""CSV: checked against a declared schema, read with inferred types, or read as raw lines.
-
-An upload is accepted or rejected whole. Its lines stay in an array on its own row until that is
-decided, so loading needs neither a shuffle nor a second scan.
-"""
+"""CSV: checked against a declared schema, read with inferred types, or read as raw lines."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremill.functions.parsing import FIELD_READERS, narrowest_type
-from caremill.sources.uploads import content_lines
+from caremill.sources.lines import check_lines, numbered_lines
 
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED_FIELD}|[^,"]*+)'
@@ -33,56 +30,54 @@ def split_fields(line: Column) -> Column:
 
 
 def check_csv(uploads: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Parse each upload's data lines against ``columns``, a mapping of names to types.
+    """Check uploads, as ``check_lines`` does, against a mapping of column names to types.
 
-    ``content`` is replaced by ``records``, the typed lines with their ``line_number``, and by
-    ``problems``, a message for each bad line. The header and empty lines are skipped, fields are
-    taken by position, and empty fields are null.
+    The header and empty lines are skipped, fields are taken by position, and empty fields are
+    null. A record also has its ``line_number``.
     """
 
-    def split(line: Column, index: Column) -> Column:
-        parts = F.struct(
-            (index + 1).alias("number"),
-            (~line.contains('"') | line.rlike(_WELL_QUOTED_LINE)).alias("well_quoted"),
-            split_fields(line).alias("fields"),
-        )
-        return F.when((index > 0) & (line != ""), parts)
+    def split(line: Column) -> Column:
+        text = line["text"]
+        well_quoted = ~text.contains('"') | text.rlike(_WELL_QUOTED_LINE)
+        parts = [well_quoted.alias("well_quoted"), split_fields(text).alias("fields")]
+        return F.struct(line["number"].alias("number"), *parts)
 
-    def read(line: Column) -> Column:
+    def typed(line: Column) -> Column:
+        fields = line["fields"]
         values = [
-            FIELD_READERS[kind](F.nullif(F.get(line["fields"], place), F.lit(""))).alias(name)
+            FIELD_READERS[kind](F.get(fields, place)).alias(name)
             for place, (name, kind) in enumerate(columns.items())
         ]
-        return F.struct(*values, line["number"].alias("line_number"))
+        return line.withField("record", F.struct(*values, line["number"].alias("line_number")))
 
-    def problem(line: Column, index: Column) -> Column:
-        record = F.get("records", index)
-        message = F.when(~line["well_quoted"], "misplaced quote").when(
-            F.size(line["fields"]) != len(columns), f"expected {len(columns)} fields"
-        )
+    def judged(line: Column) -> Column:
+        fields, record = line["fields"], line["record"]
+        problem = F.when(~line["well_quoted"], "misplaced quote")
+        problem = problem.when(F.size(fields) != len(columns), f"expected {len(columns)} fields")
         for place, (name, kind) in enumerate(columns.items()):
-            unreadable = record[name].isNull() & (F.get(line["fields"], place) != "")
-            message = message.when(unreadable, f"{name} is not a {kind}")
-        return F.concat(F.lit("line "), line["number"].cast("string"), F.lit(": "), message)
-
-    return (
-        uploads.withColumn("lines", F.filter(F.transform(content_lines(), split), F.isnotnull))
-        .withColumn("records", F.transform("lines", read))
-        .withColumn("problems", F.filter(F.transform("lines", problem), F.isnotnull))
-        .drop("content", "lines")
-    )
+            if kind != "string":
+                unreadable = F.isnull(record[name]) & (F.get(fields, place) != "")
+                problem = problem.when(unreadable, f"{name} is not a {kind}")
+        return line.withField("problem", problem).dropFields("fields")
+
+    def read(lines: Column) -> Column:
+        data = F.filter(lines, lambda line: (line["number"] > 1) & (line["text"] != ""))
+        return reduce(F.transform, (split, typed, judged), data)
+
+    return check_lines(uploads, read)
 
 
 def detect_columns(uploads: DataFrame) -> DataFrame:
     """Each upload's header fields, with the type and number of the values below them."""
-    files = uploads.select("file_id", content_lines().alias("lines"))
-    header = F.get("lines", 0)
-    lines = files.select(
-        "file_id", "lines", F.when(header != "", split_fields(header)).alias("names")
-    ).select("file_id", "names", F.posexplode("lines").alias("index", "line"))
-    cells = lines.select(
-        "file_id", "names", F.when(F.col("index") > 0, split_fields(F.col("line"))).alias("fields")
-    ).select("file_id", "fields", F.posexplode("names").alias("place", "column_name"))
+    header = F.regexp_extract("content", r"\A(?:[^\r\n]++|\r(?!\n))*+", 0)
+    named = uploads.withColumn("names", split_fields(F.nullif(header, F.lit(""))))
+    fields = F.when(F.col("line_number") > 1, split_fields(F.col("line")))
+    cells = (
+        numbered_lines(named)
+        .withColumn("fields", fields)
+        .select("file_id", "fields", F.posexplode_outer("names").alias("place", "column_name"))
+        .dropna(subset="place")
+    )
     values = cells.select(
         "file_id",
         (F.col("place") + 1).alias("position"),

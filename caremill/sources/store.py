@@ -6,10 +6,11 @@ make up each table. A failed write leaves the last commit as it was. Nothing is
 """
 
 import json
+import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from caremill.scratch import new_folder
 from caremill.session import in_parallel
 from caremill.sources.files import FileSystem
 
+# Appended folders are merged to keep their number down, but not once they are this large.
+LARGE_FOLDER_BYTES = 2**30
+
 _DELETED = "_deleted"
 
 
@@ -133,28 +137,34 @@ class Transaction:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to a table, creating it if needed."""
-        table = self._table_for(name, rows, keys=())
-        self.tables[name] = TableState(table.schema, [*table.folders, self._write(name, rows)])
+        self._add(name, self._table_for(name, rows, keys=()), rows)
 
     def upsert(
         self, name: str, rows: DataFrame, keys: Sequence[str], deleted: DataFrame | None = None
     ) -> None:
-        """Insert or replace ``rows`` and remove the ``deleted`` keys. Give each key at most once.
+        """Insert or replace ``rows`` and remove the ``deleted`` keys, writing only those changes.
 
-        Only the changes are written. They are folded into an older folder once they have grown as
-        large as it, so a row is rewritten, and a reader opens folders, logarithmically often.
+        Give each key at most once.
         """
         table = self._table_for(name, rows, keys)
         if deleted is not None:
             marks = deleted.select(*keys, F.lit(True).alias(_DELETED))
             rows = rows.unionByName(marks, allowMissingColumns=True)
+        self._add(name, table, rows)
+
+    def _add(self, name: str, table: TableState, rows: DataFrame) -> None:
+        """Write one more folder, and fold it into older ones that are at most twice as large.
+
+        So a row is rewritten, and a reader opens folders, only logarithmically often.
+        """
+        limit = math.inf if table.keys else LARGE_FOLDER_BYTES
         kept, folded = list(table.folders), [self._write(name, rows)]
-        while kept and self._bytes(kept[-1:]) <= self._bytes(folded):
+        while kept and self._bytes(kept[-1:]) <= min(2 * self._bytes(folded), limit):
             folded.insert(0, kept.pop())
         if len(folded) > 1:
-            merged = self.store.rows(TableState(table.schema, folded, keys), bool(kept))
-            folded = [self._write(name, merged)]
-        self.tables[name] = TableState(table.schema, kept + folded, keys)
+            merged = self.store.rows(replace(table, folders=folded), keep_deletions=bool(kept))
+            folded = [self._write(name, merged.hint("rebalance"))]
+        self.tables[name] = replace(table, folders=kept + folded)
 
     def _table_for(self, name: str, rows: DataFrame, keys: Sequence[str]) -> TableState:
         table = self.tables.get(name) or TableState(rows.schema.jsonValue(), [])
@@ -163,7 +173,7 @@ class Transaction:
             raise ValueError(f"Table {name} has the columns {stored}, not {dict(rows.dtypes)}.")
         if table.keys and list(table.keys) != list(keys):
             raise ValueError(f"Table {name} takes only upserts by {list(table.keys)}.")
-        return table
+        return replace(table, keys=keys)
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}/{self.store.version + 1:012d}-{uuid.uuid4().hex[:12]}"

@@ -21,11 +21,6 @@ def is_csv() -> Column:
     return F.col("file_name").endswith(".csv")
 
 
-def content_lines() -> Column:
-    """An upload's lines, which end in LF or CRLF."""
-    return F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
-
-
 def _as_uploads(files: DataFrame, folder: str) -> DataFrame:
     """A file's id is a hash of its name and time, so it is the same in every run."""
     file_name = F.substr("path", F.lit(len(folder) + 2))
@@ -63,16 +58,16 @@ def stream_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accepted_records(checked: DataFrame) -> DataFrame:
-    """The ``records`` of the checked uploads that have no ``problems``, with their ``file_id``.
+    """The ``records`` of checked uploads as rows, each with its ``file_id``.
 
-    The test sits inside the generator: as a filter, Spark would push it down and parse twice.
+    Given a bare column, Spark would add a filter for empty arrays, and parse once more for that.
     """
-    return checked.select(F.inline(F.when(F.size("problems") == 0, F.col("records"))), "file_id")
+    return checked.select(F.inline(F.coalesce("records", F.array())), "file_id")
 
 
 def rejected_uploads(checked: DataFrame) -> DataFrame:
-    """The checked uploads that have ``problems``, with the first one as the ``reason``."""
-    reason = F.explode(F.slice("problems", 1, 1)).alias("reason")
+    """The checked uploads that were rejected, with the ``reason``."""
+    reason = F.explode(F.array_compact(F.array("reason"))).alias("reason")
     return checked.select("file_id", "file_name", reason)
 
 

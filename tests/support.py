@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import UTC, datetime
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from caremill.cli import JOBS
 from caremill.sources.schemas import TABLES
 
 
@@ -43,6 +45,12 @@ def source_rows(data_dir: str, table: str) -> pa.Table:
     return pq.read_table(f"{data_dir}/{table}.parquet")
 
 
+def sql_of_job(name: str) -> str | None:
+    """The statement of the job's name in the ``plain_sql`` module beside it, if there is one."""
+    module = import_module(JOBS[name].__module__.removesuffix("jobs") + "plain_sql")
+    return getattr(module, name.upper(), None)
+
+
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the source tables in a folder."""
     with duckdb.connect() as connection:

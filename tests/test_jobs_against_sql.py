@@ -1,19 +1,11 @@
 """Every job that has a plain SQL statement of the same name returns the same rows as that."""
 
-from importlib import import_module
-from importlib.util import find_spec
-
 import pytest
 
 from caremill.cli import JOBS
-from tests.support import assert_matches_sql
-
-
-def plain_sql(name: str) -> str | None:
-    module = JOBS[name].__module__.removesuffix("jobs") + "plain_sql"
-    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
+from tests.support import assert_matches_sql, sql_of_job
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if plain_sql(name)])
+@pytest.mark.parametrize("name", [name for name in JOBS if sql_of_job(name)])
 def test_job_agrees_with_plain_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, plain_sql(name))
+    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, sql_of_job(name))

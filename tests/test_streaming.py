@@ -5,31 +5,22 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from caremill.plans.claims import plain_sql as claims_sql
-from caremill.plans.gaps import plain_sql as gaps_sql
-from caremill.plans.matching import plain_sql as matching_sql
 from caremill.plans.organisation import hires
-from caremill.plans.organisation import plain_sql as organisation_sql
-from caremill.plans.patients import plain_sql as patients_sql
-from caremill.plans.students import plain_sql as students_sql
 from caremill.sources.store import TableStore
 from caremill.streaming import jobs
-from tests.support import add_rows, assert_matches_sql, assert_rows, source_rows, utc
+from tests.support import add_rows, assert_matches_sql, assert_rows, source_rows, sql_of_job, utc
 from tests.test_uploads import student
 
-STREAMS = [
-    (jobs.stream_employee_dedupe_append, "inbox_files", organisation_sql.LATEST_RECORD_PER_FILE),
-    (jobs.stream_latest_hire_append, "inbox_files", organisation_sql.LATEST_HIRE_PER_FILE),
-    (jobs.stream_students_refresh, "inbox_files", students_sql.PASSED_IN_NEWEST_FILE),
-    (jobs.stream_latest_feedback, "gap_feedback", gaps_sql.LATEST_FEEDBACK),
-    (jobs.stream_provider_scorecard, "gap_feedback", gaps_sql.REPORT_PROVIDER_SCORECARD),
-    (jobs.stream_claims_upsert, "claims", claims_sql.CURRENT_CLAIMS),
-    (jobs.stream_encounter_matching, "encounters", matching_sql.MEMBER_BEST_MATCH_FUZZY),
-    (jobs.stream_patient_changes, "patient_requests", patients_sql.PATIENTS_AFTER_ALL_CHANGES),
-]
-each_stream = pytest.mark.parametrize(
-    "job, table, sql", STREAMS, ids=[job.__name__ for job, *_ in STREAMS]
-)
+STREAMED_TABLES = {
+    "stream_employee_dedupe_append": "inbox_files",
+    "stream_latest_hire_append": "inbox_files",
+    "stream_students_refresh": "inbox_files",
+    "stream_latest_feedback": "gap_feedback",
+    "stream_provider_scorecard": "gap_feedback",
+    "stream_claims_upsert": "claims",
+    "stream_encounter_matching": "encounters",
+    "stream_patient_changes": "patient_requests",
+}
 
 
 def forget_batch(output, batch_id: int) -> None:
@@ -38,13 +29,8 @@ def forget_batch(output, batch_id: int) -> None:
         record.unlink()
 
 
-@each_stream
-def test_stream_reaches_the_batch_result(spark, sample_dir, job, table, sql):
-    assert_matches_sql(job(spark, sample_dir), sample_dir, sql)
-
-
-@each_stream
-def test_order_batches_restarts_and_replays_do_not_matter(spark, odd_dir, tmp_path, job, table, sql):
+@pytest.mark.parametrize("name, table", STREAMED_TABLES.items())
+def test_order_batches_restarts_and_replays_do_not_matter(spark, odd_dir, tmp_path, name, table):
     data_dir, output = tmp_path / "data", tmp_path / "output"
     shutil.copytree(odd_dir, data_dir, ignore=shutil.ignore_patterns(f"{table}.parquet"))
     rows, random = source_rows(odd_dir, table), Random(1)
@@ -55,11 +41,11 @@ def test_order_batches_restarts_and_replays_do_not_matter(spark, odd_dir, tmp_pa
     ]
     for number in range(3):
         add_rows(data_dir, table, rows.filter([delivery == number for delivery in deliveries]))
-        result = job(spark, str(data_dir), str(output))
+        result = getattr(jobs, name)(spark, str(data_dir), str(output))
         if number == 1:
             forget_batch(output, number)
     assert TableStore(spark, output).last_batch_id == 2
-    assert_matches_sql(result, odd_dir, sql)
+    assert_matches_sql(result, odd_dir, sql_of_job(name))
 
 
 def upload(data_dir, name: str, text: str, second: int) -> None:

@@ -2,11 +2,21 @@ from datetime import date
 
 import pytest
 
+from caremill.cli import JOBS
 from caremill.plans.organisation import jobs, loading, plain_sql
 from caremill.plans.students import jobs as students
 from caremill.plans.students.class_files import FIELDS
+from caremill.sources import lines
 from caremill.sources.catalog import Dataset
-from tests.support import assert_matches_sql, assert_rows, executed_plan, frame, run_sql, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    executed_plan,
+    frame,
+    run_sql,
+    sql_of_job,
+    tuples,
+)
 
 # Deliberately faulty lines, made up for the test, each with the reason it is rejected for.
 FAULTS = {
@@ -27,8 +37,8 @@ def employee_uploads(spark, *contents):
 
 def test_one_bad_line_rejects_its_file_with_a_reason(spark):
     uploads = employee_uploads(spark, *(f"header\n,,,,,\r\n\n{line}" for line in FAULTS))
-    problems = loading.check_uploads(uploads, "employees").select("file_id", "problems")
-    assert_rows(problems, [(n, [f"line 4: {reason}"]) for n, reason in enumerate(FAULTS.values())])
+    reasons = loading.check_uploads(uploads, "employees").select("file_id", "reason")
+    assert_rows(reasons, [(n, f"line 4: {reason}") for n, reason in enumerate(FAULTS.values())])
     assert loading.table_rows(uploads, "employees").isEmpty()
 
 
@@ -39,6 +49,21 @@ def test_quotes_are_honoured_and_nothing_is_shuffled(spark):
     assert "Exchange" not in executed_plan(rows)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "org_tables_load",
+        "employee_nth_record",
+        "upload_schema_detect",
+        "claims_jsonl_load",
+        "students_dropped_lines",
+    ],
+)
+def test_cutting_uploads_into_pieces_changes_nothing(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(lines, "PIECE_BYTES", 120)
+    assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, sql_of_job(name))
+
+
 def test_a_second_load_adds_nothing_and_reports_the_same(spark, odd_dir, tmp_path):
     jobs.org_tables_load(spark, odd_dir, tmp_path)
     assert_matches_sql(jobs.org_tables_load(spark, odd_dir, tmp_path), odd_dir, plain_sql.ORG_TABLES_LOAD)
