@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremill.operators.joins import lookup
-from caremill.scratch import materialize_counted
+from caremill.scratch import materialize
 
 # Under one ordering a star closes in two passes; a new ordering now and then breaks up chains.
 PASSES_PER_ORDERING = 4
@@ -23,8 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for number in count():
-        edges, edge_count = materialize_counted(_simplified(edges))
-        if not edge_count:
+        edges = materialize(_simplified(edges))
+        if edges.isEmpty():
             break
         merge = _merge_into_neighbours(edges, seed=number // PASSES_PER_ORDERING)
         merges.append(merge)

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caremill.scratch import materialize_counted
+from caremill.scratch import materialize
 from caremill.session import task_count
 
 TILE_PAIRS = 1_000_000
@@ -43,8 +43,10 @@ def join_many(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner or left join for keys that may repeat on both sides, tiled if any key is heavy."""
-    grids, heavy_keys = materialize_counted(_grids(left, right, keys, TILE_PAIRS))
-    return _join_tiles(left, right, keys, how, grids) if heavy_keys else lookup(left, right, keys, how)
+    grids = materialize(_grids(left, right, keys, TILE_PAIRS))
+    if grids.isEmpty():
+        return lookup(left, right, keys, how)
+    return _join_tiles(left, right, keys, how, grids)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_pairs: int) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from caremill.operators.joins import lookup
 from caremill.operators.ranking import with_position
-from caremill.scratch import materialize_counted
+from caremill.scratch import materialize_summed
 
 POSITIONS_PER_CHUNK = 1_000_000
 
@@ -24,12 +24,11 @@ def pair_in_order(takers: DataFrame, offers: DataFrame, group: Sequence[str]) ->
     queue = with_position(takers, ["taker"], within=group)
     lined_up = with_position(offers, ["item"], within=group)
     shared = offers.groupBy("item").count().where(F.col("count") > 1)
-    contested, undecided = materialize_counted(
-        lookup(lined_up, shared, ["item"], "left_semi").withColumn("lost", F.lit(0))
-    )
-    if undecided:
-        while undecided:
-            contested, undecided = materialize_counted(_decide(contested, queue, group), "changed")
+    contested = materialize(lookup(lined_up, shared, ["item"], "left_semi"))
+    if not contested.isEmpty():
+        contested, changes = contested.withColumn("lost", F.lit(0)), 1
+        while changes:
+            contested, changes = materialize_summed(_decide(contested, queue, group), "changed")
         kept = offers.join(contested.where("lost = 1"), [*group, "item"], "left_anti")
         lined_up = with_position(kept, ["item"], within=group)
     return queue.join(lined_up, [*group, "position"]).select("taker", "item")

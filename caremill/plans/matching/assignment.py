@@ -21,7 +21,7 @@ from caremill.operators.joins import lookup, union_all
 from caremill.operators.nearest_days import nearest_days
 from caremill.operators.pairing import pair_in_order
 from caremill.plans.matching import greedy
-from caremill.scratch import materialize, materialize_counted
+from caremill.scratch import materialize
 
 MAX_ROWS_IN_TASK = 200_000
 
@@ -43,9 +43,9 @@ def assign_claims(encounters: DataFrame, claims: DataFrame, max_days: int) -> Da
     for days in range(max_days + 1):
         rows = _in_groups(visits, offers, max_days)
         sizes = rows.groupBy("component").count()
-        oversized, any_oversized = materialize_counted(sizes.where(F.col("count") > MAX_ROWS_IN_TASK))
+        oversized = materialize(sizes.where(F.col("count") > MAX_ROWS_IN_TASK))
         assigned.append(_settle_in_tasks(lookup(rows, oversized, ["component"], "left_anti"), stages))
-        if not any_oversized:
+        if oversized.isEmpty():
             break
         rest = lookup(rows, oversized, ["component"], "left_semi").drop("component")
         visits = rest.where(F.isnull("claim_id")).drop("claim_id")

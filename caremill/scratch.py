@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremill.sources.files import FileSystem
@@ -57,12 +57,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_counted(rows: DataFrame, weight: str | None = None) -> tuple[DataFrame, float]:
-    """``materialize``, with the rows counted, or their ``weight`` summed, as they are written."""
-    written = Observation()
-    total = F.sum(weight) if weight else F.count("*")
-    copy = materialize(rows.observe(written, total.alias("total")))
-    return copy, written.get["total"] or 0
+def materialize_summed(rows: DataFrame, column: str) -> tuple[DataFrame, float]:
+    """``materialize``, with the sum of one column, by which a caller can choose its next step."""
+    copy = materialize(rows)
+    return copy, copy.agg(F.sum(column)).first()[0] or 0
 
 
 @contextmanager

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from caremill.plans.organisation import hires, loading
 from caremill.plans.students import class_files, results
-from caremill.scratch import materialize, materialize_counted
+from caremill.scratch import materialize, materialize_summed
 from caremill.sources.store import Transaction
 from caremill.sources.uploads import accepted_records, rejected_uploads
 
@@ -39,7 +39,7 @@ def refresh_passed_students(change: Transaction, uploads: DataFrame) -> None:
         loaded = change.store.read(LOADED_CLASS_FILE)
         candidates = candidates.unionByName(loaded.withColumn("is_new", F.lit(0)))
     by_age = candidates.orderBy(F.desc("arrived_at"), F.desc("file_id"), "is_new")
-    newest, is_new = materialize_counted(by_age.limit(1), "is_new")
+    newest, is_new = materialize_summed(by_age.limit(1), "is_new")
     if is_new or LOADED_CLASS_FILE not in change.store:
         lines = class_files.upload_lines(files.join(F.broadcast(newest), "file_id", "left_semi"))
         change.replace(LOADED_CLASS_FILE, newest.drop("is_new"))

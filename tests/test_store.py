@@ -94,7 +94,7 @@ def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
     earlier = scratch.materialize(spark.range(2))
     before = set(shared.iterdir())
     with scratch.scratch_scope(spark):
-        assert scratch.materialize_counted(spark.range(3))[1] == 3
+        assert scratch.materialize_summed(spark.range(3), "id")[1] == 3
         assert set(shared.iterdir()) > before
     assert set(shared.iterdir()) == before
     assert earlier.count() == 2
