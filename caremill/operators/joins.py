@@ -49,7 +49,9 @@ def join_many(
     return _join_tiles(left, right, keys, how, grids)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_pairs: int) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_pairs: int
+) -> DataFrame:
     """An inner join whose rows are costly to process, spread evenly over all tasks.
 
     A key that repeats on both sides can be small in bytes and huge in output, which adaptive

@@ -15,8 +15,10 @@ from caremill.sources.uploads import is_kind, read_uploads
 SUMMARY_COLUMNS = ("claim_id", "member_id", "service_start_date", "paid_amount")
 
 
-def claims_json_to_jsonl(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Turn uploaded JSON claim exports of any layout into JSON Lines, which can be read in splits."""
+def claims_json_to_jsonl(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Turn uploaded JSON claim files of any layout into JSON Lines, which Spark can split."""
     uploads = read_uploads(spark, data_dir).where(is_kind("claims_json"))
     return files.convert_to_json_lines(uploads, output or new_folder(spark, "claims_jsonl"))
 
@@ -34,7 +36,7 @@ def claims_jsonl_load(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def claims_json_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Hand the claims to other systems as JSON Lines from which the table can be rebuilt exactly."""
+    """Hand the claims to other systems as JSON Lines, losing no detail of the table."""
     claims = read_table(spark, data_dir, "claims")
     return files.export_json_lines(claims, output or new_folder(spark, "claims_export"))
 

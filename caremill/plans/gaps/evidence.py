@@ -39,21 +39,16 @@ def with_evidence(answered_gaps: DataFrame, gap_diagnoses: DataFrame) -> DataFra
         "diagnoses", lambda dx: F.array_contains("selected", normalize_code(dx["icd_code"]))
     )
     audit_entries = F.sort_array(F.array_distinct(F.transform("diagnoses", _audit_entry)))
-    return (
-        lookup(answered_gaps.withColumn("selected", documents.selected_codes()), found, ["gap_key"])
-        .withColumn("matched", matched)
-        .withColumns(
-            {
-                "total_feedback_codes_count": _distinct_count(F.col("selected")),
-                "matched_codes_count": _distinct_count(F.transform("matched.icd_code", normalize_code)),
-                "distinct_sources_matched": _distinct_count(F.col("matched.source_name")),
-                "dx_source_count": _distinct_count(F.col("diagnoses.source_name")),
-                "dx_source_verification": F.nvl(
-                    F.array_join(audit_entries, " | "), F.lit(f"{NO_CODE} ({NO_SOURCE})")
-                ),
-            }
-        )
-    )
+    audit = F.nvl(F.array_join(audit_entries, " | "), F.lit(f"{NO_CODE} ({NO_SOURCE})"))
+    measures = {
+        "total_feedback_codes_count": _distinct_count(F.col("selected")),
+        "matched_codes_count": _distinct_count(F.transform("matched.icd_code", normalize_code)),
+        "distinct_sources_matched": _distinct_count(F.col("matched.source_name")),
+        "dx_source_count": _distinct_count(F.col("diagnoses.source_name")),
+        "dx_source_verification": audit,
+    }
+    gaps = answered_gaps.withColumn("selected", documents.selected_codes())
+    return lookup(gaps, found, ["gap_key"]).withColumn("matched", matched).withColumns(measures)
 
 
 def under(evidence: DataFrame, rules: RuleSet) -> DataFrame:

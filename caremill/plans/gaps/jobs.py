@@ -57,7 +57,7 @@ def _write_records(
 def dx_source_buckets(
     spark: SparkSession, data_dir: str, config: GapConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Give each diagnosis its keys, a comparable code and its source bucket under both rule sets."""
+    """Give each diagnosis its keys, a comparable code and its bucket under both rule sets."""
     diagnoses = read_table(spark, data_dir, "gap_diagnoses")
     return documents.bucketed_diagnoses(diagnoses, [config.v1, config.v2])
 
@@ -106,14 +106,20 @@ def gap_rule_shift(
 
 
 def gap_records_v1(
-    spark: SparkSession, data_dir: str, output: str | None = None, config: GapConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    config: GapConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Write the wide table that reporting reads, under the first rule set."""
     return _write_records(spark, data_dir, output, config, config.v1)
 
 
 def gap_records_v2(
-    spark: SparkSession, data_dir: str, output: str | None = None, config: GapConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    config: GapConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Write the wide table under the second rule set, which also shows its evidence."""
     return _write_records(spark, data_dir, output, config, config.v2)
@@ -235,7 +241,10 @@ def report_dismissed_history(
 
 
 def gap_reports_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None, config: GapConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    config: GapConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Publish the records, the history and all eight reports at once, and count their rows."""
     store = TableStore(spark, output)

@@ -193,12 +193,14 @@ def _per_year(column: str) -> str:
     return ", ".join(column.replace("YEAR", str(year)) for year in (2023, 2024, 2025))
 
 
+_IN_YEAR = "FILTER (service_year = YEAR)"
+
 MEMBER_HISTORY = f"""
 SELECT member_id, {normalized("hcc_code")} AS hcc_code,
        {normalized("replace(hcc_model_version, 'v', '')")} AS hcc_model_version,
-       {_per_year("count(*) FILTER (service_year = YEAR) AS count_YEAR")},
-       {_per_year(distinct_list("data_source", ", ") + " FILTER (service_year = YEAR) sources_YEAR")},
-       {_per_year(distinct_list("npi", " || ") + " FILTER (service_year = YEAR) provider_npi_YEAR")},
+       {_per_year(f"count(*) {_IN_YEAR} AS count_YEAR")},
+       {_per_year(distinct_list("data_source", ", ") + f" {_IN_YEAR} AS sources_YEAR")},
+       {_per_year(distinct_list("npi", " || ") + f" {_IN_YEAR} AS provider_npi_YEAR")},
        {distinct_list("data_source", ", ")} AS aggregated_sources,
        {distinct_list("npi", ", ")} AS aggregated_provider_npi
 FROM (SELECT *, rendering_npi AS npi FROM ({MEMBER_ENCOUNTERS})) GROUP BY 1, 2, 3
@@ -209,7 +211,8 @@ WITH history AS (FROM ({MEMBER_HISTORY}) WHERE member_id IS NOT NULL AND hcc_cod
 SELECT hcc_code, hcc_model_version, base_year, count(*) AS members,
        count(*) FILTER (next_count > 0) AS recaptured,
        {percent("recaptured", "members")} AS recapture_pct
-FROM (SELECT *, 2023::BIGINT AS base_year, count_2024 AS next_count FROM history WHERE count_2023 > 0
+FROM (SELECT *, 2023::BIGINT AS base_year, count_2024 AS next_count
+      FROM history WHERE count_2023 > 0
       UNION ALL SELECT *, 2024, count_2025 FROM history WHERE count_2024 > 0)
 GROUP BY 1, 2, 3
 """

@@ -68,7 +68,8 @@ def reasons_by_source(records: DataFrame) -> DataFrame:
     counts = []
     for decision, reasons in REASON_COLUMNS.items():
         counts.append(_count("decision_category", decision).alias(f"total_{decision.lower()}"))
-        counts.extend(_count("action_reason", reason).alias(name) for reason, name in reasons.items())
+        for reason, name in reasons.items():
+            counts.append(_count("action_reason", reason).alias(name))
     keys = ["source_bucket", "hcc_gap_type"]
     return records.groupBy(keys).agg(*counts).orderBy(keys)
 

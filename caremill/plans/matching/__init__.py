@@ -1 +1 @@
-"""Claim matching: finding the claim that belongs to an encounter, and the provider behind a name."""
+"""Matching: finding the claim that belongs to an encounter, and the provider behind a name."""

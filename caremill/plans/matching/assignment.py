@@ -36,7 +36,10 @@ def assign_claims(encounters: DataFrame, claims: DataFrame, max_days: int) -> Da
         "member_id", "encounter_dos AS day", "encounter_npi AS npi", "encounter_id"
     ).dropna(subset=["member_id", "day"])
     offers = claims.selectExpr(
-        "member_id", "service_start_date AS day", "get(rendering_provider_npi, 0) AS npi", "claim_id"
+        "member_id",
+        "service_start_date AS day",
+        "get(rendering_provider_npi, 0) AS npi",
+        "claim_id",
     ).dropna(subset=["member_id", "day"])
 
     assigned = []
@@ -44,7 +47,8 @@ def assign_claims(encounters: DataFrame, claims: DataFrame, max_days: int) -> Da
         rows = _in_groups(visits, offers, max_days)
         sizes = rows.groupBy("component").count()
         oversized = materialize(sizes.where(F.col("count") > MAX_ROWS_IN_TASK))
-        assigned.append(_settle_in_tasks(lookup(rows, oversized, ["component"], "left_anti"), stages))
+        ordinary = lookup(rows, oversized, ["component"], "left_anti")
+        assigned.append(_settle_in_tasks(ordinary, stages))
         if oversized.isEmpty():
             break
         rest = lookup(rows, oversized, ["component"], "left_semi").drop("component")

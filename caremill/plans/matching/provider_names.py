@@ -20,7 +20,7 @@ def _one_block(rows: DataFrame, text: str) -> DataFrame:
 
 
 def suggest_providers(encounters: DataFrame, providers: DataFrame) -> DataFrame:
-    """For encounters with a missing or unknown provider id, the directory's closest name, if any."""
+    """For encounters without a known provider id, the directory's closest name, if any is near."""
     known_npis = providers.select(F.col("provider_npi").alias("encounter_npi")).distinct()
     unknown = lookup(encounters, known_npis, ["encounter_npi"], "left_anti").select(
         "encounter_id", F.lower("provider_name").alias("probe")

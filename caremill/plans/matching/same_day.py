@@ -25,10 +25,12 @@ def _flagged(pairs: DataFrame, *leading: str) -> DataFrame:
 
 def claims_on_day(claims: DataFrame, encounter_dos: date, encounter_npi: str | None) -> DataFrame:
     """Every claim on one day; it needs review unless one of its providers is ``encounter_npi``."""
-    on_day = claims.where(F.col("service_start_date") == encounter_dos).withColumns(
-        {"encounter_dos": F.lit(encounter_dos), "encounter_npi": F.lit(encounter_npi).cast("string")}
-    )
-    return _flagged(on_day)
+    encounter = {
+        "encounter_dos": F.lit(encounter_dos),
+        "encounter_npi": F.lit(encounter_npi).cast("string"),
+    }
+    on_day = claims.where(F.col("service_start_date") == encounter_dos)
+    return _flagged(on_day.withColumns(encounter))
 
 
 def member_claims_on_day(encounters: DataFrame, claims: DataFrame) -> DataFrame:
@@ -53,7 +55,9 @@ def count_claims_on_day(encounters: DataFrame, claims: DataFrame) -> DataFrame:
     per_provider = (
         billed.withColumn("encounter_npi", F.explode(F.array_distinct("rendering_provider_npi")))
         .groupBy("encounter_dos", "encounter_npi")
-        .agg(F.count("*").alias("perfect_matches"), F.min("claim_id").alias("first_perfect_claim_id"))
+        .agg(
+            F.count("*").alias("perfect_matches"), F.min("claim_id").alias("first_perfect_claim_id")
+        )
     )
     counted = lookup(encounters, per_day, ["encounter_dos"])
     counted = lookup(counted, per_provider, ["encounter_dos", "encounter_npi"])

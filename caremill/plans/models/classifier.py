@@ -19,8 +19,7 @@ HASH_BUCKETS = 2**14
 # The inverse variance of the prior on each weight; it holds rare facts near zero.
 PRIOR_STRENGTH = 10.0
 MAX_ITERATIONS = 40
-# Later digits depend on the order in which tasks finish.
-PROBABILITY_DIGITS = 6
+EXAMPLES_PER_TASK = 100_000
 
 
 def fact(name: str, value: Column) -> Column:
@@ -46,25 +45,32 @@ def train(examples: DataFrame, model_path: str) -> None:
     Equal examples are counted first, so each pass of the fit reads only the distinct ones.
     """
     labelled = materialize(examples.dropna(subset="label").groupBy("facts", "label").count())
-    size, outcomes = labelled.agg(F.sum("count"), F.max("label") - F.min("label") + 1).first()
-    if outcomes != 2:
+    distinct, size, has_both = labelled.agg(
+        F.count("*"), F.sum("count"), F.min("label") < F.max("label")
+    ).first()
+    if not has_both:
         # One outcome alone teaches nothing; two blank examples give a model that says 0.5.
         blank = "CAST(array() AS array<string>) AS facts"
         labelled, size = examples.sparkSession.range(2).selectExpr(blank, "id label", "1 count"), 2
-    hashing = HashingTF(inputCol="facts", outputCol="features", numFeatures=HASH_BUCKETS, binary=True)
+    # A layout that depends on the examples alone makes the fit reproducible.
+    laid_out = labelled.repartition(distinct // EXAMPLES_PER_TASK + 1, "facts")
+    hashing = HashingTF(
+        numFeatures=HASH_BUCKETS, binary=True, inputCol="facts", outputCol="features"
+    )
     regression = LogisticRegression(
         weightCol="count",
         regParam=PRIOR_STRENGTH / size,
         standardization=False,
         maxIter=MAX_ITERATIONS,
     )
-    Pipeline(stages=[hashing, regression]).fit(labelled).save(model_path)
+    pipeline = Pipeline(stages=[hashing, regression])
+    pipeline.fit(laid_out.sortWithinPartitions("facts", "label")).save(model_path)
 
 
 def score(examples: DataFrame, model_path: str, column: str) -> DataFrame:
     """Replace ``facts`` by the saved model's probability of label 1, as ``column``."""
     scored = PipelineModel.load(model_path).transform(examples)
-    probability = F.round(vector_to_array("probability")[1], PROBABILITY_DIGITS)
+    probability = vector_to_array("probability")[1]
     return scored.select(*examples.drop("facts").columns, probability.alias(column))
 
 

@@ -21,9 +21,9 @@ AMOUNT_STEPS = tuple(2**power for power in range(4, 18))
 
 CLAIM_CODES = ("form_type_code", "place_of_service_code", "claim_category", "type_of_bill_code")
 CLAIM_LISTS = ("icd_details", "procedure_codes", "rendering_provider_npi", "billing_provider_npi")
-STUDENT_NUMBERS = (
-    "Medu Fedu traveltime studytime failures famrel freetime goout Dalc Walc health absences".split()
-)
+STUDENT_NUMBERS = """
+    Medu Fedu traveltime studytime failures famrel freetime goout Dalc Walc health absences
+""".split()
 
 
 def gap_dismissals(

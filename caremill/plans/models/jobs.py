@@ -13,7 +13,10 @@ from caremill.sources.uploads import read_uploads
 
 
 def gap_dismissal_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, config: GapConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    config: GapConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Estimate which of this year's gaps providers will dismiss, to show them the others first."""
     tables = read_tables(spark, data_dir, "care_gaps", "gap_diagnoses", "gap_feedback")

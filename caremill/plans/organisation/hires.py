@@ -51,7 +51,9 @@ def append_latest_records(dataset: Dataset, staging: DataFrame) -> DataFrame:
     return dataset.read(FINAL_EMPLOYEES)
 
 
-def append_latest_hires(dataset: Dataset, employees: DataFrame, departments: DataFrame) -> DataFrame:
+def append_latest_hires(
+    dataset: Dataset, employees: DataFrame, departments: DataFrame
+) -> DataFrame:
     """Append every department's newest hire to the table of them, and return that table."""
     columns = list(LATEST_HIRE_LAYOUT)
     dataset.create_table(LATEST_HIRES, ", ".join(map(" ".join, LATEST_HIRE_LAYOUT.items())))

@@ -1,4 +1,4 @@
-"""Organisation jobs. Those that write take an ``output`` location, by default a new shared folder."""
+"""Organisation jobs. Those that write take an ``output`` location, by default a new folder."""
 
 from datetime import date
 
@@ -45,7 +45,8 @@ def employee_latest_record(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Reduce all staged employee rows to one per employee, and append those to the final table."""
-    return hires.append_latest_records(Dataset(spark, output), *_tables(spark, data_dir, "employees"))
+    (staging,) = _tables(spark, data_dir, "employees")
+    return hires.append_latest_records(Dataset(spark, output), staging)
 
 
 def employee_nth_record(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
@@ -53,7 +54,9 @@ def employee_nth_record(spark: SparkSession, data_dir: str, n: int = 2) -> DataF
     return hires.nth_record(*_tables(spark, data_dir, "employees"), n)
 
 
-def latest_hire_per_dept(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def latest_hire_per_dept(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Record who joined each department last."""
     tables = _tables(spark, data_dir, "employees", "departments")
     return hires.append_latest_hires(Dataset(spark, output), *tables)
@@ -79,7 +82,11 @@ def departments_filter(
 
 
 def recent_hires_page(
-    spark: SparkSession, data_dir: str, after: date = date(2021, 3, 15), size: int = 2, offset: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    after: date = date(2021, 3, 15),
+    size: int = 2,
+    offset: int = 2,
 ) -> DataFrame:
     """Page through recent hires by offset."""
     return staffing.recent_hires(*_tables(spark, data_dir, "employees"), after, size, offset)
@@ -125,7 +132,7 @@ def location_budget_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_staffing(spark: SparkSession, data_dir: str, location: str = "India") -> DataFrame:
     """Set the budgets of a location's departments against their people and projects."""
-    return staffing.staffing_at(*_stored_tables(spark, data_dir, *loading.LAYOUTS), location)
+    return staffing.staffing_at(*_tables(spark, data_dir, *loading.LAYOUTS), location)
 
 
 def department_salary_trends(

@@ -47,7 +47,7 @@ def check_uploads(uploads: DataFrame, table: str) -> DataFrame:
 
 
 def table_rows(uploads: DataFrame, table: str) -> DataFrame:
-    """The rows of the accepted uploads, each with the ``line_number`` and ``file_id`` it is from."""
+    """The rows of the accepted uploads, each with its ``line_number`` and ``file_id``."""
     return accepted_records(check_uploads(uploads, table))
 
 
@@ -56,6 +56,8 @@ def load_tables(dataset: Dataset, uploads: DataFrame) -> DataFrame:
 
     That table accounts for every upload ever seen, and gives a rejected one its ``reason``.
     """
+    dataset.create_table(LOAD_REPORT, _REPORT_SCHEMA)
+    reported = dataset.read(LOAD_REPORT)
 
     def load(table: str) -> DataFrame:
         dataset.create_table(table, f"{table_schema(table)}, line_number int, file_id bigint")
@@ -64,14 +66,10 @@ def load_tables(dataset: Dataset, uploads: DataFrame) -> DataFrame:
         dataset.append(table, accepted_records(unloaded_uploads(checked, dataset.read(table))))
         counts = dataset.read(table).groupBy("file_id").agg(F.count("*").alias("loaded_rows"))
         verdicts = checked.dropna(subset="data_lines").withColumn("table_name", F.lit(table))
-        return verdicts.join(counts, "file_id", "left").fillna({"loaded_rows": 0})
+        counted = verdicts.join(counts, "file_id", "left").fillna({"loaded_rows": 0})
+        return counted.select(reported.columns)
 
-    dataset.create_table(LOAD_REPORT, _REPORT_SCHEMA)
-    reported = dataset.read(LOAD_REPORT)
-    accounts = union_all(
-        account.select(reported.columns) for account in in_parallel(dataset.spark, load, list(LAYOUTS))
-    )
-    dataset.append(LOAD_REPORT, accounts)
+    dataset.append(LOAD_REPORT, union_all(in_parallel(dataset.spark, load, list(LAYOUTS))))
     return dataset.read(LOAD_REPORT)
 
 

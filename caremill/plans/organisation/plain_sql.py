@@ -50,8 +50,8 @@ _EMPLOYEE = "emp_id, first_name, last_name, dept_id, join_date, salary"
 
 
 def _nth_newest(keys: str, n: int = 1) -> str:
-    order = "join_date DESC NULLS LAST, file_id DESC, line_number DESC"
-    return f"FROM employees e QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {order}) = {n}"
+    window = f"PARTITION BY {keys} ORDER BY join_date DESC, file_id DESC, line_number DESC"
+    return f"FROM employees e QUALIFY row_number() OVER ({window}) = {n}"
 
 
 _HIRE = """

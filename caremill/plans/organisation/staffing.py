@@ -6,9 +6,10 @@ from importlib.resources import files
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caremill.operators.joins import join_many, lookup, union_all
-from caremill.operators.ranking import offset_page
+from caremill.operators.joins import join_many, lookup
+from caremill.operators.ranking import first_per_key, offset_page
 from caremill.plans.organisation.loading import EMPLOYEE_COLUMNS, LAYOUTS
+from caremill.scratch import materialize
 from caremill.sources.stored_sql import run_sql_file
 
 SALARY_TRENDS_SQL = files(__package__) / "sql" / "salary_trends.sql"
@@ -38,7 +39,9 @@ def employees_located(employees: DataFrame, departments: DataFrame, pattern: str
     ).drop("dept_id")
 
 
-def employee_projects(employees: DataFrame, departments: DataFrame, projects: DataFrame) -> DataFrame:
+def employee_projects(
+    employees: DataFrame, departments: DataFrame, projects: DataFrame
+) -> DataFrame:
     """Each employee with each project of their department."""
     named_projects = join_many(
         projects.select("dept_id", "proj_name"),
@@ -100,26 +103,25 @@ def staffing_at(
 ) -> DataFrame:
     """Distinct employees and projects per department name and budget in one location.
 
-    Employees and projects are stacked, not joined to each other, so they never multiply.
+    A group takes the counts of its largest department as they are, and adds only what its other
+    departments have beyond that. So a large department is never spelled out for each of its groups.
     """
-    group = ["dept_name", "budget"]
-    local = departments.where(F.col("location") == location).select("dept_id", *group).distinct()
-    holdings = union_all(
-        [
-            employees.selectExpr("dept_id", "emp_id AS id", "true AS is_employee"),
-            projects.selectExpr("dept_id", "proj_id AS id", "false AS is_employee"),
-        ]
-    )
-    held = join_many(local, holdings.dropna().distinct(), ["dept_id"], "left")
-    return (
-        held.drop("dept_id")
-        .distinct()
-        .groupBy(group)
-        .agg(
-            F.count_if("is_employee").alias("emp_cnt"),
-            F.count_if(~F.col("is_employee")).alias("proj_cnt"),
-        )
-    )
+    staff = employees.selectExpr("dept_id", "emp_id AS id", "1L AS emp_cnt", "0L AS proj_cnt")
+    work = projects.selectExpr("dept_id", "proj_id AS id", "0L AS emp_cnt", "1L AS proj_cnt")
+    holdings = materialize(staff.union(work).dropna().distinct())
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("emp_cnt", "proj_cnt")]
+
+    local = departments.where(F.col("location") == location)
+    listings = local.select(F.struct("dept_name", "budget").alias("group"), "dept_id").distinct()
+    sized = materialize(lookup(listings, holdings.groupBy("dept_id").agg(*totals), ["dept_id"]))
+    largest = first_per_key(sized, ["group"], [F.expr("emp_cnt + proj_cnt").desc(), "dept_id"])
+
+    others = lookup(sized, largest.selectExpr("group", "dept_id AS largest"), ["group"])
+    others = others.where("dept_id != largest").select("group", "dept_id", "largest")
+    theirs = join_many(others, holdings, ["dept_id"]).withColumn("dept_id", F.col("largest"))
+    beyond = lookup(theirs.drop("largest").distinct(), holdings, holdings.columns, "left_anti")
+    counted = largest.unionByName(beyond.drop("id"))
+    return counted.groupBy("group.dept_name", "group.budget").agg(*totals)
 
 
 def salary_trend(employees: DataFrame, departments: DataFrame, dept_name: str) -> DataFrame:
@@ -127,4 +129,6 @@ def salary_trend(employees: DataFrame, departments: DataFrame, dept_name: str) -
     spark = employees.sparkSession
     trends = run_sql_file(spark, SALARY_TRENDS_SQL, employees=employees, departments=departments)
     trends.createOrReplaceTempView(SALARY_TRENDS_VIEW)
-    return spark.sql(f"SELECT * FROM {SALARY_TRENDS_VIEW} WHERE dept_name = :name", {"name": dept_name})
+    return spark.sql(
+        f"SELECT * FROM {SALARY_TRENDS_VIEW} WHERE dept_name = :name", {"name": dept_name}
+    )

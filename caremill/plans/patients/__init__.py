@@ -1 +1 @@
-"""Patient documents: validating, applying and answering requests in bulk, and finding duplicates."""
+"""Patient documents: handling requests for them in bulk, and finding duplicates."""

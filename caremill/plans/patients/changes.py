@@ -40,7 +40,9 @@ def open_collection(store: TableStore, patients: DataFrame) -> TableStore:
     return store
 
 
-def apply_requests(change: Transaction, requests: DataFrame, ops: tuple[str, ...] = CHANGE_OPS) -> None:
+def apply_requests(
+    change: Transaction, requests: DataFrame, ops: tuple[str, ...] = CHANGE_OPS
+) -> None:
     """Apply the valid requests of ``ops``, and quarantine those that could not be applied."""
     store = change.store
     checked = materialize(validation.check_requests(requests.where(F.col("op").isin(*ops))))
@@ -99,7 +101,8 @@ def _patched(patients: DataFrame, patches: DataFrame) -> DataFrame:
         return F.max(F.when(F.isnotnull(name), offer)).alias(f"new_{name}")
 
     def settled(name: str, part: str, old: str) -> Column:
-        is_newer = F.isnull(f"set_by.{name}") | (F.col(f"new_{name}.stamp") > F.col(f"set_by.{name}"))
+        stored, offered = F.col(f"set_by.{name}"), F.col(f"new_{name}.stamp")
+        is_newer = stored.isNull() | (offered > stored)
         return F.coalesce(F.when(is_newer, F.col(f"new_{name}.{part}")), old).alias(name)
 
     offers = (

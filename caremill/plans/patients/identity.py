@@ -18,14 +18,15 @@ def identity_groups(patients: DataFrame) -> DataFrame:
     person = [normalize_name(name) for name in ("first_name", "last_name", "date_of_birth")]
     identifiers = F.array(F.array("member_id"), F.array(*person))
     complete = F.filter(identifiers, lambda parts: F.forall(parts, F.isnotnull))
-    identified = patients.select(F.col("doc_path").alias("b"), F.explode(complete).alias("identifier"))
+    identified = patients.select("doc_path", F.explode(complete).alias("identifier"))
     shared = (
         identified.groupBy("identifier")
-        .agg(F.min("b").alias("a"), F.count("*").alias("documents"))
+        .agg(F.min("doc_path").alias("a"), F.count("*").alias("documents"))
         .where("documents > 1")
     )
-    links = lookup(identified, shared, ["identifier"], "inner")
-    grouped = materialize(with_component(patients.select("doc_path", "member_id"), "doc_path", links))
+    links = lookup(identified, shared, ["identifier"], "inner").selectExpr("a", "doc_path AS b")
+    documents = patients.select("doc_path", "member_id")
+    grouped = materialize(with_component(documents, "doc_path", links))
     groups = grouped.groupBy("component").agg(
         F.min("doc_path").alias("group_path"),
         F.count("*").alias("group_size"),

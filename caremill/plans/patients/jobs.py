@@ -25,7 +25,8 @@ def _requests(spark: SparkSession, data_dir: str, *ops: str) -> DataFrame:
 
 
 def _change_documents(spark: SparkSession, data_dir: str, output: str | None, op: str) -> DataFrame:
-    store = changes.open_collection(TableStore(spark, output), read_table(spark, data_dir, "patients"))
+    patients = read_table(spark, data_dir, "patients")
+    store = changes.open_collection(TableStore(spark, output), patients)
     with store.transaction() as change:
         changes.apply_requests(change, _requests(spark, data_dir, op), (op,))
     return store.read(PATIENTS)
@@ -66,7 +67,9 @@ def patient_bulk_delete(spark: SparkSession, data_dir: str, output: str | None =
     return _change_documents(spark, data_dir, output, "delete").select(*SUMMARY_COLUMNS)
 
 
-def patient_report_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def patient_report_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep the newest valid report for each patient path, whether or not the patient exists."""
     store = TableStore(spark, output)
     with store.transaction() as change:

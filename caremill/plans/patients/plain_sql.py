@@ -50,7 +50,8 @@ FROM requests WHERE op IN ('create', 'report', 'patch')
 CREATED_PATIENTS = f"""
 {_REQUESTS}
 SELECT 'request:' || request_id AS origin, {_PROFILE}, received_at AS created_at,
-       NULL::TIMESTAMPTZ AS updated_at, date_of_birth, json_array_length(icd_codes)::INT AS icd_count
+       NULL::TIMESTAMPTZ AS updated_at, date_of_birth,
+       json_array_length(icd_codes)::INT AS icd_count
 FROM requests WHERE op = 'create' AND errors IS NULL
 """
 
@@ -60,10 +61,11 @@ SELECT doc_path AS origin, {_PROFILE}, created_at, updated_at, date_of_birth,
 FROM patients UNION ALL FROM ({CREATED_PATIENTS})
 """
 
+_LAST_GIVEN = [f"coalesce(arg_max(r.{f}, r.turn), any_value(p.{f})) AS {f}" for f in _PATCHABLE]
+
 PATIENT_BULK_PATCH = f"""
 {_REQUESTS}
-SELECT p.doc_path, p.member_id,
-       {", ".join(f"coalesce(arg_max(r.{f}, r.turn), any_value(p.{f})) AS {f}" for f in _PATCHABLE)},
+SELECT p.doc_path, p.member_id, {", ".join(_LAST_GIVEN)},
        created_at, coalesce(max(received_at), any_value(p.updated_at)) AS updated_at
 FROM patients p
 LEFT JOIN (SELECT *, row_number() OVER (ORDER BY received_at, request_id) AS turn

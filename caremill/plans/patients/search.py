@@ -19,13 +19,12 @@ def find_patients(
     member_id: str | None = None,
 ) -> DataFrame:
     """The documents that one search finds. A term that is left out finds nothing."""
-    group, code, member = (F.lit(term).cast("string") for term in (blood_group, icd_code, member_id))
-    by_profile = (
-        (F.col("blood_group") == group)
-        & (F.col("billed_amount") >= MIN_BILLED_AMOUNT)
-        & F.array_contains("icd_codes", code)
-    )
-    return patients.where(by_profile | (F.col("member_id") == member))
+    is_costly = F.col("billed_amount") >= MIN_BILLED_AMOUNT
+    fits_group = is_costly & (F.col("blood_group") == blood_group)
+    has_code = F.array_contains("icd_codes", F.lit(icd_code).cast("string"))
+    is_member = F.col("member_id") == member_id
+    # In two parts, because only the one without an array can be pushed down to the scan.
+    return patients.where(fits_group | is_member).where(has_code | is_member)
 
 
 def count_hits(patients: DataFrame, searches: DataFrame) -> DataFrame:
@@ -34,8 +33,8 @@ def count_hits(patients: DataFrame, searches: DataFrame) -> DataFrame:
     No search meets a document. Documents are counted by profile, by member and by both, and a
     search's hits are the first two counts less the third.
     """
-    answers = searches.select("request_id", json_fields(F.col("body"), list(TERMS)).alias("given"))
-    answers = answers.select("request_id", *(json_string(F.col(f"given.{t}")).alias(t) for t in TERMS))
+    parsed = searches.select("request_id", json_fields(F.col("body"), TERMS).alias("given"))
+    answers = parsed.withColumns({term: json_string(F.col(f"given.{term}")) for term in TERMS})
     profiles = patients.where(F.col("billed_amount") >= MIN_BILLED_AMOUNT).withColumn(
         "icd_code", F.explode(F.array_distinct("icd_codes"))
     )

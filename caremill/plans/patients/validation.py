@@ -37,6 +37,7 @@ FIELD_READERS = {
 REPORT_FIELDS = ("name", "report_link", "member_id")
 PATCH_FIELDS = ("first_name", "last_name", "blood_group", "billed_amount")
 CREATE_FIELDS = ("member_id", *PATCH_FIELDS, "date_of_birth", "icd_codes", "patient_details")
+REQUIRED_FIELDS = {"create": CREATE_FIELDS, "report": REPORT_FIELDS}
 OPS_WITH_BODY = ("create", "report", "patch")
 
 
@@ -49,8 +50,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
     op = F.col("op")
     typed, faults = {}, {"doc_path": op.isin("report", "patch") & F.isnull("doc_path")}
     for name, read in FIELD_READERS.items():
-        required_by = {"create": CREATE_FIELDS, "report": REPORT_FIELDS}
-        expected = op.isin([kind for kind, fields in required_by.items() if name in fields])
+        expected = op.isin([kind for kind, fields in REQUIRED_FIELDS.items() if name in fields])
         if name in PATCH_FIELDS:
             expected |= (op == "patch") & F.isnotnull(f"given.{name}")
         typed[name] = F.when(expected, read(F.col(f"given.{name}")))
@@ -60,7 +60,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
     has_body = op.isin(*OPS_WITH_BODY)
     errors = F.when(has_body & F.isnull("given"), "body").otherwise(faulty_fields)
     return (
-        requests.withColumn("given", F.when(has_body, json_fields(F.col("body"), list(FIELD_READERS))))
+        requests.withColumn("given", F.when(has_body, json_fields(F.col("body"), FIELD_READERS)))
         .withColumns(typed)
         .withColumn("errors", errors)
         .withColumn("errors", F.nullif("errors", F.lit("")))

@@ -47,5 +47,6 @@ def upload_lines(condition: str) -> str:
     return rf"""
     SELECT file_id, file_name, arrived_at, unnest(lines) AS line,
            generate_subscripts(lines, 1)::INT AS line_number
-    FROM (SELECT *, string_split_regex(content, '\r?\n') AS lines FROM inbox_files WHERE {condition})
+    FROM (SELECT *, string_split_regex(content, '\r?\n') AS lines
+          FROM inbox_files WHERE {condition})
     """

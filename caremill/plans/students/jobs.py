@@ -21,7 +21,8 @@ def students_effort_report(
 ) -> DataFrame:
     """Write a readable line with an effort score for every student who passed."""
     csv_path = csv_path or class_files.export_class_uploads(read_uploads(spark, data_dir))
-    return results.write_effort_report(spark, csv_path, output or new_folder(spark, "effort_report"))
+    folder = output or new_folder(spark, "effort_report")
+    return results.write_effort_report(spark, csv_path, folder)
 
 
 def students_dropped_lines(spark: SparkSession, data_dir: str) -> DataFrame:

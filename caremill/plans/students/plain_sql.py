@@ -10,7 +10,7 @@ SELECT *, {typed(stripped("f[3]"), "BIGINT")} AS age, {typed(stripped("f[14]"),
 FROM (SELECT *, string_split(line, ',') AS f FROM ({upload_lines(_CLASS_FILE)}))
 WHERE line_number > 1
 """
-_WELL_FORMED = "passed IS NOT NULL AND age IS NOT NULL AND hours IS NOT NULL AND failures IS NOT NULL"
+_WELL_FORMED = "len(f) >= 31 AND age IS NOT NULL AND hours IS NOT NULL AND failures IS NOT NULL"
 _PASSED = f"""
 age AS student_age, f[2] AS sex, hours AS study_time, 'PASS' AS grade_status
 FROM ({_STUDENTS}) WHERE passed = 'yes' AND {_WELL_FORMED}

@@ -28,7 +28,7 @@ def passed_students(lines: DataFrame, *carried: str) -> DataFrame:
 
 
 def effort_lines(lines: DataFrame) -> DataFrame:
-    """A report ``line`` for each student who passed and can be scored. A bad age prints as it is."""
+    """A ``line`` for each student who passed and can be scored. A bad age prints as written."""
     # Decimals, because ten times a 64-bit integer need not be one.
     studytime, failures = (F.col(name).cast("decimal(19,0)") for name in ("studytime", "failures"))
     score = studytime * POINTS_PER_STUDY_LEVEL + failures * POINTS_PER_FAILURE
@@ -41,7 +41,8 @@ def effort_lines(lines: DataFrame) -> DataFrame:
 def load_passed_students(dataset: Dataset, csv_path: str) -> DataFrame:
     """Replace the table of passing students with those in the class files at ``csv_path``."""
     dataset.create_table(PASSED_STUDENTS, PASSED_SCHEMA)
-    return dataset.replace(PASSED_STUDENTS, passed_students(read_csv_lines(dataset.spark, csv_path)))
+    lines = read_csv_lines(dataset.spark, csv_path)
+    return dataset.replace(PASSED_STUDENTS, passed_students(lines))
 
 
 def write_effort_report(spark: SparkSession, csv_path: str, folder: str) -> DataFrame:

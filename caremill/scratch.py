@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from caremill.sources.files import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_open_scopes: list[list[str]] = []
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 @functools.cache
@@ -40,8 +41,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def work_folder(spark: SparkSession) -> str:
     """A new folder for intermediate data, which an enclosing ``scratch_scope`` will remove."""
     folder = new_folder(spark, "work")
-    if _open_scopes:
-        _open_scopes[-1].append(folder)
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
@@ -67,10 +67,10 @@ def materialize_summed(rows: DataFrame, column: str) -> tuple[DataFrame, float]:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate tables made inside the block. Consume results before it ends."""
     made: list[str] = []
-    _open_scopes.append(made)
+    outer = _made_in_scope.set(made)
     try:
         yield
     finally:
-        _open_scopes.pop()
+        _made_in_scope.reset(outer)
         for folder in made:
             FileSystem(spark, folder).remove(folder)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -37,5 +38,8 @@ def task_count(spark: SparkSession) -> int:
 def in_parallel[T, R](spark: SparkSession, action: Callable[[T], R], items: Sequence[T]) -> list[R]:
     """Run an action on each item as concurrent Spark jobs, which keeps the cluster full."""
     with ThreadPoolExecutor(len(items)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
     return [run.result() for run in runs]

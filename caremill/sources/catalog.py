@@ -38,17 +38,15 @@ class Dataset:
 
     def create_table(self, table: str, schema: str) -> None:
         """Declare a typed table if it is absent. It is empty unless it was filled before."""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.full_name(table)} ({schema}) USING parquet LOCATION ?",
-            [self._folder(table)],
-        )
+        declaration = f"CREATE TABLE IF NOT EXISTS {self.full_name(table)} ({schema})"
+        self.spark.sql(f"{declaration} USING parquet LOCATION ?", [self._folder(table)])
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Create the table or replace its rows and columns. The old rows stay if the write fails."""
+        """Create the table or replace its rows and columns. A failed write changes nothing."""
         name = self.full_name(table)
         exists = self.spark.catalog.tableExists(name)
         if exists and self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not an external table; replacing it would delete its files.")
+            raise ValueError(f"{name} is not an external table, so its files are not ours.")
         self._store.replace(table, rows)
         if exists and self.read(table).dtypes == rows.dtypes:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION ?", [self._folder(table)])

@@ -35,30 +35,29 @@ def check_lines(uploads: DataFrame, read: LineReader) -> DataFrame:
     ``data_lines``, its ``bad_lines`` and, if it is rejected, the first problem as the ``reason``.
     """
     ordinary, oversized = _cut(uploads)
-    bad = F.filter("lines", lambda line: line["problem"].isNotNull())
-    first_fault = F.struct(F.get("bad.number", 0).alias("number"), F.get("bad.problem", 0).alias("problem"))
-
-    def judged(pieces: DataFrame) -> DataFrame:
-        return (
-            pieces.withColumn("lines", read(F.col("lines")))
-            .withColumn("bad", bad)
-            .select(
-                "file_id",
-                "file_name",
-                F.when(F.size("bad") == 0, F.col("lines.record")).alias("records"),
-                F.size("lines").cast("bigint").alias("data_lines"),
-                F.size("bad").cast("bigint").alias("bad_lines"),
-                F.when(F.size("bad") > 0, first_fault).alias("fault"),
-            )
-        )
-
-    checked = judged(ordinary)
+    checked = _judged(ordinary, read)
     if oversized is not None:
-        checked = checked.unionByName(_judged_together(materialize(judged(oversized))))
+        checked = checked.unionByName(_judged_together(materialize(_judged(oversized, read))))
     reason = F.expr("'line ' || fault.number || ': ' || fault.problem")
     return checked.withColumn("reason", reason).drop("fault")
 
 
+def _judged(pieces: DataFrame, read: LineReader) -> DataFrame:
+    first_fault = F.struct(*(F.get(f"bad.{part}", 0).alias(part) for part in ("number", "problem")))
+    return (
+        pieces.withColumn("lines", read(F.col("lines")))
+        .withColumn("bad", F.filter("lines", lambda line: line["problem"].isNotNull()))
+        .select(
+            "file_id",
+            "file_name",
+            F.when(F.size("bad") == 0, F.col("lines.record")).alias("records"),
+            F.size("lines").cast("bigint").alias("data_lines"),
+            F.size("bad").cast("bigint").alias("bad_lines"),
+            F.when(F.size("bad") > 0, first_fault).alias("fault"),
+        )
+    )
+
+
 def _judged_together(pieces: DataFrame) -> DataFrame:
     verdicts = pieces.groupBy("file_id", "file_name").agg(
         F.sum("data_lines").alias("data_lines"),
@@ -84,11 +83,11 @@ def _cut(uploads: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     if not uploads.where(is_oversized).select("file_id").take(1):
         return uploads.select(*kept, numbered(texts, 1)), None
 
+    def piece(first: Column) -> Column:
+        return F.struct(first.alias("first"), F.slice("texts", first, "step").alias("texts"))
+
     piece_count = F.octet_length("content") / PIECE_BYTES
-    pieces = F.transform(
-        F.sequence(F.lit(1), F.size("texts"), "step"),
-        lambda first: F.struct(first.alias("first"), F.slice("texts", first, "step").alias("texts")),
-    )
+    pieces = F.transform(F.sequence(F.lit(1), F.size("texts"), "step"), piece)
     oversized = (
         uploads.where(is_oversized)
         .withColumn("texts", texts)

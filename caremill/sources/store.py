@@ -132,7 +132,8 @@ class Transaction:
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side, and return them as written."""
-        written = in_parallel(self.store.spark, lambda item: self.replace(*item), list(tables.items()))
+        writes = list(tables.items())
+        written = in_parallel(self.store.spark, lambda write: self.replace(*write), writes)
         return dict(zip(tables, written))
 
     def append(self, name: str, rows: DataFrame) -> None:

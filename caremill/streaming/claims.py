@@ -28,6 +28,7 @@ def append_matches(
     """Match a batch of encounters with their members' claims, and append the answers."""
     members = encounters.select("member_id").distinct()
     # Cut down first, so that a small batch does not shuffle the whole static tables.
-    theirs = (lookup(rows, members, ["member_id"], "left_semi") for rows in (claims, member_providers))
-    matches = match_by_roster_name(encounters, *theirs, threshold_days, own_member=True)
+    billed = lookup(claims, members, ["member_id"], "left_semi")
+    rosters = lookup(member_providers, members, ["member_id"], "left_semi")
+    matches = match_by_roster_name(encounters, billed, rosters, threshold_days, own_member=True)
     change.append(MATCHES, matches)

@@ -88,7 +88,8 @@ def stream_claims_upsert(
     """Maintain a table with the current version of every claim, and summarise its rows."""
     store = TableStore(spark, output)
     run_stream(stream_table(spark, data_dir, "claims"), store, claims.upsert_claims, every)
-    return store.read(claims.CURRENT_CLAIMS).select(*SUMMARY_COLUMNS, "last_updated_at", "loaded_at")
+    current = store.read(claims.CURRENT_CLAIMS)
+    return current.select(*SUMMARY_COLUMNS, "last_updated_at", "loaded_at")
 
 
 def stream_encounter_matching(
@@ -114,8 +115,10 @@ def stream_patient_changes(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Follow the patient service's requests, and list the resulting documents with their report."""
-    store = changes.open_collection(TableStore(spark, output), read_table(spark, data_dir, "patients"))
-    run_stream(stream_table(spark, data_dir, "patient_requests"), store, changes.apply_requests, every)
+    patients = read_table(spark, data_dir, "patients")
+    store = changes.open_collection(TableStore(spark, output), patients)
+    requests = stream_table(spark, data_dir, "patient_requests")
+    run_stream(requests, store, changes.apply_requests, every)
     links = store.read(changes.REPORTS).selectExpr("parent_path AS doc_path", "report_link")
     documents = store.read(changes.PATIENTS).join(links, "doc_path", "left")
     return documents.select("origin", *PROFILE_COLUMNS, "created_at", "updated_at", "report_link")

@@ -13,7 +13,9 @@ log = logging.getLogger(__name__)
 BatchStep = Callable[[Transaction, DataFrame], None]
 
 
-def run_stream(rows: DataFrame, store: TableStore, step: BatchStep, every: str | None = None) -> None:
+def run_stream(
+    rows: DataFrame, store: TableStore, step: BatchStep, every: str | None = None
+) -> None:
     """Apply ``step`` to each batch of ``rows``, and commit its writes together.
 
     The stream stops when it has caught up or, given an interval such as '1 minute', keeps looking

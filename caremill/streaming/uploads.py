@@ -1,5 +1,8 @@
 """What happens when files arrive. All files of a batch are processed together, each on its own."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,22 +16,34 @@ REJECTED_FILES = "rejected_files"
 LOADED_CLASS_FILE = "loaded_class_file"
 
 
-def _stage_employees(change: Transaction, uploads: DataFrame) -> DataFrame:
+def _load_employee_files(
+    change: Transaction,
+    uploads: DataFrame,
+    target: str,
+    transform: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Report the faulty employee files, stage the others, and append the transformed staging."""
     checked = materialize(loading.check_uploads(uploads, "employees"))
+    if target in change.store and checked.isEmpty():
+        return
     change.append(REJECTED_FILES, rejected_uploads(checked))
-    return change.replace(loading.STAGING, accepted_records(checked))
+    change.append(target, transform(change.replace(loading.STAGING, accepted_records(checked))))
 
 
 def append_latest_records(change: Transaction, uploads: DataFrame) -> None:
-    """Stage the employee files, and append each file's newest row per employee."""
-    staging = _stage_employees(change, uploads)
-    change.append(hires.FINAL_EMPLOYEES, hires.nth_record(staging, 1, within=["file_id"]))
+    """Append each employee file's newest row per employee."""
+    newest_records = partial(hires.nth_record, n=1, within=["file_id"])
+    _load_employee_files(change, uploads, hires.FINAL_EMPLOYEES, newest_records)
 
 
 def append_latest_hires(change: Transaction, uploads: DataFrame, departments: DataFrame) -> None:
-    """Stage the employee files, and append each file's newest hire per department."""
-    newest = hires.latest_hires(_stage_employees(change, uploads), departments, per_file=True)
-    change.append(hires.LATEST_HIRES, newest.select("file_id", *hires.LATEST_HIRE_LAYOUT))
+    """Append each employee file's newest hire per department."""
+
+    def newest_hires(staging: DataFrame) -> DataFrame:
+        newest = hires.latest_hires(staging, departments, per_file=True)
+        return newest.select("file_id", *hires.LATEST_HIRE_LAYOUT)
+
+    _load_employee_files(change, uploads, hires.LATEST_HIRES, newest_hires)
 
 
 def refresh_passed_students(change: Transaction, uploads: DataFrame) -> None:

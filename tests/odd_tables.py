@@ -24,7 +24,7 @@ SOURCES = [
     *("Client EHR", "client list", "Vendor AI", "VENDOR REVIEW", "Regulator File", "Regulator"),
     *("Claim Feed", " Vendor AI", "Lab Feed", None),
 ]
-GAP_TYPES = ["Known"] * 3 + ["Suspected", "Suspected", "SUSPECT", "Unknown", "Known Suspect", "", None]
+GAP_TYPES = ["Known"] * 3 + ["Suspected"] * 2 + ["SUSPECT", "Unknown", "Known Suspect", "", None]
 REASONS = [reason for reasons in V1.decisions.values() for reason in reasons] + ["add", None]
 VERSIONS = ["v28", "v24", "v08", "V28", "28", " v24", None]
 CONDITIONS = ["18", "18", " 18", "85a", None]
@@ -230,8 +230,12 @@ class Tables:
         def line(*choices: list[str]):
             return lambda: ",".join(map(pick, choices))
 
-        student = [{"sex": ["F", "", '"M'], "passed": answers}.get(name, numbers) for name in FIELDS]
-        faults = ["1,a", " ", '1,a"b,c,2,2024-01-01,1', "1,a,b,2,2023-02-29,1", " 1,a,b,2", '1,"a,2']
+        student = [
+            {"sex": ["F", "", '"M'], "passed": answers}.get(name, numbers) for name in FIELDS
+        ]
+        faults = [
+            "1,a", " ", '1,a"b,c,2,2024-01-01,1', "1,a,b,2,2023-02-29,1", " 1,a,b,2", '1,"a,2'
+        ]
         kinds = {
             "employees": (
                 "emp_id,first_name,last_name,dept_id,join_date,salary",
@@ -242,7 +246,10 @@ class Tables:
             "students": (",".join(FIELDS), line(*student)),
         }
         files = [
-            (f"{kind}/f{n % 5}{pick(['.csv'] * 5 + ['.CSV'])}", self.text_file(*kinds[kind], faults))
+            (
+                f"{kind}/f{n % 5}{pick(['.csv'] * 5 + ['.CSV'])}",
+                self.text_file(*kinds[kind], faults),
+            )
             for kind, count in zip(kinds, (25, 5, 5, 25))
             for n in range(count)
         ]

@@ -84,7 +84,8 @@ def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | l
         for r in (actual, expected)
     )
     extra, missing = sorted(got - wanted), sorted(wanted - got)
-    assert not (extra or missing), f"{len(extra)} extra {extra[:3]}; {len(missing)} missing {missing[:3]}"
+    summary = f"{len(extra)} extra, such as {extra[:3]}; {len(missing)} missing: {missing[:3]}"
+    assert not (extra or missing), summary
 
 
 def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str | Path, sql: str) -> None:
@@ -93,10 +94,14 @@ def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str | Path, sql:
     assert_rows(actual, expected)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(rows: DataFrame) -> str:
-    """Run a query and return the physical plan that adaptive execution ended up with."""
+    """Run a query and return the plan that adaptive execution ended up with."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString()
+    return physical_plan(rows)
 
 
 def failing(rows: DataFrame) -> DataFrame:

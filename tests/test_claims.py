@@ -13,7 +13,9 @@ from tests.support import add_rows, assert_rows, run_sql, source_rows, tuples, u
 
 def test_conversion_keeps_every_object_and_reports_the_other_files(spark, data_dir, tmp_path):
     uploads = tuples(source_rows(data_dir, "inbox_files"))
-    files = {n: json_objects(text) for n, name, _, text in uploads if name.startswith("claims_json/")}
+    files = {
+        n: json_objects(text) for n, name, _, text in uploads if name.startswith("claims_json/")
+    }
     expected = {
         (file_id, position): (claim.get("claim_id"), len(claim), claim)
         for file_id, claims in files.items()
@@ -31,7 +33,8 @@ def test_conversion_keeps_every_object_and_reports_the_other_files(spark, data_d
 def test_export_reads_back_as_exactly_the_table(spark, data_dir, tmp_path, settings):
     settings({"spark.sql.session.timeZone": "Asia/Kolkata"})
     claims, folder = read_table(spark, data_dir, "claims"), str(tmp_path / "export")
-    for claim_id, day, field_count, line in tuples(jobs.claims_json_export(spark, data_dir, folder)):
+    exported = jobs.claims_json_export(spark, data_dir, folder)
+    for claim_id, day, field_count, line in tuples(exported):
         claim = json.loads(line)
         assert list(claim) == claims.columns and field_count == len(claim)
         assert (claim["claim_id"], claim["service_start_date"]) == (claim_id, day)
@@ -86,9 +89,13 @@ def test_panel_estimates_are_close_to_exact_counts(spark, data_dir):
 
 def test_sketches_stay_accurate_for_a_very_large_panel(spark):
     claims = spark.range(400_000).selectExpr(
-        "string(id DIV 2) AS member_id", "2023 + id % 2 AS service_year", "array('1') rendering_provider_npi"
+        "string(id DIV 2) AS member_id",
+        "2023 + id % 2 AS service_year",
+        "array('1') rendering_provider_npi",
+    )
+    assert all(
+        abs(members - 200_000) < 6000 for *_, members in tuples(estimates.panel_sizes(claims))
     )
-    assert all(abs(members - 200_000) < 6000 for *_, members in tuples(estimates.panel_sizes(claims)))
 
 
 def test_quantiles_are_payments_at_nearly_the_right_rank(spark, data_dir):
@@ -104,6 +111,7 @@ def test_quantiles_are_payments_at_nearly_the_right_rank(spark, data_dir):
         paid = groups.pop((category, year))
         assert size == len(paid)
         for quantile, value in zip((0.5, 0.9, 0.99), values, strict=True):
-            first, last, slack = bisect_left(paid, value) + 1, bisect_right(paid, value), size / 1000 + 1
+            first, last = bisect_left(paid, value) + 1, bisect_right(paid, value)
+            slack = size / 1000 + 1
             assert first <= last and first - slack <= quantile * size <= last + slack
     assert not groups

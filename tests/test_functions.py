@@ -64,7 +64,9 @@ def test_percent_takes_exact_halves_up_and_is_null_without_a_whole(spark):
 
 
 def test_distinct_list_is_sorted_and_null_when_empty(spark):
-    rows = frame(spark, "key int, value string", [(1, "b"), (1, "B"), (1, "b"), (1, None), (2, None)])
+    rows = frame(
+        spark, "key int, value string", [(1, "b"), (1, "B"), (1, "b"), (1, None), (2, None)]
+    )
     lists = rows.groupBy("key").agg(aggregates.distinct_list("value", "+"))
     assert dict(lists.collect()) == {1: "B+b", 2: None}
 
@@ -90,7 +92,19 @@ def damaged_json() -> list[str]:
     ]
     texts = [
         *whole,
-        *("", "[]", "[ ]", "[,]", "[{},]", "[null]", '["{}"]', "[[{}]]", "[1]", "[{}][{}]", "[{}]]"),
+        *(
+            "",
+            "[]",
+            "[ ]",
+            "[,]",
+            "[{},]",
+            "[null]",
+            '["{}"]',
+            "[[{}]]",
+            "[1]",
+            "[{}][{}]",
+            "[{}]]",
+        ),
         *("{},{}", "{} x", "{}]", '{"a":[{}{}]}', "{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":"\n"}'),
         *('[""]', '[{}, ""]', "{}, null", '{"a":1,"a":2}', '{"_seal": {"a": [1]}}', "null", "7"),
     ]

@@ -44,7 +44,9 @@ def test_each_branch_of_both_rule_sets(spark):
         if answer:
             feedback.append((f"{path}/feedback/0", None, None, answer[1], answer[0]))
         expected.append((path, *credits))
-    answered = answered_gaps(frame(spark, "care_gaps", gaps), frame(spark, "gap_feedback", feedback))
+    answered = answered_gaps(
+        frame(spark, "care_gaps", gaps), frame(spark, "gap_feedback", feedback)
+    )
     found = evidence.with_evidence(answered, frame(spark, "gap_diagnoses", diagnoses))
     first = evidence.under(found, V1).withColumnRenamed("hcc_level_source", "first")
     assert_rows(evidence.under(first, V2).select("hcc_path", "first", "hcc_level_source"), expected)
@@ -68,7 +70,9 @@ def test_history_follows_the_years_given(spark, odd_dir):
     assert_matches_sql(jobs.member_history(spark, odd_dir, (2022, 2023, 2024)), odd_dir, earlier)
 
 
-def test_merging_reaches_the_full_result_and_a_second_merge_changes_nothing(spark, odd_dir, tmp_path):
+def test_merging_reaches_the_full_result_and_a_second_merge_changes_nothing(
+    spark, odd_dir, tmp_path
+):
     assert not jobs.gap_attribution_merge(spark, odd_dir, tmp_path).isEmpty()
     assert jobs.gap_attribution_merge(spark, odd_dir, tmp_path).isEmpty()
     stored = TableStore(spark, tmp_path).read("gap_attributions")

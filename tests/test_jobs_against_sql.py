@@ -3,9 +3,35 @@
 import pytest
 
 from caremill.cli import JOBS
-from tests.support import assert_matches_sql, sql_of_job
+from tests.support import assert_matches_sql, physical_plan, sql_of_job
+
+UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of_job(name)])
 def test_job_agrees_with_plain_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, sql_of_job(name))
+    result = JOBS[name](spark, data_dir)
+    assert not [step for step in UNSCALABLE_STEPS if step in physical_plan(result)]
+    assert_matches_sql(result, data_dir, sql_of_job(name))
+
+
+@pytest.mark.parametrize(
+    "name, pushed_down, unread",
+    [
+        ("claims_same_day", "EqualTo(service_start_date,2024-02-01)", "icd_details"),
+        ("member_encounters", "In(service_year, [2023,2024,2025])", "Exchange"),
+        ("patient_search", "EqualTo(member_id,M000000007)", "date_of_birth"),
+        ("department_headcount", "StringStartsWith(file_name,employees/)", "arrived_at"),
+        ("gap_claim_support", "IsNotNull(member_id)", "hcc_details"),
+    ],
+)
+def test_scans_read_only_what_is_needed(spark, sample_dir, settings, name, pushed_down, unread):
+    settings({"spark.sql.maxMetadataStringLength": "10000"})
+    plan = physical_plan(JOBS[name](spark, sample_dir))
+    assert pushed_down in plan
+    assert unread not in plan
+
+
+def test_uploads_are_split_and_parsed_once(spark, sample_dir):
+    for name in ("departments_filter", "upload_schema_detect", "students_dropped_lines"):
+        assert physical_plan(JOBS[name](spark, sample_dir)).count("split(replace(content") == 1

@@ -18,7 +18,7 @@ from caremill.plans.matching import (
 )
 from caremill.sources.tables import read_tables
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_rows, frame, run_sql, source_rows, tuples
+from tests.support import assert_matches_sql, assert_rows, frame, run_sql, source_rows
 from tests.test_name_operators import mistyped_names
 
 DAY = date(2024, 2, 1)
@@ -82,9 +82,10 @@ def test_searching_and_comparing_agree(spark, odd_dir, monkeypatch, job, few_enc
 
 
 def test_a_request_gets_the_match_of_the_batch_job(spark, odd_dir):
-    encounters = {row["encounter_id"]: row for row in source_rows(odd_dir, "encounters").to_pylist()}
-    matches = run_sql(odd_dir, plain_sql.CLAIMS_BEST_MATCH_FUZZY).sort_by("encounter_id").to_pylist()
-    for match in {(row["match_status"], row["name_fuzzy_score"] is None): row for row in matches}.values():
+    encounters = {e["encounter_id"]: e for e in source_rows(odd_dir, "encounters").to_pylist()}
+    matches = run_sql(odd_dir, plain_sql.CLAIMS_BEST_MATCH_FUZZY).sort_by("encounter_id")
+    by_kind = {(m["match_status"], m["name_fuzzy_score"] is None): m for m in matches.to_pylist()}
+    for match in by_kind.values():
         payload = json.dumps(encounters[match.pop("encounter_id")], default=str)
         answer = jobs.claim_match_request(spark, odd_dir, payload).first().asDict()
         data = [{**match, "claim_dos": match["claim_dos"].isoformat()}]
@@ -119,7 +120,7 @@ def assigned_one_by_one(encounters: list[dict], claims: list[dict], max_days: in
     candidates = [
         (
             abs(e["encounter_dos"] - c["service_start_date"]).days,
-            e["encounter_npi"] is None or [e["encounter_npi"]] != (c["rendering_provider_npi"] or [])[:1],
+            e["encounter_npi"] not in set((c["rendering_provider_npi"] or [])[:1]) - {None},
             e["encounter_id"],
             c["claim_id"],
         )
@@ -143,7 +144,9 @@ def test_an_oversized_member_is_assigned_the_same_across_the_cluster(spark, monk
     random = Random(4)
     members, npis = ["hot"] * 8 + ["a", "b"], ["1", "2", None]
     claims = [
-        claim(f"C{random.randrange(90)}", days, [random.choice(npis)], member=random.choice(members))
+        claim(
+            f"C{random.randrange(90)}", days, [random.choice(npis)], member=random.choice(members)
+        )
         for days in random.choices([0, 1, 1, 3, 3, 6], k=70)
     ]
     encounters = [

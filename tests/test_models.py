@@ -20,7 +20,9 @@ def area_under_curve(rows: list[tuple]) -> float:
     ],
     ids=["gaps", "claims", "students"],
 )
-def test_models_score_every_current_example_well(spark, sample_dir, odd_dir, job, labels_sql, least_area):
+def test_models_score_every_current_example_well(
+    spark, sample_dir, odd_dir, job, labels_sql, least_area
+):
     for data_dir in (odd_dir, sample_dir):
         scored = job(spark, data_dir).toArrow()
         assert_matches_sql(scored.drop(scored.schema.names[-1]), data_dir, labels_sql)
@@ -43,7 +45,9 @@ def test_scores_come_from_the_saved_model_and_ignore_current_labels(spark, tmp_p
     assert all((p > 0.5) == (n % 2 == 1) for n, _, p in tuples(misleading))
     unlabelled = examples(spark, "id % 2", "NULL")
     expected = classifier.train_and_score(unlabelled, f"{path}2", "p").select("id", "p")
-    assert_rows(classifier.score(unlabelled.where("NOT is_past"), path, "p").select("id", "p"), expected)
+    assert_rows(
+        classifier.score(unlabelled.where("NOT is_past"), path, "p").select("id", "p"), expected
+    )
 
 
 @pytest.mark.parametrize("past_label", ["1", "NULL"])

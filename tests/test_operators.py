@@ -83,7 +83,9 @@ def test_tiled_join_spreads_one_key_over_the_tasks(spark):
 def test_repeat_rows_crosses_chunk_borders(spark, monkeypatch):
     monkeypatch.setattr(joins, "REPEATS_PER_CHUNK", 3)
     rows = frame(spark, "key int, times bigint", [(n, n) for n in (1, 3, 4, 7)])
-    assert_rows(joins.repeat_rows(rows, "times", "key"), [(n,) for n in (1, 3, 4, 7) for _ in range(n)])
+    assert_rows(
+        joins.repeat_rows(rows, "times", "key"), [(n,) for n in (1, 3, 4, 7) for _ in range(n)]
+    )
 
 
 def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
@@ -93,7 +95,9 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
         *((1000, leaf) for leaf in range(1001, 1200)),
         *(tuple(random.sample(range(2000, 2200), 2)) for _ in range(120)),
     ]
-    labels = dict(tuples(connected_components(frame(spark, "a int, b int", [*edges, (5000, 5000)]))))
+    labels = dict(
+        tuples(connected_components(frame(spark, "a int, b int", [*edges, (5000, 5000)])))
+    )
     expected = brute_force.groups({node for edge in edges for node in edge}, edges)
     assert {n: {m for m in labels if labels[m] == labels[n]} for n in labels} == expected
     assert all(label in expected[node] for node, label in labels.items())
@@ -136,5 +140,7 @@ def test_pair_in_order_settles_items_that_groups_compete_for(spark, monkeypatch)
         frame(spark, "place int, item int", offers),
         ["place"],
     )
-    candidates = [(taker, item) for here, taker in takers for there, item in offers if here == there]
+    candidates = [
+        (taker, item) for here, taker in takers for there, item in offers if here == there
+    ]
     assert_rows(pairs, brute_force.greedy_pairs(candidates))

@@ -24,14 +24,21 @@ NEW_PATIENT = {
 
 
 def requests(spark, *calls):
-    rows = [(n, utc(2025, 1, 1), op, path, json.dumps(body)) for n, (op, path, body) in enumerate(calls)]
+    rows = [
+        (n, utc(2025, 1, 1), op, path, json.dumps(body)) for n, (op, path, body) in enumerate(calls)
+    ]
     return frame(spark, "patient_requests", rows)
 
 
 def test_errors_name_every_missing_or_mistyped_field(spark):
     cases = [
         ("create", None, NEW_PATIENT | {"billed_amount": "7.25", "extra": None}, None),
-        ("create", None, NEW_PATIENT | {"member_id": 4, "icd_codes": [None]}, "icd_codes,member_id"),
+        (
+            "create",
+            None,
+            NEW_PATIENT | {"member_id": 4, "icd_codes": [None]},
+            "icd_codes,member_id",
+        ),
         ("create", None, NEW_PATIENT | {"patient_details": "{}"}, "patient_details"),
         ("report", None, {"Name": "a", "report_link": "", "member_id": ""}, "doc_path,name"),
         ("report", None, [], "body"),
@@ -80,7 +87,9 @@ def test_a_failed_change_leaves_the_documents(spark, odd_dir, tmp_path):
     with pytest.raises(PySparkException), store.transaction() as change:
         changes.apply_requests(change, read_table(spark, odd_dir, "patient_requests"), ("delete",))
         change.replace("more", failing(spark.range(1)))
-    assert_rows(TableStore(spark, tmp_path).read(changes.PATIENTS).select(patients.columns), patients)
+    assert_rows(
+        TableStore(spark, tmp_path).read(changes.PATIENTS).select(patients.columns), patients
+    )
 
 
 def test_a_missing_search_term_fails_only_its_own_branch(spark, odd_dir):
@@ -103,7 +112,10 @@ def test_identity_groups_equal_linking_all_pairs(spark, data_dir):
     patients = {row["doc_path"]: row for row in source_rows(data_dir, "patients").to_pylist()}
     members = {path: row["member_id"] for path, row in patients.items()}
     people = {
-        path: [(row[name] or "").strip().lower() for name in ("first_name", "last_name", "date_of_birth")]
+        path: [
+            (row[name] or "").strip().lower()
+            for name in ("first_name", "last_name", "date_of_birth")
+        ]
         for path, row in patients.items()
     }
     links = [

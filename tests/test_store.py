@@ -1,12 +1,15 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from caremill import scratch
+from caremill.session import in_parallel
 from caremill.sources.catalog import Dataset
 from caremill.sources.store import TableStore
 from tests.support import assert_rows, failing, frame
@@ -40,7 +43,9 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, tmp_path):
 def test_upserts_and_deletes_behave_like_a_dictionary_and_are_compacted(spark, tmp_path):
     random, schema = Random(2), "key int, value int"
     expected = {key: random.getrandbits(30) for key in range(400)}
-    TableStore(spark, tmp_path).replace("a", frame(spark, schema, list(expected.items())).coalesce(1))
+    TableStore(spark, tmp_path).replace(
+        "a", frame(spark, schema, list(expected.items())).coalesce(1)
+    )
     for step in range(9):
         gone, *changed = random.sample([None, *range(5)], 3)
         rows = frame(spark, schema, [(key, step) for key in changed]).coalesce(1)
@@ -100,6 +105,14 @@ def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
     assert earlier.count() == 2
 
 
+def test_a_scratch_scope_covers_its_own_parallel_jobs_but_not_other_threads(spark):
+    with scratch.scratch_scope(spark), ThreadPoolExecutor() as other_stream:
+        theirs = other_stream.submit(scratch.materialize, spark.range(2)).result()
+        (ours,) = in_parallel(spark, scratch.materialize, [spark.range(2)])
+    assert theirs.count() == 2
+    assert not Path(urlparse(ours.inputFiles()[0]).path).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError):

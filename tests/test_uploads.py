@@ -32,7 +32,9 @@ FAULTS = {
 
 
 def employee_uploads(spark, *contents):
-    return frame(spark, "inbox_files", [(n, "employees/a", None, c) for n, c in enumerate(contents)])
+    return frame(
+        spark, "inbox_files", [(n, "employees/a", None, c) for n, c in enumerate(contents)]
+    )
 
 
 def test_one_bad_line_rejects_its_file_with_a_reason(spark):
@@ -66,7 +68,9 @@ def test_cutting_uploads_into_pieces_changes_nothing(spark, odd_dir, monkeypatch
 
 def test_a_second_load_adds_nothing_and_reports_the_same(spark, odd_dir, tmp_path):
     jobs.org_tables_load(spark, odd_dir, tmp_path)
-    assert_matches_sql(jobs.org_tables_load(spark, odd_dir, tmp_path), odd_dir, plain_sql.ORG_TABLES_LOAD)
+    assert_matches_sql(
+        jobs.org_tables_load(spark, odd_dir, tmp_path), odd_dir, plain_sql.ORG_TABLES_LOAD
+    )
     dataset = Dataset(spark, tmp_path)
     employees = dataset.read("employees").select(*loading.EMPLOYEE_COLUMNS)
     assert_rows(employees, run_sql(odd_dir, plain_sql.EMPLOYEE_STAGING_LOAD))
@@ -74,7 +78,9 @@ def test_a_second_load_adds_nothing_and_reports_the_same(spark, odd_dir, tmp_pat
     assert set(tuples(explained)) == {(True, True), (False, False)}
 
 
-def test_staging_takes_its_columns_from_the_files_and_forgets_earlier_ones(spark, odd_dir, tmp_path):
+def test_staging_takes_its_columns_from_the_files_and_forgets_earlier_ones(
+    spark, odd_dir, tmp_path
+):
     jobs.employee_staging_load(spark, odd_dir, tmp_path)
     folder = tmp_path / "files"
     folder.mkdir()
@@ -83,7 +89,9 @@ def test_staging_takes_its_columns_from_the_files_and_forgets_earlier_ones(spark
     staged = jobs.employee_staging_load(spark, odd_dir, tmp_path, str(folder))
     assert staged.columns == ["n", "amount", "day", "yes/no", "blank"]
     assert [kind for _, kind in staged.dtypes] == ["bigint", "double", "date", "string", "string"]
-    assert_rows(staged, [(1, 2.0, date(2024, 1, 31), "true", None), (None, 2.5, None, "false", None)])
+    assert_rows(
+        staged, [(1, 2.0, date(2024, 1, 31), "true", None), (None, 2.5, None, "false", None)]
+    )
 
 
 @pytest.mark.parametrize("name", ["Engineer' OR '1' = '1", 'a, "b"'])
