@@ -23,8 +23,9 @@ def find_patients(
     fits_group = is_costly & (F.col("blood_group") == blood_group)
     has_code = F.array_contains("icd_codes", F.lit(icd_code).cast("string"))
     is_member = F.col("member_id") == member_id
-    # In two parts, because only the one without an array can be pushed down to the scan.
-    return patients.where(fits_group | is_member).where(has_code | is_member)
+    # Only the part without an array can be pushed down. Spark would merge two plain ORs again.
+    candidates = patients.where(fits_group | is_member)
+    return candidates.where(F.when(is_member, True).otherwise(has_code))
 
 
 def count_hits(patients: DataFrame, searches: DataFrame) -> DataFrame:

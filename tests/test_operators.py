@@ -75,7 +75,7 @@ def test_tiled_join_equals_a_plain_join(spark, monkeypatch, how, tiled_keys):
 
 
 def test_tiled_join_spreads_one_key_over_the_tasks(spark):
-    side = spark.range(300).selectExpr("1 AS key", "id")
+    side = spark.range(300).selectExpr("id DIV 300 AS key", "id")
     pairs = joins.tiled_join(side, side.toDF("key", "other"), ["key"], tile_pairs=900)
     assert largest_task(pairs) < 300 * 300 / 3
 
