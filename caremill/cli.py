@@ -11,6 +11,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
+from caremill.plans.adhoc import jobs as adhoc
 from caremill.plans.claims import jobs as claims
 from caremill.plans.gaps import jobs as gaps
 from caremill.plans.gaps.rules import GapConfig, load_config
@@ -23,9 +24,11 @@ from caremill.scratch import scratch_scope
 from caremill.session import build_session
 from caremill.streaming import jobs as streaming
 
+_JOB_MODULES = (gaps, matching, claims, patients, organisation, students, models, adhoc, streaming)
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (gaps, matching, claims, patients, organisation, students, models, streaming)
+    for module in _JOB_MODULES
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -2,18 +2,20 @@
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). The graph
 shrinks by a constant factor per pass in expectation, so long chains take logarithmically many.
+Before each pass, every task also collapses whatever its own edges already connect.
 """
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caremill.operators import stars
 from caremill.operators.joins import lookup
 from caremill.scratch import materialize
+from caremill.session import send_with_tasks
 
-# Under one ordering a star closes in two passes; a new ordering now and then breaks up chains.
-PASSES_PER_ORDERING = 4
+send_with_tasks(stars)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,11 +24,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The label is one of the component's nodes.
     """
     merges = []
-    for number in count():
-        edges = materialize(_simplified(edges))
+    for seed in count():
+        edges = materialize(_thinned(edges, seed))
         if edges.isEmpty():
             break
-        merge = _merge_into_neighbours(edges, seed=number // PASSES_PER_ORDERING)
+        merge = _merge_into_neighbours(edges, seed)
         merges.append(merge)
         for end in ("a", "b"):
             relabelled = lookup(edges, merge.withColumnRenamed("node", end), [end], "inner")
@@ -46,16 +48,20 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     return lookup(rows, labels, [node]).withColumn("component", F.coalesce("component", node))
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where(F.col("a") != F.col("b")).distinct()
+def _hash(end: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), end)
+
+
+def _thinned(edges: DataFrame, seed: int) -> DataFrame:
+    """Fewer edges that connect the same nodes."""
+    simple = edges.where("a != b").selectExpr("least(a, b) a", "greatest(a, b) b").distinct()
+    hashed = simple.select("a", "b", _hash("a", seed), _hash("b", seed))
+    return hashed.mapInPandas(stars.local_stars, simple.schema)
 
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """Map each node to whichever of itself and its neighbours has the smallest hash."""
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+    # Stars have their centre, which has the smaller hash, in a.
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), "a")
+    smallest = F.min(F.struct(_hash("a", seed), "a"))
+    return offers.groupBy("node").agg(smallest["a"].alias("component"))

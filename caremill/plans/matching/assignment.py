@@ -11,7 +11,6 @@ catch-all member, is served a stage at a time across the cluster until what is l
 
 from functools import partial
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -22,11 +21,11 @@ from caremill.operators.nearest_days import nearest_days
 from caremill.operators.pairing import pair_in_order
 from caremill.plans.matching import greedy
 from caremill.scratch import materialize
+from caremill.session import send_with_tasks
 
 MAX_ROWS_IN_TASK = 200_000
 
-# Send the helper's code along with the tasks, so that executors need no copy of this package.
-cloudpickle.register_pickle_by_value(greedy)
+send_with_tasks(greedy)
 
 
 def assign_claims(encounters: DataFrame, claims: DataFrame, max_days: int) -> DataFrame:

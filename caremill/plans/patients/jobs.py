@@ -13,15 +13,15 @@ from caremill.plans.patients import changes, identity, paging, search, validatio
 from caremill.plans.patients.changes import PATIENTS, REJECTED, REPORTS
 from caremill.scratch import materialize
 from caremill.sources.store import TableStore
-from caremill.sources.tables import read_table, spread
+from caremill.sources.tables import read_spread, read_table
 
 PROFILE_COLUMNS = ("member_id", "first_name", "last_name", "blood_group", "billed_amount")
 SUMMARY_COLUMNS = ("doc_path", *PROFILE_COLUMNS, "created_at", "updated_at")
 
 
 def _requests(spark: SparkSession, data_dir: str, *ops: str) -> DataFrame:
-    requests = read_table(spark, data_dir, "patient_requests").where(F.col("op").isin(*ops))
-    return spread(requests, "request_id")
+    requests = read_spread(spark, data_dir, "patient_requests", "request_id")
+    return requests.where(F.col("op").isin(*ops))
 
 
 def _change_documents(spark: SparkSession, data_dir: str, output: str | None, op: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from types import ModuleType
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -35,6 +36,11 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def send_with_tasks(helper: ModuleType) -> None:
+    """Ship a self-contained module's code with the tasks, so that executors need no copy of it."""
+    cloudpickle.register_pickle_by_value(helper)
+
+
 def in_parallel[T, R](spark: SparkSession, action: Callable[[T], R], items: Sequence[T]) -> list[R]:
     """Run an action on each item as concurrent Spark jobs, which keeps the cluster full."""
     with ThreadPoolExecutor(len(items)) as pool:

@@ -2,10 +2,17 @@
 
 from collections.abc import Mapping
 from importlib.resources.abc import Traversable
+from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def tables_in(sql_file: Traversable) -> set[str]:
+    """The names of the tables that ``sql_file`` needs."""
+    parts = Formatter().parse(sql_file.read_text(encoding="utf-8"))
+    return {name for _, name, _, _ in parts if name}
+
+
 def run_sql_file(
     spark: SparkSession,
     sql_file: Traversable,
@@ -15,6 +22,6 @@ def run_sql_file(
     """Run the statement in ``sql_file``, a path or a package resource.
 
     ``:name`` in it is a parameter, bound as a typed value so that it can never become SQL text.
-    ``{name}`` stands for the DataFrame passed under that name.
+    ``{name}`` stands for the DataFrame passed under that name; other braces must be doubled.
     """
     return spark.sql(sql_file.read_text(encoding="utf-8"), dict(parameters or {}), **tables)

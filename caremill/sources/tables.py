@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from caremill.sources.files import FileSystem
 from caremill.sources.schemas import TABLES
 
+SPLIT_BYTES = 128 * 2**20
+
 FILE_STREAM_OPTIONS = {
     # A backlog is worked off in batches of about this size, so a failure repeats little work.
     "maxBytesPerTrigger": 256 * 2**30,
@@ -26,10 +28,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def spread(table: DataFrame, unique_key: str) -> DataFrame:
-    """Share a table of few files among all cores, before work that costs far more than reading."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table if len(table.inputFiles()) >= cores else table.repartition(cores, unique_key)
+def read_spread(spark: SparkSession, data_dir: str, name: str, unique_key: str) -> DataFrame:
+    """Read a table whose rows cost far more to process than to read, on all cores.
+
+    A table large enough to give each core a split of its own is not shuffled.
+    """
+    table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    is_large = FileSystem(spark, path).size(path) >= cores * SPLIT_BYTES
+    return table if is_large else table.repartition(cores, unique_key)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

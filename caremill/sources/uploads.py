@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremill.sources.files import FileSystem
-from caremill.sources.tables import FILE_STREAM_OPTIONS, read_table, spread, stream_table
+from caremill.sources.tables import FILE_STREAM_OPTIONS, read_spread, stream_table
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -43,7 +43,7 @@ def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = _inbox_folder(spark, data_dir)
     if folder:
         return _as_uploads(spark.read.load(folder, "binaryFile", recursiveFileLookup=True), folder)
-    return spread(read_table(spark, data_dir, "inbox_files"), "file_id")
+    return read_spread(spark, data_dir, "inbox_files", "file_id")
 
 
 def stream_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

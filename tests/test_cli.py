@@ -19,3 +19,18 @@ def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
     assert set(cli.JOBS) <= set(capsys.readouterr().out.split())
+
+
+def test_own_sql_can_name_source_and_derived_tables(spark, odd_dir, tmp_path):
+    statement, saved = tmp_path / "mine.sql", str(tmp_path / "result")
+    statement.write_text(
+        "SELECT dept_name FROM {departments} WHERE dept_name = :name"
+        " UNION SELECT provider_group_name FROM {providers}"
+    )
+    options = ["--sql-file", str(statement), "--parameters", '{"name": "Engineer"}']
+    cli.main(["sql_file_job", odd_dir, *options, "--save", saved])
+    assert sorted(tuples(spark.read.parquet(saved))) == [("Engineer",), ("Group",)]
+
+    statement.write_text("SELECT * FROM {nothing}")
+    with pytest.raises(ValueError, match="no table 'nothing'"):
+        cli.main(["sql_file_job", odd_dir, *options])

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from caremill.operators import joins, pairing
+from caremill.operators import joins, pairing, stars
 from caremill.operators.components import connected_components
 from caremill.operators.nearest_days import nearest_days
 from caremill.operators.ranking import nth_per_key, offset_page, with_position
@@ -88,7 +88,9 @@ def test_repeat_rows_crosses_chunk_borders(spark, monkeypatch):
     )
 
 
-def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
+@pytest.mark.parametrize("edges_at_once", [3, 1000])
+def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, monkeypatch, edges_at_once):
+    monkeypatch.setattr(stars, "EDGES_AT_ONCE", edges_at_once)
     random = Random(1)
     edges = [
         *pairwise(range(200)),
