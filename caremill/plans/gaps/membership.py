@@ -11,11 +11,10 @@ from caremill.operators.ranking import first_per_key
 from caremill.plans.gaps.documents import with_keys
 
 
-def attribute_providers(member_providers: DataFrame, providers: DataFrame) -> DataFrame:
-    """Each member and year with the provider whose assignment ends last, and their directory rows.
+def responsible_providers(member_providers: DataFrame) -> DataFrame:
+    """Each member and year with the provider whose assignment ends last.
 
-    An assignment belongs to the year that ends its effective date. A provider listed under several
-    groups gives a row for each.
+    An assignment belongs to the year that ends its effective date.
     """
     assignments = member_providers.select(
         "member_id",
@@ -23,25 +22,38 @@ def attribute_providers(member_providers: DataFrame, providers: DataFrame) -> Da
         "provider_npi",
         parse_month_day_year(F.col("end_date")).alias("ends"),
     )
-    keys = ["member_id", "attributed_year"]
     order = [F.desc_nulls_last("ends"), F.asc_nulls_last("provider_npi")]
-    latest = first_per_key(assignments, keys, order)
-    return lookup(latest, providers.distinct(), ["provider_npi"]).select(
-        *keys, "provider_npi", "tin", "provider_group_name", "provider_name", "tier"
-    )
+    return first_per_key(assignments, ["member_id", "attributed_year"], order).drop("ends")
+
+
+def attribute_providers(member_providers: DataFrame, providers: DataFrame) -> DataFrame:
+    """The responsible providers, each with every distinct row that the directory has for it."""
+    responsible = responsible_providers(member_providers)
+    listed = lookup(responsible, providers.distinct(), ["provider_npi"])
+    return listed.select(*responsible.columns, *providers.drop("provider_npi").columns)
 
 
-def placements(attribution: DataFrame, member_years: DataFrame) -> DataFrame:
+def placements(
+    member_providers: DataFrame, providers: DataFrame, member_years: DataFrame
+) -> DataFrame:
     """Per member and year of service, each combination of ``tin`` and ``market``.
 
-    A repeated market row counts each time, but travels once, with its number of ``copies``.
+    A combination counts once for each distinct directory row and each market row behind it, but
+    travels as one row with that number of ``copies``.
     """
-    keys = ["member_id", "year"]
-    groups = attribution.selectExpr("member_id", "attributed_year AS year", "tin")
-    years = member_years.withColumnRenamed("payment_year", "year")
-    markets = years.groupBy(*keys, "market").agg(F.count("*").alias("copies"))
-    both = groups.dropna(subset=keys).join(markets.dropna(subset=keys), keys, "full")
-    return both.selectExpr("member_id", "string(year) AS yos", "tin", "market", "copies")
+    keys = ["member_id", "attributed_year"]
+    tins = providers.distinct().groupBy("provider_npi", "tin").agg(F.count("*").alias("listings"))
+    responsible = responsible_providers(member_providers).dropna(subset=keys)
+    years = member_years.withColumnRenamed("payment_year", "attributed_year").dropna(subset=keys)
+    markets = years.groupBy(*keys, "market").agg(F.count("*").alias("repeats"))
+    both = lookup(responsible, tins, ["provider_npi"]).join(markets, keys, "full")
+    return both.selectExpr(
+        "member_id",
+        "string(attributed_year) AS yos",
+        "tin",
+        "market",
+        "nvl(listings, 1) * nvl(repeats, 1) AS copies",
+    )
 
 
 def with_membership(

@@ -66,8 +66,9 @@ class RecordSources:
 
 def placed_gaps(sources: RecordSources, excluded_patients: Sequence[str]) -> DataFrame:
     """Keyed gaps with their patient, provider group, market and ``copies``."""
-    attribution = membership.attribute_providers(sources.member_providers, sources.providers)
-    placements = membership.placements(attribution, sources.member_years)
+    placements = membership.placements(
+        sources.member_providers, sources.providers, sources.member_years
+    )
     gaps = documents.keyed_gaps(sources.care_gaps)
     placed = membership.with_membership(gaps, sources.patients, placements, excluded_patients)
     return placed.selectExpr("*", "gap_type AS hcc_gap_type", "gap_status AS hcc_gap_status")

@@ -22,11 +22,12 @@ def run_stream(
     for more. It resumes from a checkpoint inside the store. Spark repeats a batch whose end it did
     not record; the batch id in the commit shows whether that batch has already been applied.
     """
+    checkpoint = store.path("_checkpoint")
+    if store.last_batch_id >= 0 and not store.files.exists(checkpoint):
+        raise RuntimeError(f"{checkpoint} is gone, so it is unknown what the tables already hold.")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id < store.last_batch_id:
-            raise RuntimeError(f"The checkpoint of {store.location} is older than its tables.")
-        if batch_id == store.last_batch_id:
+        if batch_id <= store.last_batch_id:
             log.info("Batch %d of %s was committed before", batch_id, store.location)
             return
         try:
@@ -39,7 +40,7 @@ def run_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(apply_batch).trigger(**trigger)
-    query = writer.start(checkpointLocation=store.path("_checkpoint"))
+    query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:

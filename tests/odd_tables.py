@@ -48,11 +48,15 @@ class Tables:
         size = self.random.randint(-1, most)
         return None if size < 0 else [make() for _ in range(size)]
 
+    def nested(self, make, most: int = 3) -> list | None:
+        """Like ``some``, but now and then an element is null."""
+        return self.some(lambda: make() if self.random.random() < 0.9 else None, most)
+
     def repeated(self, rows: list) -> list:
         return rows + self.random.choices(rows, k=len(rows) // 5)
 
     def conditions(self) -> list | None:
-        return self.some(lambda: (self.pick(VERSIONS), self.pick(CONDITIONS), self.pick("xy")))
+        return self.nested(lambda: (self.pick(VERSIONS), self.pick(CONDITIONS), self.pick("xy")))
 
     def claims(self) -> list:
         pick = self.pick
@@ -65,7 +69,7 @@ class Tables:
                 "claim_id": f"C{self.random.randrange(120)}",
                 "member_id": pick(MEMBERS),
                 "service_year": pick([2023, 2024, None]),
-                "icd_details": self.some(diagnosis),
+                "icd_details": self.nested(diagnosis),
                 "rendering_provider_npi": self.some(lambda: pick(NPIS)),
                 "allowable": pick([True, True, False, None]),
                 "paid_amount": pick([-5.5, 0.1, 20.0, 1e21, None]),
@@ -114,15 +118,16 @@ class Tables:
         pick = self.pick
 
         def claim() -> tuple:
-            return pick(["N1", "N2", None]), self.some(lambda: (pick(NPIS), pick(NAMES)), 2)
+            return pick(["N1", "N2", None]), self.nested(lambda: (pick(NPIS), pick(NAMES)), 2)
 
         def visit() -> tuple:
-            return pick(SOURCES), pick([(pick(DAYS),), None]), self.some(claim, 2)
+            return pick(SOURCES), pick([(pick(DAYS),), None]), self.nested(claim, 2)
 
         years = [2022, 2023, 2024, 2025, None]
-        return self.repeated(
-            [(pick(MEMBERS), pick(years), self.conditions(), self.some(visit)) for _ in range(250)]
-        )
+        rows = [
+            (pick(MEMBERS), pick(years), self.conditions(), self.nested(visit)) for _ in range(250)
+        ]
+        return self.repeated(rows)
 
     def patients(self) -> list:
         pick = self.pick

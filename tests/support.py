@@ -38,7 +38,10 @@ def add_rows(data_dir: Path, table: str, rows: list | pa.Table) -> None:
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else _arrow(table, rows)
-    pq.write_table(content, folder / f"part-{len(list(folder.iterdir())):05d}.parquet")
+    name = f"part-{len(list(folder.iterdir())):05d}.parquet"
+    # Under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(content, folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
 
 
 def source_rows(data_dir: str, table: str) -> pa.Table:

@@ -1,5 +1,7 @@
 import os
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pytest
@@ -98,3 +100,32 @@ def test_a_failed_transform_is_logged_raised_and_made_up_for(spark, tmp_path, mo
     assert "failed and changed nothing" in caplog.text
     assert not TableStore(spark, output).tables
     assert_rows(jobs.stream_latest_hire_append(spark, str(tmp_path), output).select("id"), [(7,)])
+
+
+def test_a_stream_refuses_to_resume_without_its_checkpoint(spark, odd_dir, tmp_path):
+    jobs.stream_latest_feedback(spark, odd_dir, str(tmp_path / "a"))
+    shutil.copytree(tmp_path / "a", tmp_path / "b", ignore=shutil.ignore_patterns("_checkpoint"))
+    with pytest.raises(RuntimeError, match="is gone"):
+        jobs.stream_latest_feedback(spark, odd_dir, str(tmp_path / "b"))
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    output = str(tmp_path / "output")
+
+    def wait_for(batch_id: int) -> None:
+        deadline = time.monotonic() + 120
+        while TableStore(spark, output).last_batch_id < batch_id:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    add_rows(tmp_path, "claims", [{"claim_id": "C1", "paid_amount": 1}])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(jobs.stream_claims_upsert, spark, str(tmp_path), output, "1 second")
+        try:
+            wait_for(0)
+            add_rows(tmp_path, "claims", [{"claim_id": "C1", "paid_amount": 2}])
+            wait_for(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_rows(running.result().select("claim_id", "paid_amount"), [("C1", 2.0)])
