@@ -6,10 +6,12 @@ its request, each patched field remembers the request that set it, and a deleted
 for good because only a create makes documents.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caremill.operators.joins import lookup, union_all
+from caremill.operators.joins import lookup
 from caremill.operators.versions import superseding
 from caremill.plans.patients import validation
 from caremill.plans.patients.validation import CREATE_FIELDS, PATCH_FIELDS, REPORT_FIELDS
@@ -44,31 +46,33 @@ def apply_requests(
     change: Transaction, requests: DataFrame, ops: tuple[str, ...] = CHANGE_OPS
 ) -> None:
     """Apply the valid requests of ``ops``, and quarantine those that could not be applied."""
-    store = change.store
     checked = materialize(validation.check_requests(requests.where(F.col("op").isin(*ops))))
-    rejected = [validation.rejected_requests(checked)]
-
-    if "report" in ops:
-        reports = _reports(validation.valid_requests(checked, "report"))
-        keys = ["parent_path", "doc_id"]
-        newer = superseding(reports, store.get(REPORTS), keys, ["updated_at", "request_id"])
-        change.upsert(REPORTS, newer, keys)
-
-    if set(ops) - {"report"}:
-        patients = store.read(PATIENTS)
-        deleted = checked.where(F.col("op") == "delete").select("doc_path").dropna().distinct()
-        changed = [patients.limit(0)]
-        if "create" in ops:
-            created = _new_documents(validation.valid_requests(checked, "create"))
-            changed.append(_without_existing(created, patients))
-        if "patch" in ops:
-            patches = validation.valid_requests(checked, "patch")
-            changed.append(_patched(patients, patches).join(deleted, "doc_path", "left_anti"))
-            stray = _without_existing(patches, patients).withColumn("errors", F.lit("no_document"))
-            rejected.append(validation.rejected_requests(stray))
-        change.upsert(PATIENTS, union_all(changed), ["doc_path"], deleted)
-
-    change.upsert(REJECTED, union_all(rejected), ["request_id"])
+    valid = {op: validation.valid_requests(checked, op) for op in ops}
+    if "report" in valid:
+        _store_reports(change, valid.pop("report"))
+    if valid:
+        _change_documents(change, valid)
+
+    rejected = validation.rejected_requests(checked)
+    if "patch" in valid:
+        stray = _without_existing(valid["patch"], change.store.read(PATIENTS))
+        explained = stray.withColumn("errors", F.lit("no_document"))
+        rejected = rejected.unionByName(validation.rejected_requests(explained))
+    change.upsert(REJECTED, rejected, ["request_id"])
+
+
+def _change_documents(change: Transaction, valid: Mapping[str, DataFrame]) -> None:
+    """Write the outcome of creates, patches and deletes as one upsert."""
+    patients = change.store.read(PATIENTS)
+    changed, deleted = patients.limit(0), None
+    if "create" in valid:
+        changed = changed.unionByName(_without_existing(_new_documents(valid["create"]), patients))
+    if "patch" in valid:
+        changed = changed.unionByName(_patched(patients, valid["patch"]))
+    if "delete" in valid:
+        deleted = valid["delete"].select("doc_path").dropna().distinct()
+        changed = changed.join(deleted, "doc_path", "left_anti")
+    change.upsert(PATIENTS, changed, ["doc_path"], deleted)
 
 
 def _without_existing(rows: DataFrame, patients: DataFrame) -> DataFrame:
@@ -116,11 +120,14 @@ def _patched(patients: DataFrame, patches: DataFrame) -> DataFrame:
     return merged.select(patients.columns)
 
 
-def _reports(requests: DataFrame) -> DataFrame:
-    return requests.select(
+def _store_reports(change: Transaction, requests: DataFrame) -> None:
+    reports = requests.select(
         F.col("doc_path").alias("parent_path"),
         F.lit(REPORT_ID).alias("doc_id"),
         *REPORT_FIELDS,
         F.col("received_at").alias("updated_at"),
         "request_id",
     )
+    keys = ["parent_path", "doc_id"]
+    newer = superseding(reports, change.store.get(REPORTS), keys, ["updated_at", "request_id"])
+    change.upsert(REPORTS, newer, keys)

@@ -39,8 +39,8 @@ def check_csv(uploads: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     def split(line: Column) -> Column:
         text = line["text"]
         well_quoted = ~text.contains('"') | text.rlike(_WELL_QUOTED_LINE)
-        parts = [well_quoted.alias("well_quoted"), split_fields(text).alias("fields")]
-        return F.struct(line["number"].alias("number"), *parts)
+        fields = F.when(well_quoted, split_fields(text))
+        return F.struct(line["number"].alias("number"), fields.alias("fields"))
 
     def typed(line: Column) -> Column:
         fields = line["fields"]
@@ -48,17 +48,19 @@ def check_csv(uploads: DataFrame, columns: Mapping[str, str]) -> DataFrame:
             FIELD_READERS[kind](F.get(fields, place)).alias(name)
             for place, (name, kind) in enumerate(columns.items())
         ]
-        return line.withField("record", F.struct(*values, line["number"].alias("line_number")))
+        record = F.struct(*values, line["number"].alias("line_number"))
+        return F.struct(record.alias("record"), fields.alias("fields"))
 
     def judged(line: Column) -> Column:
         fields, record = line["fields"], line["record"]
-        problem = F.when(~line["well_quoted"], "misplaced quote")
+        problem = F.when(fields.isNull(), "misplaced quote")
         problem = problem.when(F.size(fields) != len(columns), f"expected {len(columns)} fields")
         for place, (name, kind) in enumerate(columns.items()):
             if kind != "string":
                 unreadable = F.isnull(record[name]) & (F.get(fields, place) != "")
                 problem = problem.when(unreadable, f"{name} is not a {kind}")
-        return line.withField("problem", problem).dropFields("fields")
+        number = record["line_number"]
+        return F.struct(number.alias("number"), record.alias("record"), problem.alias("problem"))
 
     def read(lines: Column) -> Column:
         data = F.filter(lines, lambda line: (line["number"] > 1) & (line["text"] != ""))

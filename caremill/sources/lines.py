@@ -69,31 +69,33 @@ def _judged_together(pieces: DataFrame) -> DataFrame:
 
 
 def _cut(uploads: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The ordinary uploads, and the pieces of the oversized ones if there are any."""
-    kept = uploads.drop("content").columns
-    texts = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
+    """The ordinary uploads with their ``lines``, and the pieces of oversized ones, if any."""
     is_oversized = F.octet_length("content") > PIECE_BYTES
+    ordinary = _with_texts(uploads.where(~is_oversized)).withColumn("first", F.lit(1))
+    oversized = uploads.where(is_oversized)
+    pieces = None if oversized.isEmpty() else _numbered(_pieces(_with_texts(oversized)))
+    return _numbered(ordinary), pieces
+
 
-    def numbered(texts: Column | str, first: Column | int) -> Column:
-        def line(text: Column, index: Column) -> Column:
-            return F.struct((index + first).alias("number"), text.alias("text"))
+def _with_texts(uploads: DataFrame) -> DataFrame:
+    """Replace ``content`` by the ``texts`` of its lines, which end in LF or CRLF."""
+    texts = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
+    sized = uploads.withColumns({"texts": texts, "bytes": F.octet_length("content")})
+    return sized.drop("content")
 
-        return F.transform(texts, line).alias("lines")
 
-    if not uploads.where(is_oversized).select("file_id").take(1):
-        return uploads.select(*kept, numbered(texts, 1)), None
+def _pieces(uploads: DataFrame) -> DataFrame:
+    """Runs of ``texts``, each with the number of its ``first`` line, spread over the tasks."""
 
     def piece(first: Column) -> Column:
         return F.struct(first.alias("first"), F.slice("texts", first, "step").alias("texts"))
 
-    piece_count = F.octet_length("content") / PIECE_BYTES
+    step = F.ceil(F.size("texts") / F.col("bytes") * PIECE_BYTES).cast("int")
     pieces = F.transform(F.sequence(F.lit(1), F.size("texts"), "step"), piece)
-    oversized = (
-        uploads.where(is_oversized)
-        .withColumn("texts", texts)
-        .withColumn("step", F.ceil(F.size("texts") / piece_count).cast("int"))
-        .select(*kept, F.inline(pieces))
-        .repartition(task_count(uploads.sparkSession), "file_id", "first")
-        .select(*kept, numbered("texts", F.col("first")))
-    )
-    return uploads.where(~is_oversized).select(*kept, numbered(texts, 1)), oversized
+    cut = uploads.withColumn("step", step).select(*uploads.drop("texts").columns, F.inline(pieces))
+    return cut.repartition(task_count(uploads.sparkSession), "file_id", "first")
+
+
+def _numbered(pieces: DataFrame) -> DataFrame:
+    lines = F.expr("transform(texts, (text, n) -> struct(first + n AS number, text AS text))")
+    return pieces.withColumn("lines", lines).drop("texts", "bytes", "first")
