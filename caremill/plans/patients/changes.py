@@ -100,14 +100,12 @@ def _patched(patients: DataFrame, patches: DataFrame) -> DataFrame:
     """The documents that ``patches`` name, each field set by the newest patch that ever gave it."""
 
     def newest(name: str) -> Column:
-        stamp = F.struct("received_at", "request_id").alias("stamp")
-        offer = F.struct(stamp, F.col(name).alias("value"))
-        return F.max(F.when(F.isnotnull(name), offer)).alias(f"new_{name}")
+        offer = f"struct(struct(received_at, request_id) AS stamp, {name} AS value)"
+        return F.expr(f"max({offer}) FILTER (WHERE {name} IS NOT NULL) AS new_{name}")
 
     def settled(name: str, part: str, old: str) -> Column:
-        stored, offered = F.col(f"set_by.{name}"), F.col(f"new_{name}.stamp")
-        is_newer = stored.isNull() | (offered > stored)
-        return F.coalesce(F.when(is_newer, F.col(f"new_{name}.{part}")), old).alias(name)
+        is_newer = f"set_by.{name} IS NULL OR new_{name}.stamp > set_by.{name}"
+        return F.expr(f"coalesce(if({is_newer}, new_{name}.{part}, NULL), {old}) AS {name}")
 
     offers = (
         patches.withColumn("updated_at", F.col("received_at"))

@@ -1,7 +1,7 @@
 """CSV: checked against a declared schema, read with inferred types, or read as raw lines."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +35,12 @@ def check_csv(uploads: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     The header and empty lines are skipped, fields are taken by position, and empty fields are
     null. A record also has its ``line_number``.
     """
+    return check_lines(uploads, _data_lines(tuple(columns.items())))
+
+
+@cache
+def _data_lines(columns: tuple[tuple[str, str], ...]) -> Column:
+    """Kept per layout, because building it takes longer than a small batch takes to parse."""
 
     def split(line: Column) -> Column:
         text = line["text"]
@@ -46,7 +52,7 @@ def check_csv(uploads: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         fields = line["fields"]
         values = [
             FIELD_READERS[kind](F.get(fields, place)).alias(name)
-            for place, (name, kind) in enumerate(columns.items())
+            for place, (name, kind) in enumerate(columns)
         ]
         record = F.struct(*values, line["number"].alias("line_number"))
         return F.struct(record.alias("record"), fields.alias("fields"))
@@ -55,18 +61,15 @@ def check_csv(uploads: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         fields, record = line["fields"], line["record"]
         problem = F.when(fields.isNull(), "misplaced quote")
         problem = problem.when(F.size(fields) != len(columns), f"expected {len(columns)} fields")
-        for place, (name, kind) in enumerate(columns.items()):
+        for place, (name, kind) in enumerate(columns):
             if kind != "string":
                 unreadable = F.isnull(record[name]) & (F.get(fields, place) != "")
                 problem = problem.when(unreadable, f"{name} is not a {kind}")
         number = record["line_number"]
         return F.struct(number.alias("number"), record.alias("record"), problem.alias("problem"))
 
-    def read(lines: Column) -> Column:
-        data = F.filter(lines, lambda line: (line["number"] > 1) & (line["text"] != ""))
-        return reduce(F.transform, (split, typed, judged), data)
-
-    return check_lines(uploads, read)
+    data = F.filter("lines", lambda line: (line["number"] > 1) & (line["text"] != ""))
+    return reduce(F.transform, (split, typed, judged), data)
 
 
 def detect_columns(uploads: DataFrame) -> DataFrame:

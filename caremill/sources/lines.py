@@ -5,8 +5,6 @@ needs neither a shuffle nor a second parse. An oversized one is cut into pieces
 parallel and judged together.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +14,6 @@ from caremill.session import task_count
 
 PIECE_BYTES = 4 * 2**20
 
-# Turns an array of ``number, text`` into one of ``number, record, problem`` for the data lines.
-LineReader = Callable[[Column], Column]
-
 
 def numbered_lines(uploads: DataFrame) -> DataFrame:
     """Replace ``content`` by a row for each ``line``, with its ``line_number`` from 1."""
@@ -28,32 +23,34 @@ def numbered_lines(uploads: DataFrame) -> DataFrame:
     return pieces.select("*", F.inline_outer("lines").alias("line_number", "line")).drop("lines")
 
 
-def check_lines(uploads: DataFrame, read: LineReader) -> DataFrame:
+def check_lines(uploads: DataFrame, data_lines: Column) -> DataFrame:
     """Read uploads line by line, rejecting each one that has a line with a problem.
 
+    ``data_lines`` turns the array ``lines`` of ``number, text`` into one of ``number, record,
+    problem``, leaving out the lines that are not data.
+
     Rows with ``records`` hold the contents of accepted uploads. One row for each upload has its
     ``data_lines``, its ``bad_lines`` and, if it is rejected, the first problem as the ``reason``.
     """
     ordinary, oversized = _cut(uploads)
-    checked = _judged(ordinary, read)
+    checked = _judged(ordinary, data_lines)
     if oversized is not None:
-        checked = checked.unionByName(_judged_together(materialize(_judged(oversized, read))))
+        checked = checked.unionByName(_judged_together(materialize(_judged(oversized, data_lines))))
     reason = F.expr("'line ' || fault.number || ': ' || fault.problem")
     return checked.withColumn("reason", reason).drop("fault")
 
 
-def _judged(pieces: DataFrame, read: LineReader) -> DataFrame:
-    first_fault = F.struct(*(F.get(f"bad.{part}", 0).alias(part) for part in ("number", "problem")))
+def _judged(pieces: DataFrame, data_lines: Column) -> DataFrame:
     return (
-        pieces.withColumn("lines", read(F.col("lines")))
-        .withColumn("bad", F.filter("lines", lambda line: line["problem"].isNotNull()))
-        .select(
+        pieces.withColumn("lines", data_lines)
+        .selectExpr("*", "filter(lines, line -> line.problem IS NOT NULL) AS bad")
+        .selectExpr(
             "file_id",
             "file_name",
-            F.when(F.size("bad") == 0, F.col("lines.record")).alias("records"),
-            F.size("lines").cast("bigint").alias("data_lines"),
-            F.size("bad").cast("bigint").alias("bad_lines"),
-            F.when(F.size("bad") > 0, first_fault).alias("fault"),
+            "if(size(bad) = 0, lines.record, NULL) AS records",
+            "bigint(size(lines)) AS data_lines",
+            "bigint(size(bad)) AS bad_lines",
+            "get(arrays_zip(bad.number, bad.problem), 0) AS fault",
         )
     )
 

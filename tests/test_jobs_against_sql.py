@@ -1,5 +1,7 @@
 """Every job that has a plain SQL statement of the same name returns the same rows as that."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from caremill.cli import JOBS
@@ -8,11 +10,25 @@ from tests.support import assert_matches_sql, physical_plan, sql_of_job
 UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, sample_dir, odd_dir):
+    """The plans and rows of the selected jobs, which are small enough to run side by side."""
+
+    def run(name: str, tables: str) -> tuple:
+        result = JOBS[name](spark, {"sample_dir": sample_dir, "odd_dir": odd_dir}[tables])
+        return physical_plan(result), result.toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of_job(name)])
-def test_job_agrees_with_plain_sql(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
-    assert not [step for step in UNSCALABLE_STEPS if step in physical_plan(result)]
-    assert_matches_sql(result, data_dir, sql_of_job(name))
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+def test_job_agrees_with_plain_sql(request, runs, name, tables):
+    plan, rows = runs[name, tables].result()
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert_matches_sql(rows, request.getfixturevalue(tables), sql_of_job(name))
 
 
 @pytest.mark.parametrize(
