@@ -2,7 +2,8 @@
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). The graph
 shrinks by a constant factor per pass in expectation, so long chains take logarithmically many.
-Before each pass, every task also collapses whatever its own edges already connect.
+Before each pass, every task also collapses whatever its own edges already connect. Once no
+more edges remain than a task takes at a time, that step finishes the job.
 """
 
 from itertools import count
@@ -23,18 +24,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The label is one of the component's nodes.
     """
-    merges = []
+    merges, edges = [], materialize(_simple(edges))
     for seed in count():
-        edges = materialize(_thinned(edges, seed))
-        if edges.isEmpty():
+        remaining = edges.count()
+        if remaining <= stars.EDGES_AT_ONCE:
             break
+        edges = materialize(_thinned(edges, seed))
         merge = _merge_into_neighbours(edges, seed)
         merges.append(merge)
         for end in ("a", "b"):
             relabelled = lookup(edges, merge.withColumnRenamed("node", end), [end], "inner")
             edges = relabelled.drop(end).withColumnRenamed("component", end)
+        edges = materialize(_simple(edges))
 
-    labels = merges.pop() if merges else edges.toDF("node", "component")
+    labels = _merge_into_neighbours(_thinned(edges.coalesce(1), seed), seed)
     for merge in reversed(merges):
         labels = lookup(merge, labels.toDF("component", "final"), ["component"]).select(
             "node", F.coalesce("final", "component").alias("component")
@@ -52,11 +55,14 @@ def _hash(end: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), end)
 
 
+def _simple(edges: DataFrame) -> DataFrame:
+    return edges.where("a != b").selectExpr("least(a, b) a", "greatest(a, b) b").distinct()
+
+
 def _thinned(edges: DataFrame, seed: int) -> DataFrame:
     """Fewer edges that connect the same nodes."""
-    simple = edges.where("a != b").selectExpr("least(a, b) a", "greatest(a, b) b").distinct()
-    hashed = simple.select("a", "b", _hash("a", seed), _hash("b", seed))
-    return hashed.mapInPandas(stars.local_stars, simple.schema)
+    hashed = edges.select("a", "b", _hash("a", seed), _hash("b", seed))
+    return hashed.mapInPandas(stars.local_stars, edges.schema)
 
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
