@@ -1,0 +1,181 @@
+"""Finding and redacting secrets.
+
+Fixed patterns find assigned credentials, access keys and long hexadecimal strings. Beyond those,
+every value that its context presents as a credential is costed as a password. Placeholders and
+ordinary words are cheap to guess and are left alone; a costly value is somebody's real secret.
+"""
+
+import re
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from caremill.llm.batches import column, once_per_worker, unused_name, whole_text, with_computed
+from caremill.llm.guess_cost import MIN_PATTERN, Guesser
+from caremill.scratch import materialize_summed
+
+PATTERN_KINDS = ("assign", "access", "hex")
+COSTLY_KIND = "credential"
+MIN_BITS = 20.0
+WORD_RARITY = 100_000
+PLACEHOLDER = "[REDACTED]"
+
+# Very common passwords, and words that documentation writes in place of a secret, likeliest first.
+COMMON_WORDS = """
+    password secret token key pass admin test example changeme your here none null true false
+    required optional default string value sample dummy placeholder redacted hidden empty undefined
+    user root login guest demo api access private auth new old the insert enter replace change this
+    not set todo foo bar baz welcome letmein qwerty iloveyou monkey dragon master sunshine princess
+    football baseball shadow superman hello love hunter summer winter spring autumn invalid incorrect
+    expired missing unknown wrong correct reset
+""".split()
+
+# For each kind: its pattern, the group that is the secret, and the least length of that group.
+_PATTERNS = {
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        2,
+        8,
+    ),
+    "access": (r"AKIA[A-Z0-9]+", 0, 16),
+    "hex": (r"[0-9a-f]{32,}", 0, 32),
+}
+
+_NAME = r"(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credential|(?:api|access|private|secret)[_ -]?key)"
+_QUOTED = r""""([^"\n]+)"|'([^'\n]+)'"""
+_BARE = r"""([^\s"',;]*[^\s"',;.)])"""
+# After "is" or a space, a plain word is prose however rare it is.
+_NO_WORD = r"(?![^\W\d_]+[.,;:!?)]*(?:\s|$))"
+_CONTEXTS = (
+    rf"""(?i){_NAME}["']?[ \t]*+(?:=>|:=|=(?!=)|:)[ \t]*+(?:{_QUOTED}|{_BARE})""",
+    rf"(?i)(?:{_NAME} (?:is|was):?|--{_NAME}|\bbearer) +(?:{_QUOTED}|{_NO_WORD}{_BARE})",
+    r"://[^\s/:@]+:([^\s/@]+)@",
+)
+# Templates, variables and calls name a secret without giving it away.
+_INDIRECT = re.compile(r"\[.*\]|<.*>|[$%]?\{.*\}|\$[A-Z_]+|%\w+%|[A-Za-z_.]+[(\[].*")
+_ANY_HINT = rf"(?i:{_NAME}|bearer)|AKIA|[0-9a-f]{{32}}|://[^\s/:@]+:"
+
+_SECRETS = "secrets array<struct<kind: string, start: long, end: long, bits: double>>"
+
+
+class Secret(NamedTuple):
+    """A span in code points, end exclusive. Only values in a credential's context have ``bits``."""
+
+    kind: str
+    start: int
+    end: int
+    bits: float | None
+
+
+def scan_secrets(
+    docs: DataFrame, words: Sequence[str] = (), min_bits: float = MIN_BITS, text_column: str = "text"
+) -> DataFrame:
+    """Add the ``secrets`` of each whole text, ordered by start and then by kind.
+
+    The ``PATTERN_KINDS`` are always reported; an assignment's span is its value. A value in a
+    credential's context is added as ``credential`` if no such span covers it and guessing it costs
+    ``min_bits`` or more. The attacker knows ``words``, likeliest first; see ``frequent_words``.
+
+    A null or empty text has no secrets. Every row is scanned on its own, repeated or not, and an
+    empty table stays empty.
+    """
+    guesser = once_per_worker(docs.sparkSession, [COMMON_WORDS, list(words)], Guesser)
+
+    def scan(texts: pa.Array) -> list:
+        found = [[]] * len(texts)
+        for n, text in _suspects(texts):
+            found[n] = find_secrets(text, guesser(), min_bits)
+        return [found]
+
+    return with_computed(docs, whole_text(text_column), _SECRETS, scan)
+
+
+def redact_secrets(
+    docs: DataFrame,
+    words: Sequence[str] = (),
+    min_bits: float = MIN_BITS,
+    placeholder: str = PLACEHOLDER,
+    text_column: str = "text",
+    length_column: str | None = None,
+) -> DataFrame:
+    """Put ``placeholder`` over what ``scan_secrets`` finds, once for spans that overlap.
+
+    All rows stay, and a text without secrets, null included, is unchanged. If the table has
+    ``length_column``, it is set to the new length of each changed text.
+    """
+    guesser = once_per_worker(docs.sparkSession, [COMMON_WORDS, list(words)], Guesser)
+
+    def redact(texts: pa.Array) -> list:
+        changed = [None] * len(texts)
+        for n, text in _suspects(texts):
+            if found := find_secrets(text, guesser(), min_bits):
+                changed[n] = placeholder.join(_outside(text, found))
+        return [changed]
+
+    redacted = unused_name(docs, "redacted")
+    rows = with_computed(docs, whole_text(text_column), f"{redacted} string", redact)
+    if length_column in docs.columns:
+        length = F.coalesce(F.length(redacted), column(length_column))
+        rows = rows.withColumn(length_column, length)
+    return rows.withColumn(text_column, F.coalesce(redacted, column(text_column))).drop(redacted)
+
+
+def frequent_words(docs: DataFrame, rarity: int = WORD_RARITY, text_column: str = "text") -> list[str]:
+    """The corpus's own vocabulary, most frequent first, counted over all texts.
+
+    A word must make up one in ``rarity`` of all words, so there are at most that many of them.
+    """
+    words = F.regexp_extract_all(whole_text(text_column), F.lit(rf"\p{{L}}{{{MIN_PATTERN},}}"), 0)
+    counts, total = materialize_summed(
+        docs.select(F.explode(words).alias("word")).groupBy(F.lower("word").alias("word")).count(),
+        "count",
+    )
+    # In a small corpus, a secret that occurs a few times must not become a known word.
+    frequent = counts.where((F.col("count") >= max(total / rarity, 5)) & (F.length("word") <= 24))
+    return [word for word, _ in sorted(frequent.collect(), key=lambda row: (-row[1], row[0]))]
+
+
+def find_secrets(text: str, guesser: Guesser, min_bits: float = MIN_BITS) -> list[Secret]:
+    """The secrets of one text, as ``scan_secrets`` reports them."""
+    fixed = sorted(
+        (
+            Secret(kind, *match.span(group), guesser.bits(match[group]) if group else None)
+            for kind, (pattern, group, least) in _PATTERNS.items()
+            for match in re.finditer(pattern, text)
+            if len(match[group]) >= least
+        ),
+        key=lambda secret: secret.start,
+    )
+    starts, reach = [s.start for s in fixed], [0, *accumulate((s.end for s in fixed), max)]
+    values = {m.span(m.lastindex) for context in _CONTEXTS for m in re.finditer(context, text)}
+    costly = [
+        Secret(COSTLY_KIND, start, end, bits)
+        for start, end in sorted(values)
+        if end > reach[bisect_right(starts, start)]
+        and not _INDIRECT.fullmatch(text, start, end)
+        and (bits := guesser.bits(text[start:end])) >= min_bits
+    ]
+    return sorted(fixed + costly, key=lambda secret: secret.start)
+
+
+def _suspects(texts: pa.Array) -> Iterator[tuple[int, str]]:
+    """The texts in which any pattern or context could match, found by one fast scan."""
+    chosen = np.flatnonzero(pc.match_substring_regex(texts, _ANY_HINT))
+    return zip(chosen.tolist(), texts.take(chosen).to_pylist(), strict=True)
+
+
+def _outside(text: str, secrets: Sequence[Secret]) -> Iterator[str]:
+    """The stretches before, between and after the runs of overlapping secrets."""
+    reached = -1
+    for secret in secrets:
+        if secret.start > reached:
+            yield text[max(reached, 0) : secret.start]
+        reached = max(reached, secret.end)
+    yield text[max(reached, 0) :]
