@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caremill.functions.columns import unused_name
 from caremill.scratch import materialize
 from caremill.session import task_count
 
@@ -31,12 +32,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if mismatched := [key for key in keys if row_types[key] != table_types[key]]:
         raise TypeError(f"The keys {mismatched} must have the same type on both sides.")
-    key_hash = F.xxhash64(*keys)
-    return (
-        rows.withColumn("_key_hash", key_hash)
-        .join(table.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how)
-        .drop("_key_hash")
-    )
+    key_hash = unused_name(rows, "_key_hash")
+    rows, table = (side.withColumn(key_hash, F.xxhash64(*keys)) for side in (rows, table))
+    return rows.join(table, [key_hash, *keys], how).drop(key_hash)
 
 
 def join_many(

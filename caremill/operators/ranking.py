@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caremill.functions.columns import unused_name
 from caremill.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -18,7 +19,8 @@ def nth_per_key(rows: DataFrame, keys: Sequence[str], order: Order, n: int) -> D
     ``spark.sql.optimizer.windowGroupLimitThreshold``, 1000 by default.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_rank", rank).where(F.col("_rank") == n).drop("_rank")
+    name = unused_name(rows, "_rank")
+    return rows.withColumn(name, rank).where(F.col(name) == n).drop(name)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
