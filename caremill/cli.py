@@ -6,8 +6,9 @@ Every public function of a ``jobs`` module is a command, and its keyword paramet
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -24,14 +25,20 @@ from caremill.scratch import scratch_scope
 from caremill.session import build_session
 from caremill.streaming import jobs as streaming
 
-_JOB_MODULES = (gaps, matching, claims, patients, organisation, students, models, adhoc, streaming)
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in _JOB_MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions that the modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_in(gaps, matching, claims, patients, organisation, students, models, adhoc, streaming)
 
 
 def _instant(text: str) -> datetime:
@@ -54,10 +61,10 @@ _OPTION_READERS = {
 }
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="caremill", description="Run one job on a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("data_dir", help="the folder that holds the source tables")
@@ -73,10 +80,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run the job that the arguments name, and save its result or show the first rows."""
-    options = vars(_parser().parse_args(arguments))
-    job, save = JOBS[options.pop("job")], options.pop("save")
+    options = vars(_parser(jobs).parse_args(arguments))
+    job, save = jobs[options.pop("job")], options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("caremill").setLevel(logging.INFO)
     spark = build_session()

@@ -11,7 +11,7 @@ from tests import odd_tables
 def spark(tmp_path_factory) -> SparkSession:
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        os.environ.get("TEST_SPARK_MASTER", "local[*]"),
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
