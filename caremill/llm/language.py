@@ -15,18 +15,29 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caremill.llm.batches import column, once_per_worker, whole_text, with_computed
+from caremill.functions.columns import column
+from caremill.llm.batches import once_per_worker, whole_text, with_computed
 from caremill.operators.ranking import first_per_key
 
 UNDETERMINED = "und"
 EXCERPTS = 256
-EXCERPT_CHARACTERS = 512
-MAX_LANGUAGES = 256
+EXCERPT_CHARACTERS = 1024
+MAX_LANGUAGES = 200
 MIN_MARGIN = 0.02
 
 # A long text would soon serve as its own dictionary, so it is compressed in windows of this size.
 WINDOW_BYTES = 2048
-_LEVEL = 3
+# A short text would be stored raw under every dictionary. With this tail it is worth compressing.
+_TAIL = bytes(40)
+# A lazy search finds most matches, and those of five bytes or more are seldom chance.
+_SEARCH = {
+    "strategy": zstandard.STRATEGY_LAZY,
+    "min_match": 5,
+    "search_log": 3,
+    "hash_log": 17,
+    "chain_log": 17,
+    "window_log": 21,
+}
 
 _BREAKS = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _NOT_LANGUAGE = (string.digits + string.punctuation).encode()
@@ -106,10 +117,13 @@ def _plain(texts: pa.Array) -> list[bytes]:
 
 def _compressors(contents: list[bytes]) -> list[zstandard.ZstdCompressor]:
     """A compressor for each dictionary, and a last one without any."""
+    search = zstandard.ZstdCompressionParameters(**_SEARCH, write_content_size=0, write_dict_id=0)
     raw = zstandard.DICT_TYPE_RAWCONTENT
     dictionaries = [zstandard.ZstdCompressionDict(content, raw) for content in contents]
+    for dictionary in dictionaries:
+        dictionary.precompute_compress(compression_params=search)
     return [
-        zstandard.ZstdCompressor(_LEVEL, dictionary, write_content_size=False, write_dict_id=False)
+        zstandard.ZstdCompressor(dict_data=dictionary, compression_params=search)
         for dictionary in [*dictionaries, None]
     ]
 
@@ -118,6 +132,6 @@ def _compressed_sizes(texts: list[bytes], compressors: list) -> np.ndarray:
     """A row for each text and a column for each compressor."""
     starts = [(n, at) for n, text in enumerate(texts) for at in range(0, len(text), WINDOW_BYTES)]
     owners = [n for n, _ in starts]
-    windows = [texts[n][at : at + WINDOW_BYTES] for n, at in starts]
+    windows = [texts[n][at : at + WINDOW_BYTES] + _TAIL for n, at in starts]
     sizes = ([len(compressor.compress(window)) for window in windows] for compressor in compressors)
     return np.column_stack([np.bincount(owners, size) for size in sizes])
