@@ -13,6 +13,10 @@ STEPS = 300
 LEARNING_RATE = 0.2
 WEIGHT_COST = 0.05
 
+# As if so many instances without features had been seen in negative bags. If all bags are of
+# one length, nothing else would tell the bias from the leak.
+PRIOR_PLAIN_INSTANCES = 1_000_000
+
 # Hiding features at random makes every telling feature carry weight, not just enough of them.
 HIDDEN_SHARE = 0.3
 
@@ -61,5 +65,6 @@ def _gradient(bags: Bags, parameters: np.ndarray, shown: np.ndarray) -> np.ndarr
     by_total = bags.importance * np.where(bags.label, 1 - 1 / chance(totals), 1)
     by_logit = by_total[bags.bag_of] * chance(hazards)
     by_weight = np.bincount(bags.feature, by_logit[bags.instance_of], len(weights)) + WEIGHT_COST
-    by_bias = by_logit.sum() + by_total @ bags.plain_instances * chance(hazard(bias))
+    by_plain = by_total @ bags.plain_instances + PRIOR_PLAIN_INSTANCES
+    by_bias = by_logit.sum() + by_plain * chance(hazard(bias))
     return np.concatenate([by_weight, [by_bias, by_total.sum() * chance(hazard(leak))]])
