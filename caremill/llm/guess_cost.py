@@ -50,18 +50,17 @@ _DATES = [
     ]
 ]
 
-# The character sets that a brute-force search tries. The last one stands for any character.
-_ALPHABETS = [
-    *((frozenset(letters), log2(len(letters))) for letters in [
-        string.digits,
-        string.digits + "abcdef",
-        string.ascii_lowercase,
-        string.digits + string.ascii_lowercase,
-        string.digits + string.ascii_uppercase,
-        string.digits + string.ascii_letters,
-    ]),
-    (None, log2(95)),
-]
+# The character sets that a brute-force search tries, before it tries all characters.
+_CHARACTER_SETS = (
+    string.digits,
+    string.digits + "abcdef",
+    string.ascii_lowercase,
+    string.digits + string.ascii_lowercase,
+    string.digits + string.ascii_uppercase,
+    string.digits + string.ascii_letters,
+)
+_ALPHABETS = [*((letters, log2(len(letters))) for letters in _CHARACTER_SETS), (None, log2(95))]
+ALPHABET_CHOICE_BITS = log2(len(_ALPHABETS))
 
 
 class Segment(NamedTuple):
@@ -104,7 +103,8 @@ class Guesser:
                     continue
                 if cost[end - 1] < cost[starts[n]] + each * (end - 1 - starts[n]):
                     starts[n] = end - 1
-                options.append(Segment("brute_force", starts[n], end, each * (end - starts[n])))
+                bits = ALPHABET_CHOICE_BITS + each * (end - starts[n])
+                options.append(Segment("brute_force", starts[n], end, bits))
             best = min(options, key=lambda option: cost[option.start] + option.bits)
             cost.append(cost[best.start] + best.bits + JOIN_BITS)
             last.append(best)
