@@ -11,12 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 2 * 2**20
-
+from caremill.functions.columns import column, columns_except
 
-def column(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col(f"`{name.replace('`', '``')}`")
+SLICE_BYTES = 2 * 2**20
 
 
 def whole_text(name: str) -> Column:
@@ -24,19 +21,6 @@ def whole_text(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
 
 
-def columns_except(rows: DataFrame, names: Iterable[str]) -> list[Column]:
-    taken = {name.lower() for name in names}
-    return [column(name) for name in rows.columns if name.lower() not in taken]
-
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that clashes with no column of ``rows``."""
-    taken = {existing.lower() for existing in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def with_computed(
     rows: DataFrame, source: Column, schema: str, compute: Callable[[pa.Array], Sequence]
 ) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caremill.llm.batches import column, columns_except, unused_name
+from caremill.functions.columns import column, columns_except, unused_name
 from caremill.llm.bins import best_fit_decreasing, lower_bound
 from caremill.llm.tokens import END_ID, ID_BYTES, pack_ids, tokenize
 from caremill.operators.joins import lookup, union_all

@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caremill.llm.batches import column, once_per_worker, unused_name, whole_text, with_computed
+from caremill.functions.columns import column, unused_name
+from caremill.llm.batches import once_per_worker, whole_text, with_computed
 from caremill.llm.guess_cost import MIN_PATTERN, Guesser
 from caremill.scratch import materialize_summed
 

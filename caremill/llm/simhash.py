@@ -18,7 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caremill.llm.batches import column, unused_name, whole_text, with_computed
+from caremill.functions.columns import column, unused_name
+from caremill.llm.batches import whole_text, with_computed
 from caremill.operators.components import connected_components
 from caremill.operators.joins import lookup
 from caremill.operators.ranking import first_per_key

@@ -21,7 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caremill.llm.batches import column, from_buffers, runs, slices, to_buffers, whole_text
+from caremill.functions.columns import column
+from caremill.llm.batches import from_buffers, runs, slices, to_buffers, whole_text
 from caremill.llm.direct_codes import CodeReader, encode
 from caremill.llm.tokens import END_ID, ID_BYTES, ID_TYPE, TextEncoder, library_encoder
 from caremill.scratch import materialize
@@ -105,7 +106,7 @@ def read_tokens(positions: DataFrame, location: str) -> DataFrame:
 
     strides = f"sequence(start div {_INDEX_STRIDE}, (start + n_tokens - 1) div {_INDEX_STRIDE})"
     return (
-        positions.selectExpr("long(position) position")
+        positions.selectExpr("bigint(position) AS position")
         .distinct()
         .withColumn("stride", F.expr(f"position div {_INDEX_STRIDE}"))
         .join(read_index(spark, location).withColumn("stride", F.explode(F.expr(strides))), "stride")

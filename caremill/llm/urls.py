@@ -15,7 +15,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caremill.llm.batches import column, columns_except, unused_name, whole_text
+from caremill.functions.columns import column, columns_except, unused_name
+from caremill.llm.batches import whole_text
 from caremill.operators.joins import lookup, union_all
 from caremill.scratch import materialize
 
