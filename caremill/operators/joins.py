@@ -11,8 +11,6 @@ from caremill.scratch import materialize
 from caremill.session import task_count
 
 TILE_PAIRS = 1_000_000
-MAX_TILED_KEYS = 10_000
-MAX_SLICES = 4096
 REPEATS_PER_CHUNK = 10_000
 
 
@@ -40,11 +38,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def join_many(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join for keys that may repeat on both sides, tiled if any key is heavy."""
-    grids = materialize(_grids(left, right, keys, TILE_PAIRS))
-    if grids.isEmpty():
+    """An inner or left join for keys that may repeat on both sides.
+
+    Keys with more than ``TILE_PAIRS`` result rows are tiled as in ``tiled_join``. All other rows,
+    null and unmatched ones included, take the join that Spark can split.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"The join must be 'inner' or 'left', not {how!r}.")
+    heavy = materialize(_grids(left, right, keys, TILE_PAIRS, least_pairs=TILE_PAIRS))
+    if heavy.isEmpty():
         return lookup(left, right, keys, how)
-    return _join_tiles(left, right, keys, how, grids)
+    lefts, rights = (lookup(side, heavy, keys, "left_anti") for side in (left, right))
+    # The heavy keys match nothing here. With an empty side, Spark would stop splitting the other.
+    rights = rights.unionByName(heavy.select(*keys), allowMissingColumns=True)
+    return lookup(lefts, rights, keys, how).unionByName(_join_tiles(left, right, keys, heavy))
 
 
 def tiled_join(
@@ -55,44 +62,40 @@ def tiled_join(
     A key that repeats on both sides can be small in bytes and huge in output, which adaptive
     execution does not see. Both sides are counted first, and a key with more than ``tile_pairs``
     result rows is cut into a grid: each row falls into one slice of its side and meets every slice
-    of the other. The grids of the ``MAX_TILED_KEYS`` heaviest keys are broadcast; other keys join
-    untiled.
+    of the other.
     """
-    return _join_tiles(left, right, keys, "inner", _grids(left, right, keys, tile_pairs))
+    return _join_tiles(left, right, keys, _grids(left, right, keys, tile_pairs, least_pairs=0))
 
 
 def _join_tiles(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, grids: DataFrame
+    left: DataFrame, right: DataFrame, keys: Sequence[str], grids: DataFrame
 ) -> DataFrame:
-    if how not in ("inner", "left"):
-        raise ValueError(f"A tiled join is 'inner' or 'left', not {how!r}.")
     tile = [*keys, "_left_slice", "_right_slice"]
     tasks = task_count(left.sparkSession)
-    lefts = _deal(left, grids, keys, "_left", "_right").withColumnRenamed("_is_tiled", "_tiled")
-    rights = _deal(right, grids, keys, "_right", "_left").withColumnRenamed("_is_tiled", "_met")
-    joined = lefts.repartition(tasks, *tile).join(rights.repartition(tasks, *tile), tile, how)
-    if how == "left":
-        # A tiled key has partners, so a row that met an empty slice is not an unmatched row.
-        joined = joined.where(~F.col("_tiled") | F.isnotnull("_met"))
-    return joined.drop("_left_slice", "_right_slice", "_tiled", "_met")
+    lefts = _deal(left, grids, keys, "_left", "_right").repartition(tasks, *tile)
+    rights = _deal(right, grids, keys, "_right", "_left").repartition(tasks, *tile)
+    return lefts.join(rights, tile).drop("_left_slice", "_right_slice")
 
 
-def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_pairs: int) -> DataFrame:
-    """Slices per side for the heaviest keys. Square tiles need the fewest copies of rows."""
+def _grids(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_pairs: int, least_pairs: int
+) -> DataFrame:
+    """Slices per side for keys with over ``least_pairs``. Square tiles need the fewest copies.
+
+    Spark cannot split the right side of a left join, so its keys count even without a partner.
+    """
     left_rows = left.groupBy(*keys).agg(F.count("*").cast("double").alias("_left"))
     right_rows = right.groupBy(*keys).agg(F.count("*").cast("double").alias("_right"))
-    pairs = F.col("_left") * F.col("_right")
 
     def slices(side: str, other: str) -> Column:
         partners = F.least(other, F.lit(tile_pairs**0.5))
-        count = F.least(F.ceil(F.col(side) * partners / tile_pairs), F.lit(MAX_SLICES))
-        return count.alias(f"{side}_slices")
+        return F.ceil(F.col(side) * partners / tile_pairs).alias(f"{side}_slices")
 
     return (
-        left_rows.join(right_rows, list(keys))
-        .where(pairs > tile_pairs)
-        .orderBy(pairs.desc(), *keys)
-        .limit(MAX_TILED_KEYS)
+        right_rows.dropna()
+        .join(left_rows, list(keys), "left")
+        .fillna({"_left": 1})
+        .where(F.col("_left") * F.col("_right") > least_pairs)
         .select(*keys, slices("_left", "_right"), slices("_right", "_left"))
     )
 
@@ -100,22 +103,16 @@ def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_pairs: i
 def _deal(
     rows: DataFrame, grids: DataFrame, keys: Sequence[str], side: str, other: str
 ) -> DataFrame:
-    """Give each row its slice, and a copy for each slice of the other side.
+    """Give each row that has a grid its slice, and a copy for each slice of the other side.
 
     The salt includes the input split, which parts identical rows and, unlike a random number, is
     the same when a lost task runs again.
     """
-    salt = F.xxhash64(*rows.columns, F.spark_partition_id())
-    own_slices, other_slices = (F.coalesce(f"{name}_slices", F.lit(1)) for name in (side, other))
-    return (
-        rows.join(F.broadcast(grids), list(keys), "left")
-        .withColumn(f"{side}_slice", F.pmod(salt, own_slices))
-        .select(
-            *rows.columns,
-            f"{side}_slice",
-            F.explode(F.sequence(F.lit(0), other_slices - 1)).alias(f"{other}_slice"),
-            F.isnotnull(f"{side}_slices").alias("_is_tiled"),
-        )
+    salted = rows.withColumn("_salt", F.xxhash64(*rows.columns, F.spark_partition_id()))
+    return lookup(salted, grids, keys, "inner").select(
+        *rows.columns,
+        F.pmod("_salt", F.col(f"{side}_slices")).alias(f"{side}_slice"),
+        F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1)).alias(f"{other}_slice"),
     )
 
 
