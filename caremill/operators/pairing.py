@@ -1,56 +1,74 @@
 """First come, first served, without forming the candidate pairs.
 
 Takers go in order of their id, and each takes the smallest item that its group is offered and that
-is still free. Within one group that simply pairs the n-th taker with the n-th item. An item offered
-to several groups goes to the one that reaches it first, which moves the later items of the others
-forward; those few decisions are repeated until none changes.
+is still free. Groups that share items form a market. If all of them are offered the same items, as
+a lone group is, the market's n-th taker simply gets its n-th item.
+
+In any other market, takers and items are cut into blocks. A block of takers is served from one
+block of items after the other, each as the takers before it left it. All the pairs of blocks on one
+diagonal are independent, so a market takes a pass for each block, not for each item.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from caremill.operators.joins import lookup
+from caremill.operators import queues
+from caremill.operators.components import with_component
+from caremill.operators.joins import lookup, union_all
 from caremill.operators.ranking import with_position
-from caremill.scratch import materialize, materialize_summed
+from caremill.scratch import materialize
+from caremill.session import in_parallel, send_with_tasks
+
+ROWS_PER_BLOCK = 200_000
 
-POSITIONS_PER_CHUNK = 1_000_000
+send_with_tasks(queues)
 
 
 def pair_in_order(takers: DataFrame, offers: DataFrame, group: Sequence[str]) -> DataFrame:
     """Pair ``taker``s, each in one group, with the ``item``s of distinct offers to the groups."""
-    group = list(group)
-    queue = with_position(takers, ["taker"], within=group)
-    lined_up = with_position(offers, ["item"], within=group)
-    shared = offers.groupBy("item").count().where(F.col("count") > 1)
-    contested = materialize(lookup(lined_up, shared, ["item"], "left_semi"))
-    if not contested.isEmpty():
-        contested, changes = contested.withColumn("lost", F.lit(0)), 1
-        while changes:
-            contested, changes = materialize_summed(_decide(contested, queue, group), "changed")
-        kept = offers.join(contested.where("lost = 1"), [*group, "item"], "left_anti")
-        lined_up = with_position(kept, ["item"], within=group)
-    return queue.join(lined_up, [*group, "position"]).select("taker", "item")
-
-
-def _decide(contested: DataFrame, queue: DataFrame, group: list[str]) -> DataFrame:
-    """Given which earlier offers each group has ``lost``, decide every contested item again."""
-    chunked = contested.withColumn("chunk", F.floor(F.col("position") / POSITIONS_PER_CHUNK))
-    earlier_chunks = F.sum("lost").over(Window.partitionBy(group).orderBy("chunk")) - F.col("lost")
-    chunk_losses = (
-        chunked.groupBy(*group, "chunk")
-        .agg(F.sum("lost").alias("lost"))
-        .select(*group, "chunk", earlier_chunks.alias("lost_before"))
-    )
-    in_chunk = Window.partitionBy(*group, "chunk").orderBy("position")
-    lost_before = F.col("lost_before") + F.sum("lost").over(in_chunk) - F.col("lost")
-    turns = chunked.join(chunk_losses, [*group, "chunk"]).withColumn(
-        "turn", F.col("position") - lost_before
-    )
-    bids = lookup(turns, queue.withColumnRenamed("position", "turn"), [*group, "turn"])
-    winners = bids.groupBy("item").agg(F.min("taker").alias("winner"))
-    lost = (~F.col("taker").eqNullSafe(F.col("winner"))).cast("int")
-    return lookup(bids, winners, ["item"]).select(
-        *group, "item", "position", lost.alias("lost"), F.abs(lost - F.col("lost")).alias("changed")
+    name = F.to_json(F.struct(*group)).alias("group")
+    takers, offers = takers.select(name, "taker"), offers.select(name, "item")
+    markets = materialize(_markets(offers))
+    takers, offers = (lookup(side, markets, ["group"], "inner") for side in (takers, offers))
+    queue, shelf = in_parallel(
+        takers.sparkSession,
+        lambda side: with_position(*side, within=["market"]),
+        [(takers, ["taker"]), (offers.drop("group").distinct(), ["item"])],
     )
+    by_rank = queue.where("is_even").join(shelf, ["market", "position"]).select("taker", "item")
+    if markets.where("NOT is_even").isEmpty():
+        return by_rank
+    shelved = lookup(offers.select("group", "item"), shelf.where("NOT is_even"), ["item"], "inner")
+    return union_all([by_rank, *_serve_blocks(queue.where("NOT is_even"), shelved, by_rank.schema)])
+
+
+def _markets(offers: DataFrame) -> DataFrame:
+    """Each group's ``market``, which ``is_even`` if every group in it is offered every item."""
+    items = offers.groupBy("item").agg(F.min("group").alias("first"))
+    shared = lookup(offers, items, ["item"], "inner")
+    shares = materialize(shared.groupBy("group", "first").count())
+    rivals = shares.selectExpr("group AS a", "first AS b")
+    placed = with_component(shares, "group", rivals).withColumnRenamed("component", "market")
+    is_even = "sum(count) = count(DISTINCT group) * sum(count) FILTER (WHERE group = first)"
+    markets = placed.groupBy("market").agg(F.expr(is_even).alias("is_even"))
+    return lookup(placed.select("group", "market").distinct(), markets, ["market"])
+
+
+def _serve_blocks(queue: DataFrame, shelved: DataFrame, schema: StructType) -> list[DataFrame]:
+    block = F.expr(f"(position - 1) div {ROWS_PER_BLOCK}").alias("block")
+    waiting = materialize(queue.select("market", "group", "taker", block))
+    free = materialize(shelved.select("market", "group", "item", block))
+    last_diagonal = sum(side.agg(F.max("block")).first()[0] or 0 for side in (waiting, free))
+    served = []
+    for diagonal in range(last_diagonal + 1):
+        if served:
+            waiting = materialize(waiting.join(served[-1], "taker", "left_anti"))
+            free = materialize(lookup(free, served[-1], ["item"], "left_anti"))
+        facing = free.withColumn("block", diagonal - F.col("block"))
+        due = (side.where(F.col("block").between(0, diagonal)) for side in (waiting, facing))
+        takers, offers = (side.groupBy("market", "block") for side in due)
+        served.append(materialize(takers.cogroup(offers).applyInArrow(queues.serve, schema)))
+    return served

@@ -10,6 +10,7 @@ from caremill.operators import joins, pairing, stars
 from caremill.operators.components import connected_components
 from caremill.operators.nearest_days import nearest_days
 from caremill.operators.ranking import nth_per_key, offset_page, with_position
+from caremill.operators.time_tree import TimeTree
 from caremill.operators.versions import superseding
 from tests import brute_force
 from tests.support import assert_rows, executed_plan, frame, tuples
@@ -64,16 +65,34 @@ def test_lookup_refuses_keys_that_would_hash_differently(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("tiled_keys", [1, 100])
-def test_tiled_join_equals_a_plain_join(spark, monkeypatch, how, tiled_keys):
-    monkeypatch.setattr(joins, "MAX_TILED_KEYS", tiled_keys)
-    monkeypatch.setattr(joins, "TILE_PAIRS", 9)
+@pytest.mark.parametrize("tile_pairs", [9, 100])
+def test_tiled_join_equals_a_plain_join(spark, monkeypatch, how, tile_pairs):
+    monkeypatch.setattr(joins, "TILE_PAIRS", tile_pairs)
     lefts = [(1, n) for n in range(30)] + [(2, 0), (3, 0), (None, 0)] + [(4, 0)] * 20
-    rights = [(1, 0)] * 30 + [(2, n) for n in range(40)] + [(4, 1), (None, 0), (5, 0)]
+    rights = [(1, 0)] * 30 + [(2, n) for n in range(40)] + [(4, 1), (None, 0)] + [(5, 0)] * 20
     left, right = frame(spark, "key int, a int", lefts), frame(spark, "key int, b int", rights)
     assert_rows(joins.join_many(left, right, ["key"], how), left.join(right, "key", how))
 
 
+def test_heavy_null_and_unmatched_hot_keys_each_span_several_tasks(spark, settings, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_PAIRS", 10_000)
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    key = "CASE WHEN id < 300 THEN 1L WHEN id % 2 = 0 THEN 2L END AS key"
+    left = spark.range(0, 100_000, 1, 8).selectExpr(key, "id")
+    right = spark.range(300).selectExpr("1 + id DIV 300 AS key", "id AS other")
+    joined = joins.join_many(left, right, ["key"], "left").withColumn(
+        "task", F.spark_partition_id()
+    )
+    tasks = Counter(key for key, _ in set(tuples(joined.toArrow().select(["key", "task"]))))
+    assert tasks.keys() == {1, 2, None} and min(tasks.values()) >= 3
+
+
 def test_tiled_join_spreads_one_key_over_the_tasks(spark):
     side = spark.range(300).selectExpr("id DIV 300 AS key", "id")
     pairs = joins.tiled_join(side, side.toDF("key", "other"), ["key"], tile_pairs=900)
@@ -133,7 +152,7 @@ def test_only_newer_arrivals_supersede_stored_rows(spark):
 
 
 def test_pair_in_order_settles_items_that_groups_compete_for(spark, monkeypatch):
-    monkeypatch.setattr(pairing, "POSITIONS_PER_CHUNK", 3)
+    monkeypatch.setattr(pairing, "ROWS_PER_BLOCK", 20)
     random = Random(5)
     takers = [(random.randrange(6), taker) for taker in range(50)]
     offers = sorted({(random.randrange(7), random.randrange(70)) for _ in range(80)})
@@ -146,3 +165,25 @@ def test_pair_in_order_settles_items_that_groups_compete_for(spark, monkeypatch)
         (taker, item) for here, taker in takers for there, item in offers if here == there
     ]
     assert_rows(pairs, brute_force.greedy_pairs(candidates))
+
+
+@pytest.mark.parametrize("own_items", [0, 1])
+def test_interleaved_groups_share_a_long_queue_in_a_few_passes(spark, written_plans, own_items):
+    takers = spark.range(10_000).selectExpr("id % 2 AS place", "id AS taker")
+    offers = spark.range(-own_items, 20_000).selectExpr(
+        "pmod(id + 1, 2) place", "floor(id / 2) item"
+    )
+    pairs = pairing.pair_in_order(takers, offers, ["place"])
+    assert_rows(pairs, [(n, n - own_items) for n in range(10_000)])
+    assert len(written_plans) <= 8
+
+
+def test_a_period_meets_exactly_its_own_moments_once(spark):
+    tree = TimeTree(7)
+    periods = [(start, end) for start in range(8) for end in range(start, tree.forever + 1)]
+    covered = frame(spark, "start long, end long", periods).withColumn(
+        "node", F.explode(tree.covering("start", "end"))
+    )
+    moments = spark.range(8).withColumn("node", F.explode(tree.above("id")))
+    expected = [(start, end, moment) for start, end in periods for moment in range(start, end)]
+    assert_rows(covered.join(moments, "node").drop("node"), expected)
