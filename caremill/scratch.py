@@ -45,13 +45,13 @@ def work_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and continue from a written copy.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and continue from a written copy, in their own session or in ``spark``.
 
     Besides cutting the lineage, this gives the optimiser the true size of the rows, so it picks
     join strategies from a measurement and estimates do not compound from one loop pass to the next.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = work_folder(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

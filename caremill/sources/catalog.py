@@ -1,76 +1,63 @@
-"""Datasets: catalog databases whose tables can be queried and filled by name in SQL."""
+"""Datasets: table stores whose tables can also be queried by name in SQL."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from caremill.sources.store import TableStore
+from caremill.sources.store import TableStore, Transaction
 
 
-def _quoted(names: Sequence[str], separator: str = ", ") -> str:
-    return separator.join("`" + name.replace("`", "``") + "`" for name in names)
+class Dataset(TableStore):
+    """A store with a catalog database, named after its last path segment and created if absent.
 
-
-class Dataset:
-    """A database at ``location``, named after its last path segment and created if absent.
-
-    Its tables are external, so a session without a lasting metastore finds their rows again by
-    declaring them with ``create_table``.
+    Each commit points the database's external tables at the folders that it names, so SQL readers
+    too see a write whole or not at all. Write through the dataset, not with SQL statements.
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None):
-        self.spark = spark
-        self._store = TableStore(spark, location)
-        self.location = self._store.files.qualify(self._store.location)
+        super().__init__(spark, location)
+        self.location = self.files.qualify(self.location)
         self.name = re.sub(r"[^a-z0-9]", "_", self.location.rsplit("/", 1)[-1].lower())
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION ?", [self.location])
         found = spark.catalog.getDatabase(f"`{self.name}`").locationUri
-        if self._store.files.qualify(unquote(found)) != self.location:
+        if self.files.qualify(unquote(found)) != self.location:
             raise ValueError(f"The database {self.name} already exists at {found}.")
+        # The session may have no lasting metastore, or a run may have stopped right after a commit.
+        for table in self.tables:
+            self._register(table)
 
     def full_name(self, table: str) -> str:
-        return _quoted([self.name, table], ".")
-
-    def read(self, table: str) -> DataFrame:
-        return self.spark.table(self.full_name(table))
-
-    def create_table(self, table: str, schema: str) -> None:
-        """Declare a typed table if it is absent. It is empty unless it was filled before."""
-        declaration = f"CREATE TABLE IF NOT EXISTS {self.full_name(table)} ({schema})"
-        self.spark.sql(f"{declaration} USING parquet LOCATION ?", [self._folder(table)])
-
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Create the table or replace its rows and columns. A failed write changes nothing."""
-        name = self.full_name(table)
-        exists = self.spark.catalog.tableExists(name)
-        if exists and self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not an external table, so its files are not ours.")
-        self._store.replace(table, rows)
-        if exists and self.read(table).dtypes == rows.dtypes:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION ?", [self._folder(table)])
-        else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.create_table(table, rows.schema.toNullable().toDDL())
-        return self.read(table)
-
-    def append(self, table: str, rows: DataFrame, columns: Sequence[str] | None = None) -> None:
-        """Add ``rows`` by position: to the listed ``columns``, or else to all of the table's."""
-        listed = f"({_quoted(columns)})" if columns else ""
-        self.spark.sql(f"INSERT INTO {self.full_name(table)} {listed} TABLE {{rows}}", rows=rows)
-
-    def insert_values(self, table: str, columns: Sequence[str], values: Sequence[tuple]) -> None:
-        """Add literal rows. The values are bound, never pasted into the statement."""
-        slots = ", ".join([f"({', '.join('?' * len(columns))})"] * len(values))
-        self.spark.sql(
-            f"INSERT INTO {self.full_name(table)} ({_quoted(columns)}) VALUES {slots}",
-            [value for row in values for value in row],
-        )
-
-    def _folder(self, table: str) -> str:
-        if table in self._store:
-            return f"{self.location}/{self._store.tables[table].folders[0]}"
-        folder = f"{self.location}/{table}/initial"
-        self._store.files.make_folder(folder)
-        return folder
+        return f"`{self.name}`.`{table.replace('`', '``')}`"
+
+    @contextmanager
+    def transaction(self, batch_id: int | None = None) -> Iterator[Transaction]:
+        before = self.tables
+        with super().transaction(batch_id) as change:
+            yield change
+        for table, state in self.tables.items():
+            if state != before.get(table):
+                self._register(table)
+
+    def _register(self, table: str) -> None:
+        name, state = self.full_name(table), self.tables[table]
+        if self.spark.catalog.tableExists(name):
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is not an external table, so its files are not ours.")
+            self.spark.sql(f"DROP TABLE {name}")
+        folders = [folder.partition("/")[2] for folder in state.folders] or ["empty"]
+        pattern = "{" + ",".join(folders) + "}" if len(folders) > 1 else folders[0]
+        location = self.path(f"{table}/{pattern}")
+        if not state.folders:
+            self.files.make_folder(location)
+        columns = StructType.fromJson(state.schema).toNullable().toDDL()
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION ?", [location])
+
+
+def literal_rows(spark: SparkSession, values: Sequence[tuple]) -> DataFrame:
+    """Rows for an insert. The values are bound, never pasted into the statement."""
+    slots = ", ".join(f"({', '.join('?' * len(row))})" for row in values)
+    return spark.sql(f"VALUES {slots}", [value for row in values for value in row])

@@ -25,6 +25,11 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 
+    def names(self, folder: str) -> list[str]:
+        return [
+            status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder))
+        ]
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._hadoop.getContentSummary(self._path(path)).getLength()

@@ -3,36 +3,43 @@
 Plain Parquet has no update, and overwriting a folder destroys it before the new rows are safe.
 Here every write goes to a new folder, and a small numbered commit file then names the folders that
 make up each table. A failed write leaves the last commit as it was. Nothing is ever deleted.
+
+The named folders hold exactly a table's rows, so any Parquet reader can read them in one scan.
 """
 
 import json
 import math
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caremill.scratch import new_folder
+from caremill.functions.columns import column
+from caremill.operators.joins import union_all
+from caremill.scratch import materialize, new_folder
 from caremill.session import in_parallel
 from caremill.sources.files import FileSystem
 
 # Appended folders are merged to keep their number down, but not once they are this large.
 LARGE_FOLDER_BYTES = 2**30
+# A table that takes upserts is kept in key buckets of about this size, one folder each.
+BUCKET_BYTES = 2**29
 
-_DELETED = "_deleted"
+_BUCKET = "key_bucket"
 
 
 @dataclass(frozen=True)
 class TableState:
-    """A table's folders, oldest first. With ``keys``, newer rows hide older ones of their key."""
+    """A table's folders. With several ``buckets``, a hash of its ``keys`` picks a row's folder."""
 
     schema: dict
     folders: Sequence[str]
     keys: Sequence[str] = ()
+    buckets: int = 1
 
 
 class TableStore:
@@ -67,20 +74,22 @@ class TableStore:
         """The committed rows of a table, or None if it has never been written."""
         return self.read(name) if name in self else None
 
-    def rows(self, table: TableState, keep_deletions: bool = False) -> DataFrame:
-        """The rows in a table's folders, after newer folders have hidden what they replace."""
+    def around(self, name: str, wanted: DataFrame) -> DataFrame | None:
+        """Like ``get``, but only the buckets into which the keys of the ``wanted`` rows fall."""
+        return self.rows(_touched(self.tables[name], wanted)) if name in self else None
+
+    def rows(self, table: TableState) -> DataFrame:
         schema = StructType.fromJson(table.schema)
-        paths = [self.path(folder) for folder in table.folders]
-        if not table.keys:
-            return self.spark.read.schema(schema).parquet(*paths)
-
-        reader = self.spark.read.schema(schema.add(_DELETED, "boolean"))
-        rows = reader.parquet(paths.pop())
-        for path in reversed(paths):
-            older = reader.parquet(path)
-            same_key = [older[key].eqNullSafe(rows[key]) for key in table.keys]
-            rows = rows.unionByName(older.join(rows, same_key, "left_anti"))
-        return rows if keep_deletions else rows.where(F.isnull(_DELETED)).drop(_DELETED)
+        if not table.folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*map(self.path, table.folders))
+
+    def row_counts(self, names: Iterable[str]) -> DataFrame:
+        """The ``table_name`` and ``row_count`` of each of the named tables."""
+        return union_all(
+            self.read(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+            for name in names
+        )
 
     @contextmanager
     def transaction(self, batch_id: int | None = None) -> Iterator["Transaction"]:
@@ -125,10 +134,18 @@ class Transaction:
         self.store = store
         self.tables = dict(store.tables)
 
+    def read(self, name: str) -> DataFrame:
+        """A table's rows with the writes made so far."""
+        return self.store.rows(self.tables[name])
+
+    def create(self, name: str, schema: str) -> None:
+        """Declare an empty, typed table unless it exists."""
+        self.tables.setdefault(name, TableState(StructType.fromDDL(schema).jsonValue(), []))
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
         self.tables[name] = TableState(rows.schema.jsonValue(), [self._write(name, rows)])
-        return self.store.rows(self.tables[name])
+        return self.read(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side, and return them as written."""
@@ -137,36 +154,58 @@ class Transaction:
         return dict(zip(tables, written))
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to a table, creating it if needed."""
-        self._add(name, self._table_for(name, rows, keys=()), rows)
+        """Add ``rows`` to a table by column name, creating it if needed.
 
-    def upsert(
-        self, name: str, rows: DataFrame, keys: Sequence[str], deleted: DataFrame | None = None
-    ) -> None:
-        """Insert or replace ``rows`` and remove the ``deleted`` keys, writing only those changes.
-
-        Give each key at most once.
+        A small new folder is merged with older ones that are at most twice as large, so a row is
+        rewritten only logarithmically often and a stream does not leave a folder for every batch.
         """
-        table = self._table_for(name, rows, keys)
-        if deleted is not None:
-            marks = deleted.select(*keys, F.lit(True).alias(_DELETED))
-            rows = rows.unionByName(marks, allowMissingColumns=True)
-        self._add(name, table, rows)
-
-    def _add(self, name: str, table: TableState, rows: DataFrame) -> None:
-        """Write one more folder, and fold it into older ones that are at most twice as large.
-
-        So a row is rewritten, and a reader opens folders, only logarithmically often.
-        """
-        limit = math.inf if table.keys else LARGE_FOLDER_BYTES
+        table = self._table_for(name, rows, keys=())
         kept, folded = list(table.folders), [self._write(name, rows)]
-        while kept and self._bytes(kept[-1:]) <= min(2 * self._bytes(folded), limit):
+        while kept and self._bytes(kept[-1:]) <= min(2 * self._bytes(folded), LARGE_FOLDER_BYTES):
+            if self._bytes(folded) > LARGE_FOLDER_BYTES:
+                break
             folded.insert(0, kept.pop())
         if len(folded) > 1:
-            merged = self.store.rows(replace(table, folders=folded), keep_deletions=bool(kept))
+            merged = self.store.rows(replace(table, folders=folded))
             folded = [self._write(name, merged.hint("rebalance"))]
         self.tables[name] = replace(table, folders=kept + folded)
 
+    def insert(self, name: str, rows: DataFrame, columns: Sequence[str] | None = None) -> None:
+        """Append as SQL does: by position, to the listed ``columns`` or else to all of a table's."""
+        schema = StructType.fromJson(self.tables[name].schema)
+        given = rows.toDF(*(columns or schema.names))
+        if unknown := sorted(set(given.columns) - set(schema.names)):
+            raise ValueError(f"Table {name} has no columns {unknown}.")
+        filled = given.withColumns({n: F.lit(None) for n in schema.names if n not in given.columns})
+        self.append(name, filled.select([column(f.name).cast(f.dataType) for f in schema]))
+
+    def upsert(
+        self, name: str, rows: DataFrame, keys: Sequence[str], deleted: DataFrame | None = None
+    ) -> None:
+        """Insert or replace ``rows`` and remove the ``deleted`` keys. Give each key at most once.
+
+        Only the buckets that these keys fall into are read and written anew. Once those have
+        outgrown their size twice over, the whole table is dealt into more buckets.
+        """
+        table = self._table_for(name, rows, keys)
+        if not table.folders:
+            self.tables[name] = replace(table, folders=[self._write(name, rows)], buckets=1)
+            return
+        rows = materialize(rows)
+        changed = union_all(side.select(*keys) for side in (rows, deleted) if side is not None)
+        touched = _touched(table, changed)
+        if self._bytes(touched.folders) > 2 * BUCKET_BYTES * len(touched.folders):
+            buckets = max(2 * table.buckets, math.ceil(self._bytes(table.folders) / BUCKET_BYTES))
+            touched = table = replace(table, buckets=buckets)
+
+        old = self.store.rows(touched)
+        staying = old.join(
+            changed, [old[key].eqNullSafe(changed[key]) for key in keys], "left_anti"
+        )
+        untouched = sorted(set(table.folders) - set(touched.folders))
+        written = self._write_buckets(name, staying.unionByName(rows), table)
+        self.tables[name] = replace(table, folders=untouched + written)
+
     def _table_for(self, name: str, rows: DataFrame, keys: Sequence[str]) -> TableState:
         table = self.tables.get(name) or TableState(rows.schema.jsonValue(), [])
         stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(table.schema)}
@@ -176,10 +215,33 @@ class Transaction:
             raise ValueError(f"Table {name} takes only upserts by {list(table.keys)}.")
         return replace(table, keys=keys)
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _write(self, name: str, rows: DataFrame, *subfolders_by: str) -> str:
         folder = f"{name}/{self.store.version + 1:012d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(self.store.path(folder))
+        rows.write.partitionBy(*subfolders_by).parquet(self.store.path(folder))
         return folder
 
+    def _write_buckets(self, name: str, rows: DataFrame, table: TableState) -> list[str]:
+        if table.buckets == 1:
+            return [self._write(name, rows)]
+        dealt = rows.withColumn(_BUCKET, _bucket(table)).hint("rebalance", _BUCKET)
+        folder = self._write(name, dealt, _BUCKET)
+        written = self.store.files.names(self.store.path(folder))
+        return [f"{folder}/{part}" for part in written if part.startswith(f"{_BUCKET}=")]
+
     def _bytes(self, folders: Sequence[str]) -> int:
         return sum(self.store.files.size(self.store.path(folder)) for folder in folders)
+
+
+def _bucket(table: TableState) -> Column:
+    """The keys are cast to their stored types, because a hash depends on the type."""
+    schema = StructType.fromJson(table.schema)
+    keys = (column(key).cast(schema[key].dataType) for key in table.keys)
+    return F.pmod(F.xxhash64(*keys), F.lit(table.buckets))
+
+
+def _touched(table: TableState, rows: DataFrame) -> TableState:
+    """The part of a table that can hold the keys of ``rows``."""
+    if table.buckets == 1:
+        return table
+    names = {f"{_BUCKET}={n}" for (n,) in rows.select(_bucket(table)).distinct().collect()}
+    return replace(table, folders=[f for f in table.folders if f.rpartition("/")[2] in names])

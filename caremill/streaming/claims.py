@@ -14,7 +14,8 @@ MATCHES = "encounter_matches"
 
 def upsert_claims(change: Transaction, claims: DataFrame) -> None:
     """Store, whole, each claim version that is now the newest of its claim."""
-    newer = superseding(claims, change.store.get(CURRENT_CLAIMS), ["claim_id"], CLAIM_VERSION)
+    stored = change.store.around(CURRENT_CLAIMS, claims)
+    newer = superseding(claims, stored, ["claim_id"], CLAIM_VERSION)
     change.upsert(CURRENT_CLAIMS, newer, ["claim_id"])
 
 

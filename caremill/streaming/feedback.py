@@ -21,7 +21,7 @@ _TALLY_KEYS = ("user_first_name", "user_last_name", "user_npi", "action_reason")
 
 def _newer_feedback(change: Transaction, feedback: DataFrame, table: str) -> DataFrame:
     keyed = documents.with_keys(feedback)
-    return superseding(keyed, change.store.get(table), GAP_KEYS, FEEDBACK_VERSION)
+    return superseding(keyed, change.store.around(table, keyed), GAP_KEYS, FEEDBACK_VERSION)
 
 
 def upsert_latest(change: Transaction, feedback: DataFrame, rule_sets: Sequence[RuleSet]) -> None:
@@ -50,7 +50,8 @@ def update_scorecard(
     )
     movements = [counted.select(*_TALLY_KEYS, "copies")]
     if TALLY in store:
-        replaced = store.read(COUNTED_FEEDBACK).join(counted, list(GAP_KEYS), "left_semi")
+        earlier = store.around(COUNTED_FEEDBACK, counted)
+        replaced = earlier.join(counted, list(GAP_KEYS), "left_semi")
         movements += [store.read(TALLY), replaced.selectExpr(*_TALLY_KEYS, "-copies AS copies")]
     totals = union_all(movements).groupBy(*_TALLY_KEYS).agg(F.sum("copies").alias("copies"))
 

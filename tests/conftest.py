@@ -2,9 +2,11 @@ import os
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from caremill.session import build_session
 from tests import odd_tables
+from tests.support import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +29,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The delivered sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables.")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -56,3 +60,16 @@ def settings(spark):
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of every DataFrame that the test writes."""
+    plans, writer = [], DataFrame.write.fget
+
+    def recording_writer(rows: DataFrame):
+        plans.append(physical_plan(rows))
+        return writer(rows)
+
+    monkeypatch.setattr(DataFrame, "write", property(recording_writer))
+    return plans

@@ -4,15 +4,17 @@ from random import Random
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from caremill import scratch
 from caremill.session import in_parallel
-from caremill.sources.catalog import Dataset
+from caremill.sources import store as stores
+from caremill.sources.catalog import Dataset, literal_rows
 from caremill.sources.store import TableStore
-from tests.support import assert_rows, failing, frame
+from tests.support import assert_rows, failing, frame, physical_plan, tuples
 
 
 def test_a_failed_transaction_publishes_nothing(spark, tmp_path):
@@ -40,13 +42,14 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, tmp_path):
         second.replace("a", spark.range(2))
 
 
-def test_upserts_and_deletes_behave_like_a_dictionary_and_are_compacted(spark, tmp_path):
+def test_upserts_and_deletes_leave_a_plain_snapshot_of_a_dictionary(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "BUCKET_BYTES", 1000)
     random, schema = Random(2), "key int, value int"
     expected = {key: random.getrandbits(30) for key in range(400)}
     TableStore(spark, tmp_path).replace(
         "a", frame(spark, schema, list(expected.items())).coalesce(1)
     )
-    for step in range(9):
+    for step in range(50):
         gone, *changed = random.sample([None, *range(5)], 3)
         rows = frame(spark, schema, [(key, step) for key in changed]).coalesce(1)
         store = TableStore(spark, tmp_path)
@@ -54,9 +57,20 @@ def test_upserts_and_deletes_behave_like_a_dictionary_and_are_compacted(spark, t
             change.upsert("a", rows, ["key"], frame(spark, "key int", [(gone,)]))
         expected.pop(gone, None)
         expected.update(dict.fromkeys(changed, step))
-        assert_rows(store.read("a"), list(expected.items()))
+        live = (pq.read_table(store.path(f), partitioning=None) for f in store.tables["a"].folders)
+        assert_rows([row for table in live for row in tuples(table)], list(expected.items()))
         assert len(store.tables["a"].folders) <= 4
 
+    plan = physical_plan(store.read("a"))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    before = store.tables["a"].folders
+    assert_rows(store.read("a"), list(expected.items()))
+    one = frame(spark, schema, [(7, 0)])
+    assert store.around("a", one).count() < 200
+    with store.transaction() as change:
+        change.upsert("a", one, ["key"])
+    assert len(set(before) - set(store.tables["a"].folders)) == 1 < len(before)
+
 
 def test_rows_of_another_shape_are_not_appended(spark, tmp_path):
     store = TableStore(spark, tmp_path)
@@ -67,12 +81,28 @@ def test_rows_of_another_shape_are_not_appended(spark, tmp_path):
 
 def test_dataset_appends_by_position_to_listed_columns(spark, tmp_path):
     dataset = Dataset(spark, tmp_path / "with space")
-    dataset.create_table("users", "id bigint, name string, note string")
-    dataset.insert_values("users", ["name", "id"], [("O'Neil); --", 1), (None, 2)])
-    dataset.append("users", frame(spark, "a string, b bigint", [("x", 3)]), ["note", "id"])
+    with dataset.transaction() as change:
+        change.create("users", "id bigint, name string, note string")
+    assert spark.table(dataset.full_name("users")).isEmpty()
+    with dataset.transaction() as change:
+        change.insert("users", literal_rows(spark, [("O'Neil); --", 1), (None, 2)]), ["name", "id"])
+        change.insert("users", frame(spark, "a string, b bigint", [("x", 3)]), ["note", "id"])
     assert_rows(dataset.read("users"), [(1, "O'Neil); --", None), (2, None, None), (3, None, "x")])
 
 
+def test_sql_readers_see_an_append_whole_or_not_at_all(spark, tmp_path):
+    dataset = Dataset(spark, tmp_path)
+    dataset.replace("numbers", spark.range(100_000))
+    with pytest.raises(PySparkException), dataset.transaction() as change:
+        change.append("numbers", spark.range(5))
+        change.append("numbers", failing(spark.range(5)))
+    with dataset.transaction() as change:
+        change.append("numbers", spark.range(1))
+        assert spark.table(dataset.full_name("numbers")).count() == 100_000
+    assert len(dataset.tables["numbers"].folders) == 2
+    assert spark.table(dataset.full_name("numbers")).count() == 100_001
+
+
 def test_dataset_keeps_its_rows_through_a_failed_replace_and_a_lost_catalog(spark, tmp_path):
     dataset = Dataset(spark, tmp_path)
     dataset.replace("numbers", spark.range(1).selectExpr("'other shape' AS text"))
@@ -84,8 +114,7 @@ def test_dataset_keeps_its_rows_through_a_failed_replace_and_a_lost_catalog(spar
 
     spark.sql(f"DROP TABLE {dataset.full_name('numbers')}")
     reopened = Dataset(spark, tmp_path)
-    reopened.create_table("numbers", "id bigint")
-    assert_rows(reopened.read("numbers"), [(0,)])
+    assert_rows(spark.table(reopened.full_name("numbers")), [(0,)])
 
 
 def test_dataset_does_not_take_over_a_database_that_lies_elsewhere(spark, tmp_path):
