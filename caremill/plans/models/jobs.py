@@ -40,7 +40,8 @@ def student_pass_model(
     data_dir: str,
     output: str | None = None,
     current_from: datetime = datetime(2026, 9, 1, tzinfo=UTC),
+    inbox: str | None = None,
 ) -> DataFrame:
     """Estimate how likely each student in recent class files is to pass."""
-    students = examples.student_passes(read_uploads(spark, data_dir), current_from)
+    students = examples.student_passes(read_uploads(spark, data_dir, inbox), current_from)
     return train_and_score(students, output or new_folder(spark, "model"), "pass_probability")

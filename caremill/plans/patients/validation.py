@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caremill.functions.json_text import json_fields, json_string
+from caremill.functions.json_text import json_fields, json_object_text, json_string
 from caremill.functions.parsing import parse_decimal
 
 
@@ -17,10 +17,6 @@ def _strings(value: Column) -> Column:
     return F.when(F.forall(strings, F.isnotnull), strings)
 
 
-def _object(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value).startswith("OBJECT"), F.to_json(value))
-
-
 # Each field of a body with its reader, which gives null for a value of the wrong type.
 FIELD_READERS = {
     "member_id": json_string,
@@ -29,14 +25,15 @@ FIELD_READERS = {
     "date_of_birth": json_string,
     "blood_group": json_string,
     "icd_codes": _strings,
-    "patient_details": _object,
     "billed_amount": _amount,
     "name": json_string,
     "report_link": json_string,
 }
+# A free-form object, which is stored exactly as it was sent.
+DETAILS = "patient_details"
 REPORT_FIELDS = ("name", "report_link", "member_id")
 PATCH_FIELDS = ("first_name", "last_name", "blood_group", "billed_amount")
-CREATE_FIELDS = ("member_id", *PATCH_FIELDS, "date_of_birth", "icd_codes", "patient_details")
+CREATE_FIELDS = ("member_id", *PATCH_FIELDS, "date_of_birth", "icd_codes", DETAILS)
 REQUIRED_FIELDS = {"create": CREATE_FIELDS, "report": REPORT_FIELDS}
 OPS_WITH_BODY = ("create", "report", "patch")
 
@@ -49,11 +46,13 @@ def check_requests(requests: DataFrame) -> DataFrame:
     """
     op = F.col("op")
     typed, faults = {}, {"doc_path": op.isin("report", "patch") & F.isnull("doc_path")}
-    for name, read in FIELD_READERS.items():
+    values = {name: read(F.col(f"given.{name}")) for name, read in FIELD_READERS.items()}
+    values[DETAILS] = F.when(F.isnotnull("given"), json_object_text(F.col("body"), DETAILS))
+    for name, value in values.items():
         expected = op.isin([kind for kind, fields in REQUIRED_FIELDS.items() if name in fields])
         if name in PATCH_FIELDS:
             expected |= (op == "patch") & F.isnotnull(f"given.{name}")
-        typed[name] = F.when(expected, read(F.col(f"given.{name}")))
+        typed[name] = F.when(expected, value)
         faults[name] = expected & F.isnull(name)
 
     faulty_fields = F.concat_ws(",", *(F.when(faults[name], name) for name in sorted(faults)))

@@ -5,27 +5,35 @@ from pyspark.sql import DataFrame, SparkSession
 from caremill.plans.students import class_files, results
 from caremill.scratch import new_folder
 from caremill.sources.catalog import Dataset
+from caremill.sources.csv_files import read_csv_lines, read_exported_lines
 from caremill.sources.uploads import read_uploads
 
 
+def _lines(spark: SparkSession, data_dir: str, csv_path: str | None) -> DataFrame:
+    if csv_path:
+        return read_csv_lines(spark, csv_path)
+    folder = class_files.export_class_uploads(read_uploads(spark, data_dir))
+    return read_exported_lines(spark, folder)
+
+
 def students_passed_table(
     spark: SparkSession, data_dir: str, output: str | None = None, csv_path: str | None = None
 ) -> DataFrame:
     """Rebuild the table of students who passed, from well-formed lines only."""
-    csv_path = csv_path or class_files.export_class_uploads(read_uploads(spark, data_dir))
-    return results.load_passed_students(Dataset(spark, output), csv_path)
+    return results.load_passed_students(Dataset(spark, output), _lines(spark, data_dir, csv_path))
 
 
 def students_effort_report(
     spark: SparkSession, data_dir: str, output: str | None = None, csv_path: str | None = None
 ) -> DataFrame:
     """Write a readable line with an effort score for every student who passed."""
-    csv_path = csv_path or class_files.export_class_uploads(read_uploads(spark, data_dir))
     folder = output or new_folder(spark, "effort_report")
-    return results.write_effort_report(spark, csv_path, folder)
+    return results.write_effort_report(_lines(spark, data_dir, csv_path), folder)
 
 
-def students_dropped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def students_dropped_lines(
+    spark: SparkSession, data_dir: str, inbox: str | None = None
+) -> DataFrame:
     """List the uploaded student lines that never reach the table, so that senders can fix them."""
-    uploads = class_files.class_uploads(read_uploads(spark, data_dir))
+    uploads = class_files.class_uploads(read_uploads(spark, data_dir, inbox))
     return class_files.dropped_lines(class_files.upload_lines(uploads))

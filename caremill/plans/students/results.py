@@ -1,11 +1,11 @@
 """The students who passed, as a table and as a text report."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from caremill.plans.students.class_files import field, parse_leniently, parse_strictly
 from caremill.sources.catalog import Dataset
-from caremill.sources.csv_files import read_csv_lines
 
 PASSED_STUDENTS = "passed_students"
 PASSED_SCHEMA = "student_age bigint, sex string, study_time bigint, grade_status string"
@@ -38,14 +38,13 @@ def effort_lines(lines: DataFrame) -> DataFrame:
     return scored.select(line.alias("line"))
 
 
-def load_passed_students(dataset: Dataset, csv_path: str) -> DataFrame:
-    """Replace the table of passing students with those in the class files at ``csv_path``."""
-    dataset.create_table(PASSED_STUDENTS, PASSED_SCHEMA)
-    lines = read_csv_lines(dataset.spark, csv_path)
-    return dataset.replace(PASSED_STUDENTS, passed_students(lines))
+def load_passed_students(dataset: Dataset, lines: DataFrame) -> DataFrame:
+    """Replace the table of passing students with those among the ``lines`` of class files."""
+    declared = StructType.fromDDL(PASSED_SCHEMA)
+    return dataset.replace(PASSED_STUDENTS, passed_students(lines).to(declared))
 
 
-def write_effort_report(spark: SparkSession, csv_path: str, folder: str) -> DataFrame:
-    """Write the report on the class files at ``csv_path`` to a new ``folder`` of text shards."""
-    effort_lines(read_csv_lines(spark, csv_path)).write.text(folder)
-    return spark.read.text(folder, lineSep="\n").toDF("line")
+def write_effort_report(lines: DataFrame, folder: str) -> DataFrame:
+    """Write the report on the ``lines`` of class files to a new ``folder`` of text shards."""
+    effort_lines(lines).write.text(folder)
+    return lines.sparkSession.read.text(folder, lineSep="\n").toDF("line")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremill.functions.parsing import FIELD_READERS, narrowest_type
-from caremill.sources.lines import check_lines, numbered_lines
+from caremill.sources.lines import LineCheck, check_lines, numbered_lines
 
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED_FIELD}|[^,"]*+)'
@@ -35,11 +35,11 @@ def check_csv(uploads: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     The header and empty lines are skipped, fields are taken by position, and empty fields are
     null. A record also has its ``line_number``.
     """
-    return check_lines(uploads, _data_lines(tuple(columns.items())))
+    return check_lines(uploads, _line_check(tuple(columns.items())))
 
 
 @cache
-def _data_lines(columns: tuple[tuple[str, str], ...]) -> Column:
+def _line_check(columns: tuple[tuple[str, str], ...]) -> LineCheck:
     """Kept per layout, because building it takes longer than a small batch takes to parse."""
 
     def split(line: Column) -> Column:
@@ -68,14 +68,20 @@ def _data_lines(columns: tuple[tuple[str, str], ...]) -> Column:
         number = record["line_number"]
         return F.struct(number.alias("number"), record.alias("record"), problem.alias("problem"))
 
-    data = F.filter("lines", lambda line: (line["number"] > 1) & (line["text"] != ""))
-    return reduce(F.transform, (split, typed, judged), data)
+    def data_lines(lines: Column) -> Column:
+        data = F.filter(lines, lambda line: (line["number"] > 1) & (line["text"] != ""))
+        return reduce(F.transform, (split, typed, judged), data)
+
+    return LineCheck.of(data_lines)
+
+
+def first_line(content: str) -> Column:
+    return F.regexp_extract(content, r"\A(?:[^\r\n]++|\r(?!\n))*+", 0)
 
 
 def detect_columns(uploads: DataFrame) -> DataFrame:
     """Each upload's header fields, with the type and number of the values below them."""
-    header = F.regexp_extract("content", r"\A(?:[^\r\n]++|\r(?!\n))*+", 0)
-    named = uploads.withColumn("names", split_fields(F.nullif(header, F.lit(""))))
+    named = uploads.withColumn("names", split_fields(F.nullif(first_line("content"), F.lit(""))))
     fields = F.when(F.col("line_number") > 1, split_fields(F.col("line")))
     cells = (
         numbered_lines(named)
@@ -94,39 +100,80 @@ def detect_columns(uploads: DataFrame) -> DataFrame:
     )
 
 
+def usual_header(headers: DataFrame, fields: int | None = None) -> list[str] | None:
+    """The names in the widest, then the most common, then the smallest usable ``header`` line.
+
+    A line is usable if its names are filled and distinct and, if that is given, number ``fields``.
+    """
+    named = headers.groupBy(split_fields(F.col("header")).alias("names")).count()
+    width = F.size("names")
+    different = F.size(F.array_distinct(F.array_remove(F.transform("names", F.lower), "")))
+    usable = named.where((different == width) & (width == (fields or width)))
+    best = usable.orderBy(width.desc(), F.desc("count"), "names").first()
+    return best and best["names"]
+
+
 def export_csv_folder(uploads: DataFrame, folder: str, header: Sequence[str]) -> None:
-    """Write uploads of one layout to a new folder of CSV files that each have one header line.
+    """Write the data lines of uploads to a new folder of files that each begin with ``header``.
 
-    Every task joins its uploads into one file under the first one's header, because a file per
-    upload would swamp the file system. ``header`` stands in if that line is blank.
+    Every task joins its uploads into one file, because a file each would swamp the file system.
     """
     opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK) == 0
-    with_header = F.regexp_replace("content", r"\A[^\S\n]*+(?=\n|\z)", ",".join(header))
-    without_header = F.regexp_replace("content", r"\A[^\n]*+\n?", "")
-    text = uploads.select(F.when(opens_file, with_header).otherwise(without_header))
+    line = ",".join('"' + name.replace('"', '""') + '"' for name in header)
+    head = F.when(opens_file, f"{line}\n").otherwise("")
+    text = uploads.select(F.concat(head, F.regexp_replace("content", r"\A[^\n]*+\n?", "")))
     text.write.option("maxRecordsPerFile", 0).text(folder)
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The raw ``line``s of the CSV files at ``path``, without headers and blank lines.
+def read_csv_lines(spark: SparkSession, path: str, names: str = "*.csv") -> DataFrame:
+    """The raw ``line``s below the first of each file that fits ``names``, without blank ones."""
+    # Spark takes a file's first filled line for its header, even below a blank first line.
+    overlooked = _heads(spark, path, names).where("header != first_filled")
+    return read_exported_lines(spark, path, names).union(overlooked.select("first_filled"))
+
+
+def read_exported_lines(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+    """``read_csv_lines`` in a single scan, for files whose first line is known not to be blank.
 
     The CSV reader skips each file's header and still splits large files between tasks. With the
     line end as its separator, it leaves every line in one piece.
     """
     reader = spark.read.schema("line string")
-    lines = reader.csv(path, header=True, sep="\n", lineSep="\n", quote="")
-    return lines.select(F.rtrim("line", F.lit("\r")).alias("line"))
+    lines = reader.csv(path, header=True, sep="\n", lineSep="\n", quote="", pathGlobFilter=names)
+    return lines.select(_without_return("line").alias("line"))
 
 
 def read_csv_inferred(spark: SparkSession, path: str, schema_if_empty: str) -> DataFrame:
-    """Read CSV files with column names from the header and types from all of the values.
+    """Read CSV files with names from their ``usual_header`` and types from all of the values.
 
     A column becomes a 64-bit integer, a double or a date if all its values fit, else stays text.
     """
-    text = spark.read.csv(path, header=True, escape='"')
-    if not text.columns:
-        return spark.read.csv(path, schema_if_empty)
-    fields = text.toDF(*(f"field_{place}" for place in range(len(text.columns))))
-    types = fields.agg(*(narrowest_type(fields[name]) for name in fields.columns)).first()
-    typed = [FIELD_READERS[kind](fields[name]) for name, kind in zip(fields.columns, types)]
-    return fields.select(typed).toDF(*text.columns)
+    names = usual_header(_heads(spark, path, "*"))
+    if not names:
+        return spark.createDataFrame([], schema_if_empty)
+    rows = read_csv_lines(spark, path, "*").select(split_fields(F.col("line")).alias("fields"))
+    fields = [F.nullif(F.get("fields", place), F.lit("")) for place in range(len(names))]
+    types = rows.agg(*map(narrowest_type, fields)).first()
+    return rows.select([FIELD_READERS[kind](f) for f, kind in zip(fields, types)]).toDF(*names)
+
+
+def _heads(spark: SparkSession, path: str, names: str) -> DataFrame:
+    """Each file's first line as ``header``, and its ``first_filled`` line."""
+    lines = spark.read.text(path, lineSep="\n", pathGlobFilter=names).select(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        _without_return("value").alias("line"),
+    )
+    placed = lines.where("file_block_start = 0").withColumn(
+        "place", F.monotonically_increasing_id()
+    )
+    filled_place = F.when(F.col("line").rlike(r"[^\x00-\x20]"), F.col("place"))
+    return placed.groupBy("file_path").agg(
+        F.min_by("line", "place").alias("header"),
+        F.min_by("line", filled_place).alias("first_filled"),
+    )
+
+
+def _without_return(line: str) -> Column:
+    shortened = F.left(line, F.length(line) - 1)
+    return F.when(F.col(line).endswith("\r"), shortened).otherwise(F.col(line))

@@ -1,98 +1,99 @@
 """Uploads as lines, and loading them whole or not at all.
 
-An ordinary upload keeps its lines in an array on its own row until it is accepted, so loading it
-needs neither a shuffle nor a second parse. An oversized one is cut into pieces that are parsed in
-parallel and judged together.
+Every upload is cut into one or more pieces of bounded size, which are parsed one after the other,
+in a single scan and without a shuffle. An ordinary upload is one piece, accepted on the spot. An
+oversized one is gone through twice: first for its verdict, then for its records.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caremill.operators.joins import lookup
-from caremill.scratch import materialize
-from caremill.session import task_count
-
 PIECE_BYTES = 4 * 2**20
 
 
+class LineCheck(NamedTuple):
+    """The expressions with which ``check_lines`` parses a piece, and sums up each of several."""
+
+    parsed: Column
+    tallies: Column
+
+    @classmethod
+    def of(cls, data_lines: Callable[[Column], Column]) -> "LineCheck":
+        """``data_lines`` maps an array of ``number, text`` to one of ``number, record, problem``.
+
+        It leaves out the lines that are not data.
+        """
+
+        def tally(piece: Column) -> Column:
+            return F.transform(F.array(data_lines(_numbered(piece))), _tally)[0]
+
+        return cls(data_lines(_numbered(F.col("piece"))), F.transform("pieces", tally))
+
+
 def numbered_lines(uploads: DataFrame) -> DataFrame:
     """Replace ``content`` by a row for each ``line``, with its ``line_number`` from 1."""
-    ordinary, oversized = _cut(uploads)
-    pieces = ordinary if oversized is None else ordinary.unionByName(oversized)
-    # Every piece has a line; the outer form keeps Spark from splitting twice to check that.
-    return pieces.select("*", F.inline_outer("lines").alias("line_number", "line")).drop("lines")
+    kept = uploads.drop("content").columns
+    # No array is empty here; the outer forms keep Spark from splitting twice to check that.
+    pieces = _with_pieces(uploads).select(*kept, F.explode_outer("pieces").alias("piece"))
+    lines = F.inline_outer(_numbered(F.col("piece")))
+    return pieces.select(*kept, lines.alias("line_number", "line"))
 
 
-def check_lines(uploads: DataFrame, data_lines: Column) -> DataFrame:
+def check_lines(uploads: DataFrame, check: LineCheck) -> DataFrame:
     """Read uploads line by line, rejecting each one that has a line with a problem.
 
-    ``data_lines`` turns the array ``lines`` of ``number, text`` into one of ``number, record,
-    problem``, leaving out the lines that are not data.
-
     Rows with ``records`` hold the contents of accepted uploads. One row for each upload has its
     ``data_lines``, its ``bad_lines`` and, if it is rejected, the first problem as the ``reason``.
     """
-    ordinary, oversized = _cut(uploads)
-    checked = _judged(ordinary, data_lines)
-    if oversized is not None:
-        checked = checked.unionByName(_judged_together(materialize(_judged(oversized, data_lines))))
-    reason = F.expr("'line ' || fault.number || ': ' || fault.problem")
-    return checked.withColumn("reason", reason).drop("fault")
+    kept = uploads.drop("content").columns
 
+    def total(name: str) -> str:
+        return f"if(place = 0, aggregate(tallies.{name}, 0L, (a, b) -> a + b), NULL) AS {name}"
 
-def _judged(pieces: DataFrame, data_lines: Column) -> DataFrame:
     return (
-        pieces.withColumn("lines", data_lines)
-        .selectExpr("*", "filter(lines, line -> line.problem IS NOT NULL) AS bad")
+        _with_pieces(uploads)
+        .withColumn("tallies", F.when(F.size("pieces") > 1, check.tallies))
+        .select(*kept, "tallies", F.posexplode_outer("pieces").alias("place", "piece"))
+        .withColumn("lines", check.parsed)
+        .withColumn("tallies", F.coalesce("tallies", F.array(_tally(F.col("lines")))))
         .selectExpr(
-            "file_id",
-            "file_name",
-            "if(size(bad) = 0, lines.record, NULL) AS records",
-            "bigint(size(lines)) AS data_lines",
-            "bigint(size(bad)) AS bad_lines",
-            "get(arrays_zip(bad.number, bad.problem), 0) AS fault",
+            *kept,
+            "if(array_max(tallies.bad_lines) = 0, lines.record, NULL) AS records",
+            total("data_lines"),
+            total("bad_lines"),
+            "if(place = 0, get(array_compact(tallies.reason), 0), NULL) AS reason",
         )
     )
 
 
-def _judged_together(pieces: DataFrame) -> DataFrame:
-    verdicts = pieces.groupBy("file_id", "file_name").agg(
-        F.sum("data_lines").alias("data_lines"),
-        F.sum("bad_lines").alias("bad_lines"),
-        F.min("fault").alias("fault"),
-    )
-    accepted = lookup(pieces, verdicts.where("bad_lines > 0"), ["file_id"], "left_anti")
-    return accepted.select("file_id", "records").unionByName(verdicts, allowMissingColumns=True)
-
-
-def _cut(uploads: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The ordinary uploads with their ``lines``, and the pieces of oversized ones, if any."""
-    is_oversized = F.octet_length("content") > PIECE_BYTES
-    ordinary = _with_texts(uploads.where(~is_oversized)).withColumn("first", F.lit(1))
-    oversized = uploads.where(is_oversized)
-    pieces = None if oversized.isEmpty() else _numbered(_pieces(_with_texts(oversized)))
-    return _numbered(ordinary), pieces
-
-
-def _with_texts(uploads: DataFrame) -> DataFrame:
-    """Replace ``content`` by the ``texts`` of its lines, which end in LF or CRLF."""
-    texts = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
-    sized = uploads.withColumns({"texts": texts, "bytes": F.octet_length("content")})
-    return sized.drop("content")
+def _tally(lines: Column) -> Column:
+    bad = F.filter(lines, lambda line: line["problem"].isNotNull())
+    first = F.get(bad, 0)
+    reason = F.concat(F.lit("line "), first["number"], F.lit(": "), first["problem"])
+    counts = F.size(lines).alias("data_lines"), F.size(bad).alias("bad_lines")
+    return F.struct(*counts, reason.alias("reason"))
 
 
-def _pieces(uploads: DataFrame) -> DataFrame:
-    """Runs of ``texts``, each with the number of its ``first`` line, spread over the tasks."""
+def _with_pieces(uploads: DataFrame) -> DataFrame:
+    """Add ``pieces``: runs of lines, which end in LF or CRLF, with the number of their first."""
 
     def piece(first: Column) -> Column:
         return F.struct(first.alias("first"), F.slice("texts", first, "step").alias("texts"))
 
-    step = F.ceil(F.size("texts") / F.col("bytes") * PIECE_BYTES).cast("int")
-    pieces = F.transform(F.sequence(F.lit(1), F.size("texts"), "step"), piece)
-    cut = uploads.withColumn("step", step).select(*uploads.drop("texts").columns, F.inline(pieces))
-    return cut.repartition(task_count(uploads.sparkSession), "file_id", "first")
+    texts = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
+    share = F.least(PIECE_BYTES / (F.octet_length("content") + 1.0), F.lit(1.0))
+    return (
+        uploads.withColumn("texts", texts)
+        .withColumn("step", F.ceil(F.size("texts") * share).cast("int"))
+        .withColumn("pieces", F.transform(F.sequence(F.lit(1), F.size("texts"), "step"), piece))
+    )
 
 
-def _numbered(pieces: DataFrame) -> DataFrame:
-    lines = F.expr("transform(texts, (text, n) -> struct(first + n AS number, text AS text))")
-    return pieces.withColumn("lines", lines).drop("texts", "bytes", "first")
+def _numbered(piece: Column) -> Column:
+    return F.transform(
+        piece["texts"],
+        lambda text, n: F.struct((piece["first"] + n).alias("number"), text.alias("text")),
+    )

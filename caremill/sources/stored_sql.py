@@ -1,11 +1,16 @@
 """Running Spark SQL statements that are kept in files."""
 
+import logging
 from collections.abc import Mapping
 from importlib.resources.abc import Traversable
 from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caremill.sources.store import TableStore
+
+log = logging.getLogger(__name__)
+
 
 def tables_in(sql_file: Traversable) -> set[str]:
     """The names of the tables that ``sql_file`` needs."""
@@ -25,3 +30,24 @@ def run_sql_file(
     ``{name}`` stands for the DataFrame passed under that name; other braces must be doubled.
     """
     return spark.sql(sql_file.read_text(encoding="utf-8"), dict(parameters or {}), **tables)
+
+
+def append_sql_file(
+    store: TableStore,
+    target: str,
+    sql_file: Traversable,
+    parameters: Mapping[str, object] | None = None,
+    **tables: DataFrame,
+) -> None:
+    """Append the result of ``run_sql_file`` to the columns of ``target`` that it names.
+
+    An absent table is created. A failure is logged and raised, and appends nothing.
+    """
+    try:
+        rows = run_sql_file(store.spark, sql_file, parameters, **tables)
+        with store.transaction() as change:
+            change.create(target, rows.schema.toNullable().toDDL())
+            change.insert(target, rows, rows.columns)
+    except Exception:
+        log.exception("%s failed and appended nothing to %s", sql_file.name, target)
+        raise

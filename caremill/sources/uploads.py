@@ -1,7 +1,7 @@
 """Uploaded files as rows of ``file_id, file_name, arrived_at, content``.
 
-They come from the ``inbox_files`` table or, where the data folder has an ``inbox`` folder, from the
-files below that. The first part of a file's name, such as ``employees/``, tells its kind.
+They come from the ``inbox_files`` table or, if a job is given an ``inbox`` folder, from the files
+below that. The first part of a file's name, such as ``employees/``, tells its kind.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,25 +32,24 @@ def _as_uploads(files: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _inbox_folder(spark: SparkSession, data_dir: str) -> str | None:
-    folder = f"{data_dir}/inbox"
-    files = FileSystem(spark, folder)
-    return files.qualify(folder) if files.is_folder(folder) else None
+def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
+    """The files below a folder as uploads, named by their path within it."""
+    folder = FileSystem(spark, inbox).qualify(inbox)
+    return _as_uploads(spark.read.load(folder, "binaryFile", recursiveFileLookup=True), folder)
 
 
-def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_uploads(spark: SparkSession, data_dir: str, inbox: str | None = None) -> DataFrame:
     """Every upload so far."""
-    folder = _inbox_folder(spark, data_dir)
-    if folder:
-        return _as_uploads(spark.read.load(folder, "binaryFile", recursiveFileLookup=True), folder)
+    if inbox:
+        return read_inbox(spark, inbox)
     return read_spread(spark, data_dir, "inbox_files", "file_id")
 
 
-def stream_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_uploads(spark: SparkSession, data_dir: str, inbox: str | None = None) -> DataFrame:
     """Uploads as a stream: those that are there now, then each one that arrives."""
-    folder = _inbox_folder(spark, data_dir)
-    if not folder:
+    if not inbox:
         return stream_table(spark, data_dir, "inbox_files")
+    folder = FileSystem(spark, inbox).qualify(inbox)
     files = spark.readStream.load(
         folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, **FILE_STREAM_OPTIONS
     )

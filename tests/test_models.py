@@ -1,8 +1,11 @@
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from caremill.plans.models import classifier, jobs, plain_sql
+from caremill.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_rows, tuples
 
 
@@ -30,6 +33,40 @@ def test_models_score_every_current_example_well(
     assert area_under_curve(tuples(scored)) >= least_area
 
 
+def with_other_current_labels(spark, data_dir: str, table: str):
+    """The table that holds a model's labels, with those of the current examples changed."""
+    rows = read_table(spark, data_dir, table)
+    if table == "claims":
+        dates = "bool_and(service_start_date >= DATE '2025-01-01') OVER (PARTITION BY claim_id)"
+        is_alone = "count(*) OVER (PARTITION BY claim_id) = 1"
+        return rows.withColumn("allowable", F.expr(f"allowable != ({dates} AND {is_alone})"))
+    if table == "inbox_files":
+        passing = r"regexp_replace(content, r'(?m),no$', ',yes')"
+        return rows.withColumn(
+            "content", F.expr(f"if(arrived_at >= '2026-09-01', {passing}, content)")
+        )
+    current = read_table(spark, data_dir, "care_gaps").where("yos = '2025'")
+    return rows.join(current, F.substring_index(rows.doc_path, "/", 4) == current.doc_path, "anti")
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (jobs.gap_dismissal_model, "gap_feedback"),
+        (jobs.claim_denial_model, "claims"),
+        (jobs.student_pass_model, "inbox_files"),
+    ],
+    ids=["gaps", "claims", "students"],
+)
+def test_changing_current_labels_changes_no_probability(spark, sample_dir, tmp_path, job, table):
+    with_other_current_labels(spark, sample_dir, table).write.parquet(f"{tmp_path}/{table}.parquet")
+    for other in ("care_gaps.parquet", "gap_diagnoses.parquet"):
+        (tmp_path / other).symlink_to(Path(sample_dir, other))
+    before, after = (tuples(job(spark, str(folder))) for folder in (sample_dir, tmp_path))
+    assert {row[:-1] for row in before} != {row[:-1] for row in after}
+    assert {r[:-2]: r[-1] for r in after} == pytest.approx({r[:-2]: r[-1] for r in before})
+
+
 def examples(spark, past_label: str, current_label: str):
     return spark.range(200).select(
         "id",

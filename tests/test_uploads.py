@@ -9,6 +9,7 @@ from caremill.plans.students.class_files import FIELDS
 from caremill.sources import lines
 from caremill.sources.catalog import Dataset
 from tests.support import (
+    add_rows,
     assert_matches_sql,
     assert_rows,
     executed_plan,
@@ -16,6 +17,7 @@ from tests.support import (
     run_sql,
     sql_of_job,
     tuples,
+    utc,
 )
 
 # Deliberately faulty lines, made up for the test, each with the reason it is rejected for.
@@ -123,3 +125,32 @@ def test_the_table_is_strict_and_the_report_lenient_about_class_files(spark, tmp
             ("Student (, 17y) | StudyTime: 2 | Effort Score: 20",),
         ],
     )
+
+
+def test_only_csv_files_count_and_only_their_first_line_is_skipped(spark, tmp_path):
+    for name in ("a.txt", "b.csv.tmp", "c.CSV"):
+        (tmp_path / name).write_text(f"header\n{student(age='99')}")
+    (tmp_path / "d.csv").write_text(f"\r\n{student(age='15')}\n{student(age='16')}")
+    table = students.students_passed_table(spark, "", csv_path=str(tmp_path))
+    assert_rows(table.select("student_age"), [(15,), (16,)])
+
+
+def test_a_lone_return_ends_no_line_and_a_short_header_drops_no_column(spark, tmp_path):
+    header = ",".join(loading.EMPLOYEE_COLUMNS)
+    contents = ["id,name\n3,c,d,2,2024-01-03,7"] * 3 + [f"{header}\n1,a\rb,c,2,2024-01-01,3.5"]
+    uploads = [(n, "employees/a", utc(2026, 1, 1), text) for n, text in enumerate(contents)]
+    add_rows(tmp_path, "inbox_files", uploads)
+    staged = jobs.employee_staging_load(spark, str(tmp_path))
+    assert staged.dtypes == list(loading.LAYOUTS["employees"].items())
+    expected = [(3, "c", "d", 2, date(2024, 1, 3), 7.0)] * 3
+    assert_rows(staged, [*expected, (1, "a\rb", "c", 2, date(2024, 1, 1), 3.5)])
+
+
+def test_building_a_query_starts_no_job_and_ignores_a_stray_inbox_folder(spark, tmp_path):
+    add_rows(tmp_path, "inbox_files", [(1, "employees/a", utc(2026, 1, 1), "header\n1,,,2,,")])
+    (tmp_path / "inbox").mkdir()
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    counts = jobs.department_headcount(spark, str(tmp_path))
+    assert scheduler.numTotalJobs() == before
+    assert_rows(counts, [(2, 1)])
