@@ -2,7 +2,7 @@
 
 Each keeps its tables and checkpoint at ``output``, by default a new shared folder, and resumes when
 it is run there again. It returns its table once it has caught up; given an interval as ``every``,
-it keeps running instead.
+it keeps running instead. Streams of uploads can watch an ``inbox`` folder of plain files.
 """
 
 from functools import partial
@@ -25,31 +25,46 @@ from caremill.streaming.runner import run_stream
 
 
 def stream_employee_dedupe_append(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    inbox: str | None = None,
 ) -> DataFrame:
     """Take each employee file into the final table, with one row per employee and file."""
     store = TableStore(spark, output)
-    run_stream(stream_uploads(spark, data_dir), store, uploads.append_latest_records, every)
+    arrivals = stream_uploads(spark, data_dir, inbox)
+    run_stream(arrivals, store, uploads.append_latest_records, every)
     return store.read(hires.FINAL_EMPLOYEES)
 
 
 def stream_latest_hire_append(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    inbox: str | None = None,
 ) -> DataFrame:
     """Log the newest hire of each department in each employee file as it comes in."""
     store = TableStore(spark, output)
-    departments = materialize(loading.table_rows(read_uploads(spark, data_dir), "departments"))
-    step = partial(uploads.append_latest_hires, departments=departments)
-    run_stream(stream_uploads(spark, data_dir), store, step, every)
+    departments = loading.table_rows(read_uploads(spark, data_dir, inbox), "departments")
+    step = partial(uploads.append_latest_hires, departments=materialize(departments))
+    arrivals = stream_uploads(spark, data_dir, inbox)
+    run_stream(arrivals, store, step, every)
     return store.read(hires.LATEST_HIRES)
 
 
 def stream_students_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    inbox: str | None = None,
 ) -> DataFrame:
     """Keep the table of passing students equal to the newest class file."""
     store = TableStore(spark, output)
-    run_stream(stream_uploads(spark, data_dir), store, uploads.refresh_passed_students, every)
+    arrivals = stream_uploads(spark, data_dir, inbox)
+    run_stream(arrivals, store, uploads.refresh_passed_students, every)
     return store.read(PASSED_STUDENTS)
 
 

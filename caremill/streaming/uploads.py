@@ -22,12 +22,20 @@ def _load_employee_files(
     target: str,
     transform: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Report the faulty employee files, stage the others, and append the transformed staging."""
-    checked = materialize(loading.check_uploads(uploads, "employees"))
+    """Report the faulty employee files, and append what ``transform`` makes of each other one.
+
+    Every arrival replaces staging, so of a batch only the newest accepted file needs writing there.
+    """
+    # A batch has a session of its own, in which SQL could not name the store's other tables.
+    checked = materialize(loading.check_uploads(uploads, "employees"), change.store.spark)
     if target in change.store and checked.isEmpty():
         return
     change.append(REJECTED_FILES, rejected_uploads(checked))
-    change.append(target, transform(change.replace(loading.STAGING, accepted_records(checked))))
+    change.append(target, transform(accepted_records(checked)))
+    arrival = F.struct("arrived_at", "file_id")
+    (newest,) = checked.where("bad_lines = 0").agg(F.max_by("file_id", arrival)).first()
+    if newest is not None or loading.STAGING not in change.store:
+        change.replace(loading.STAGING, accepted_records(checked.where(F.col("file_id") == newest)))
 
 
 def append_latest_records(change: Transaction, uploads: DataFrame) -> None:
@@ -39,8 +47,8 @@ def append_latest_records(change: Transaction, uploads: DataFrame) -> None:
 def append_latest_hires(change: Transaction, uploads: DataFrame, departments: DataFrame) -> None:
     """Append each employee file's newest hire per department."""
 
-    def newest_hires(staging: DataFrame) -> DataFrame:
-        newest = hires.latest_hires(staging, departments, per_file=True)
+    def newest_hires(arrived: DataFrame) -> DataFrame:
+        newest = hires.latest_hires(arrived, departments, per_file=True)
         return newest.select("file_id", *hires.LATEST_HIRE_LAYOUT)
 
     _load_employee_files(change, uploads, hires.LATEST_HIRES, newest_hires)

@@ -57,9 +57,24 @@ def upload(data_dir, name: str, text: str, second: int) -> None:
     os.utime(path, (second, second))
 
 
+def catch_up(job, spark, folder):
+    return job(spark, str(folder), str(folder / "output"), inbox=str(folder / "inbox"))
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.stream_employee_dedupe_append, jobs.stream_latest_hire_append]
+)
+def test_of_one_batch_only_the_newest_accepted_file_is_staged(spark, tmp_path, job):
+    for name, line, second in [("a", "1", 10), ("b", "2", 30), ("c", "3", 20), ("d", "x", 40)]:
+        upload(tmp_path, f"employees/{name}.csv", f"header\n{line},,,,,", second)
+    assert catch_up(job, spark, tmp_path).count() == 3
+    staging = TableStore(spark, tmp_path / "output").read("employees_staging")
+    assert_rows(staging.select("emp_id"), [(2,)])
+
+
 def test_the_newest_class_file_in_a_folder_wins_even_if_nobody_passed(spark, tmp_path):
     def ages():
-        refreshed = jobs.stream_students_refresh(spark, str(tmp_path), str(tmp_path / "output"))
+        refreshed = catch_up(jobs.stream_students_refresh, spark, tmp_path)
         return refreshed.select("student_age")
 
     upload(tmp_path, "students/notes.txt", f"header\n{student(age='15')}", 9)
@@ -76,12 +91,12 @@ def test_the_newest_class_file_in_a_folder_wins_even_if_nobody_passed(spark, tmp
 def test_staging_holds_the_last_arrival_and_bad_files_are_reported(spark, tmp_path):
     output, year = str(tmp_path / "output"), 365 * 86400
     (tmp_path / "inbox").mkdir()
-    assert_rows(jobs.stream_employee_dedupe_append(spark, str(tmp_path), output), [])
+    assert_rows(catch_up(jobs.stream_employee_dedupe_append, spark, tmp_path), [])
     upload(tmp_path, "employees/a.csv", "header\n1,,,,,", 2 * year)
     upload(tmp_path, "employees/b.csv", "header\nx,,,,,", 2 * year)
-    jobs.stream_employee_dedupe_append(spark, str(tmp_path), output)
+    catch_up(jobs.stream_employee_dedupe_append, spark, tmp_path)
     upload(tmp_path, "employees/a year late.csv", "header\n2,,,,,\n2,,,,,", year)
-    final = jobs.stream_employee_dedupe_append(spark, str(tmp_path), output)
+    final = catch_up(jobs.stream_employee_dedupe_append, spark, tmp_path)
 
     store = TableStore(spark, output)
     assert_rows(final.select("emp_id"), [(1,), (2,)])
