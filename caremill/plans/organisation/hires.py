@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from caremill.operators.ranking import nth_per_key
 from caremill.plans.organisation.loading import EMPLOYEE_COLUMNS, table_schema
-from caremill.sources.catalog import Dataset
+from caremill.sources.catalog import Dataset, literal_rows
 from caremill.sources.stored_sql import run_sql_file
 
 LATEST_HIRE_SQL = files(__package__) / "sql" / "latest_hire_per_dept.sql"
@@ -46,8 +46,9 @@ def latest_hires(employees: DataFrame, departments: DataFrame, per_file: bool) -
 
 def append_latest_records(dataset: Dataset, staging: DataFrame) -> DataFrame:
     """Append every staged employee's newest row to the final table, and return that table."""
-    dataset.create_table(FINAL_EMPLOYEES, table_schema("employees"))
-    dataset.append(FINAL_EMPLOYEES, nth_record(staging, 1))
+    with dataset.transaction() as change:
+        change.create(FINAL_EMPLOYEES, table_schema("employees"))
+        change.insert(FINAL_EMPLOYEES, nth_record(staging, 1))
     return dataset.read(FINAL_EMPLOYEES)
 
 
@@ -56,9 +57,10 @@ def append_latest_hires(
 ) -> DataFrame:
     """Append every department's newest hire to the table of them, and return that table."""
     columns = list(LATEST_HIRE_LAYOUT)
-    dataset.create_table(LATEST_HIRES, ", ".join(map(" ".join, LATEST_HIRE_LAYOUT.items())))
     newest = latest_hires(employees, departments, per_file=False)
-    dataset.append(LATEST_HIRES, newest.select(columns), columns)
+    with dataset.transaction() as change:
+        change.create(LATEST_HIRES, ", ".join(map(" ".join, LATEST_HIRE_LAYOUT.items())))
+        change.insert(LATEST_HIRES, newest.select(columns), columns)
     return dataset.read(LATEST_HIRES)
 
 
@@ -66,7 +68,8 @@ def append_users(
     dataset: Dataset, employees: DataFrame, fixed_users: Sequence[tuple[int, str]]
 ) -> DataFrame:
     """Add the given users and then one for each employee row to ``users``; return that table."""
-    dataset.create_table("users", "id bigint, name string")
-    dataset.insert_values("users", ["id", "name"], fixed_users)
-    dataset.append("users", employees.select("emp_id", "first_name"), ["id", "name"])
+    users = literal_rows(dataset.spark, fixed_users).union(employees.select("emp_id", "first_name"))
+    with dataset.transaction() as change:
+        change.create("users", "id bigint, name string")
+        change.insert("users", users, ["id", "name"])
     return dataset.read("users")

@@ -1,64 +1,96 @@
-"""Organisation jobs. Those that write take an ``output`` location, by default a new folder."""
+"""Organisation jobs. Those that write take an ``output`` location, by default a new folder.
+
+Those that ask a question read the tables that ``org_tables_load`` has written to ``dataset``.
+Without one, they parse the uploads themselves.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caremill.plans.organisation import hires, loading, staffing
+from caremill.plans.organisation import hires, loading, publish, staffing
 from caremill.scratch import materialize
 from caremill.session import in_parallel
 from caremill.sources.catalog import Dataset
 from caremill.sources.csv_files import detect_columns
+from caremill.sources.store import TableStore
 from caremill.sources.uploads import is_csv, read_uploads
 
 
-def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def _tables(
+    spark: SparkSession, data_dir: str, dataset: str | None, *names: str
+) -> list[DataFrame]:
+    if dataset:
+        return list(map(TableStore(spark, dataset).read, names))
     uploads = read_uploads(spark, data_dir)
     return [loading.table_rows(uploads, name) for name in names]
 
 
-def _stored_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def _stored_tables(
+    spark: SparkSession, data_dir: str, dataset: str | None, *names: str
+) -> list[DataFrame]:
     """For joins that count their inputs first, which would otherwise parse the uploads twice."""
-    return in_parallel(spark, materialize, _tables(spark, data_dir, *names))
+    tables = _tables(spark, data_dir, dataset, *names)
+    return tables if dataset else in_parallel(spark, materialize, tables)
 
 
-def org_tables_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def org_tables_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Load new employee, department and project uploads, and say what became of every upload."""
-    report = loading.load_tables(Dataset(spark, output), read_uploads(spark, data_dir))
-    return report.drop("file_name", "reason")
+    with Dataset(spark, output).transaction() as change:
+        loading.load_tables(change, read_uploads(spark, data_dir, inbox))
+    return change.read(loading.LOAD_REPORT).drop("file_name", "reason")
+
+
+def org_reports_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Load new uploads and publish all ten reports from the loaded tables, in one commit."""
+    dataset = Dataset(spark, output)
+    with dataset.transaction() as change:
+        loading.load_tables(change, read_uploads(spark, data_dir, inbox))
+        reports = publish.publish_reports(change)
+    return dataset.row_counts([*loading.LAYOUTS, *reports])
 
 
 def employee_staging_load(
-    spark: SparkSession, data_dir: str, output: str | None = None, csv_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    csv_path: str | None = None,
+    inbox: str | None = None,
 ) -> DataFrame:
     """Stage employee CSV files without a declared schema, by default the accepted uploads."""
-    csv_path = csv_path or loading.export_employee_uploads(read_uploads(spark, data_dir))
+    csv_path = csv_path or loading.export_employee_uploads(read_uploads(spark, data_dir, inbox))
     return loading.load_staging(Dataset(spark, output), csv_path)
 
 
-def upload_schema_detect(spark: SparkSession, data_dir: str) -> DataFrame:
+def upload_schema_detect(spark: SparkSession, data_dir: str, inbox: str | None = None) -> DataFrame:
     """Describe the columns of each uploaded CSV file, to spot a sender that changed its format."""
-    return detect_columns(read_uploads(spark, data_dir).where(is_csv()))
+    return detect_columns(read_uploads(spark, data_dir, inbox).where(is_csv()))
 
 
 def employee_latest_record(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, dataset: str | None = None
 ) -> DataFrame:
     """Reduce all staged employee rows to one per employee, and append those to the final table."""
-    (staging,) = _tables(spark, data_dir, "employees")
+    (staging,) = _tables(spark, data_dir, dataset, "employees")
     return hires.append_latest_records(Dataset(spark, output), staging)
 
 
-def employee_nth_record(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+def employee_nth_record(
+    spark: SparkSession, data_dir: str, n: int = 2, dataset: str | None = None
+) -> DataFrame:
     """Look back in each employee's history: 1 is the newest record, 2 the one before, and so on."""
-    return hires.nth_record(*_tables(spark, data_dir, "employees"), n)
+    return hires.nth_record(*_tables(spark, data_dir, dataset, "employees"), n)
 
 
 def latest_hire_per_dept(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, dataset: str | None = None
 ) -> DataFrame:
     """Record who joined each department last."""
-    tables = _tables(spark, data_dir, "employees", "departments")
+    tables = _tables(spark, data_dir, dataset, "employees", "departments")
     return hires.append_latest_hires(Dataset(spark, output), *tables)
 
 
@@ -68,75 +100,104 @@ def users_table_insert(
     output: str | None = None,
     first_id: int = 1,
     first_name: str = "Orrelin",
+    dataset: str | None = None,
 ) -> DataFrame:
     """Set up the users table with a first user and a row for every employee record."""
-    (employees,) = _tables(spark, data_dir, "employees")
+    (employees,) = _tables(spark, data_dir, dataset, "employees")
     return hires.append_users(Dataset(spark, output), employees, [(first_id, first_name)])
 
 
 def departments_filter(
-    spark: SparkSession, data_dir: str, location: str = "India", except_name: str = "DevOps"
+    spark: SparkSession,
+    data_dir: str,
+    location: str = publish.LOCATION,
+    except_name: str = publish.EXCEPT_NAME,
+    dataset: str | None = None,
 ) -> DataFrame:
     """List a location's departments, leaving out those of one name."""
-    return staffing.departments_at(*_tables(spark, data_dir, "departments"), location, except_name)
+    tables = _tables(spark, data_dir, dataset, "departments")
+    return staffing.departments_at(*tables, location, except_name)
 
 
 def recent_hires_page(
     spark: SparkSession,
     data_dir: str,
-    after: date = date(2021, 3, 15),
-    size: int = 2,
-    offset: int = 2,
+    after: date = publish.HIRED_AFTER,
+    size: int = publish.PAGE_SIZE,
+    offset: int = publish.PAGE_OFFSET,
+    dataset: str | None = None,
 ) -> DataFrame:
     """Page through recent hires by offset."""
-    return staffing.recent_hires(*_tables(spark, data_dir, "employees"), after, size, offset)
+    tables = _tables(spark, data_dir, dataset, "employees")
+    return staffing.recent_hires(*tables, after, size, offset)
 
 
-def employees_by_location(spark: SparkSession, data_dir: str, pattern: str = "%Ind%") -> DataFrame:
+def employees_by_location(
+    spark: SparkSession,
+    data_dir: str,
+    pattern: str = publish.LOCATION_PATTERN,
+    dataset: str | None = None,
+) -> DataFrame:
     """List who works in the locations that match a pattern, and in which department."""
-    tables = _stored_tables(spark, data_dir, "employees", "departments")
+    tables = _stored_tables(spark, data_dir, dataset, "employees", "departments")
     return staffing.employees_located(*tables, pattern)
 
 
-def employee_project_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def employee_project_pairs(
+    spark: SparkSession, data_dir: str, dataset: str | None = None
+) -> DataFrame:
     """List the projects that each employee could work on within their department."""
-    return staffing.employee_projects(*_stored_tables(spark, data_dir, *loading.LAYOUTS))
+    return staffing.employee_projects(*_stored_tables(spark, data_dir, dataset, *loading.LAYOUTS))
 
 
-def department_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+def department_projects(
+    spark: SparkSession, data_dir: str, dataset: str | None = None
+) -> DataFrame:
     """List every department's projects, showing also the departments without any."""
-    tables = _stored_tables(spark, data_dir, "departments", "projects")
+    tables = _stored_tables(spark, data_dir, dataset, "departments", "projects")
     return staffing.projects_by_department(*tables)
 
 
-def department_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
+def department_headcount(
+    spark: SparkSession, data_dir: str, dataset: str | None = None
+) -> DataFrame:
     """Count the employee records that name each department."""
-    return staffing.headcounts(*_tables(spark, data_dir, "employees"))
+    return staffing.headcounts(*_tables(spark, data_dir, dataset, "employees"))
 
 
-def multi_project_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_project_departments(
+    spark: SparkSession, data_dir: str, dataset: str | None = None
+) -> DataFrame:
     """List the departments that run several projects."""
-    return staffing.with_several_projects(*_tables(spark, data_dir, "projects"))
+    return staffing.with_several_projects(*_tables(spark, data_dir, dataset, "projects"))
 
 
-def high_budget_employees(spark: SparkSession, data_dir: str, budget: int = 500_000) -> DataFrame:
+def high_budget_employees(
+    spark: SparkSession, data_dir: str, budget: int = publish.BUDGET, dataset: str | None = None
+) -> DataFrame:
     """List who works in a department with a budget above a limit."""
-    tables = _tables(spark, data_dir, "employees", "departments")
+    tables = _tables(spark, data_dir, dataset, "employees", "departments")
     return staffing.well_funded_employees(*tables, budget)
 
 
-def location_budget_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_budget_summary(
+    spark: SparkSession, data_dir: str, dataset: str | None = None
+) -> DataFrame:
     """Compare locations by head count and by the department budget behind each employee."""
-    return staffing.budgets_by_location(*_tables(spark, data_dir, "employees", "departments"))
+    tables = _tables(spark, data_dir, dataset, "employees", "departments")
+    return staffing.budgets_by_location(*tables)
 
 
-def department_staffing(spark: SparkSession, data_dir: str, location: str = "India") -> DataFrame:
+def department_staffing(
+    spark: SparkSession, data_dir: str, location: str = publish.LOCATION, dataset: str | None = None
+) -> DataFrame:
     """Set the budgets of a location's departments against their people and projects."""
-    return staffing.staffing_at(*_tables(spark, data_dir, *loading.LAYOUTS), location)
+    return staffing.staffing_at(*_tables(spark, data_dir, dataset, *loading.LAYOUTS), location)
 
 
 def department_salary_trends(
-    spark: SparkSession, data_dir: str, dept_name: str = "Engineer"
+    spark: SparkSession, data_dir: str, dept_name: str = "Engineer", dataset: str | None = None
 ) -> DataFrame:
     """Show how hiring and starting salaries moved over the years for one department name."""
-    return staffing.salary_trend(*_tables(spark, data_dir, "employees", "departments"), dept_name)
+    tables = _tables(spark, data_dir, dataset, "employees", "departments")
+    return staffing.salary_trend(*tables, dept_name)

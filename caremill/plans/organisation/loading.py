@@ -8,6 +8,7 @@ from caremill.scratch import materialize, work_folder
 from caremill.session import in_parallel
 from caremill.sources import csv_files
 from caremill.sources.catalog import Dataset
+from caremill.sources.store import Transaction
 from caremill.sources.uploads import accepted_records, is_kind, unloaded_uploads
 
 # Each table's fields in file order. A table is named after the folder its uploads arrive in.
@@ -51,34 +52,40 @@ def table_rows(uploads: DataFrame, table: str) -> DataFrame:
     return accepted_records(check_uploads(uploads, table))
 
 
-def load_tables(dataset: Dataset, uploads: DataFrame) -> DataFrame:
-    """Load new uploads into the three tables, and return ``load_report``.
+def load_tables(change: Transaction, uploads: DataFrame) -> None:
+    """Load new uploads into the three tables, and account for them in ``load_report``.
 
-    That table accounts for every upload ever seen, and gives a rejected one its ``reason``.
+    That table has every upload ever seen, and gives a rejected one its ``reason``.
     """
-    dataset.create_table(LOAD_REPORT, _REPORT_SCHEMA)
-    reported = dataset.read(LOAD_REPORT)
+    change.create(LOAD_REPORT, _REPORT_SCHEMA)
+    reported = change.read(LOAD_REPORT)
 
     def load(table: str) -> DataFrame:
-        dataset.create_table(table, f"{table_schema(table)}, line_number int, file_id bigint")
+        change.create(table, f"{table_schema(table)}, line_number int, file_id bigint")
         checked = materialize(check_uploads(unloaded_uploads(uploads, reported), table))
-        # A run that stopped before its report may have loaded some of these already.
-        dataset.append(table, accepted_records(unloaded_uploads(checked, dataset.read(table))))
-        counts = dataset.read(table).groupBy("file_id").agg(F.count("*").alias("loaded_rows"))
+        change.append(table, accepted_records(checked))
+        counts = change.read(table).groupBy("file_id").agg(F.count("*").alias("loaded_rows"))
         verdicts = checked.dropna(subset="data_lines").withColumn("table_name", F.lit(table))
         counted = verdicts.join(counts, "file_id", "left").fillna({"loaded_rows": 0})
         return counted.select(reported.columns)
 
-    dataset.append(LOAD_REPORT, union_all(in_parallel(dataset.spark, load, list(LAYOUTS))))
-    return dataset.read(LOAD_REPORT)
+    change.append(LOAD_REPORT, union_all(in_parallel(uploads.sparkSession, load, list(LAYOUTS))))
 
 
 def export_employee_uploads(uploads: DataFrame) -> str:
-    """Write the accepted employee uploads to a work folder of CSV files, and return its path."""
+    """Write the accepted employee uploads to a work folder of CSV files, and return its path.
+
+    All files get the header that most of those uploads have, among the ones that name every field.
+    """
     folder = work_folder(uploads.sparkSession)
-    accepted_ids = table_rows(uploads, "employees").select("file_id").distinct()
-    accepted = uploads.where(is_kind("employees")).join(accepted_ids, "file_id", "left_semi")
-    csv_files.export_csv_folder(accepted, folder, EMPLOYEE_COLUMNS)
+    headed = uploads.withColumn("header", csv_files.first_line("content"))
+    verdicts = materialize(
+        check_uploads(headed, "employees").select("file_id", "header", "bad_lines")
+    )
+    accepted = verdicts.where("bad_lines = 0")
+    header = csv_files.usual_header(accepted, len(EMPLOYEE_COLUMNS)) or EMPLOYEE_COLUMNS
+    files = uploads.where(is_kind("employees")).join(accepted, "file_id", "left_semi")
+    csv_files.export_csv_folder(files, folder, header)
     return folder
 
 

@@ -162,3 +162,24 @@ DEPARTMENT_SALARY_TRENDS = f"""
                  avg(salary) AS average_salary
 FROM employees JOIN departments USING (dept_id) WHERE dept_name = 'Engineer' GROUP BY ALL
 """
+
+_PUBLISHED = {
+    "employees": f"{_TABLES} FROM employees",
+    "departments": f"{_TABLES} FROM departments",
+    "projects": f"{_TABLES} FROM projects",
+    "departments_filter": DEPARTMENTS_FILTER,
+    "recent_hires_page": RECENT_HIRES_PAGE,
+    "employees_by_location": EMPLOYEES_BY_LOCATION,
+    "employee_project_pairs": EMPLOYEE_PROJECT_PAIRS,
+    "department_projects": DEPARTMENT_PROJECTS,
+    "department_headcount": DEPARTMENT_HEADCOUNT,
+    "multi_project_departments": MULTI_PROJECT_DEPARTMENTS,
+    "high_budget_employees": HIGH_BUDGET_EMPLOYEES,
+    "location_budget_summary": LOCATION_BUDGET_SUMMARY,
+    "department_staffing": DEPARTMENT_STAFFING,
+}
+
+ORG_REPORTS_REFRESH = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({rows})"
+    for name, rows in _PUBLISHED.items()
+)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremill.operators.joins import join_many, lookup
-from caremill.operators.ranking import first_per_key, offset_page
+from caremill.operators.ranking import offset_page
 from caremill.plans.organisation.loading import EMPLOYEE_COLUMNS, LAYOUTS
 from caremill.scratch import materialize
 from caremill.sources.stored_sql import run_sql_file
@@ -101,27 +101,22 @@ def budgets_by_location(employees: DataFrame, departments: DataFrame) -> DataFra
 def staffing_at(
     employees: DataFrame, departments: DataFrame, projects: DataFrame, location: str
 ) -> DataFrame:
-    """Distinct employees and projects per department name and budget in one location.
-
-    A group takes the counts of its largest department as they are, and adds only what its other
-    departments have beyond that. So a large department is never spelled out for each of its groups.
-    """
-    staff = employees.selectExpr("dept_id", "emp_id AS id", "1L AS emp_cnt", "0L AS proj_cnt")
-    work = projects.selectExpr("dept_id", "proj_id AS id", "0L AS emp_cnt", "1L AS proj_cnt")
-    holdings = materialize(staff.union(work).dropna().distinct())
-    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("emp_cnt", "proj_cnt")]
-
+    """Distinct employees and projects per department name and budget in one location."""
     local = departments.where(F.col("location") == location)
-    listings = local.select(F.struct("dept_name", "budget").alias("group"), "dept_id").distinct()
-    sized = materialize(lookup(listings, holdings.groupBy("dept_id").agg(*totals), ["dept_id"]))
-    largest = first_per_key(sized, ["group"], [F.expr("emp_cnt + proj_cnt").desc(), "dept_id"])
-
-    others = lookup(sized, largest.selectExpr("group", "dept_id AS largest"), ["group"])
-    others = others.where("dept_id != largest").select("group", "dept_id", "largest")
-    theirs = join_many(others, holdings, ["dept_id"]).withColumn("dept_id", F.col("largest"))
-    beyond = lookup(theirs.drop("largest").distinct(), holdings, holdings.columns, "left_anti")
-    counted = largest.unionByName(beyond.drop("id"))
-    return counted.groupBy("group.dept_name", "group.budget").agg(*totals)
+    listings = materialize(local.select("dept_id", "dept_name", "budget").distinct())
+    staff = employees.selectExpr("dept_id", "emp_id AS id", "true AS is_employee")
+    work = projects.selectExpr("dept_id", "proj_id AS id", "false AS is_employee")
+    held = lookup(staff.union(work).dropna(), listings, ["dept_id"], "inner")
+    return (
+        held.unionByName(listings, allowMissingColumns=True)
+        .drop("dept_id")
+        .distinct()
+        .groupBy("dept_name", "budget")
+        .agg(
+            F.count_if("is_employee").alias("emp_cnt"),
+            F.count_if(~F.col("is_employee")).alias("proj_cnt"),
+        )
+    )
 
 
 def salary_trend(employees: DataFrame, departments: DataFrame, dept_name: str) -> DataFrame:
