@@ -44,8 +44,8 @@ def open_collection(store: TableStore, patients: DataFrame) -> TableStore:
 
 def apply_requests(
     change: Transaction, requests: DataFrame, ops: tuple[str, ...] = CHANGE_OPS
-) -> None:
-    """Apply the valid requests of ``ops``, and quarantine those that could not be applied."""
+) -> DataFrame:
+    """Apply the valid requests of ``ops``, quarantine the others, and return all as checked."""
     checked = materialize(validation.check_requests(requests.where(F.col("op").isin(*ops))))
     valid = {op: validation.valid_requests(checked, op) for op in ops}
     if "report" in valid:
@@ -55,19 +55,21 @@ def apply_requests(
 
     rejected = validation.rejected_requests(checked)
     if "patch" in valid:
-        stray = _without_existing(valid["patch"], change.store.read(PATIENTS))
+        stray = _without_existing(valid["patch"], change.store)
         explained = stray.withColumn("errors", F.lit("no_document"))
         rejected = rejected.unionByName(validation.rejected_requests(explained))
     change.upsert(REJECTED, rejected, ["request_id"])
+    return checked
 
 
 def _change_documents(change: Transaction, valid: Mapping[str, DataFrame]) -> None:
     """Write the outcome of creates, patches and deletes as one upsert."""
-    patients = change.store.read(PATIENTS)
-    changed, deleted = patients.limit(0), None
+    store = change.store
+    changed, deleted = store.read(PATIENTS).limit(0), None
     if "create" in valid:
-        changed = changed.unionByName(_without_existing(_new_documents(valid["create"]), patients))
+        changed = changed.unionByName(_without_existing(_new_documents(valid["create"]), store))
     if "patch" in valid:
+        patients = store.around(PATIENTS, valid["patch"])
         changed = changed.unionByName(_patched(patients, valid["patch"]))
     if "delete" in valid:
         deleted = valid["delete"].select("doc_path").dropna().distinct()
@@ -75,13 +77,18 @@ def _change_documents(change: Transaction, valid: Mapping[str, DataFrame]) -> No
     change.upsert(PATIENTS, changed, ["doc_path"], deleted)
 
 
-def _without_existing(rows: DataFrame, patients: DataFrame) -> DataFrame:
+def _without_existing(rows: DataFrame, store: TableStore) -> DataFrame:
     """The rows whose ``doc_path`` is no document's. Only the documents they name are shuffled."""
     named = rows.select("doc_path").distinct()
-    existing = patients.select("doc_path").join(named, "doc_path", "left_semi")
+    existing = store.around(PATIENTS, named).select("doc_path").join(named, "doc_path", "left_semi")
     return lookup(rows, existing, ["doc_path"], "left_anti")
 
 
+def new_origin() -> Column:
+    """The origin of the document that a create request makes."""
+    return F.concat(F.lit("request:"), F.col("request_id").cast("string"))
+
+
 def _new_documents(creates: DataFrame) -> DataFrame:
     request_id = F.col("request_id").cast("string")
     identity = F.concat_ws(":", request_id, F.unix_micros("received_at").cast("string"), "body")
@@ -92,7 +99,7 @@ def _new_documents(creates: DataFrame) -> DataFrame:
             "updated_at": F.lit(None).cast("timestamp"),
         }
     )
-    stored = as_stored(documents, F.concat(F.lit("request:"), request_id))
+    stored = as_stored(documents, new_origin())
     return stored.select("doc_path", *CREATE_FIELDS, "created_at", "updated_at", "origin", "set_by")
 
 

@@ -1,7 +1,8 @@
 """Patient jobs.
 
 Those that change documents work on the collection at ``output``, by default a new shared folder.
-The first such job there starts the collection from the ``patients`` source table.
+The first such job there starts the collection from the ``patients`` source table. Those that read
+documents see these changes if they are given that location as ``collection``.
 """
 
 from datetime import UTC, datetime
@@ -9,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremill.plans.patients import changes, identity, paging, search, validation
+from caremill.plans.patients import changes, identity, paging, replay, search, validation
 from caremill.plans.patients.changes import PATIENTS, REJECTED, REPORTS
 from caremill.scratch import materialize
 from caremill.sources.store import TableStore
@@ -24,6 +25,12 @@ def _requests(spark: SparkSession, data_dir: str, *ops: str) -> DataFrame:
     return requests.where(F.col("op").isin(*ops))
 
 
+def _documents(spark: SparkSession, data_dir: str, collection: str | None) -> DataFrame:
+    if collection:
+        return TableStore(spark, collection).read(PATIENTS).drop("origin", "set_by")
+    return read_table(spark, data_dir, "patients")
+
+
 def _change_documents(spark: SparkSession, data_dir: str, output: str | None, op: str) -> DataFrame:
     patients = read_table(spark, data_dir, "patients")
     store = changes.open_collection(TableStore(spark, output), patients)
@@ -90,48 +97,75 @@ def patient_bulk_restamp(
     return store.replace(PATIENTS, restamped).select(*SUMMARY_COLUMNS)
 
 
+def patient_log_replay(
+    spark: SparkSession, data_dir: str, output: str | None = None, page_size: int = 10
+) -> DataFrame:
+    """Apply the whole request log, and answer each search and list as of its own moment."""
+    patients = read_table(spark, data_dir, "patients")
+    requests = _requests(spark, data_dir, *changes.CHANGE_OPS, *replay.READ_OPS)
+    store = changes.open_collection(TableStore(spark, output), patients)
+    with store.transaction() as change:
+        checked = changes.apply_requests(change, requests)
+    return replay.answer_reads(patients, checked, requests, page_size)
+
+
 def patient_search(
     spark: SparkSession,
     data_dir: str,
     blood_group: str | None = "O+",
     icd_code: str | None = "QZ10.1",
     member_id: str | None = "M000000007",
+    collection: str | None = None,
 ) -> DataFrame:
     """Run one search for costly patients of a blood group and diagnosis, or for a member."""
-    patients = read_table(spark, data_dir, "patients")
+    patients = _documents(spark, data_dir, collection)
     found = search.find_patients(patients, blood_group, icd_code, member_id)
     return found.select("doc_path", *PROFILE_COLUMNS, "patient_details")
 
 
-def patient_search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_search_batch(
+    spark: SparkSession, data_dir: str, collection: str | None = None
+) -> DataFrame:
     """Replay all logged searches, giving the size and first hit of each result."""
-    patients = read_table(spark, data_dir, "patients")
-    return search.count_hits(patients, _requests(spark, data_dir, "search"))
+    patients = _documents(spark, data_dir, collection)
+    return search.count_hits(patients, search.with_terms(_requests(spark, data_dir, "search")))
 
 
 def patient_next_page(
-    spark: SparkSession, data_dir: str, cursor: str | None = None, page_size: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    cursor: str | None = None,
+    page_size: int = 10,
+    collection: str | None = None,
 ) -> DataFrame:
     """Fetch the one page that follows a cursor, without numbering the whole collection."""
-    return paging.page_after(read_table(spark, data_dir, "patients"), cursor, page_size)
+    return paging.page_after(_documents(spark, data_dir, collection), cursor, page_size)
 
 
-def patient_cursor_pages(spark: SparkSession, data_dir: str, page_size: int = 10) -> DataFrame:
+def patient_cursor_pages(
+    spark: SparkSession, data_dir: str, page_size: int = 10, collection: str | None = None
+) -> DataFrame:
     """Replay all logged list requests, giving each the page after its cursor."""
-    patients = read_table(spark, data_dir, "patients")
+    patients = _documents(spark, data_dir, collection)
     return paging.requested_pages(patients, _requests(spark, data_dir, "list"), page_size)
 
 
-def patient_page_export(spark: SparkSession, data_dir: str, page_size: int = 10) -> DataFrame:
+def patient_page_export(
+    spark: SparkSession, data_dir: str, page_size: int = 10, collection: str | None = None
+) -> DataFrame:
     """Precompute every page of the collection, with the cursors that link them."""
-    return paging.all_pages(read_table(spark, data_dir, "patients"), page_size)
+    return paging.all_pages(_documents(spark, data_dir, collection), page_size)
 
 
-def patient_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_identity_groups(
+    spark: SparkSession, data_dir: str, collection: str | None = None
+) -> DataFrame:
     """Resolve patient documents to people, across changes of name and member id."""
-    return identity.identity_groups(read_table(spark, data_dir, "patients"))
+    return identity.identity_groups(_documents(spark, data_dir, collection))
 
 
-def patient_same_member_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_same_member_pairs(
+    spark: SparkSession, data_dir: str, collection: str | None = None
+) -> DataFrame:
     """Set the documents of one member id side by side, for checking duplicates by eye."""
-    return identity.same_member_documents(read_table(spark, data_dir, "patients"))
+    return identity.same_member_documents(_documents(spark, data_dir, collection))

@@ -13,10 +13,14 @@ SORT_KEY = ("member_id", "doc_path")
 
 
 def page_after(patients: DataFrame, cursor: str | None, page_size: int) -> DataFrame:
-    """The page after the document ``cursor``, or the first page if there is no such document."""
-    listed = _listed(patients, page_size)
-    cursor_key = listed.where(F.col("doc_path") == cursor).select(F.max(F.struct(*SORT_KEY)))
-    following = listed.where(F.coalesce(F.struct(*SORT_KEY) < cursor_key.scalar(), F.lit(True)))
+    """The whole documents after the one at ``cursor``, or the first page if there is none."""
+    following = patients.dropna(subset="member_id")
+    at_cursor = _listed(patients, page_size).where(F.col("doc_path") == cursor)
+    if last := at_cursor.first():
+        # As plain comparisons with known values, these bounds reach the Parquet scan.
+        member, path = F.col("member_id"), F.col("doc_path")
+        is_later = (member < last.member_id) | (path < last.doc_path)
+        following = following.where((member <= last.member_id) & is_later)
     page = offset_page(following, _descending(), page_size)
     return _with_cursor(page.withColumn("position", F.col("position").cast("int")), [], page_size)
 

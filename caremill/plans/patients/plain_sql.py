@@ -126,8 +126,8 @@ arg_max(o.doc_path, o.n) OVER page AS next_cursor, count(*) OVER page = 10 AS ha
 """
 
 PATIENT_NEXT_PAGE = f"""
-{_ORDERED} SELECT n::INT AS position, doc_path, member_id, {_CURSOR}
-FROM ordered o WHERE n <= 10 WINDOW page AS ()
+{_ORDERED} SELECT n::INT AS position, p.*, {_CURSOR}
+FROM ordered o JOIN patients p ON p.doc_path = o.doc_path WHERE n <= 10 WINDOW page AS ()
 """
 
 PATIENT_CURSOR_PAGES = f"""
@@ -151,3 +151,44 @@ SELECT a.doc_path, b.doc_path AS other_doc_path, member_id, a.last_name,
        b.last_name AS other_last_name
 FROM patients a LEFT JOIN patients b USING (member_id)
 """
+
+PATIENT_LOG_REPLAY = f"""
+{_REQUESTS}, log AS MATERIALIZED (
+    SELECT *, row_number() OVER (ORDER BY received_at, request_id) AS turn FROM requests
+), reads AS (
+    FROM log WHERE op IN ('search', 'list')
+), edits AS (
+    SELECT r.turn, c.doc_path, bool_or(c.op = 'delete') AS deleted,
+           arg_max(c.blood_group, c.turn) AS blood_group, arg_max(c.billed_amount, c.turn) AS amount
+    FROM reads r JOIN log c ON c.turn < r.turn
+    WHERE c.op = 'delete' OR (c.op = 'patch' AND c.errors IS NULL) GROUP BY ALL
+), seen AS MATERIALIZED (
+    SELECT r.turn, p.doc_path, p.doc_path AS origin, p.member_id,
+           list_contains(p.icd_codes, r.icd_code) AS has_code,
+           coalesce(e.blood_group, p.blood_group) AS blood_group,
+           coalesce(e.amount, p.billed_amount) AS amount
+    FROM reads r CROSS JOIN patients p
+    LEFT JOIN edits e ON e.turn = r.turn AND e.doc_path = p.doc_path
+    WHERE deleted IS NOT TRUE
+    UNION ALL
+    SELECT r.turn, NULL, 'request:' || c.request_id, c.member_id, list_contains(codes, r.icd_code),
+           c.blood_group, c.billed_amount
+    FROM reads r JOIN (SELECT *, icd_codes::VARCHAR[] AS codes FROM log
+                       WHERE op = 'create' AND errors IS NULL) c ON c.turn < r.turn
+), answers AS (
+    SELECT turn, list(origin ORDER BY origin) AS origins FROM reads r JOIN seen s USING (turn)
+    WHERE op = 'search' AND (s.member_id = r.member_id
+                             OR (s.blood_group = r.blood_group AND amount >= 10000 AND has_code))
+    GROUP BY turn
+    UNION ALL
+    SELECT r.turn, list(s.origin ORDER BY s.member_id DESC, s.origin DESC)[:10]
+    FROM reads r JOIN seen s USING (turn)
+    LEFT JOIN seen c ON c.turn = r.turn AND c.doc_path = r.doc_path
+    WHERE op = 'list' AND s.member_id IS NOT NULL
+      AND (c.member_id IS NULL OR (s.member_id, s.origin) < (c.member_id, c.origin))
+    GROUP BY r.turn
+)
+SELECT request_id, op, coalesce(len(origins), 0) AS found, origins[1] AS first_origin,
+       if(op = 'list', array_to_string(origins, ','), NULL) AS page_origins
+FROM reads LEFT JOIN answers USING (turn)
+"""

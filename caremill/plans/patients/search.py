@@ -1,5 +1,7 @@
 """Patient search: costly patients by blood group and diagnosis, or anyone by member id."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +30,21 @@ def find_patients(
     return candidates.where(F.when(is_member, True).otherwise(has_code))
 
 
-def count_hits(patients: DataFrame, searches: DataFrame) -> DataFrame:
-    """How many documents each search request finds, and the first of them.
+def with_terms(searches: DataFrame) -> DataFrame:
+    """Replace the ``body`` of search requests by its terms, null where one is not a string."""
+    parsed = searches.withColumn("given", json_fields(F.col("body"), TERMS))
+    terms = {term: json_string(F.col(f"given.{term}")) for term in TERMS}
+    return parsed.withColumns(terms).drop("body", "given")
+
+
+def count_hits(patients: DataFrame, searches: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """How many documents each search, given ``with_terms``, finds, and the first of them.
 
     No search meets a document. Documents are counted by profile, by member and by both, and a
-    search's hits are the first two counts less the third.
+    search's hits are the first two counts less the third. A search sees only the documents that
+    agree with it in the columns ``within``.
     """
-    parsed = searches.select("request_id", json_fields(F.col("body"), TERMS).alias("given"))
-    answers = parsed.withColumns({term: json_string(F.col(f"given.{term}")) for term in TERMS})
+    answers = searches
     profiles = patients.where(F.col("billed_amount") >= MIN_BILLED_AMOUNT).withColumn(
         "icd_code", F.explode(F.array_distinct("icd_codes"))
     )
@@ -44,10 +53,10 @@ def count_hits(patients: DataFrame, searches: DataFrame) -> DataFrame:
         ("member", patients, ["member_id"]),
         ("both", profiles, TERMS),
     ):
-        found = documents.groupBy(*terms).agg(
+        found = documents.groupBy(*within, *terms).agg(
             F.count("*").alias(f"by_{name}"), F.min("doc_path").alias(f"first_by_{name}")
         )
-        answers = lookup(answers, found, terms).fillna({f"by_{name}": 0})
+        answers = lookup(answers, found, [*within, *terms]).fillna({f"by_{name}": 0})
     return answers.selectExpr(
         "request_id",
         "by_profile + by_member - by_both AS hits",

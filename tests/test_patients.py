@@ -4,11 +4,21 @@ from itertools import combinations
 import pytest
 from pyspark.errors import PySparkException
 
-from caremill.plans.patients import changes, jobs, plain_sql, validation
+from caremill.plans.patients import changes, jobs, plain_sql, replay, validation
 from caremill.sources.store import TableStore
 from caremill.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_rows, failing, frame, source_rows, tuples, utc
+from tests.support import (
+    add_rows,
+    assert_matches_sql,
+    assert_rows,
+    failing,
+    frame,
+    physical_plan,
+    source_rows,
+    tuples,
+    utc,
+)
 
 # A made-up patient.
 NEW_PATIENT = {
@@ -98,10 +108,15 @@ def test_a_missing_search_term_fails_only_its_own_branch(spark, odd_dir):
     assert jobs.patient_search(spark, odd_dir, None, None, None).isEmpty()
 
 
-def test_following_cursors_gives_the_exported_pages(spark, odd_dir):
+def test_following_cursors_gives_the_exported_pages(spark, odd_dir, settings):
+    settings({"spark.sql.maxMetadataStringLength": "10000"})
     followed, cursor, has_more = [], "patients/unknown", True
     while has_more:
-        page = tuples(jobs.patient_next_page(spark, odd_dir, cursor, page_size=9))
+        documents = jobs.patient_next_page(spark, odd_dir, cursor, page_size=9)
+        assert bool(followed) == ("LessThanOrEqual(member_id," in physical_plan(documents))
+        page = tuples(
+            documents.select("position", "doc_path", "member_id", "next_cursor", "has_more")
+        )
         number = len(followed) // 9 + 1
         followed += [(path, member, number, place, *rest) for place, path, member, *rest in page]
         cursor, has_more = page[0][-2:] if page else (None, False)
@@ -128,3 +143,60 @@ def test_identity_groups_equal_linking_all_pairs(spark, data_dir):
         for path, group in brute_force.groups(patients, links).items()
     ]
     assert_rows(jobs.patient_identity_groups(spark, data_dir), expected)
+
+
+def test_details_are_stored_as_they_were_sent(spark):
+    others = json.dumps({k: v for k, v in NEW_PATIENT.items() if k != "patient_details"})[1:]
+    details = ['{"z":1.10,"a":1e400}', '{"a": [{"b": 1, "b": "}"}],\n "a": 2}', "{}"]
+    decoy = '"extra": {"patient_details": {"no": 1}}'
+    rows = [
+        (n, None, "create", None, f'{{{decoy}, "patient_details" : {text} , {others}')
+        for n, text in enumerate([*details, "[{}]"])
+    ]
+    checked = validation.check_requests(frame(spark, "patient_requests", rows))
+    expected = [*((text, None) for text in details), (None, "patient_details")]
+    assert_rows(checked.select("patient_details", "errors"), expected)
+
+
+def test_searches_see_an_insert_and_then_a_delete(spark, tmp_path):
+    store = changes.open_collection(TableStore(spark, tmp_path), frame(spark, "patients", []))
+
+    def found_after(call: tuple) -> list[tuple]:
+        with store.transaction() as change:
+            changes.apply_requests(change, requests(spark, call), call[:1])
+        return tuples(jobs.patient_search(spark, "", member_id="M1", collection=store.location))
+
+    ((path, *_),) = found_after(("create", None, NEW_PATIENT))
+    assert found_after(("delete", path, None)) == []
+
+
+@pytest.mark.parametrize("moments_per_chunk", [2, 1000])
+def test_each_logged_read_sees_the_changes_before_it(
+    spark, tmp_path, monkeypatch, moments_per_chunk
+):
+    monkeypatch.setattr(replay, "MOMENTS_PER_CHUNK", moments_per_chunk)
+    profile = {"blood_group": "O+", "icd_codes": ["XA01"], "billed_amount": 1.0}
+    add_rows(tmp_path, "patients", [profile | {"doc_path": p, "member_id": f"M{p}"} for p in "abc"])
+    search = ("search", None, {"blood_group": "O+", "icd_code": "XA01", "member_id": "M1"})
+    log = [
+        (search, (0, None, None)),
+        (("patch", "b", {"billed_amount": 10_000}), None),
+        (search, (1, "b", None)),
+        (("create", None, NEW_PATIENT | {"billed_amount": 20_000}), None),
+        (search, (2, "b", None)),
+        (("patch", "b", {"blood_group": "A-"}), None),
+        (("patch", "b", {"blood_group": "O+", "last_name": 1}), None),
+        (search, (1, "request:3", None)),
+        (("patch", "b", {"blood_group": "O+"}), None),
+        (search, (2, "b", None)),
+        (("list", "b", None), (2, "a", "a,request:3")),
+        (("delete", "b", None), None),
+        (("patch", "b", {"blood_group": "O+"}), None),
+        (search, (1, "request:3", None)),
+        (("list", "b", None), (2, "c", "c,a")),
+    ]
+    add_rows(tmp_path, "patient_requests", requests(spark, *(call for call, _ in log)).toArrow())
+    answers = jobs.patient_log_replay(spark, str(tmp_path), str(tmp_path / "out"), page_size=2)
+    assert_rows(answers, [(n, call[0], *answer) for n, (call, answer) in enumerate(log) if answer])
+    stored = TableStore(spark, tmp_path / "out").read(changes.PATIENTS)
+    assert_rows(stored.select("origin"), [("a",), ("c",), ("request:3",)])
