@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caremill.functions.text import normalize_code
 from caremill.operators.joins import lookup
 from caremill.plans.gaps import documents
 from caremill.plans.gaps.rules import ANY, BUCKETS, MATCHED, RuleSet, flag
@@ -31,18 +30,16 @@ EVIDENCE_COLUMNS = (
 def with_evidence(answered_gaps: DataFrame, gap_diagnoses: DataFrame) -> DataFrame:
     """Add the evidence that no rule set affects: the counts, the audit string and the sources."""
     found = (
-        documents.with_keys(gap_diagnoses)
+        documents.keyed_diagnoses(gap_diagnoses)
         .groupBy("gap_key")
-        .agg(F.collect_set(F.struct("icd_code", "source_name")).alias("diagnoses"))
-    )
-    matched = F.filter(
-        "diagnoses", lambda dx: F.array_contains("selected", normalize_code(dx["icd_code"]))
+        .agg(F.collect_set(F.struct("icd_code", "code", "source_name")).alias("diagnoses"))
     )
+    matched = F.filter("diagnoses", lambda dx: F.array_contains("selected", dx["code"]))
     audit_entries = F.sort_array(F.array_distinct(F.transform("diagnoses", _audit_entry)))
     audit = F.nvl(F.array_join(audit_entries, " | "), F.lit(f"{NO_CODE} ({NO_SOURCE})"))
     measures = {
         "total_feedback_codes_count": _distinct_count(F.col("selected")),
-        "matched_codes_count": _distinct_count(F.transform("matched.icd_code", normalize_code)),
+        "matched_codes_count": _distinct_count(F.col("matched.code")),
         "distinct_sources_matched": _distinct_count(F.col("matched.source_name")),
         "dx_source_count": _distinct_count(F.col("diagnoses.source_name")),
         "dx_source_verification": audit,

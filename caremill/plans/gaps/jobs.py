@@ -5,9 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremill.operators.joins import union_all
 from caremill.plans.gaps import (
     audits,
+    candidates,
     documents,
     evidence,
     history,
@@ -49,7 +49,9 @@ def _credited(spark: SparkSession, data_dir: str, config: GapConfig, rules: Rule
 def _write_records(
     spark: SparkSession, data_dir: str, output: str | None, config: GapConfig, rules: RuleSet
 ) -> DataFrame:
-    table = records.record_table(_credited(spark, data_dir, config, rules), rules)
+    sources = RecordSources.read(spark, data_dir)
+    placed = records.placed_evidence(sources, config.excluded_patients, spelled_out=True)
+    table = records.record_table(placed, rules)
     written = TableStore(spark, output).replace(f"gap_records_{rules.name}", table)
     return written.drop("selected_medical_codes")
 
@@ -182,6 +184,17 @@ def gap_claim_support(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.claim_support(*tables)
 
 
+def claim_gap_candidates(
+    spark: SparkSession,
+    data_dir: str,
+    current_year: int = 2025,
+    earlier_years: tuple[int, ...] = (2023, 2024),
+) -> DataFrame:
+    """Find conditions on earlier claims that this year's lack, and whether a gap covers them."""
+    tables = read_tables(spark, data_dir, "claims", "patients", "care_gaps")
+    return candidates.lapsed_conditions(*tables, current_year, earlier_years)
+
+
 def report_decision_rates(
     spark: SparkSession, data_dir: str, config: GapConfig = DEFAULT_CONFIG
 ) -> DataFrame:
@@ -250,7 +263,4 @@ def gap_reports_refresh(
     store = TableStore(spark, output)
     member_gaps = read_table(spark, data_dir, "member_gaps")
     names = publish.publish_reports(store, RecordSources.read(spark, data_dir), member_gaps, config)
-    return union_all(
-        store.read(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name in names
-    )
+    return store.row_counts(names)

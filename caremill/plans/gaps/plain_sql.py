@@ -336,3 +336,25 @@ LEFT JOIN ({MEMBER_HISTORY}) h
  AND h.hcc_model_version = {normalized("r.hcc_model_version")}
 WHERE decision_category = 'DISMISSED' AND hcc_gap_type = 'Known'
 """
+
+_COMPARABLE_CONDITION = f"""
+{normalized("h.hcc_code")} AS code, replace({normalized("h.hcc_model_version")}, 'V', '') AS version
+"""
+
+CLAIM_GAP_CANDIDATES = f"""
+WITH carried AS (
+    SELECT member_id, claim_id, service_year, service_start_date, {_COMPARABLE_CONDITION}
+    FROM (SELECT *, unnest(dx.hcc_details) AS h
+          FROM (SELECT *, unnest(icd_details) AS dx FROM claims) WHERE dx.is_deleted IS NOT TRUE)
+), covered AS (
+    SELECT DISTINCT member_id, {_COMPARABLE_CONDITION}, true AS has_gap
+    FROM (SELECT *, 'patients/' || {segment(1)} AS patient FROM care_gaps) h
+    JOIN patients p ON p.doc_path = patient WHERE yos = '2025' AND is_deleted IS NOT TRUE
+)
+SELECT member_id, code AS hcc_code, version AS hcc_model_version,
+       count(DISTINCT claim_id) AS claim_count, max(service_start_date) AS last_service_date,
+       count(has_gap) > 0 AS has_gap
+FROM carried ANTI JOIN (FROM carried WHERE service_year = 2025) USING (member_id, code, version)
+LEFT JOIN covered USING (member_id, code, version)
+WHERE service_year IN (2023, 2024) AND (member_id || code || version) IS NOT NULL GROUP BY 1, 2, 3
+"""

@@ -25,14 +25,15 @@ def publish_reports(
 
     The joins run once for both rule sets. Readers see either all new tables or all old ones.
     """
-    placed = materialize(records.placed_evidence(sources, config.excluded_patients))
+    joined = records.placed_evidence(sources, config.excluded_patients, spelled_out=True)
+    placed = materialize(joined)
     first, second = (records.credited_records(placed, rules) for rules in (config.v1, config.v2))
     encounters = history.flatten_encounters(member_gaps, config.years)
     with store.transaction() as change:
         written = change.replace_all(
             {
-                "gap_records_v1": records.record_table(first, config.v1),
-                "gap_records_v2": records.record_table(second, config.v2),
+                "gap_records_v1": records.record_table(placed, config.v1),
+                "gap_records_v2": records.record_table(placed, config.v2),
                 "member_history": history.yearly_history(encounters, config.years),
                 **{name: report(first) for name, report in FIRST_RULE_SET_REPORTS.items()},
             }

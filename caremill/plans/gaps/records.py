@@ -1,8 +1,8 @@
 """The wide care-gap record: gap, patient, feedback, credited source, provider group and market.
 
-A gap counts once for each provider and market row of its member. Until the records are written,
-equal ones are a single row whose ``copies`` says how many it stands for, so reports never pay for
-that multiplication.
+A gap counts once for each provider and market row of its member. For reports, equal records are a
+single row whose ``copies`` says how many it stands for. For the record tables they are spelled out
+while the rows are still narrow, before any of the wide joins.
 """
 
 from collections.abc import Sequence
@@ -64,11 +64,15 @@ class RecordSources:
         return cls(*read_tables(spark, data_dir, *(field.name for field in fields(cls))))
 
 
-def placed_gaps(sources: RecordSources, excluded_patients: Sequence[str]) -> DataFrame:
+def placed_gaps(
+    sources: RecordSources, excluded_patients: Sequence[str], spelled_out: bool = False
+) -> DataFrame:
     """Keyed gaps with their patient, provider group, market and ``copies``."""
     placements = membership.placements(
         sources.member_providers, sources.providers, sources.member_years
     )
+    if spelled_out:
+        placements = from_record_table(repeat_rows(placements, "copies", key="member_id"))
     gaps = documents.keyed_gaps(sources.care_gaps)
     placed = membership.with_membership(gaps, sources.patients, placements, excluded_patients)
     return placed.selectExpr("*", "gap_type AS hcc_gap_type", "gap_status AS hcc_gap_status")
@@ -82,9 +86,12 @@ def decision_records(
     return gaps.withColumn("decision_category", rules.decision())
 
 
-def placed_evidence(sources: RecordSources, excluded_patients: Sequence[str]) -> DataFrame:
+def placed_evidence(
+    sources: RecordSources, excluded_patients: Sequence[str], spelled_out: bool = False
+) -> DataFrame:
     """All the joins behind the records, which are the same under every rule set."""
-    gaps = documents.with_feedback(placed_gaps(sources, excluded_patients), sources.gap_feedback)
+    placed = placed_gaps(sources, excluded_patients, spelled_out)
+    gaps = documents.with_feedback(placed, sources.gap_feedback)
     return evidence.with_evidence(gaps, sources.gap_diagnoses)
 
 
@@ -95,10 +102,10 @@ def credited_records(placed: DataFrame, rules: RuleSet) -> DataFrame:
     )
 
 
-def record_table(records: DataFrame, rules: RuleSet) -> DataFrame:
-    """Credited records in their published form, with one row for every copy."""
-    columns = [*_GAP_COLUMNS, *rules.record_evidence, *_OUTCOME_COLUMNS, "copies"]
-    return repeat_rows(records.select(columns), "copies", key="hcc_path")
+def record_table(spelled_out: DataFrame, rules: RuleSet) -> DataFrame:
+    """The published records, from ``placed_evidence`` that has one row for every copy."""
+    columns = [*_GAP_COLUMNS, *rules.record_evidence, *_OUTCOME_COLUMNS]
+    return credited_records(spelled_out, rules).select(columns)
 
 
 def from_record_table(table: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import PySparkException
 
+from caremill.plans.adhoc.jobs import sql_file_job
 from caremill.plans.gaps import evidence, jobs, plain_sql, publish, records, reports
 from caremill.plans.gaps.documents import answered_gaps
 from caremill.plans.gaps.rules import DEFAULT_CONFIG, V1, V2, load_config
@@ -123,3 +124,15 @@ def test_reports_can_read_the_record_table_and_come_sorted(published):
 def test_reports_without_a_source_column_do_not_read_diagnoses(spark, odd_dir):
     files = jobs.report_dismissed_history(spark, odd_dir).inputFiles()
     assert not [file for file in files if "gap_diagnoses" in file]
+
+
+def test_records_are_not_shuffled_after_their_last_join(spark, odd_dir, settings, written_plans):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    jobs.gap_records_v2(spark, odd_dir)
+    (plan,) = written_plans
+    assert plan.index("Join") < plan.index("Exchange")
+
+
+def test_own_sql_over_the_records_writes_no_table(spark, odd_dir, written_plans):
+    assert not sql_file_job(spark, odd_dir).isEmpty()
+    assert not written_plans
