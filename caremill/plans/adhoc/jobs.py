@@ -1,13 +1,15 @@
 """The job that runs a SQL file."""
 
 import json
+from datetime import date
 from importlib.resources import files
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caremill.plans.adhoc.tables import named_table
-from caremill.sources.stored_sql import run_sql_file, tables_in
+from caremill.sources.catalog import Dataset
+from caremill.sources.stored_sql import append_sql_file, run_sql_file, tables_in
 
 UNANSWERED_GAPS_SQL = files(__package__) / "sql" / "unanswered_gaps.sql"
 
@@ -17,12 +19,23 @@ def sql_file_job(
     data_dir: str,
     sql_file: str | None = None,
     parameters: str = '{"year": 2025}',
+    target: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Run a Spark SQL file, by default one that counts the gaps still awaiting an answer.
 
     The file names tables as {claims} and parameters as :year. Their values come from the JSON
-    object ``parameters`` and are bound, not pasted in.
+    object ``parameters`` and are bound, not pasted in; a date is written {"date": "2025-01-31"}.
+    Given a ``target``, the result is appended to that table of the dataset at ``output``.
     """
     statement = Path(sql_file) if sql_file else UNANSWERED_GAPS_SQL
     tables = {name: named_table(spark, data_dir, name) for name in tables_in(statement)}
-    return run_sql_file(spark, statement, json.loads(parameters), **tables)
+    values = {
+        name: date.fromisoformat(value["date"]) if isinstance(value, dict) else value
+        for name, value in json.loads(parameters).items()
+    }
+    if not target:
+        return run_sql_file(spark, statement, values, **tables)
+    dataset = Dataset(spark, output)
+    append_sql_file(dataset, target, statement, values, **tables)
+    return dataset.read(target)

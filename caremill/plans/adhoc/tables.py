@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from caremill.plans.gaps import jobs as gaps
+from caremill.plans.gaps import records
+from caremill.plans.gaps.rules import DEFAULT_CONFIG
 from caremill.plans.organisation import loading
 from caremill.sources.schemas import TABLES
 from caremill.sources.tables import read_table
@@ -12,20 +14,28 @@ GAP_TABLES = {
     "latest_feedback": gaps.latest_feedback,
     "provider_attribution": gaps.provider_attribution,
     "gap_evidence": gaps.gap_evidence,
-    "gap_records_v1": gaps.gap_records_v1,
-    "gap_records_v2": gaps.gap_records_v2,
     "member_encounters": gaps.member_encounters,
     "member_history": gaps.member_history,
 }
+RECORD_TABLES = {"gap_records_v1": DEFAULT_CONFIG.v1, "gap_records_v2": DEFAULT_CONFIG.v2}
 
 
 def named_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A source table, an organisation table or a derived care-gap table."""
+    """A source table, an organisation table or a derived care-gap table.
+
+    Nothing is computed or written here, so the statement's filters reach the source tables.
+    """
     if name in TABLES:
         return read_table(spark, data_dir, name)
     if name in loading.LAYOUTS:
         return loading.table_rows(read_uploads(spark, data_dir), name)
     if name in GAP_TABLES:
         return GAP_TABLES[name](spark, data_dir)
-    known = ", ".join([*TABLES, *loading.LAYOUTS, *GAP_TABLES])
+    if name in RECORD_TABLES:
+        sources = records.RecordSources.read(spark, data_dir)
+        placed = records.placed_evidence(
+            sources, DEFAULT_CONFIG.excluded_patients, spelled_out=True
+        )
+        return records.record_table(placed, RECORD_TABLES[name])
+    known = ", ".join([*TABLES, *loading.LAYOUTS, *GAP_TABLES, *RECORD_TABLES])
     raise ValueError(f"There is no table {name!r}. The tables are: {known}.")

@@ -1,6 +1,7 @@
 """Claim jobs. Those that write take an ``output`` location, by default a new shared folder."""
 
 from datetime import date
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,25 +9,37 @@ from pyspark.sql import functions as F
 from caremill.plans.claims import estimates, files, listings
 from caremill.scratch import new_folder
 from caremill.sources.catalog import Dataset
+from caremill.sources.json_files import load_json_lines
+from caremill.sources.schemas import CLAIMS
 from caremill.sources.store import TableStore
+from caremill.sources.stored_sql import append_sql_file
 from caremill.sources.tables import read_table, read_tables
-from caremill.sources.uploads import is_kind, read_uploads
+from caremill.sources.uploads import is_kind, read_inbox, read_uploads
 
 SUMMARY_COLUMNS = ("claim_id", "member_id", "service_start_date", "paid_amount")
+BRIEF_CLAIMS = """
+    claim_id string, service_year bigint, allowable boolean, billed_amount double,
+    service_start_date date, remark string, icd_details array<struct<icd_code string>>
+"""
+MONTHLY_TOTALS_SQL = resources.files(__package__) / "sql" / "monthly_claim_totals.sql"
 
 
 def claims_json_to_jsonl(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Turn uploaded JSON claim files of any layout into JSON Lines, which Spark can split."""
-    uploads = read_uploads(spark, data_dir).where(is_kind("claims_json"))
+    uploads = read_uploads(spark, data_dir, inbox).where(is_kind("claims_json"))
     return files.convert_to_json_lines(uploads, output or new_folder(spark, "claims_jsonl"))
 
 
-def claims_jsonl_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def claims_jsonl_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Load uploaded JSON Lines claims into a typed, nested table, and summarise each loaded row."""
-    uploads = read_uploads(spark, data_dir).where(is_kind("claims_jsonl"))
-    return files.load_json_lines(Dataset(spark, output), uploads).select(
+    uploads = read_uploads(spark, data_dir, inbox).where(is_kind("claims_jsonl"))
+    with Dataset(spark, output).transaction() as change:
+        load_json_lines(change, "claims", uploads, CLAIMS)
+    return change.read("claims").select(
         "file_id",
         *SUMMARY_COLUMNS,
         "last_updated_at",
@@ -35,6 +48,51 @@ def claims_jsonl_load(spark: SparkSession, data_dir: str, output: str | None = N
     )
 
 
+def declared_schema_load(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    jsonl_path: str | None = None,
+    schema: str = BRIEF_CLAIMS,
+    table: str = "brief_claims",
+) -> DataFrame:
+    """Load JSON Lines files into a table of any declared schema, by default the claim uploads.
+
+    Rejected files are listed in a table beside it, whose name ends in _rejected_files. Under the
+    default schema the result shows only each claim's first diagnosis; the table has them all.
+    """
+    if jsonl_path:
+        uploads = read_inbox(spark, jsonl_path)
+    else:
+        uploads = files.claim_lines(read_uploads(spark, data_dir))
+    with Dataset(spark, output).transaction() as change:
+        load_json_lines(change, table, uploads, schema, f"{table}_rejected_files")
+    loaded = change.read(table)
+    if schema != BRIEF_CLAIMS:
+        return loaded
+    scalars = loaded.drop("file_id", "icd_details").columns
+    first_code = F.get("icd_details.icd_code", 0).alias("first_icd_code")
+    return loaded.select("file_id", *scalars, first_code)
+
+
+def stored_sql_append(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    years: tuple[int, ...] = (2023, 2024, 2025),
+    table: str = "monthly_claim_totals",
+) -> DataFrame:
+    """Append each member's monthly claim totals to a table, by one run of stored SQL per year.
+
+    To append the result of any other SQL file, use sql_file_job with a target.
+    """
+    dataset, claims = Dataset(spark, output), read_table(spark, data_dir, "claims")
+    for year in years:
+        period = {"period_start": date(year, 1, 1), "period_end": date(year, 12, 31)}
+        append_sql_file(dataset, table, MONTHLY_TOTALS_SQL, period, claims=claims)
+    return dataset.read(table)
+
+
 def claims_json_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Hand the claims to other systems as JSON Lines, losing no detail of the table."""
     claims = read_table(spark, data_dir, "claims")

@@ -2,26 +2,103 @@
 
 from caremill.plans.sql_parts import upload_lines
 
-_TYPED_FIELDS = {
+_DAY = r"\d{4}-\d\d-\d\d"
+# For each type, the JSON types that may stand for it and the form that their text must have.
+_JSON_FORMS = {
+    "VARCHAR": ("VARCHAR", "(?s).*"),
+    "BOOLEAN": ("BOOLEAN", ".*"),
+    "BIGINT": ("U?BIGINT", ".*"),
+    "DOUBLE": ("U?BIGINT|DOUBLE", ".*"),
+    "DATE": ("VARCHAR", _DAY),
+    "TIMESTAMPTZ": ("VARCHAR", f"{_DAY}([T ].*)?"),
+    "JSON[]": ("ARRAY", "(?s).*"),
+    "JSON": ("OBJECT", "(?s).*"),
+}
+_ID_LISTS = """
+    visit_type procedure_codes rendering_provider_tin billing_provider_tin rendering_provider_npi
+    billing_provider_npi
+""".split()
+_CLAIM_PATHS = {
+    "VARCHAR": [
+        *"""claim_id member_id form_type_code claim_number place_of_service_code claim_category
+        allowed_disallowed_reason_code type_of_bill_code batch_id rendering_provider_name
+        member_state icd_details[*].icd_model_version icd_details[*].icd_code
+        icd_details[*].hcc_details[*].hcc_model_version icd_details[*].hcc_details[*].hcc_code
+        icd_details[*].hcc_details[*].hcc_description""".split(),
+        *(f"{name}[*]" for name in _ID_LISTS),
+    ],
     "BIGINT": ["service_year"],
-    "BOOLEAN": ["allowable"],
+    "BOOLEAN": ["allowable", "icd_details[*].is_deleted"],
     "DOUBLE": ["allowed_amount", "billed_amount", "paid_amount", "charged_amount"],
     "DATE": ["adjudication_date", "service_start_date", "service_end_date"],
-    "TIMESTAMPTZ": ["loaded_at", "last_updated_at"],
+    "TIMESTAMPTZ": ["loaded_at", "last_updated_at", "icd_details[*].last_deleted_at"],
+    "JSON[]": [*_ID_LISTS, "icd_details", "icd_details[*].hcc_details"],
+    "JSON": ["icd_details[*]", "icd_details[*].hcc_details[*]"],
+}
+_BRIEF_CLAIM_PATHS = {
+    "VARCHAR": ["claim_id", "remark", "icd_details[*].icd_code"],
+    "BIGINT": ["service_year"],
+    "BOOLEAN": ["allowable"],
+    "DOUBLE": ["billed_amount"],
+    "DATE": ["service_start_date"],
+    "JSON[]": ["icd_details"],
+    "JSON": ["icd_details[*]"],
 }
-_FIELDS_FIT = " AND ".join(
-    f"((claim->>'{name}') IS NULL OR try_cast(claim->>'{name}' AS {kind}) IS NOT NULL)"
-    for kind, names in _TYPED_FIELDS.items()
-    for name in names
-)
+
+_UPLOADED_LINES = f"""
+SELECT file_id, try_cast(line AS JSON) AS claim
+FROM ({upload_lines("starts_with(file_name, 'claims_jsonl/')")}) WHERE regexp_matches(line, '\\S')
+"""
+# Commas are put between adjacent objects, outside strings only, to make every document an array.
+_CONVERTED_LINES = r"""
+SELECT file_id, unnest(json_extract(try_cast(if(text[1] = '[', text, '[' || array_to_string(
+           [if(part[1] = '"', part, regexp_replace(part, '}\s*{', '},{', 'g'))
+            FOR part IN regexp_extract_all(text, '"(?:[^"\\]|\\.)*"?|[^"]+')], '') || ']') AS JSON),
+       '$[*]')) AS claim
+FROM (SELECT file_id, regexp_replace(content, '^\s+', '') AS text
+      FROM inbox_files WHERE starts_with(file_name, 'claims_json/'))
+"""
+_ALL_LINES = f"{_UPLOADED_LINES} UNION ALL {_CONVERTED_LINES}"
+
+
+def _accepted(lines: str, paths: dict[str, list[str]]) -> str:
+    """The lines of the files in which every value at the ``paths`` has its listed type."""
+    misfits = " + ".join(
+        f"""len([1 FOR v IN flatten([{", ".join(map(_values_at, names))}]) IF json_type(v) <> 'NULL'
+            AND NOT (regexp_full_match(json_type(v), '{_JSON_FORMS[kind][0]}')
+                     AND regexp_full_match(v->>'$', '{_JSON_FORMS[kind][1]}')
+                     AND try_cast(v AS {kind}) IS NOT NULL)])"""
+        for kind, names in paths.items()
+    )
+    return f"""
+    FROM ({lines}) QUALIFY bool_and(coalesce(json_type(claim) = 'OBJECT' AND {misfits} = 0, false))
+                           OVER (PARTITION BY file_id)
+    """
+
+
+def _values_at(path: str) -> str:
+    found = f"json_extract(claim, '$.{path}')"
+    return found if "*" in path else f"[{found}]"
+
+
+DECLARED_SCHEMA_LOAD = f"""
+SELECT file_id, claim->>'claim_id' AS claim_id, (claim->>'service_year')::BIGINT AS service_year,
+       (claim->>'allowable')::BOOLEAN AS allowable,
+       (claim->>'billed_amount')::DOUBLE AS billed_amount,
+       (claim->>'service_start_date')::DATE AS service_start_date, claim->>'remark' AS remark,
+       claim->>'$.icd_details[0].icd_code' AS first_icd_code
+FROM ({_accepted(_ALL_LINES, _BRIEF_CLAIM_PATHS)})
+"""
+
+UPLOADED_CLAIMS = f"""
+SELECT claim->>'claim_id' AS claim_id, claim->>'member_id' AS member_id,
+       try_cast(claim->>'service_start_date' AS DATE) AS service_start_date,
+       claim->>'$.rendering_provider_npi[*]' AS rendering_provider_npi
+FROM ({_accepted(_ALL_LINES, _CLAIM_PATHS)})
+"""
 
 CLAIMS_JSONL_LOAD = f"""
-WITH lines AS (
-    SELECT file_id, try_cast(line AS JSON) AS claim
-    FROM ({upload_lines("starts_with(file_name, 'claims_jsonl/')")}) WHERE trim(line) <> ''
-    QUALIFY bool_and(coalesce(json_type(claim) = 'OBJECT' AND {_FIELDS_FIT}, false))
-            OVER (PARTITION BY file_id)
-)
+WITH lines AS ({_accepted(_UPLOADED_LINES, _CLAIM_PATHS)})
 SELECT file_id, claim->>'claim_id' AS claim_id, claim->>'member_id' AS member_id,
        (claim->>'service_start_date')::DATE AS service_start_date,
        (claim->>'paid_amount')::DOUBLE AS paid_amount,
@@ -69,3 +146,10 @@ FROM claims
 ORDER BY last_updated_at DESC NULLS LAST, loaded_at DESC NULLS LAST, paid_amount DESC NULLS LAST,
          service_start_date DESC NULLS LAST, member_id DESC NULLS LAST
 """
+
+STORED_SQL_APPEND = f"""
+SELECT date_trunc('year', service_start_date)::DATE AS period_start, member_id,
+       date_trunc('month', service_start_date)::DATE AS service_month, count(*) AS claim_count,
+       round(sum(paid_amount) FILTER (isfinite(paid_amount)), 2) AS paid_total
+FROM ({CURRENT_CLAIMS}) WHERE year(service_start_date) BETWEEN 2023 AND 2025 GROUP BY ALL
+"""

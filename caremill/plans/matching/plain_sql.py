@@ -1,5 +1,6 @@
 """The matching results under the default parameters, in DuckDB SQL that scores every candidate."""
 
+from caremill.plans.claims.plain_sql import UPLOADED_CLAIMS
 from caremill.plans.sql_parts import percent, similarity
 
 _SAME_DAY_COLUMNS = """
@@ -33,7 +34,7 @@ GROUP BY 1
 """
 
 
-def _candidates(threshold: int, pairing: str) -> str:
+def _candidates(threshold: int, pairing: str, claims: str = "claims") -> str:
     """All pairs that share their encounter's best tier and distance."""
     return f"""
     SELECT encounter_id, e.provider_name AS typed, claim_id, c.member_id,
@@ -42,7 +43,7 @@ def _candidates(threshold: int, pairing: str) -> str:
            abs(service_start_date - encounter_dos) AS days_diff,
            if(days_diff = 0 AND claim_npi = encounter_npi, 1,
               if(days_diff BETWEEN 1 AND {threshold}, 2, 3)) AS tier
-    FROM encounters e JOIN claims c ON {pairing}
+    FROM encounters e JOIN {claims} c ON {pairing}
     WHERE encounter_dos IS NOT NULL AND service_start_date IS NOT NULL
     QUALIFY rank() OVER (PARTITION BY encounter_id ORDER BY tier, days_diff) = 1
     """
@@ -66,7 +67,7 @@ def _by_claim_name(threshold: int, pairing: str) -> str:
     """
 
 
-def _by_roster_name(threshold: int, pairing: str) -> str:
+def _by_roster_name(threshold: int, pairing: str, claims: str = "claims") -> str:
     return f"""
     SELECT DISTINCT ON (encounter_id) encounter_id, claim_id, claim_dos, provider_name,
            coalesce({_DATE_STATUS},
@@ -77,7 +78,8 @@ def _by_roster_name(threshold: int, pairing: str) -> str:
                     'NO_RELATED_CLAIM') AS match_status,
            score AS name_fuzzy_score, tier > 1 AS review_required
     FROM (SELECT *, {similarity("lower(provider_name)", "lower(typed)")} AS score
-          FROM ({_candidates(threshold, pairing)}) LEFT JOIN member_providers USING (member_id))
+          FROM ({_candidates(threshold, pairing, claims)})
+          LEFT JOIN member_providers USING (member_id))
     ORDER BY score DESC NULLS LAST, claim_id, provider_name NULLS LAST, claim_dos
     """
 
@@ -115,3 +117,13 @@ SELECT DISTINCT ON (encounter_id) encounter_id, suggested_npi, directory_name, n
 FROM unknown LEFT JOIN (FROM scored WHERE name_fuzzy_score >= 0.8) USING (encounter_id)
 ORDER BY name_fuzzy_score DESC, suggested_npi NULLS LAST, directory_name
 """
+
+CLAIMS_INTAKE_REMATCH = f"""
+WITH all_claims AS (FROM claims UNION ALL BY NAME FROM ({UPLOADED_CLAIMS}))
+SELECT encounter_id, a.claim_id AS old_claim_id, a.match_status AS old_status,
+       b.claim_id, b.claim_dos, b.match_status,
+       (a.claim_id, a.match_status) IS DISTINCT FROM (b.claim_id, b.match_status) AS changed
+FROM encounters
+LEFT JOIN ({MEMBER_BEST_MATCH_FUZZY}) a USING (encounter_id)
+LEFT JOIN ({_by_roster_name(7, "e.member_id = c.member_id", "all_claims")}) b USING (encounter_id)
+"""

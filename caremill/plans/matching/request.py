@@ -51,7 +51,7 @@ def match_request(
         claims.sparkSession,
         BEST_CLAIM_SQL,
         parameters,
-        claims=claims,
+        claims=_on_nearest_days(claims, parameters["encounter_dos"]),
         member_providers=member_providers,
     ).select(
         "claim_id",
@@ -74,3 +74,13 @@ def respond(
     """The JSON text to send back to a caller; its ``data`` is empty if nothing matches."""
     answer = match_request(payload, claims, member_providers, threshold_days).first()
     return answer["response"] if answer else json.dumps({"status": "success", "data": []})
+
+
+def _on_nearest_days(claims: DataFrame, day: date | None) -> DataFrame:
+    """The best claim lies on the day itself, or on the nearest claim day before or after it.
+
+    Those are found from the date column alone, and then filter the scan of the other columns.
+    """
+    served = F.col("service_start_date")
+    nearest = claims.agg(F.max(F.when(served < day, served)), F.min(F.when(served > day, served)))
+    return claims.where(served.isin([known for known in (day, *nearest.first()) if known]))

@@ -1,14 +1,21 @@
 import json
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from datetime import date
 
+import pytest
+from pyspark.errors import PySparkException
+
+from caremill.plans.adhoc.jobs import sql_file_job
 from caremill.plans.claims import estimates, jobs, plain_sql
+from caremill.plans.matching.jobs import claims_intake_rematch
+from caremill.sources import json_files
 from caremill.sources.catalog import Dataset
 from caremill.sources.schemas import CLAIMS
 from caremill.sources.store import TableStore
 from caremill.sources.tables import read_table
 from tests.brute_force import json_objects
-from tests.support import add_rows, assert_rows, run_sql, source_rows, tuples, utc
+from tests.support import add_rows, assert_rows, frame, run_sql, source_rows, tuples, utc
 
 
 def test_conversion_keeps_every_object_and_reports_the_other_files(spark, data_dir, tmp_path):
@@ -115,3 +122,91 @@ def test_quantiles_are_payments_at_nearly_the_right_rank(spark, data_dir):
             slack = size / 1000 + 1
             assert first <= last and first - slack <= quantile * size <= last + slack
     assert not groups
+
+
+def uploads_of(kind: str, *contents: str, first_id: int = 0) -> list[tuple]:
+    return [(n, f"{kind}/a", utc(2026, 1, 1), text) for n, text in enumerate(contents, first_id)]
+
+
+def test_a_value_of_another_json_type_rejects_its_file(spark, tmp_path):
+    # Deliberately mistyped fields, made up for the test.
+    misfits = [
+        '"last_updated_at":"12:30"',
+        '"last_updated_at":12345',
+        '"last_updated_at":"2025-02-30T10:00:00Z"',
+        '"service_start_date":"2025-1-2"',
+        '"claim_id":{"x":1}',
+        '"claim_id":{"x":1,"x":2}',
+        '"claim_id":7',
+        '"member_id":[1,2]',
+        '"rendering_provider_npi":[["1"]]',
+        '"icd_details":[{"hcc_details":[{"hcc_code":true}]}]',
+        '"icd_details":{}',
+        '"service_year":2025.0',
+        '"paid_amount":"1.5"',
+    ]
+    fitting = '"claim_id":"C","member_id":null,"last_updated_at":"2025-01-02T03:04:05+01:00","x":{}'
+    lines = [f"{{{field}}}" for field in [fitting, *misfits]]
+    add_rows(tmp_path, "inbox_files", uploads_of("claims_jsonl", *lines))
+    expected = (0, "C", None, None, None, utc(2025, 1, 2, 2, 4, 5), None, None)
+    assert_rows(jobs.claims_jsonl_load(spark, str(tmp_path)), [expected])
+
+
+def test_array_elements_keep_their_numbers_as_written(spark):
+    objects = ['{"a":12345678901234567.89,"b":[{"c":1e400},{"d":"},{"}]}', '{"a": 1.10}']
+    deep = '{"a":' * 50 + "1" + "}" * 50
+    contents = [f"[\n{objects[0]} ,\n  {objects[1]}]", f"[{{}},{deep}]"]
+    checked = json_files.check_json_documents(
+        frame(spark, "inbox_files", uploads_of("x", *contents))
+    )
+    assert_rows(checked.select("records.line"), [(objects,), (["{}", deep],)])
+
+
+def test_any_schema_can_be_loaded_from_a_folder_once(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "good").write_text('{"name": "a", "tags": {"k": ["2024-02-29"]}, "Name": 1}')
+    (tmp_path / "in" / "bad").write_text('{"name": "b"}\n{"tags": {"k": [20240229]}}')
+    options = str(tmp_path / "any_schema"), str(tmp_path / "in")
+    for _ in range(2):
+        schema = "name string, tags map<string, array<date>>"
+        loaded = jobs.declared_schema_load(spark, "", *options, schema, "things")
+    assert_rows(loaded.selectExpr("name", "tags.k"), [("a", [date(2024, 2, 29)])])
+    assert_rows(spark.sql("SELECT file_name FROM any_schema.things_rejected_files"), [("bad",)])
+
+
+def test_stored_sql_binds_dates_appends_and_survives_a_failure(spark, tmp_path, caplog):
+    statement, output = tmp_path / "mine.sql", str(tmp_path / "appended")
+    statement.write_text("SELECT :day + 1 AS day, :name AS name, 10 DIV :n AS share")
+
+    def run(n: int):
+        parameters = json.dumps({"day": {"date": "2024-02-28"}, "name": "'; --", "n": n})
+        return sql_file_job(spark, "", str(statement), parameters, "log", output)
+
+    run(1)
+    with pytest.raises(PySparkException):
+        run(0)
+    assert "appended nothing" in caplog.text
+    assert_rows(run(2), [(date(2024, 2, 29), "'; --", share) for share in (10, 5)])
+
+
+def test_intake_over_several_runs_loads_each_upload_once(spark, tmp_path):
+    day, output = date(2025, 1, 10), str(tmp_path / "out")
+    add_rows(tmp_path, "claims", [{"claim_id": "old", "member_id": "M", "service_start_date": day}])
+    add_rows(tmp_path, "encounters", [(1, "M", day, "N"), (2, "other", day, "N")])
+    add_rows(tmp_path, "member_providers", [])
+    claim = {"member_id": "M", "service_start_date": str(day), "rendering_provider_npi": ["N"]}
+    add_rows(
+        tmp_path,
+        "inbox_files",
+        uploads_of("claims_json", json.dumps([claim | {"claim_id": "b"}]), "[{"),
+    )
+    claims_intake_rematch(spark, str(tmp_path), output)
+    later = uploads_of("claims_jsonl", json.dumps(claim | {"claim_id": "a"}), first_id=2)
+    add_rows(tmp_path, "inbox_files", later)
+    assert_rows(
+        claims_intake_rematch(spark, str(tmp_path), output),
+        [(1, "b", "PERFECT_MATCH", "a", day, "PERFECT_MATCH", True), (2, *[None] * 5, False)],
+    )
+    store = TableStore(spark, output)
+    assert_rows(store.read("claims").select("claim_id"), [("old",), ("a",), ("b",)])
+    assert_rows(store.read("rejected_files").select("file_id"), [(1,)])

@@ -1,8 +1,11 @@
 """Every job that has a plain SQL statement of the same name returns the same rows as that."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from caremill.cli import JOBS
 from tests.support import assert_matches_sql, physical_plan, sql_of_job
@@ -11,24 +14,43 @@ UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, sample_dir, odd_dir):
-    """The plans and rows of the selected jobs, which are small enough to run side by side."""
+def runs(request, spark, odd_dir):
+    """The plans and rows of the selected jobs, which are small enough to run side by side.
 
-    def run(name: str, tables: str) -> tuple:
-        result = JOBS[name](spark, {"sample_dir": sample_dir, "odd_dir": odd_dir}[tables])
-        return physical_plan(result), result.toArrow()
+    A job's plans are those of all that it writes on its way, and that of its result.
+    """
+    plans: ContextVar[list[str]] = ContextVar("plans")
+    writer = DataFrame.write.fget
 
+    def recording_writer(rows: DataFrame):
+        plans.get([]).append(physical_plan(rows))
+        return writer(rows)
+
+    def run(name: str, folder: str) -> tuple:
+        plans.set(written := [])
+        result = JOBS[name](spark, folder)
+        return "".join([*written, physical_plan(result)]), result.toArrow()
+
+    folders = {"odd_dir": odd_dir}
+    if "TEST_DATA_DIR" in os.environ:
+        folders["sample_dir"] = request.getfixturevalue("sample_dir")
     cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
-        return {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(DataFrame, "write", property(recording_writer))
+        return {
+            (case["name"], case["tables"]): pool.submit(run, case["name"], folders[case["tables"]])
+            for case in cases
+            if case["tables"] in folders
+        }
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of_job(name)])
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_job_agrees_with_plain_sql(request, runs, name, tables):
+    folder = request.getfixturevalue(tables)
     plan, rows = runs[name, tables].result()
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
-    assert_matches_sql(rows, request.getfixturevalue(tables), sql_of_job(name))
+    assert_matches_sql(rows, folder, sql_of_job(name))
 
 
 @pytest.mark.parametrize(
@@ -39,6 +61,8 @@ def test_job_agrees_with_plain_sql(request, runs, name, tables):
         ("patient_search", "EqualTo(member_id,M000000007)", "date_of_birth"),
         ("department_headcount", "StringStartsWith(file_name,employees/)", "arrived_at"),
         ("gap_claim_support", "IsNotNull(member_id)", "hcc_details"),
+        ("claim_match_request", "In(service_start_date, [2024-01-", "icd_details"),
+        ("sql_file_job", "EqualTo(yos,2025)", "date_of_birth"),
     ],
 )
 def test_scans_read_only_what_is_needed(spark, sample_dir, settings, name, pushed_down, unread):
