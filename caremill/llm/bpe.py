@@ -78,7 +78,9 @@ def decode(
             spellings[number] = bytes(map(_BYTE_OF.get, token))
     # One more, empty entry stands for all larger ids.
     table = [spellings.get(number, b"") for number in range(max(spellings) + 2)]
-    vocabulary = once_per_worker(rows.sparkSession, table, partial(pa.array, type=pa.large_binary()))
+    vocabulary = once_per_worker(
+        rows.sparkSession, table, partial(pa.array, type=pa.large_binary())
+    )
 
     def spell(ids: pa.Array) -> list:
         data, offsets = to_buffers(ids)

@@ -93,7 +93,9 @@ class CodeReader:
         values = self._chunks(level, start, count)
         if depth + 1 < len(self._levels):
             block, skipped = divmod(start, BLOCK_BITS)
-            bitmap = self._read_at(_bytes(skipped + count), level.bitmap_at + block * BLOCK_BITS // 8)
+            bitmap = self._read_at(
+                _bytes(skipped + count), level.bitmap_at + block * BLOCK_BITS // 8
+            )
             marks = np.unpackbits(np.frombuffer(bitmap, np.uint8), bitorder="little").view(bool)
             longer = np.flatnonzero(marks[skipped : skipped + count])
             if len(longer):

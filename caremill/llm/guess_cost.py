@@ -35,8 +35,8 @@ _KEY_AT = {
 }
 _NEIGHBOURS = {(0, -1), (0, 1), (-1, 0), (-1, 1), (1, -1), (1, 0)}
 
-# Capitals and look-alike characters, and the letters that they stand for.
-_PLAIN_LETTERS = str.maketrans(string.ascii_uppercase + "@4310$57", string.ascii_lowercase + "aaeiosst")
+# Look-alike characters, and the letters that they stand for.
+_PLAIN_LETTERS = str.maketrans("@4310$57", "aaeiosst")
 
 _DAY, _MONTH, _YEAR = r"(?:[12]\d|3[01]|0?[1-9])", r"(?:1[0-2]|0?[1-9])", r"(?:19|20)\d\d"
 _DAY_AND_MONTH = rf"(?:{_DAY}[-./_]?{_MONTH}|{_MONTH}[-./_]?{_DAY})"

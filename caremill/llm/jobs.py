@@ -35,7 +35,9 @@ def document_toxicity(
     docs = read_corpus_table(spark, data_dir, "documents")
     model = toxicity.train_toxicity(docs, labels, documents_per_label=documents_per_label)
     scored = toxicity.score_toxicity(read_texts(spark, data_dir), model)
-    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted", "sentences")
+    return scored.select(
+        "doc_id", _is_held_out().alias("held_out"), "score", "predicted", "sentences"
+    )
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +48,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
 
     def listed(found: Column) -> Column:
-        return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        spans = F.transform(found, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
+        return F.array_join(spans, ",")
 
     return secrets.scan_secrets(texts, secrets.frequent_words(texts)).select(
         "doc_id",
@@ -62,7 +65,8 @@ def token_store_export(
 ) -> DataFrame:
     """Write all documents to a token store, and list from its files where each one lies."""
     location = output or new_folder(spark, "token_store")
-    token_store.write_token_store(read_corpus_table(spark, data_dir, "documents"), location, tokenizer)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    token_store.write_token_store(docs, location, tokenizer)
     stored = token_store.read_documents(spark, location)
     return stored.select("doc_id", "start", _token_count(), F.crc32("ids").alias("ids_crc32"))
 
@@ -78,8 +82,11 @@ def embedding_neighbours(
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each document's language, and mark those where the choice is too close."""
     known = read_corpus_table(spark, data_dir, "documents").where(~_is_held_out())
-    found = language.identify_language(read_texts(spark, data_dir), language.learn_dictionaries(known))
-    return found.select("doc_id", _is_held_out().alias("held_out"), "lang_pred", "score", "rejected")
+    dictionaries = language.learn_dictionaries(known)
+    found = language.identify_language(read_texts(spark, data_dir), dictionaries)
+    return found.select(
+        "doc_id", _is_held_out().alias("held_out"), "lang_pred", "score", "rejected"
+    )
 
 
 def document_duplicates(

@@ -57,7 +57,8 @@ def learn_dictionaries(
     without a letter teach nothing. More than ``max_languages`` languages are an error.
     """
     texts = docs.select(
-        column(language_column).cast("string").alias("language"), whole_text(text_column).alias("text")
+        column(language_column).cast("string").alias("language"),
+        whole_text(text_column).alias("text"),
     ).where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
     starts = F.greatest(F.length("text") - EXCERPT_CHARACTERS + 1, F.lit(1))
     start = (F.pmod(F.shiftright("draw", 32), starts) + 1).cast("int")

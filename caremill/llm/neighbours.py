@@ -60,7 +60,9 @@ def nearest_neighbours(
     best_of_blocks = (
         dealt(queries, "row", rows, "column", columns)
         .cogroup(dealt(candidates, "column", columns, "row", rows))
-        .applyInArrow(lambda a, b: _search_blocks(a, b, k), "query_id long, vec_id long, score double")
+        .applyInArrow(
+            lambda a, b: _search_blocks(a, b, k), "query_id long, vec_id long, score double"
+        )
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = best_of_blocks.select("query_id", rank.alias("rank"), "vec_id", "score")

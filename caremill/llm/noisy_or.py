@@ -59,7 +59,9 @@ def fit(bags: Bags, features: int) -> tuple[np.ndarray, float, float]:
 
 def _gradient(bags: Bags, parameters: np.ndarray, shown: np.ndarray) -> np.ndarray:
     weights, (bias, leak) = parameters[:-2], parameters[-2:]
-    hazards = shown * hazard(bias + np.bincount(bags.instance_of, weights[bags.feature], len(shown)))
+    hazards = shown * hazard(
+        bias + np.bincount(bags.instance_of, weights[bags.feature], len(shown))
+    )
     totals = np.bincount(bags.bag_of, hazards, len(bags.label))
     totals = totals + bags.plain_instances * hazard(bias) + hazard(leak)
     by_total = bags.importance * np.where(bags.label, 1 - 1 / chance(totals), 1)

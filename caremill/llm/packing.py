@@ -73,7 +73,9 @@ def cut_pieces(
 
     def piece(end: Column, number: Column) -> Column:
         start, length = F.greatest(end - capacity, F.lit(0)), F.least(end, F.lit(capacity))
-        ids = F.substring("ids", (start * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int"))
+        ids = F.substring(
+            "ids", (start * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int")
+        )
         fields = {"piece": number, "start": start, "length": length, "ids": ids}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 

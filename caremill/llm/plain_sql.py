@@ -13,7 +13,8 @@ windows AS (
     WINDOW in_order AS (PARTITION BY doc_id ORDER BY place)
 ),
 covered AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 2 PRECEDING) AS is_covered
+    SELECT *,
+           bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 2 PRECEDING) AS is_covered
     FROM (SELECT *, third IS NOT NULL
                     AND count(*) OVER (PARTITION BY doc_id, word, second, third) > 1 AS repeats
           FROM windows)
@@ -22,7 +23,8 @@ word_counts AS (
     SELECT doc_id, sum(length(word)) AS chars, count_if(is_covered) AS repeated,
            count(*) FILTER (word = second) AS echoes,
            count_if(regexp_matches(word, '\pL')) AS lettered,
-           count_if(regexp_matches(word, '\p{Lu}') AND NOT regexp_matches(word, '\p{Ll}')) AS capitals
+           count_if(regexp_matches(word, '\p{Lu}') AND NOT regexp_matches(word, '\p{Ll}'))
+               AS capitals
     FROM covered GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(chars, 0)::BIGINT AS word_chars,
@@ -33,8 +35,10 @@ SELECT doc_id, len(words) AS n_words, coalesce(chars, 0)::BIGINT AS word_chars,
        NOT base_failed AND 2 * n_dup_lines <= len(lines) AND echoes <= 0.3 * n_words
            AND n_symbols <= 0.1 * n_words AND word_chars BETWEEN 2 * n_words AND 12 * n_words
            AND lettered >= 0.7 * n_words AND 2 * capitals <= n_words
-           AND len([1 FOR line IN lines IF regexp_matches(line, '^\s*[-*•‣◦]\s')]) <= 0.9 * len(lines)
-           AND len([1 FOR line IN lines IF regexp_matches(line, '(\.{3}|…)\s*$')]) <= 0.3 * len(lines)
+           AND len([1 FOR line IN lines IF regexp_matches(line, '^\s*[-*•‣◦]\s')])
+               <= 0.9 * len(lines)
+           AND len([1 FOR line IN lines IF regexp_matches(line, '(\.{3}|…)\s*$')])
+               <= 0.3 * len(lines)
            AS kept
 FROM texts LEFT JOIN word_counts USING (doc_id)
 """
@@ -56,8 +60,8 @@ FROM pairs QUALIFY rank <= 20
 
 RULED_PAGE_VERDICTS = """
 WITH rules(verdict, rule_host, rule_path) AS (
-    VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
-           ('allow', 'com', '/fr/'), ('block', 'com', '/de/')
+    VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'),
+           ('block', 'example.org', '/en/1'), ('allow', 'com', '/fr/'), ('block', 'com', '/de/')
 ),
 parts AS (
     SELECT page_id, lower(regexp_extract(url, '://([^/?#]*)', 1)) AS host,

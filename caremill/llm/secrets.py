@@ -34,14 +34,15 @@ COMMON_WORDS = """
     required optional default string value sample dummy placeholder redacted hidden empty undefined
     user root login guest demo api access private auth new old the insert enter replace change this
     not set todo foo bar baz welcome letmein qwerty iloveyou monkey dragon master sunshine princess
-    football baseball shadow superman hello love hunter summer winter spring autumn invalid incorrect
-    expired missing unknown wrong correct reset
+    football baseball shadow superman hello love hunter summer winter spring autumn invalid
+    incorrect expired missing unknown wrong correct reset
 """.split()
 
 # For each kind: its pattern, the group that is the secret, and the least length of that group.
 _PATTERNS = {
     "assign": (
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?ai)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         2,
         8,
     ),
@@ -49,7 +50,8 @@ _PATTERNS = {
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 
-_NAME = r"(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credential|(?:api|access|private|secret)[_ -]?key)"
+_KEY = r"(?:api|access|private|secret)[_ -]?key"
+_NAME = rf"(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credential|{_KEY})"
 _QUOTED = r""""([^"\n]+)"|'([^'\n]+)'"""
 _BARE = r"""([^\s"',;]*[^\s"',;.)])"""
 # After "is" or a space, a plain word is prose however rare it is.
@@ -76,7 +78,10 @@ class Secret(NamedTuple):
 
 
 def scan_secrets(
-    docs: DataFrame, words: Sequence[str] = (), min_bits: float = MIN_BITS, text_column: str = "text"
+    docs: DataFrame,
+    words: Sequence[str] = (),
+    min_bits: float = MIN_BITS,
+    text_column: str = "text",
 ) -> DataFrame:
     """Add the ``secrets`` of each whole text, ordered by start and then by kind.
 
@@ -128,7 +133,9 @@ def redact_secrets(
     return rows.withColumn(text_column, F.coalesce(redacted, column(text_column))).drop(redacted)
 
 
-def frequent_words(docs: DataFrame, rarity: int = WORD_RARITY, text_column: str = "text") -> list[str]:
+def frequent_words(
+    docs: DataFrame, rarity: int = WORD_RARITY, text_column: str = "text"
+) -> list[str]:
     """The corpus's own vocabulary, most frequent first, counted over all texts.
 
     A word must make up one in ``rarity`` of all words, so there are at most that many of them.

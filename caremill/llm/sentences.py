@@ -26,9 +26,9 @@ _WIDE_PUNCTUATION = "“”„‘’‚«»‹›¿¡…–—·• "
 
 
 class Sentences:
-    """A sentence ends with its text, with a line feed, or with whitespace after ``.``, ``!`` or ``?``.
+    """A sentence ends with its text, a line feed, or whitespace after ``.``, ``!`` or ``?``.
 
-    ``text_of`` has an element for each sentence; ``sentence_of`` and ``word_code`` one for each word.
+    ``text_of`` has an element per sentence; ``sentence_of`` and ``word_code`` have one per word.
     """
 
     def __init__(self, texts: pa.Array):
@@ -55,7 +55,8 @@ class Sentences:
         yield words
         lengths = pc.utf8_length(words)
         for length in STEM_LENGTHS:
-            stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "", STEM_MARK)
+            beginnings = pc.utf8_slice_codeunits(words, 0, length)
+            stems = pc.binary_join_element_wise(beginnings, "", STEM_MARK)
             yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
 
     def occurrences(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -69,6 +70,6 @@ class Sentences:
     def spans(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the chosen sentences start and end within their texts, in code points."""
         continuations = np.flatnonzero(~CHARACTER_START[self._data])
-        places = np.array([self._offsets[self.text_of[chosen]], self._starts[chosen], self._ends[chosen]])
+        places = np.array([self._offsets[self.text_of], self._starts, self._ends])[:, chosen]
         origin, start, end = places - np.searchsorted(continuations, places)
         return start - origin, end - origin

@@ -19,7 +19,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``doc_id`` and ``text`` of all documents, spread over the cores if they are one small file."""
+    """``doc_id`` and ``text`` of all documents, spread over the cores if in one small file."""
     texts = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     path = table_path(data_dir, "documents")
     files = FileSystem(spark, path)

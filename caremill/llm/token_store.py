@@ -105,11 +105,12 @@ def read_tokens(positions: DataFrame, location: str) -> DataFrame:
                 yield pa.record_batch({"position": wanted, "token_id": found})
 
     strides = f"sequence(start div {_INDEX_STRIDE}, (start + n_tokens - 1) div {_INDEX_STRIDE})"
+    index = read_index(spark, location).withColumn("stride", F.explode(F.expr(strides)))
     return (
         positions.selectExpr("bigint(position) AS position")
         .distinct()
         .withColumn("stride", F.expr(f"position div {_INDEX_STRIDE}"))
-        .join(read_index(spark, location).withColumn("stride", F.explode(F.expr(strides))), "stride")
+        .join(index, "stride")
         .where("position >= start AND position < start + n_tokens")
         .sortWithinPartitions("position")
         .mapInArrow(read, "position long, token_id long")
@@ -144,11 +145,13 @@ def _segments(
             ends = offsets[1:] // ID_BYTES
             tokens = np.insert(data.view(ID_TYPE), ends, end_id)
             table = [[len(own)], own.fill_null(0).to_numpy(), ends + np.arange(1, len(own) + 1)]
-            head = np.concatenate(table).astype(_I64).tobytes() + np.asarray(own.is_null()).tobytes()
-            yield head + encode(tokens), len(own), len(tokens)
+            head = np.concatenate(table).astype(_I64).tobytes()
+            yield head + np.asarray(own.is_null()).tobytes() + encode(tokens), len(own), len(tokens)
 
 
-def _write_file(folder: str, segments: Iterator[tuple[bytes, int, int]]) -> Iterator[pa.RecordBatch]:
+def _write_file(
+    folder: str, segments: Iterator[tuple[bytes, int, int]]
+) -> Iterator[pa.RecordBatch]:
     first = next(segments, None)
     if first is None:
         return

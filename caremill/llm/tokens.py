@@ -57,7 +57,8 @@ def read_tokenizer(path: str | None = None) -> dict:
     punctuation after it, because only then can words be encoded apart. Truncation and padding are
     turned off.
     """
-    spec = json.loads(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_bytes())
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+    spec = json.loads(Path(path).read_bytes())
     splitter, model = spec["pre_tokenizer"] or {}, spec["model"]
     word_breaks = set(string.whitespace + _PUNCTUATION)
     is_plain = (
@@ -70,7 +71,7 @@ def read_tokenizer(path: str | None = None) -> dict:
         )
     )
     if not is_plain:
-        raise ValueError(f"{path} is not a byte-level BPE tokenizer that leaves its text unchanged.")
+        raise ValueError(f"{path} is not a byte-level BPE tokenizer that leaves text unchanged.")
     return spec | {"truncation": None, "padding": None}
 
 

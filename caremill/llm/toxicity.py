@@ -37,7 +37,7 @@ _SCORES = "score double, sentences array<struct<start: long, end: long, score: d
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's logit is ``bias`` plus its terms' weights; ``leak`` is that of a bare document."""
+    """A sentence's logit is ``bias`` plus its terms' weights; ``leak`` is an empty text's."""
 
     weights: dict[str, float]
     bias: float
@@ -53,7 +53,7 @@ def train_toxicity(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:
-    """Fit a model of at most ``terms`` terms, on about ``documents_per_label`` of each label or fewer.
+    """Fit at most ``terms`` terms, on about ``documents_per_label`` of each label or fewer.
 
     Only labels 0 and 1 of non-null ids count, and 1 wins where they contradict each other. Copies
     and most near copies of a text count once. Without any toxic example, nothing scores as toxic.
@@ -61,7 +61,9 @@ def train_toxicity(
     sample = materialize(
         _labelled_sample(
             docs.select(column(id_column).alias("id"), whole_text(text_column).alias("text")),
-            labels.select(column(id_column).alias("id"), column(label_column).cast("int").alias("label")),
+            labels.select(
+                column(id_column).alias("id"), column(label_column).cast("int").alias("label")
+            ),
             documents_per_label,
         )
     )
@@ -159,7 +161,8 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 pairs = pc.unique((codes * len(texts) + text_of_word)[codes >= 0]).to_numpy()
                 term, text = np.divmod(pairs, len(texts))
                 counts = np.bincount(2 * term + own[text], minlength=2 * len(terms.dictionary))
-                yield pa.record_batch({"term": terms.dictionary, "toxic": counts[1::2], "clean": counts[::2]})
+                by_label = {"toxic": counts[1::2], "clean": counts[::2]}
+                yield pa.record_batch({"term": terms.dictionary, **by_label})
 
 
 def _bags(sample: DataFrame, vocabulary: pa.Array) -> Bags:

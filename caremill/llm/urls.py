@@ -126,7 +126,8 @@ def learn_templates(urls: DataFrame, settings: TreeSettings = DEFAULT_TREE) -> D
     shapes = union_all([*finished, growing])
 
     def smoothed(prior: Column | float) -> Column:
-        return (F.col("bad") + prior * settings.smoothing) / (F.col("labelled") + settings.smoothing)
+        weight = settings.smoothing
+        return (F.col("bad") + prior * weight) / (F.col("labelled") + weight)
 
     leaves = _totals(shapes, "host", "template")
     hosts = _totals(leaves, "host").select("host", smoothed(settings.base_rate).alias("prior"))

@@ -28,14 +28,18 @@ def test_the_trie_walk_equals_merging_pair_by_pair(seed):
         merges.setdefault(tuple(pair), 2 + len(merges))
     merges = [(*pair, merged) for pair, merged in merges.items()]
     words = {bytes(word) for length in (1, 2, 5, 9) for word in product(range(2), repeat=length)}
-    assert dict(MergeTable([0, 1], merges).encode(words)) == {w: plain_bpe(w, merges) for w in words}
+    assert dict(MergeTable([0, 1], merges).encode(words)) == {
+        w: plain_bpe(w, merges) for w in words
+    }
 
 
 def test_each_shared_prefix_is_visited_once():
     words = [b"tokens", b"token", b"tokenise", b"to", b"tone", b"a", b"token"]
     nodes = WordTrie(words).depth_first()
     visited = [prefix[: end + 1] for depth, prefix in nodes for end in range(depth, len(prefix))]
-    assert sorted(visited) == sorted({word[: end + 1] for word in words for end in range(len(word))})
+    assert sorted(visited) == sorted(
+        {word[: end + 1] for word in words for end in range(len(word))}
+    )
 
 
 def test_both_encoders_agree_with_the_library_on_awkward_texts(spark, monkeypatch):
@@ -44,7 +48,9 @@ def test_both_encoders_agree_with_the_library_on_awkward_texts(spark, monkeypatc
     random = Random(3)
     parts = [*"ab1.,'\")#  \n\t\r\x1c\x85\xa0é漢😀\u2003\u3000", "the", "'s", "'ll", "<|endoftext|>"]
     texts = ["".join(random.choices(parts, k=random.randrange(25))) for _ in range(3000)]
-    docs, expected = documents(spark, texts), [(text, pack_ids(library_ids(text))) for text in texts]
+    docs, expected = documents(spark, texts), [
+        (text, pack_ids(library_ids(text))) for text in texts
+    ]
     assert_rows(bpe.encode(docs).select("text", "ids"), expected)
     assert_rows(tokens.tokenize(docs).select("text", "ids"), expected)
 

@@ -17,7 +17,9 @@ def fewest_bins(sizes: list[int], rooms: list[int], capacity: int) -> int:
     if not sizes:
         return len(rooms)
     size, *rest = sizes
-    choices = [[*rooms[:n], room - size, *rooms[n + 1 :]] for n, room in enumerate([*rooms, capacity])]
+    choices = [
+        [*rooms[:n], room - size, *rooms[n + 1 :]] for n, room in enumerate([*rooms, capacity])
+    ]
     return min(fewest_bins(rest, choice, capacity) for choice in choices if min(choice) >= 0)
 
 
@@ -38,7 +40,9 @@ def bound(sizes: list[int], capacity: int) -> int:
 def checked_sequences(placed, capacity: int) -> int:
     """The number of sequences, each of which must be gapless and within the capacity."""
     filled = defaultdict(int)
-    for sequence, offset, length in sorted(tuples(placed.select(["sequence_id", "offset", "length"]))):
+    for sequence, offset, length in sorted(
+        tuples(placed.select(["sequence_id", "offset", "length"]))
+    ):
         assert offset == filled[sequence] and offset + length <= capacity
         filled[sequence] += length
     return len(filled)
@@ -104,7 +108,9 @@ def test_odd_rows_can_be_read_back_from_their_sequences(spark):
     assert_rows(shown, [(*piece, "extra") for piece in plain_pieces(rows, 64)])
     sequences = {row.sequence_id: row for row in packing.assemble(placed).collect()}
     assert len(sequences) == checked_sequences(placed, 64)
-    for number, offset, length, ids in tuples(placed.select("sequence_id", "offset", "length", "ids")):
+    for number, offset, length, ids in tuples(
+        placed.select("sequence_id", "offset", "length", "ids")
+    ):
         assert unpacked(sequences[number].ids)[offset : offset + length] == unpacked(ids)
         assert offset in sequences[number].offsets
 

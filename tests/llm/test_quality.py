@@ -36,7 +36,9 @@ def plain_measures(text: str | None) -> tuple:
     lines = [line for line in text.split("\n") if line.strip(" \t\r\v\f")]
     windows = [tuple(words[n : n + 3]) for n in range(len(words) - 2)]
     seen = Counter(windows)
-    covered = {n + step for n, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    covered = {
+        n + step for n, window in enumerate(windows) if seen[window] > 1 for step in range(3)
+    }
     symbols = sum(character in "#*$%&|<>" for character in text)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(covered)
 

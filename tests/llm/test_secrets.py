@@ -18,9 +18,9 @@ ACCESS_KEY = "AKIA" + "MADEUP2TEST4ONLY"
 
 
 def plain_base(text: str) -> list[tuple]:
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     spans = [
-        *((m.span(2), 0, 8) for m in re.finditer(assignment, text, re.ASCII | re.IGNORECASE)),
+        *((m.span(2), 0, 8) for m in re.finditer(assign, text, re.ASCII | re.IGNORECASE)),
         *((m.span(), 1, 16) for m in re.finditer("AKIA[A-Z0-9]+", text)),
         *((m.span(), 2, 32) for m in re.finditer("[0-9a-f]+", text)),
     ]
@@ -54,7 +54,9 @@ def test_the_cost_is_the_least_of_all_segmentations():
 
     def piece_bits(piece: str) -> float:
         alphabets = [("28", 10), ("28c", 16), ("cup", 26), ("28cup", 36), ("28cup~", 95)]
-        brute_force = min(len(piece) * log2(n) for letters, n in alphabets if set(piece) <= set(letters))
+        brute_force = min(
+            len(piece) * log2(n) for letters, n in alphabets if set(piece) <= set(letters)
+        )
         return min(ALPHABET_CHOICE_BITS + brute_force, log2(ranks.get(piece, 2**99)))
 
     def least(value: str) -> float:
@@ -62,7 +64,9 @@ def test_the_cost_is_the_least_of_all_segmentations():
         return min([piece_bits(value), *cuts])
 
     random, guesser = Random(1), Guesser([ranks])
-    values = ("".join(random.choices(["c", "u", "p", "cup", "2", "8", "~"], k=5)) for _ in range(400))
+    values = (
+        "".join(random.choices(["c", "u", "p", "cup", "2", "8", "~"], k=5)) for _ in range(400)
+    )
     # Without repeats, dates and neighbouring keys, only words and brute force are left.
     for value in (v for v in values if not re.search(r"(.+)\1|\d{4}|u8|8u", v)):
         assert guesser.bits(value) == pytest.approx(least(value)), value

@@ -46,7 +46,9 @@ def test_tiles_find_each_link_once_also_in_a_crowd(spark, radius, shard_fingerpr
     values = {near(centre, 64) for centre in centres for _ in range(8)}
     values = sorted(map(signed, values | {near(centres[2], 14) for _ in range(900)}))
     table = frame(spark, "fingerprint long", [(value,) for value in values])
-    expected = [(a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= radius]
+    expected = [
+        (a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= radius
+    ]
     assert_rows(simhash.fingerprint_links(table, radius, shard_fingerprints), expected)
 
 

@@ -60,7 +60,9 @@ def test_odd_rows_score_low_and_an_empty_table_teaches_nothing(spark, model):
     assert toxicity.score_toxicity(docs, untaught).where("predicted = 1").isEmpty()
 
 
-def test_held_out_documents_are_recognised_although_their_labels_mislead(spark, sample_dir, tmp_path):
+def test_held_out_documents_are_recognised_although_their_labels_mislead(
+    spark, sample_dir, tmp_path
+):
     labels = source_rows(sample_dir, "labels")
     held_out = pa.array([crc32(b"%d" % n) % 4 == 2 for n in labels["doc_id"].to_pylist()])
     flipped = pc.if_else(held_out, pc.subtract(1, labels["toxic"]), labels["toxic"])

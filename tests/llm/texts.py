@@ -23,7 +23,9 @@ SYLLABLES = {
 
 def prose(seed: int, words: int = 120, language: str = "aa") -> str:
     """Sentences of ten words of an invented language, five to a line."""
-    vocabulary = ["".join(parts) for n in (2, 3) for parts in product(SYLLABLES[language], repeat=n)]
+    vocabulary = [
+        "".join(parts) for n in (2, 3) for parts in product(SYLLABLES[language], repeat=n)
+    ]
     chosen = Random(seed).choices(vocabulary, k=words)
     ends = ({0: ".\n"}.get(n % 50, " " if n % 10 else ". ") for n in range(1, words + 1))
     return "".join(word + end for word, end in zip(chosen, ends, strict=True)).strip()
@@ -62,7 +64,7 @@ def documents(spark: SparkSession, texts: list, ids: list | None = None) -> Data
 
 
 def odd_documents(spark: SparkSession) -> tuple[DataFrame, list[tuple]]:
-    """``ODD_TEXTS``, a repeated row and a null id among clashing columns, and their ids and texts."""
+    """``ODD_TEXTS``, a repeated row and a null id among clashing columns; and as tuples."""
     rows = [*enumerate(ODD_TEXTS), (4, ODD_TEXTS[4]), (None, "no id")]
     ids, texts = map(list, zip(*rows, strict=True))
     return with_clashes(documents(spark, texts, ids)), rows
