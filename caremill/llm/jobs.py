@@ -23,6 +23,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide which documents pass the quality rules, and show the main counts behind that."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = quality.apply_quality_rules(read_texts(spark, data_dir), measures=measures)
+    # The measures are columns now, on which a rule's arithmetic works just the same.
     base_failed = quality.TOO_SHORT.rejects(judged) | quality.REPEATED_PHRASES.rejects(judged)
     return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
 
@@ -35,8 +36,10 @@ def document_toxicity(
     docs = read_corpus_table(spark, data_dir, "documents")
     model = toxicity.train_toxicity(docs, labels, documents_per_label=documents_per_label)
     scored = toxicity.score_toxicity(read_texts(spark, data_dir), model)
+    spans = F.transform("sentences", lambda s: F.concat_ws(":", s.start, s.end))
+    offending = F.array_join(spans, ",").alias("offending_spans")
     return scored.select(
-        "doc_id", _is_held_out().alias("held_out"), "score", "predicted", "sentences"
+        "doc_id", _is_held_out().alias("held_out"), "score", "predicted", offending
     )
 
 

@@ -18,11 +18,14 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``doc_id`` and ``text`` of all documents, spread over the cores if in one small file."""
-    texts = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    path = table_path(data_dir, "documents")
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, spread over the cores if they are in one small file."""
+    docs, path = read_corpus_table(spark, data_dir, "documents"), table_path(data_dir, "documents")
     files = FileSystem(spark, path)
     if files.is_folder(path) or files.size(path) > SPLIT_BYTES:
-        return texts
-    return texts.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+        return docs
+    return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+
+
+def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_documents(spark, data_dir).select("doc_id", "text")

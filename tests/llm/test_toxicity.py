@@ -69,7 +69,7 @@ def test_held_out_documents_are_recognised_although_their_labels_mislead(
     add_rows(tmp_path, "labels", labels.drop("toxic").append_column("toxic", flipped))
     add_rows(tmp_path, "documents", source_rows(sample_dir, "documents"))
 
-    scored = jobs.document_toxicity(spark, str(tmp_path)).where("held_out").drop("sentences")
+    scored = jobs.document_toxicity(spark, str(tmp_path)).where("held_out")
     both = scored.toArrow().join(labels, "doc_id", join_type="inner")
     outcomes = tuples(both.select(["toxic", "predicted"]))
     found = outcomes.count((1, 1))
