@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caremill.llm import language, packing, quality, secrets, simhash
 from caremill.llm.batches import keep_where
-from caremill.llm.tables import read_corpus_table
+from caremill.llm.tables import read_documents
 from caremill.scratch import materialize
 
 
@@ -66,7 +66,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each stage reads its input from a Parquet table."""
     (_, first), *later = STAGES
-    docs = first(spark, read_corpus_table(spark, sf_dir, "documents"), sf_dir)
+    docs = first(spark, read_documents(spark, sf_dir), sf_dir)
     for _, stage in later:
         docs = stage(spark, materialize(docs), sf_dir)
     return docs
