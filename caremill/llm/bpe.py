@@ -11,6 +11,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import pre_tokenizers
 
 from caremill.functions.columns import column
 from caremill.llm.batches import (
@@ -25,6 +26,8 @@ from caremill.llm.word_trie import MergeTable
 
 # How byte-level tokenizers split text before merging.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# From here on, Unicode versions disagree on what a letter is, so the library's own tables decide.
+_FIRST_UNSETTLED = "\u0530"
 
 # The bytes that a tokenizer file writes as themselves; the others follow from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -96,10 +99,16 @@ def decode(
 
 def _encode_words(merges: MergeTable, special: dict[str, bytes], words: pa.Array) -> pa.Array:
     """The ids of each word, which may hold punctuation, digits and special tokens."""
-    split = regex.compile(SPLIT_PATTERN).findall
+    pattern = regex.compile(SPLIT_PATTERN)
+    splitter = pre_tokenizers.ByteLevel(add_prefix_space=False)
     longest_first = sorted(special, key=len, reverse=True)
     marks = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
 
+    def split(word: str) -> list[str]:
+        if word.isascii() or max(word) < _FIRST_UNSETTLED:
+            return pattern.findall(word)
+        return [word[start:end] for _, (start, end) in splitter.pre_tokenize_str(word)]
+
     def split_around_marks(word: str) -> list[str]:
         stretches = marks.split(word)
         return [part for s in stretches for part in ([s] if s in special else split(s))]

@@ -46,7 +46,8 @@ def test_both_encoders_agree_with_the_library_on_awkward_texts(spark, monkeypatc
     monkeypatch.setattr(batches, "SLICE_BYTES", 5000)
     monkeypatch.setattr(tokens, "CACHED_WORDS", 1000)
     random = Random(3)
-    parts = [*"ab1.,'\")#  \n\t\r\x1c\x85\xa0é漢😀\u2003\u3000", "the", "'s", "'ll", "<|endoftext|>"]
+    parts = [*"ab1.,'\")#  \n\t\r\x1c\x85\xa0é漢😀\u2003\u3000\u088f\ua7ce"]
+    parts += ["the", "'s", "'ll", "<|endoftext|>"]
     texts = ["".join(random.choices(parts, k=random.randrange(25))) for _ in range(3000)]
     docs, expected = documents(spark, texts), [
         (text, pack_ids(library_ids(text))) for text in texts
