@@ -10,6 +10,8 @@ from caremill.scratch import materialize
 
 Order = Sequence[Column | str]
 
+MAX_LEADING_ROWS = 10_000
+
 
 def nth_per_key(rows: DataFrame, keys: Sequence[str], order: Order, n: int) -> DataFrame:
     """Each key's ``n``-th row in ``order``. Null keys form a group like any other.
@@ -57,8 +59,14 @@ def with_position(rows: DataFrame, order: Order, within: Sequence[str] = ()) ->
 def offset_page(rows: DataFrame, order: Order, size: int, offset: int = 0) -> DataFrame:
     """The ``size`` rows after the first ``offset``, with their ``position`` in the whole order.
 
-    Each task keeps only its best ``offset + size`` rows.
+    Each task keeps only its best ``offset + size`` rows. For a deep page that would be too many for
+    the one task that merges them, so the rows are numbered in parallel instead.
     """
+    if offset + size > MAX_LEADING_ROWS:
+        page = with_position(rows, order).where(
+            F.col("position").between(offset + 1, offset + size)
+        )
+        return page.select("position", *rows.columns).orderBy("position")
     position = F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("position")
     leading = rows.orderBy(*order).limit(offset + size)
     return leading.select(position, "*").where(F.col("position") > offset)

@@ -44,17 +44,21 @@ class Dataset(TableStore):
 
     def _register(self, table: str) -> None:
         name, state = self.full_name(table), self.tables[table]
-        if self.spark.catalog.tableExists(name):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} is not an external table, so its files are not ours.")
-            self.spark.sql(f"DROP TABLE {name}")
         folders = [folder.partition("/")[2] for folder in state.folders] or ["empty"]
         pattern = "{" + ",".join(folders) + "}" if len(folders) > 1 else folders[0]
         location = self.path(f"{table}/{pattern}")
         if not state.folders:
             self.files.make_folder(location)
-        columns = StructType.fromJson(state.schema).toNullable().toDDL()
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION ?", [location])
+        schema = StructType.fromJson(state.schema).toNullable()
+        exists = self.spark.catalog.tableExists(name)
+        if exists and self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table, so its files are not ours.")
+        if exists and self.spark.table(name).schema.simpleString() == schema.simpleString():
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION ?", [location])
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            declaration = f"CREATE TABLE {name} ({schema.toDDL()})"
+            self.spark.sql(f"{declaration} USING parquet LOCATION ?", [location])
 
 
 def literal_rows(spark: SparkSession, values: Sequence[tuple]) -> DataFrame:

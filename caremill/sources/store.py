@@ -171,7 +171,7 @@ class Transaction:
         self.tables[name] = replace(table, folders=kept + folded)
 
     def insert(self, name: str, rows: DataFrame, columns: Sequence[str] | None = None) -> None:
-        """Append as SQL does: by position, to the listed ``columns`` or else to all of a table's."""
+        """Append as SQL does: by position, to the listed ``columns`` or else to all of them."""
         schema = StructType.fromJson(self.tables[name].schema)
         given = rows.toDF(*(columns or schema.names))
         if unknown := sorted(set(given.columns) - set(schema.names)):

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from caremill.operators import joins, pairing, stars
+from caremill.operators import joins, pairing, ranking, stars
 from caremill.operators.components import connected_components
 from caremill.operators.nearest_days import nearest_days
 from caremill.operators.ranking import nth_per_key, offset_page, with_position
@@ -40,7 +40,9 @@ def test_positions_restart_in_each_group(spark):
     assert_rows(with_position(rows, ["id"], within=["key"]), expected)
 
 
-def test_offset_page_may_run_out_of_rows(spark):
+@pytest.mark.parametrize("leading_rows", [1, 100])
+def test_offset_page_may_run_out_of_rows(spark, monkeypatch, leading_rows):
+    monkeypatch.setattr(ranking, "MAX_LEADING_ROWS", leading_rows)
     assert_rows(offset_page(spark.range(3), [F.desc("id")], size=2, offset=2), [(3, 0)])
 
 
