@@ -30,7 +30,7 @@ MIN_TOXIC_DOCUMENTS = 2
 # A term must be this many times more common in toxic documents than in the others.
 MIN_LIFT = 4.0
 # The log-likelihood ratio against chance that a term must reach.
-MIN_EVIDENCE = 5.0
+MIN_EVIDENCE = 3.5
 
 _SCORES = "score double, sentences array<struct<start: long, end: long, score: double>>"
 
