@@ -43,7 +43,7 @@ def lower_bound(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> int:
 def _dual_feasible(sizes: np.ndarray, capacity: int) -> Iterator[tuple[np.ndarray, int]]:
     """Resized items with the resized capacity, in whole numbers.
 
-    The families are surveyed by Clautiaux, Alves and Valério de Carvalho (2010).
+    The families are described by Clautiaux, Alves and Valério de Carvalho (2010).
     """
     yield sizes, capacity
     rest, is_large = capacity - sizes, 2 * sizes > capacity

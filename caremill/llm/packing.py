@@ -71,16 +71,13 @@ def cut_pieces(
     tokens = (F.length("ids") / ID_BYTES).cast("long")
     ends = F.sequence((tokens - 1) % capacity + 1, tokens, F.lit(capacity))
 
-    def piece(end: Column, number: Column) -> Column:
-        start, length = F.greatest(end - capacity, F.lit(0)), F.least(end, F.lit(capacity))
-        ids = F.substring(
-            "ids", (start * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int")
-        )
-        fields = {"piece": number, "start": start, "length": length, "ids": ids}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
+    def cut(ids: Column) -> Column:
+        return F.transform(ends, lambda end, number: _piece(ids, number, end, capacity))
 
+    # As a lambda's argument the ids are copied out of their row once, not once for each piece.
+    pieces = F.transform(F.array("ids"), cut)[0]
     others = columns_except(tokenized, [text_column, "piece", "start", "length", "ids"])
-    return tokenized.select(*others, F.inline(F.transform(ends, piece)))
+    return tokenized.select(*others, F.inline(pieces))
 
 
 def pack(
@@ -153,6 +150,13 @@ def assemble(placed: DataFrame) -> DataFrame:
     )
 
 
+def _piece(ids: Column, number: Column, end: Column, capacity: int) -> Column:
+    start, length = F.greatest(end - capacity, F.lit(0)), F.least(end, F.lit(capacity))
+    own = F.substring(ids, (start * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int"))
+    fields = {"piece": number, "start": start, "length": length, "ids": own}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def _single_sequences(numbered: DataFrame, row: str, keys: Sequence[str]) -> DataFrame:
     """Each piece alone in a sequence, with a ``draw`` that spreads even repeated keys evenly."""
     pieces = numbered.select(
