@@ -11,7 +11,6 @@ import numpy as np
 
 STEPS = 300
 LEARNING_RATE = 0.2
-WEIGHT_COST = 0.05
 
 # As if so many instances without features had been seen in negative bags. If all bags are of
 # one length, nothing else would tell the bias from the leak.
@@ -41,14 +40,18 @@ def chance(total_hazard: np.ndarray) -> np.ndarray:
     return -np.expm1(-total_hazard)
 
 
-def fit(bags: Bags, features: int) -> tuple[np.ndarray, float, float]:
-    """Non-negative weights, and the logits of bias and leak, by Adam on the bags' likelihood."""
+def fit(bags: Bags, costs: np.ndarray) -> tuple[np.ndarray, float, float]:
+    """Non-negative weights, and the logits of bias and leak, by Adam on the bags' likelihood.
+
+    Each unit of a feature's weight must gain more likelihood than its entry in ``costs``.
+    """
     random = np.random.default_rng(0)
-    parameters = np.concatenate([np.full(features, 1.0), [-9.0, -4.0]])
+    parameters = np.concatenate([np.full(len(costs), 1.0), [-9.0, -4.0]])
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, STEPS + 1):
         shown = (random.random(len(bags.bag_of)) >= HIDDEN_SHARE) | (bags.label[bags.bag_of] == 0)
         gradient = _gradient(bags, parameters, shown)
+        gradient[:-2] += costs
         mean += 0.2 * (gradient - mean)
         square += 0.1 * (gradient**2 - square)
         rate = LEARNING_RATE * min(1, 2 * (1 - step / STEPS))
@@ -66,7 +69,7 @@ def _gradient(bags: Bags, parameters: np.ndarray, shown: np.ndarray) -> np.ndarr
     totals = totals + bags.plain_instances * hazard(bias) + hazard(leak)
     by_total = bags.importance * np.where(bags.label, 1 - 1 / chance(totals), 1)
     by_logit = by_total[bags.bag_of] * chance(hazards)
-    by_weight = np.bincount(bags.feature, by_logit[bags.instance_of], len(weights)) + WEIGHT_COST
+    by_weight = np.bincount(bags.feature, by_logit[bags.instance_of], len(weights))
     by_plain = by_total @ bags.plain_instances + PRIOR_PLAIN_INSTANCES
     by_bias = by_logit.sum() + by_plain * chance(hazard(bias))
     return np.concatenate([by_weight, [by_bias, by_total.sum() * chance(hazard(leak))]])

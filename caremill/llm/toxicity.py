@@ -31,6 +31,10 @@ MIN_TOXIC_DOCUMENTS = 2
 MIN_LIFT = 4.0
 # The log-likelihood ratio against chance that a term must reach.
 MIN_EVIDENCE = 3.5
+# Among thousands of terms, some reach less than this by chance. Their weight costs more, so they
+# get any only for documents that nothing else explains.
+FIRM_EVIDENCE = 10.0
+FIRM_TERM_COST, DOUBTFUL_TERM_COST = 0.05, 0.4
 
 _SCORES = "score double, sentences array<struct<start: long, end: long, score: double>>"
 
@@ -67,9 +71,11 @@ def train_toxicity(
             documents_per_label,
         )
     )
-    vocabulary = _telling_terms(sample, terms)
-    weights, bias, leak = fit(_bags(sample, pa.array(vocabulary, pa.string())), len(vocabulary))
-    learned = {term: w for term, w in zip(vocabulary, weights.tolist(), strict=True) if w > 0}
+    evidence = _telling_terms(sample, terms)
+    is_firm = np.fromiter(evidence.values(), float) >= FIRM_EVIDENCE
+    costs = np.where(is_firm, FIRM_TERM_COST, DOUBTFUL_TERM_COST)
+    weights, bias, leak = fit(_bags(sample, pa.array(evidence, pa.string())), costs)
+    learned = {term: w for term, w in zip(evidence, weights.tolist(), strict=True) if w > 0}
     return ToxicityModel(learned, bias, leak)
 
 
@@ -129,8 +135,8 @@ def _family(text: str) -> Column:
     return F.transform(F.array(words), smallest)[0]
 
 
-def _telling_terms(sample: DataFrame, terms: int) -> list[str]:
-    """The terms whose share of toxic documents is least likely to be chance."""
+def _telling_terms(sample: DataFrame, terms: int) -> dict[str, float]:
+    """The terms whose share of toxic documents is least likely to be chance, with their evidence."""
     totals = dict(sample.groupBy("label").count().collect())
     base_rate = (totals.get(1, 0) + 0.5) / (sum(totals.values()) + 1)
     toxic, clean = F.col("toxic"), F.col("clean")
@@ -145,7 +151,7 @@ def _telling_terms(sample: DataFrame, terms: int) -> list[str]:
         .where(toxic / base_rate >= MIN_LIFT * clean / (1 - base_rate))
         .orderBy(evidence.desc(), "term")
     )
-    return [row.term for row in best.head(terms)]
+    return dict(best.select("term", evidence).head(terms))
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
