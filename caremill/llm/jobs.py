@@ -7,7 +7,7 @@ from caremill.llm import bpe, language, packing, quality, secrets, simhash, toke
 from caremill.llm.neighbours import nearest_neighbours
 from caremill.llm.tables import read_corpus_table, read_texts
 from caremill.llm.tokens import ID_BYTES
-from caremill.llm.urls import ALLOW, BLOCK, UrlRule, filter_urls
+from caremill.llm.urls import ALLOW, BLOCK, UrlRule, filter_urls, looks_bad
 from caremill.scratch import new_folder
 
 URL_RULES = (
@@ -126,9 +126,10 @@ def sequence_packing(
 
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page by the URL rules, or else by the path template learned from them."""
-    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
-    return filter_urls(pages, URL_RULES).drop("url")
+    """Allow or block each page by the URL rules, or else by how bad its path template looks."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    labelled = pages.select("page_id", "url", looks_bad().alias("is_bad"))
+    return filter_urls(labelled, URL_RULES, "is_bad").drop("url", "is_bad")
 
 
 def _is_held_out() -> Column:

@@ -22,6 +22,12 @@ from caremill.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+# Words that mark gambling, pharmacy, adult and advertising sites when they stand alone in a URL.
+SPAM_WORDS = """
+    casino poker bets betting lottery pills viagra adult porn xxx escort ads adserver spam warez
+""".split()
+MAX_SYMBOL_SHARE = 0.05
+
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # Long runs with a digit: hexadecimal ones, such as hashes and UUIDs, and opaque tokens.
 _IDENTIFIER = r"(?<=/)(?=[^/.\d]*\d)(?:[\p{XDigit}-]{16,}|\p{Alnum}{20,})(?![^/.])"
@@ -76,15 +82,15 @@ def filter_urls(
     """Add each URL's ``host``, ``path``, ``rule``, ``template``, ``purity`` and ``verdict``.
 
     The longest fitting rule decides, and of equally long ones the first. Without a rule, the
-    template decides. The tree learns from ``label_column`` (true: bad) and, where that is null or
-    not given, from the rules' verdicts. A template without any label is allowed.
+    template decides. The tree learns from the rules' verdicts and, where no rule fits, from
+    ``label_column`` (true: bad). A template without any label is allowed.
 
     A URL that is null or has no ``://`` has an empty host and path. Repeated rows each count and
     each stay, and an empty table stays empty.
     """
     label = column(label_column).cast("boolean") if label_column else F.lit(None).cast("boolean")
     ruled = apply_rules(pages.select(column(url_column).alias("url"), label.alias("label")), rules)
-    labelled = ruled.withColumn("is_bad", F.coalesce("label", F.col("verdict") == BLOCK))
+    labelled = ruled.withColumn("is_bad", F.coalesce(F.col("verdict") == BLOCK, "label"))
     shape = unused_name(pages, "shape")
     templates = learn_templates(labelled, settings).withColumnRenamed("shape", shape)
 
@@ -96,6 +102,18 @@ def filter_urls(
     return judged.withColumn("verdict", F.coalesce("verdict", by_template))
 
 
+def looks_bad(url_column: str = "url", html_column: str = "html") -> Column:
+    """A weak label for a crawl that has no better ones: a spam word, or a page full of symbols.
+
+    It is often wrong about one page, which is why only a nearly pure template is rejected. It is
+    null for a page that has neither such a word nor any HTML.
+    """
+    has_word = whole_text(url_column).rlike(rf"(?i)(?<![a-z])({'|'.join(SPAM_WORDS)})(?![a-z])")
+    visible = F.regexp_replace(column(html_column), r"<[^<>]*+>", "")
+    symbols = F.length(visible) - F.length(F.translate(visible, "#*$%|!", ""))
+    return has_word | (symbols > MAX_SYMBOL_SHARE * F.length(visible))
+
+
 def apply_rules(pages: DataFrame, rules: Sequence[UrlRule], url_column: str = "url") -> DataFrame:
     """Add ``host`` and ``path``, and the winning ``rule`` with its ``verdict``, or nulls."""
     host, path = (F.regexp_extract(whole_text(url_column), _HOST_AND_PATH, n) for n in (1, 2))

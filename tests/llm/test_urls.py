@@ -3,7 +3,7 @@ import pytest
 from caremill.llm import jobs, plain_sql, urls
 from caremill.llm.tables import SCHEMAS
 from tests.llm.texts import with_clashes
-from tests.support import assert_matches_sql, assert_rows, executed_plan, frame, tuples
+from tests.support import add_rows, assert_matches_sql, assert_rows, executed_plan, frame, tuples
 
 # Made-up URLs, each with its host, path and winning rule.
 PARSED = {
@@ -79,3 +79,17 @@ def test_the_job_follows_the_rules_and_judges_every_page(spark, sample_dir):
     assert_matches_sql(ruled, sample_dir, plain_sql.RULED_PAGE_VERDICTS)
     assert_matches_sql(judged.select(["page_id"]), sample_dir, "SELECT page_id FROM pages")
     assert set(judged["verdict"].to_pylist()) == {"allow", "block"}
+
+
+def test_the_job_blocks_templates_of_junk_but_not_a_stray_junk_page(spark, tmp_path):
+    junk, plain = "<p>buy### now$$$</p>", "<p title='####'>An ordinary sentence.</p>"
+    pages = [
+        *((f"http://a.test/junk/{n}", junk if n else None, "block") for n in range(20)),
+        *((f"http://a.test/news/{n}", plain if n else junk, "allow") for n in range(20)),
+        *((f"http://best-casino.test/{n}", plain, "block") for n in range(20)),
+        *((f"http://roads.test/{n}", plain if n else "", "allow") for n in range(20)),
+    ]
+    rows = [(n, url, html) for n, (url, html, _) in enumerate(pages)]
+    add_rows(tmp_path, "pages", frame(spark, SCHEMAS["pages"], rows).toArrow())
+    judged = jobs.page_url_verdicts(spark, str(tmp_path)).select("page_id", "verdict")
+    assert_rows(judged, [(n, verdict) for n, (*_, verdict) in enumerate(pages)])
