@@ -136,7 +136,7 @@ def _family(text: str) -> Column:
 
 
 def _telling_terms(sample: DataFrame, terms: int) -> dict[str, float]:
-    """The terms whose share of toxic documents is least likely to be chance, with their evidence."""
+    """The terms whose share of toxic documents is least likely chance, with their evidence."""
     totals = dict(sample.groupBy("label").count().collect())
     base_rate = (totals.get(1, 0) + 0.5) / (sum(totals.values()) + 1)
     toxic, clean = F.col("toxic"), F.col("clean")
