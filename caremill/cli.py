@@ -46,6 +46,10 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _yes_or_no(text: str) -> bool:
+    return bool(["no", "yes"].index(text))
+
+
 def _integers(text: str) -> tuple[int, ...]:
     return tuple(int(part) for part in text.split(","))
 
@@ -54,11 +58,13 @@ _OPTION_READERS = {
     str: str,
     str | None: lambda text: text or None,
     int: int,
+    bool: _yes_or_no,
     date: date.fromisoformat,
     datetime: _instant,
     tuple[int, ...]: _integers,
     GapConfig: load_config,
 }
+_OPTION_HINTS = {GapConfig: "a JSON file of overrides", bool: "yes or no; default: %(default)s"}
 
 
 def _parser(jobs: Jobs) -> argparse.ArgumentParser:
@@ -70,12 +76,11 @@ def _parser(jobs: Jobs) -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder that holds the source tables")
         command.add_argument("--save", help="write the result to this new Parquet folder")
         for option in list(inspect.signature(job).parameters.values())[2:]:
-            is_file = option.annotation is GapConfig
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
                 type=_OPTION_READERS[option.annotation],
                 default=option.default,
-                help="a JSON file of overrides" if is_file else "default: %(default)s",
+                help=_OPTION_HINTS.get(option.annotation, "default: %(default)s"),
             )
     return parser
 

@@ -44,12 +44,20 @@ def org_tables_load(
 
 
 def org_reports_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    inbox: str | None = None,
+    load: bool = True,
 ) -> DataFrame:
-    """Load new uploads and publish all ten reports from the loaded tables, in one commit."""
+    """Load new uploads and publish all ten reports from the loaded tables, in one commit.
+
+    Without ``load``, the reports are rebuilt from what is loaded and no upload needs to exist.
+    """
     dataset = Dataset(spark, output)
     with dataset.transaction() as change:
-        loading.load_tables(change, read_uploads(spark, data_dir, inbox))
+        if load:
+            loading.load_tables(change, read_uploads(spark, data_dir, inbox))
         reports = publish.publish_reports(change)
     return dataset.row_counts([*loading.LAYOUTS, *reports])
 

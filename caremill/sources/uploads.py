@@ -56,12 +56,14 @@ def stream_uploads(spark: SparkSession, data_dir: str, inbox: str | None = None)
     return _as_uploads(files, folder)
 
 
-def accepted_records(checked: DataFrame) -> DataFrame:
-    """The ``records`` of checked uploads as rows, each with its ``file_id``.
+def accepted_records(checked: DataFrame, origin: str = "file_id") -> DataFrame:
+    """The ``records`` of checked uploads as rows, each with its upload's id as ``origin``.
 
     Given a bare column, Spark would add a filter for empty arrays, and parse once more for that.
     """
-    return checked.select(F.inline(F.coalesce("records", F.array())), "file_id")
+    return checked.select(
+        F.inline(F.coalesce("records", F.array())), F.col("file_id").alias(origin)
+    )
 
 
 def rejected_uploads(checked: DataFrame) -> DataFrame:

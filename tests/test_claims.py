@@ -165,13 +165,17 @@ def test_array_elements_keep_their_numbers_as_written(spark):
 def test_any_schema_can_be_loaded_from_a_folder_once(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "good").write_text('{"name": "a", "tags": {"k": ["2024-02-29"]}, "Name": 1}')
+    (tmp_path / "in" / "own id").write_text('{"file_id": 1.5}')
+    (tmp_path / "in" / "quoted").write_text('{"file_id": "1.5"}')
     (tmp_path / "in" / "bad").write_text('{"name": "b"}\n{"tags": {"k": [20240229]}}')
     options = str(tmp_path / "any_schema"), str(tmp_path / "in")
     for _ in range(2):
-        schema = "name string, tags map<string, array<date>>"
+        schema = "name string, tags map<string, array<date>>, file_id decimal(3, 1)"
         loaded = jobs.declared_schema_load(spark, "", *options, schema, "things")
-    assert_rows(loaded.selectExpr("name", "tags.k"), [("a", [date(2024, 2, 29)])])
-    assert_rows(spark.sql("SELECT file_name FROM any_schema.things_rejected_files"), [("bad",)])
+    shown = loaded.selectExpr("name", "tags.k", "double(file_id)")
+    assert_rows(shown, [("a", [date(2024, 2, 29)], None), (None, None, 1.5)])
+    rejected = spark.sql("SELECT file_name FROM any_schema.things_rejected_files")
+    assert_rows(rejected, [("bad",), ("quoted",)])
 
 
 def test_stored_sql_binds_dates_appends_and_survives_a_failure(spark, tmp_path, caplog):

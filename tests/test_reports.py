@@ -96,7 +96,8 @@ def test_organisation_reports_after_two_loads_from_different_places(spark, tmp_p
             tmp_path / f"{n % 2}", "inbox_files", [(n, name, utc(2026, 1, 1), f"header\n{lines}")]
         )
     for half in "01":
-        counts = jobs.org_reports_refresh(spark, str(tmp_path / half), output)
+        jobs.org_reports_refresh(spark, str(tmp_path / half), output)
+    counts = jobs.org_reports_refresh(spark, "", output, load=False)
     assert dict(tuples(counts)).items() >= {"employees": 5, "employee_project_pairs": 5}.items()
     for name, expected in ORGANISATION_REPORTS.items():
         assert_rows(TableStore(spark, output).read(name), expected)
