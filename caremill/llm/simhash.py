@@ -89,6 +89,8 @@ def drop_near_duplicates(
     texts = rows.select(F.col(identity).alias("member"), column(text_column).alias("text"))
     leaders = _leaders(with_fingerprint(texts, shingle_words), "member", radius)
     staying = leaders.where("first = leader").select(F.col("leader").alias(identity))
+    # With the very same key type, the join reuses the shuffle that removes repeated rows.
+    rows = rows.withColumn(identity, F.col(identity).cast(staying.schema[identity].dataType))
     distinct_rows = first_per_key(rows, [identity], [identity])
     return distinct_rows.join(staying, identity, "left_semi").drop(identity)
 

@@ -8,7 +8,7 @@ import xxhash
 from caremill.llm import jobs, simhash
 from tests import brute_force
 from tests.llm.texts import documents, odd_documents, prose
-from tests.support import assert_rows, frame, source_rows, tuples
+from tests.support import assert_rows, frame, physical_plan, source_rows, tuples
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -60,11 +60,15 @@ def test_a_chain_of_small_edits_is_one_group(spark):
     assert_rows(simhash.near_duplicate_groups(docs), [(n, signed(f), c) for n, f, c in expected])
 
 
-def test_odd_rows_are_grouped_and_one_row_of_each_group_stays(spark):
+def test_odd_rows_are_grouped_and_one_row_of_each_group_stays(spark, settings):
     docs, rows = odd_documents(spark)
     expected = plain_groups(rows)
     assert_rows(simhash.near_duplicate_groups(docs), [(n, signed(f), c) for n, f, c in expected])
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     kept = simhash.drop_near_duplicates(docs)
+    # One shuffle for the documents, and one for the names of those that stay.
+    assert physical_plan(kept).count("Exchange hashpartitioning(_identity") == 2
+    assert "hashpartitioning(cast(" not in physical_plan(kept)
     assert kept.columns == docs.columns
     leaders = {leader for *_, leader in expected}
     assert_rows(kept, list({row for row in tuples(docs) if row[0] in leaders}))
