@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from caremill.functions.columns import column, columns_except
 
 SLICE_BYTES = 2 * 2**20
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
 
 
 def whole_text(name: str) -> Column:
@@ -26,8 +27,11 @@ def with_computed(
 ) -> DataFrame:
     """Add the columns in ``schema``, which ``compute`` derives from slices of ``source``.
 
-    Only ``source``, a string or binary column, travels to Python.
+    Only ``source``, a string or binary column, travels to Python. Several batches of it are in
+    memory at once, so unless the session has chosen their size, that becomes ``BATCH_BYTES``.
     """
+    settings = rows.sparkSession.conf
+    settings.set(BATCH_BYTES_SETTING, settings.get(BATCH_BYTES_SETTING, None) or BATCH_BYTES)
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(result))
 
