@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremill.functions.parsing import FIELD_READERS, narrowest_type
+from caremill.scratch import materialize
 from caremill.sources.lines import LineCheck, check_lines, numbered_lines
 
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
@@ -127,9 +128,7 @@ def export_csv_folder(uploads: DataFrame, folder: str, header: Sequence[str]) ->
 
 def read_csv_lines(spark: SparkSession, path: str, names: str = "*.csv") -> DataFrame:
     """The raw ``line``s below the first of each file that fits ``names``, without blank ones."""
-    # Spark takes a file's first filled line for its header, even below a blank first line.
-    overlooked = _heads(spark, path, names).where("header != first_filled")
-    return read_exported_lines(spark, path, names).union(overlooked.select("first_filled"))
+    return _lines_below(_heads(spark, path, names), path, names)
 
 
 def read_exported_lines(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
@@ -148,15 +147,22 @@ def read_csv_inferred(spark: SparkSession, path: str, schema_if_empty: str) -> D
 
     A column becomes a 64-bit integer, a double or a date if all its values fit, else stays text.
     """
-    names = usual_header(_heads(spark, path, "*"))
+    heads = materialize(_heads(spark, path, "*"))
+    names = usual_header(heads)
     if not names:
         return spark.createDataFrame([], schema_if_empty)
-    rows = read_csv_lines(spark, path, "*").select(split_fields(F.col("line")).alias("fields"))
+    rows = _lines_below(heads, path, "*").select(split_fields(F.col("line")).alias("fields"))
     fields = [F.nullif(F.get("fields", place), F.lit("")) for place in range(len(names))]
     types = rows.agg(*map(narrowest_type, fields)).first()
     return rows.select([FIELD_READERS[kind](f) for f, kind in zip(fields, types)]).toDF(*names)
 
 
+def _lines_below(heads: DataFrame, path: str, names: str) -> DataFrame:
+    """Spark takes a file's first filled line for its header, even below a blank first line."""
+    overlooked = heads.where("header != first_filled").select("first_filled")
+    return read_exported_lines(heads.sparkSession, path, names).union(overlooked)
+
+
 def _heads(spark: SparkSession, path: str, names: str) -> DataFrame:
     """Each file's first line as ``header``, and its ``first_filled`` line."""
     lines = spark.read.text(path, lineSep="\n", pathGlobFilter=names).select(
