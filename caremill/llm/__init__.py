@@ -1,7 +1,9 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-Every operator takes DataFrames and keeps the columns that it does not know. A column with the name
-of one of its results is replaced. ``jobs`` applies each operator to the tables of a data folder.
+Every operator takes DataFrames. One that adds columns keeps all others, and replaces any with the
+name of one of its results. ``jobs`` applies each operator to the tables of a data folder.
+
+The code that runs inside tasks travels with them, so executors need no copy of this package.
 """
 
 import sys

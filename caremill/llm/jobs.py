@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremill.llm import bpe, language, packing, quality, secrets, simhash, token_store, toxicity
+from caremill.llm import bpe, language, packing, quality, secret_scan, simhash, token_store, toxicity
 from caremill.llm.neighbours import nearest_neighbours
 from caremill.llm.tables import read_corpus_table, read_texts
 from caremill.llm.tokens import ID_BYTES
@@ -45,7 +45,7 @@ def document_toxicity(
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List where each document holds secrets, without repeating them."""
-    texts = read_texts(spark, data_dir)
+    texts, fixed_kinds = read_texts(spark, data_dir), secret_scan.PATTERN_KINDS
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
@@ -54,10 +54,10 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = F.transform(found, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
         return F.array_join(spans, ",")
 
-    return secrets.scan_secrets(texts, secrets.frequent_words(texts)).select(
+    return secret_scan.scan_secrets(texts, secret_scan.frequent_words(texts)).select(
         "doc_id",
-        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secrets.PATTERN_KINDS),
-        F.sha2(listed(of_kind(*secrets.PATTERN_KINDS)), 256).alias("base_sha256"),
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in fixed_kinds),
+        F.sha2(listed(of_kind(*fixed_kinds)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
         F.array_max("secrets.bits").alias("guess_bits"),
     )

@@ -7,12 +7,12 @@ from random import Random
 
 import pytest
 
-from caremill.llm import jobs, secrets
+from caremill.llm import jobs, secret_scan
 from caremill.llm.guess_cost import ALPHABET_CHOICE_BITS, JOIN_BITS, Guesser
 from tests.llm.texts import documents, odd_documents, prose
 from tests.support import assert_rows, source_rows, tuples
 
-GUESSER = Guesser([secrets.COMMON_WORDS])
+GUESSER = Guesser([secret_scan.COMMON_WORDS])
 HEX = sha256(b"made up").hexdigest()[:40]
 ACCESS_KEY = "AKIA" + "MADEUP2TEST4ONLY"
 
@@ -25,7 +25,7 @@ def plain_base(text: str) -> list[tuple]:
         *((m.span(), 2, 32) for m in re.finditer("[0-9a-f]+", text)),
     ]
     kept = sorted((start, kind, end) for (start, end), kind, least in spans if end - start >= least)
-    return [(secrets.PATTERN_KINDS[kind], start, end) for start, kind, end in kept]
+    return [(secret_scan.PATTERN_KINDS[kind], start, end) for start, kind, end in kept]
 
 
 @pytest.mark.parametrize(
@@ -85,8 +85,8 @@ def test_the_cost_is_the_least_of_all_segmentations():
     ],
 )
 def test_only_costly_values_in_a_context_are_added(text, added):
-    found = secrets.find_secrets(text, GUESSER)
-    assert [text[s.start : s.end] for s in found if s.kind == secrets.COSTLY_KIND] == added
+    found = secret_scan.find_secrets(text, GUESSER)
+    assert [text[s.start : s.end] for s in found if s.kind == secret_scan.COSTLY_KIND] == added
 
 
 def test_the_fixed_patterns_equal_plain_matching_on_awkward_texts(spark):
@@ -94,33 +94,37 @@ def test_the_fixed_patterns_equal_plain_matching_on_awkward_texts(spark):
     parts = ["Token", "ſecret", "api_KEY", *"=: '😀\n", "abcd", HEX[:16], HEX, "AKIA", ACCESS_KEY]
     texts = ["".join(random.choices(parts, k=12)) for _ in range(600)]
     texts.append(f"{prose(1, 30_000)} secret={'Zq9+' * 5_000}")
-    for row in secrets.scan_secrets(documents(spark, texts)).collect():
-        fixed = [s[:3] for s in row.secrets if s.kind in secrets.PATTERN_KINDS]
+    for row in secret_scan.scan_secrets(documents(spark, texts)).collect():
+        fixed = [s[:3] for s in row.secrets if s.kind in secret_scan.PATTERN_KINDS]
         assert fixed == plain_base(row.text)
 
 
 def test_the_corpus_makes_its_own_words_cheap(spark):
-    words = secrets.frequent_words(documents(spark, ["Quixolotl wuv, wuv"] * 5 + ["once", None]))
+    words = secret_scan.frequent_words(
+        documents(spark, ["Quixolotl wuv, wuv"] * 5 + ["once", None])
+    )
     assert words == ["wuv", "quixolotl"]
-    assert secrets.find_secrets("pwd: quixolotl", GUESSER)
-    assert not secrets.find_secrets("pwd: quixolotl", Guesser([words]))
+    assert secret_scan.find_secrets("pwd: quixolotl", GUESSER)
+    assert not secret_scan.find_secrets("pwd: quixolotl", Guesser([words]))
 
 
 def test_redaction_covers_overlaps_once_and_leaves_nothing_to_find(spark):
     texts = [f'{ACCESS_KEY} é token = "{HEX}" pwd: k7#Qz9!', None, "clean"]
-    redacted = secrets.redact_secrets(documents(spark, texts), length_column="n_chars")
+    redacted = secret_scan.redact_secrets(documents(spark, texts), length_column="n_chars")
     expected = '[REDACTED] é token = "[REDACTED]" pwd: [REDACTED]'
     lengths = redacted.select("text", "n_chars")
     assert_rows(lengths, [(expected, len(expected)), (None, None), ("clean", None)])
-    assert not secrets.find_secrets(expected, GUESSER)
+    assert not secret_scan.find_secrets(expected, GUESSER)
 
 
 def test_odd_rows_and_an_empty_table(spark):
     docs, rows = odd_documents(spark)
-    assert_rows(secrets.scan_secrets(docs).select("doc_id", "secrets"), [(n, []) for n, _ in rows])
-    assert_rows(secrets.redact_secrets(docs), docs)
+    assert_rows(
+        secret_scan.scan_secrets(docs).select("doc_id", "secrets"), [(n, []) for n, _ in rows]
+    )
+    assert_rows(secret_scan.redact_secrets(docs), docs)
     nothing = documents(spark, [])
-    assert secrets.scan_secrets(nothing, secrets.frequent_words(nothing)).isEmpty()
+    assert secret_scan.scan_secrets(nothing, secret_scan.frequent_words(nothing)).isEmpty()
 
 
 def test_the_job_digests_the_fixed_spans_and_adds_none_to_prose(spark, sample_dir):
@@ -128,6 +132,6 @@ def test_the_job_digests_the_fixed_spans_and_adds_none_to_prose(spark, sample_di
     for doc_id, text in tuples(source_rows(sample_dir, "documents").select(["doc_id", "text"])):
         spans = plain_base(text)
         listed = ",".join(":".join(map(str, span)) for span in spans)
-        counts = (sum(span[0] == kind for span in spans) for kind in secrets.PATTERN_KINDS)
+        counts = (sum(span[0] == kind for span in spans) for kind in secret_scan.PATTERN_KINDS)
         expected.append((doc_id, *counts, sha256(listed.encode()).hexdigest(), listed))
     assert_rows(jobs.document_secrets(spark, sample_dir).drop("guess_bits"), expected)
