@@ -7,7 +7,7 @@ columns. Rows with null columns, repeated rows and empty tables pass through as
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremill.llm import language, packing, quality, secrets, simhash
+from caremill.llm import language, packing, quality, secret_scan, simhash
 from caremill.llm.batches import keep_where
 from caremill.llm.tables import read_documents
 from caremill.scratch import materialize
@@ -36,7 +36,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a placeholder. Every row stays; ``n_chars`` follows a changed text."""
-    return secrets.redact_secrets(docs, secrets.frequent_words(docs), length_column="n_chars")
+    words = secret_scan.frequent_words(docs)
+    return secret_scan.redact_secrets(docs, words, length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
