@@ -3,7 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremill.llm import bpe, language, packing, quality, secret_scan, simhash, token_store, toxicity
+from caremill.llm import (
+    bpe,
+    language,
+    packing,
+    quality,
+    secret_scan,
+    simhash,
+    token_store,
+    toxicity,
+)
 from caremill.llm.neighbours import nearest_neighbours
 from caremill.llm.tables import read_corpus_table, read_texts
 from caremill.llm.tokens import ID_BYTES
