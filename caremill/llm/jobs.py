@@ -92,12 +92,12 @@ def embedding_neighbours(
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name each document's language, and mark those where the choice is too close."""
+    """Name each document's language, and mark those that have no clear one or several."""
     known = read_corpus_table(spark, data_dir, "documents").where(~_is_held_out())
     dictionaries = language.learn_dictionaries(known)
     found = language.identify_language(read_texts(spark, data_dir), dictionaries)
     return found.select(
-        "doc_id", _is_held_out().alias("held_out"), "lang_pred", "score", "rejected"
+        "doc_id", _is_held_out().alias("held_out"), "lang_pred", "score", "rejected", "mixed"
     )
 
 

@@ -1,8 +1,12 @@
 """Language identification by compression.
 
-Each language has a zstandard raw-content dictionary: plain excerpts of its documents. A text is
+Each language has a zstandard raw-content dictionary: a plain list of its frequent words. A text is
 compressed with each of them, and belongs to the language that leaves the fewest bytes. It is
-rejected if another language, or no dictionary at all, does nearly as well.
+rejected if another language, or no dictionary at all, does nearly as well, both on the whole text
+and on its passages one by one.
+
+Running text would make a worse dictionary. A licence or a quotation in it would compress to almost
+nothing, and so draw every document that shares it to that language.
 """
 
 import string
@@ -20,13 +24,17 @@ from caremill.llm.batches import once_per_worker, whole_text, with_computed
 from caremill.operators.ranking import first_per_key
 
 UNDETERMINED = "und"
-EXCERPTS = 256
+EXCERPTS = 1024
 EXCERPT_CHARACTERS = 1024
+DICTIONARY_CHARACTERS = 2**18
 MAX_LANGUAGES = 200
 MIN_MARGIN = 0.02
 
 # A long text would soon serve as its own dictionary, so it is compressed in windows of this size.
 WINDOW_BYTES = 2048
+# Windows short enough to lie within one language. Their margins are noisier, so they must be wider.
+PASSAGE_BYTES = 256
+PASSAGE_MARGIN_FACTOR = 3
 # A short text would be stored raw under every dictionary. With this tail it is worth compressing.
 _TAIL = bytes(40)
 # A lazy search finds most matches, and those of five bytes or more are seldom chance.
@@ -41,6 +49,8 @@ _SEARCH = {
 
 _BREAKS = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _NOT_LANGUAGE = (string.digits + string.punctuation).encode()
+# Scripts without spaces are cut into stretches of this length.
+_WORD = r"[\p{L}\p{M}]{1,16}"
 
 
 def learn_dictionaries(
@@ -53,8 +63,9 @@ def learn_dictionaries(
     """Each language's dictionary, from one excerpt each of at most ``excerpts`` distinct texts.
 
     Texts are dealt into that many slots by their hash, and the smallest hash takes the slot. So
-    copies count once, and neither row order nor partitioning matters. Rows without a language or
-    without a letter teach nothing. More than ``max_languages`` languages are an error.
+    copies count once, and neither row order nor partitioning matters. The words of most excerpts
+    come last, where they are cheapest to refer to. Rows without a language or without a letter
+    teach nothing. More than ``max_languages`` languages are an error.
     """
     texts = docs.select(
         column(language_column).cast("string").alias("language"),
@@ -68,12 +79,11 @@ def learn_dictionaries(
         F.pmod("draw", F.lit(excerpts)).alias("slot"),
         F.substring("text", start, EXCERPT_CHARACTERS).alias("excerpt"),
     )
-    in_order = F.array_sort(F.collect_list(F.struct("slot", "excerpt")))["excerpt"]
     chosen = first_per_key(offers, ["language", "slot"], ["draw"])
-    samples = chosen.groupBy("language").agg(F.array_join(in_order, " ")).head(max_languages + 1)
-    if len(samples) > max_languages:
+    lists = _word_lists(chosen).head(max_languages + 1)
+    if len(lists) > max_languages:
         raise ValueError(f"{language_column} names more than {max_languages} languages.")
-    return {language: _plain(pa.array([sample]))[0] for language, sample in sorted(samples)}
+    return {language: _plain(pa.array([words]))[0] for language, words in sorted(lists)}
 
 
 def identify_language(
@@ -82,13 +92,14 @@ def identify_language(
     min_margin: float = MIN_MARGIN,
     text_column: str = "text",
 ) -> DataFrame:
-    """Add the best language ``lang_pred``, its ``score``, and whether it is ``rejected``.
+    """Add the best language ``lang_pred``, its ``score``, and the flags ``mixed`` and ``rejected``.
 
     The score is the margin: the share of bytes saved against the next best choice, from 0 to 1.
-    Below ``min_margin`` the row is rejected, but still names its best language; a tie goes to the
-    first in alphabetical order. A text that is null or has no letter is ``und``, with score 0, and
-    rejected, as is every text if there is no dictionary. Texts are compressed whole. Every row is
-    judged on its own, repeated or not, and an empty table stays empty.
+    Below ``min_margin`` a text is mixed if its passages have wide margins, as with a long quotation
+    in another known language, and otherwise rejected. It still names its best language; a tie goes
+    to the first in alphabetical order. A text that is null or has no letter is ``und``, with score
+    0, and rejected, as is every text if there is no dictionary. Texts are compressed whole. Every
+    row is judged on its own, repeated or not, and an empty table stays empty.
     """
     languages = sorted(dictionaries)
     contents = [dictionaries[language] for language in languages]
@@ -96,20 +107,30 @@ def identify_language(
 
     def classify(texts: pa.Array) -> list:
         best, margin = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        mixed = np.zeros(len(texts), bool)
         readable = np.asarray(pc.match_substring_regex(texts, r"\pL")) & bool(languages)
         if readable.any():
-            sizes = _compressed_sizes(_plain(texts.filter(readable)), compressors())
-            winner = sizes[:, :-1].argmin(axis=1)
-            smallest = sizes[np.arange(len(sizes)), winner]
-            sizes[np.arange(len(sizes)), winner] = np.inf
+            winner, margin[readable] = _judge_whole(texts.filter(readable), compressors())
             best[readable] = np.array(languages, object)[winner]
-            margin[readable] = np.maximum(1 - smallest / sizes.min(axis=1), 0)
-        return [best, margin, ~readable | (margin < min_margin)]
+        if (narrow := readable & (margin < min_margin)).any():
+            by_passage = _passage_margins(texts.filter(narrow), compressors())
+            mixed[narrow] = by_passage >= PASSAGE_MARGIN_FACTOR * min_margin
+        return [best, margin, mixed, ~readable | (narrow & ~mixed)]
 
-    schema = "lang_pred string, score double, rejected boolean"
+    schema = "lang_pred string, score double, mixed boolean, rejected boolean"
     return with_computed(docs, whole_text(text_column), schema, classify)
 
 
+def _word_lists(excerpts: DataFrame) -> DataFrame:
+    """Each ``language`` with its most widespread words in one text, the rarest of them first."""
+    letters = F.regexp_replace(F.lower("excerpt"), r"[\p{Punct}\d]", "")
+    words = F.array_distinct(F.regexp_extract_all(letters, F.lit(_WORD), 0))
+    counts = excerpts.select("language", F.explode(words).alias("word")).groupBy("language", "word")
+    in_order = F.sort_array(F.collect_list(F.struct("count", F.xxhash64("word"), "word")))["word"]
+    listed = F.right(F.array_join(in_order, " "), F.lit(DICTIONARY_CHARACTERS))
+    return counts.count().groupBy("language").agg(listed)
+
+
 def _plain(texts: pa.Array) -> list[bytes]:
     """Texts in lower case, on one line, without the digits and punctuation of ASCII."""
     lowered = pc.utf8_lower(texts).cast(pa.large_binary()).to_pylist()
@@ -129,10 +150,32 @@ def _compressors(contents: list[bytes]) -> list[zstandard.ZstdCompressor]:
     ]
 
 
-def _compressed_sizes(texts: list[bytes], compressors: list) -> np.ndarray:
-    """A row for each text and a column for each compressor."""
-    starts = [(n, at) for n, text in enumerate(texts) for at in range(0, len(text), WINDOW_BYTES)]
-    owners = [n for n, _ in starts]
-    windows = [texts[n][at : at + WINDOW_BYTES] + _TAIL for n, at in starts]
-    sizes = ([len(compressor.compress(window)) for window in windows] for compressor in compressors)
-    return np.column_stack([np.bincount(owners, size) for size in sizes])
+def _judge_whole(texts: pa.Array, compressors: list) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's best dictionary and its margin."""
+    sizes, firsts = _window_sizes(texts, compressors, WINDOW_BYTES)
+    winner, smallest, next_best = _contest(np.add.reduceat(sizes, firsts))
+    return winner, np.maximum(1 - smallest / next_best, 0)
+
+
+def _passage_margins(texts: pa.Array, compressors: list) -> np.ndarray:
+    """Each text's margin if every passage may choose its own dictionary."""
+    sizes, firsts = _window_sizes(texts, compressors, PASSAGE_BYTES)
+    _, smallest, next_best = _contest(sizes)
+    return 1 - np.add.reduceat(smallest, firsts) / np.add.reduceat(next_best, firsts)
+
+
+def _window_sizes(texts: pa.Array, compressors: list, width: int) -> tuple[np.ndarray, list[int]]:
+    """A row of sizes for each window, with a column for each compressor; each text's first row."""
+    windows, firsts = [], []
+    for text in _plain(texts):
+        firsts.append(len(windows))
+        windows += (text[at : at + width] + _TAIL for at in range(0, len(text), width))
+    sizes = [[len(compressor.compress(window)) for window in windows] for compressor in compressors]
+    return np.column_stack(sizes), firsts
+
+
+def _contest(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's best dictionary, its size, and the smallest size under any other compressor."""
+    winner = sizes[:, :-1].argmin(axis=1)
+    is_winner = np.arange(sizes.shape[1]) == winner[:, None]
+    return winner, sizes[is_winner], np.where(is_winner, np.inf, sizes).min(axis=1)

@@ -34,10 +34,38 @@ def test_whole_texts_decide_and_unknown_languages_are_rejected(spark, dictionari
     assert unknown[0] in dictionaries and unknown[1]
 
 
+def test_a_passage_quoted_in_another_language_does_not_draw_its_documents_there(spark):
+    passage = prose(200, 90)
+    quoting = [(100 + n, f"{passage} {prose(n, 10, 'bb')}", "bb") for n in range(3)]
+    learned = language.learn_dictionaries(frame(spark, SCHEMAS["documents"], KNOWN + quoting))
+    found = language.identify_language(documents(spark, [f"{prose(201, 40)} {passage}"]), learned)
+    assert_rows(found.select("lang_pred", "rejected"), [("aa", False)])
+
+
+def test_a_text_in_two_known_languages_is_mixed_but_never_rejected(spark, dictionaries):
+    texts = [f"{prose(300, 200)} {prose(301, words, 'bb')}" for words in range(40, 400, 5)]
+    found = language.identify_language(documents(spark, texts), dictionaries).orderBy("doc_id")
+    rows = found.select("lang_pred", "score", "mixed", "rejected").collect()
+    assert (rows[0].lang_pred, rows[-1].lang_pred) == ("aa", "bb")
+    assert any(row.mixed for row in rows) and not any(row.rejected for row in rows)
+    assert all(row.mixed == (row.score < language.MIN_MARGIN) for row in rows)
+
+
+def test_scripts_without_spaces_are_told_apart(spark):
+    def unspaced(seed: int, name: str) -> str:
+        return "".join(chr(0x4E00 + ord(c)) for c in prose(seed, language=name) if c.isalpha())
+
+    rows = [(n, unspaced(n, name), name) for name in ("aa", "bb") for n in range(30)]
+    learned = language.learn_dictionaries(frame(spark, SCHEMAS["documents"], rows))
+    docs = documents(spark, [unspaced(100, "aa"), unspaced(101, "bb")])
+    found = language.identify_language(docs, learned).select("doc_id", "lang_pred", "rejected")
+    assert_rows(found, [(0, "aa", False), (1, "bb", False)])
+
+
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark, dictionaries):
     twins = {"y": dictionaries["aa"], "x": dictionaries["aa"]}
     found = language.identify_language(documents(spark, [prose(100)]), twins)
-    assert_rows(found.select("lang_pred", "score", "rejected"), [("x", 0.0, True)])
+    assert_rows(found.select("lang_pred", "score", "mixed", "rejected"), [("x", 0.0, False, True)])
 
 
 def test_odd_rows_no_dictionaries_and_an_empty_table(spark, dictionaries):

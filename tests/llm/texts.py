@@ -54,7 +54,7 @@ CLASHING_NAMES = """
     score Kept rejected_by predicted sentences secrets redacted ids decoded lang_pred rejected
     fingerprint component_id identity first leader others piece start length row key part offset
     sequence_id host path rule verdict template purity shape label rank id vector tie _rank
-    _key_hash a.b
+    _key_hash mixed a.b
 """.split()
 
 
