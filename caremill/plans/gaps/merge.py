@@ -1,7 +1,8 @@
 """A stored table of gap attributions, brought up to date from new feedback alone.
 
 Each row remembers which feedback it was computed from. New feedback that is newer than that is the
-newest there is, so earlier feedback never has to be read again.
+newest there is, so earlier feedback never has to be read again. The table is kept in buckets by the
+keys that feedback names, so a merge reads only the buckets that it may change.
 """
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,7 @@ def _attributions(
 ) -> DataFrame:
     evidence = with_evidence(documents.answered_gaps(gaps, feedback), diagnoses)
     return under(evidence, rules).select(
+        *GAP_KEYS,
         "hcc_path",
         "gap_type",
         "updated_at",
@@ -51,10 +53,10 @@ def merge_feedback(
     arrivals = documents.newest_feedback(new_feedback).select(
         *GAP_KEYS, F.struct("updated_at", F.col("doc_path").alias("feedback_path")).alias("arrived")
     )
-    stored = documents.with_keys(store.read(ATTRIBUTIONS).withColumnRenamed("hcc_path", "doc_path"))
+    stored = store.around(ATTRIBUTIONS, documents.with_keys(new_feedback))
     # Structs compare field by field with null smallest, so no feedback is older than any.
     touched = materialize(
-        lookup(stored, arrivals, GAP_KEYS, "inner")
+        lookup(stored.withColumnRenamed("hcc_path", "doc_path"), arrivals, GAP_KEYS, "inner")
         .where(F.col("arrived") > F.struct("updated_at", "feedback_path"))
         .selectExpr("doc_path", "gap_type", "source AS old_source", "category AS old_category")
     )
@@ -63,7 +65,7 @@ def merge_feedback(
     old = ("old_source", "old_category")
     updates = materialize(_attributions(touched, diagnoses, new_feedback, rules, *old))
     with store.transaction() as change:
-        change.upsert(ATTRIBUTIONS, updates.drop(*old), ["hcc_path"])
+        change.upsert(ATTRIBUTIONS, updates.drop(*old), [*GAP_KEYS, "hcc_path"], bucket_by=GAP_KEYS)
     return updates.selectExpr(
         "hcc_path", "old_source", "source AS new_source", "old_category", "category AS new_category"
     ).where("old_source != new_source OR old_category IS DISTINCT FROM new_category")

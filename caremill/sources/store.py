@@ -34,12 +34,16 @@ _BUCKET = "key_bucket"
 
 @dataclass(frozen=True)
 class TableState:
-    """A table's folders. With several ``buckets``, a hash of its ``keys`` picks a row's folder."""
+    """A table's folders, and the ``keys`` by which it takes upserts.
+
+    With several ``buckets``, a hash of the keys in ``bucket_by``, or else of all, picks the folder.
+    """
 
     schema: dict
     folders: Sequence[str]
     keys: Sequence[str] = ()
     buckets: int = 1
+    bucket_by: Sequence[str] = ()
 
 
 class TableStore:
@@ -180,13 +184,21 @@ class Transaction:
         self.append(name, filled.select([column(f.name).cast(f.dataType) for f in schema]))
 
     def upsert(
-        self, name: str, rows: DataFrame, keys: Sequence[str], deleted: DataFrame | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        deleted: DataFrame | None = None,
+        bucket_by: Sequence[str] = (),
     ) -> None:
         """Insert or replace ``rows`` and remove the ``deleted`` keys. Give each key at most once.
 
         Only the buckets that these keys fall into are read and written anew. Once those have
-        outgrown their size twice over, the whole table is dealt into more buckets.
+        outgrown their size twice over, the whole table is dealt into more buckets. If ``bucket_by``
+        names some of the keys, it is dealt by those alone, and ``around`` needs no others.
         """
+        if not set(bucket_by) <= set(keys):
+            raise ValueError(f"Table {name} can be dealt only by its keys {list(keys)}.")
         table = self._table_for(name, rows, keys)
         if not table.folders:
             self.tables[name] = replace(table, folders=[self._write(name, rows)], buckets=1)
@@ -196,7 +208,7 @@ class Transaction:
         touched = _touched(table, changed)
         if self._bytes(touched.folders) > 2 * BUCKET_BYTES * len(touched.folders):
             buckets = max(2 * table.buckets, math.ceil(self._bytes(table.folders) / BUCKET_BYTES))
-            touched = table = replace(table, buckets=buckets)
+            touched = table = replace(table, buckets=buckets, bucket_by=bucket_by)
 
         old = self.store.rows(touched)
         staying = old.join(
@@ -235,7 +247,7 @@ class Transaction:
 def _bucket(table: TableState) -> Column:
     """The keys are cast to their stored types, because a hash depends on the type."""
     schema = StructType.fromJson(table.schema)
-    keys = (column(key).cast(schema[key].dataType) for key in table.keys)
+    keys = (column(key).cast(schema[key].dataType) for key in table.bucket_by or table.keys)
     return F.pmod(F.xxhash64(*keys), F.lit(table.buckets))
 
 

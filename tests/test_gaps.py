@@ -5,12 +5,12 @@ import pytest
 from pyspark.errors import PySparkException
 
 from caremill.plans.adhoc.jobs import sql_file_job
-from caremill.plans.gaps import evidence, jobs, plain_sql, publish, records, reports
+from caremill.plans.gaps import evidence, jobs, merge, plain_sql, publish, records, reports
 from caremill.plans.gaps.documents import answered_gaps
 from caremill.plans.gaps.rules import DEFAULT_CONFIG, V1, V2, load_config
 from caremill.sources.store import TableStore
 from caremill.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_rows, failing, frame, run_sql, tuples
+from tests.support import assert_matches_sql, assert_rows, failing, frame, run_sql, tuples, utc
 
 EHR, AI, REGISTER, FEED = "Client EHR", "Vendor AI", "Regulator", "Claim Feed"
 
@@ -83,6 +83,32 @@ def test_merging_reaches_the_full_result_and_a_second_merge_changes_nothing(
     )
 
 
+def test_a_merge_reads_only_the_buckets_of_its_gaps(spark, tmp_path, monkeypatch):
+    paths = [f"patients/p{n}/gaps/g{n}" for n in range(40)]
+    gaps = frame(spark, "care_gaps", [{"doc_path": path, "gap_type": "Known"} for path in paths])
+    diagnoses, store = frame(spark, "gap_diagnoses", []), TableStore(spark, tmp_path)
+
+    def feedback(*numbers: int):
+        sent = {"updated_at": utc(2025, 8, 1)}
+        rows = [sent | {"doc_path": f"{paths[n]}/feedback/f"} for n in numbers]
+        return frame(spark, "gap_feedback", rows)
+
+    merge.store_attributions(store, gaps, diagnoses, feedback(), V2)
+    with monkeypatch.context() as small:
+        small.setattr("caremill.sources.store.BUCKET_BYTES", 500)
+        merge.merge_feedback(store, diagnoses, feedback(1, 2), V2)
+
+    opened, rows = set(), store.rows
+    monkeypatch.setattr(store, "rows", lambda table: opened.update(table.folders) or rows(table))
+    merge.merge_feedback(store, diagnoses, feedback(3), V2)
+    assert len(opened) == 1 < len(store.tables[merge.ATTRIBUTIONS].folders)
+    stored = TableStore(spark, tmp_path).read(merge.ATTRIBUTIONS)
+    assert_rows(
+        stored.selectExpr("hcc_path", "feedback_path IS NOT NULL"),
+        [(path, n in (1, 2, 3)) for n, path in enumerate(paths)],
+    )
+
+
 @pytest.fixture(scope="module")
 def published(spark, odd_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("published")
