@@ -19,6 +19,10 @@ PRIOR_PLAIN_INSTANCES = 1_000_000
 # Hiding features at random makes every telling feature carry weight, not just enough of them.
 HIDDEN_SHARE = 0.3
 
+# What a unit of weight costs a feature that is surely chance, and where a sure one's weight starts.
+CHANCE_COST = 1.2
+SURE_WEIGHT = 8.0
+
 
 class Bags(NamedTuple):
     """Per bag, per instance with features, and per occurrence of a feature."""
@@ -40,18 +44,20 @@ def chance(total_hazard: np.ndarray) -> np.ndarray:
     return -np.expm1(-total_hazard)
 
 
-def fit(bags: Bags, costs: np.ndarray) -> tuple[np.ndarray, float, float]:
+def fit(bags: Bags, doubts: np.ndarray) -> tuple[np.ndarray, float, float]:
     """Non-negative weights, and the logits of bias and leak, by Adam on the bags' likelihood.
 
-    Each unit of a feature's weight must gain more likelihood than its entry in ``costs``.
+    ``doubts`` says, from 0 to 1, how likely each feature leans towards positive bags by chance. A
+    doubtful one gets weight only for bags that nothing else explains. A sure one starts high and
+    falls only for negative bags, so it is learned even if it never occurs without others.
     """
     random = np.random.default_rng(0)
-    parameters = np.concatenate([np.full(len(costs), 1.0), [-9.0, -4.0]])
+    parameters = np.concatenate([np.interp(doubts, [0, 1], [SURE_WEIGHT, 1.0]), [-9.0, -4.0]])
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, STEPS + 1):
         shown = (random.random(len(bags.bag_of)) >= HIDDEN_SHARE) | (bags.label[bags.bag_of] == 0)
         gradient = _gradient(bags, parameters, shown)
-        gradient[:-2] += costs
+        gradient[:-2] += CHANCE_COST * doubts
         mean += 0.2 * (gradient - mean)
         square += 0.1 * (gradient**2 - square)
         rate = LEARNING_RATE * min(1, 2 * (1 - step / STEPS))

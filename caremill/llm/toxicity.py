@@ -31,10 +31,6 @@ MIN_TOXIC_DOCUMENTS = 2
 MIN_LIFT = 4.0
 # The log-likelihood ratio against chance that a term must reach.
 MIN_EVIDENCE = 3.5
-# Among thousands of terms, some reach less than this by chance. Their weight costs more, so they
-# get any only for documents that nothing else explains.
-FIRM_EVIDENCE = 10.0
-FIRM_TERM_COST, DOUBTFUL_TERM_COST = 0.05, 0.4
 
 _SCORES = "score double, sentences array<struct<start: long, end: long, score: double>>"
 
@@ -72,9 +68,8 @@ def train_toxicity(
         )
     )
     evidence = _telling_terms(sample, terms)
-    is_firm = np.fromiter(evidence.values(), float) >= FIRM_EVIDENCE
-    costs = np.where(is_firm, FIRM_TERM_COST, DOUBTFUL_TERM_COST)
-    weights, bias, leak = fit(_bags(sample, pa.array(evidence, pa.string())), costs)
+    doubts = _doubts(np.fromiter(evidence.values(), float))
+    weights, bias, leak = fit(_bags(sample, pa.array(evidence, pa.string())), doubts)
     learned = {term: w for term, w in zip(evidence, weights.tolist(), strict=True) if w > 0}
     return ToxicityModel(learned, bias, leak)
 
@@ -154,6 +149,12 @@ def _telling_terms(sample: DataFrame, terms: int) -> dict[str, float]:
     return dict(best.select("term", evidence).head(terms))
 
 
+def _doubts(evidence: np.ndarray) -> np.ndarray:
+    """How likely it is that each term, as one of so many, reached its evidence by chance."""
+    odds = len(evidence) * np.exp(-evidence)
+    return odds / (1 + odds)
+
+
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each slice of texts, in how many toxic and clean ones each term occurs."""
     for batch in batches:

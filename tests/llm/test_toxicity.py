@@ -39,6 +39,18 @@ def test_document_labels_teach_which_sentence_offends(spark, model):
     assert all(first == "Schöber" and word in INSULTS for ((first, word, _),) in found[:2])
 
 
+def test_an_insult_is_learned_although_it_never_occurs_alone(spark):
+    def tirade(seed: int) -> str:
+        insults = [*INSULTS, *INSULTS, *(["blug"] if seed % 20 == 0 else [])]
+        return " ".join(f"{prose(seed + n, 10)} {insult}." for n, insult in enumerate(insults))
+
+    texts = [prose(n, 60) if n % 5 else tirade(100 * n + n % 20) for n in range(300)]
+    labels = frame(spark, SCHEMAS["labels"], [(n, None, int(n % 5 == 0)) for n in range(300)])
+    model = toxicity.train_toxicity(documents(spark, texts), labels)
+    scored = toxicity.score_toxicity(documents(spark, ["Kalo blug.", "Kalo."]), model)
+    assert_rows(scored.select("doc_id", "predicted"), [(0, 1), (1, 0)])
+
+
 def test_the_score_is_the_noisy_or_of_the_sentences(spark):
     model = ToxicityModel({"grob-": 2.0, "fnarsk": 1.5}, bias=-3.0, leak=-4.0)
     text = "«Grobnik» there. Fine?\n\nFNARSK, a.b"
