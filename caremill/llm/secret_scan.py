@@ -65,16 +65,22 @@ _CONTEXTS = (
 _INDIRECT = re.compile(r"\[.*\]|<.*>|[$%]?\{.*\}|\$[A-Z_]+|%\w+%|[A-Za-z_.]+[(\[].*")
 _ANY_HINT = rf"(?i:{_NAME}|bearer)|AKIA|[0-9a-f]{{32}}|://[^\s/:@]+:"
 
-_SECRETS = "secrets array<struct<kind: string, start: long, end: long, bits: double>>"
+_SECRETS = (
+    "secrets array<struct<kind: string, start: long, end: long, bits: double, value_start: long>>"
+)
 
 
 class Secret(NamedTuple):
-    """A span in code points, end exclusive. Only values in a credential's context have ``bits``."""
+    """A span in code points, end exclusive. Only values in a credential's context have ``bits``.
+
+    The secret itself runs from ``value_start``, which only in an assignment lies after ``start``.
+    """
 
     kind: str
     start: int
     end: int
     bits: float | None
+    value_start: int
 
 
 def scan_secrets(
@@ -85,9 +91,10 @@ def scan_secrets(
 ) -> DataFrame:
     """Add the ``secrets`` of each whole text, ordered by start and then by kind.
 
-    The ``PATTERN_KINDS`` are always reported; an assignment's span is its value. A value in a
-    credential's context is added as ``credential`` if no such span covers it and guessing it costs
-    ``min_bits`` or more. The attacker knows ``words``, likeliest first; see ``frequent_words``.
+    The ``PATTERN_KINDS`` are always reported, each as its whole match, so an assignment's span
+    starts at its name. A value in a credential's context is added as ``credential`` if none of
+    their values covers it and guessing it costs ``min_bits`` or more. The attacker knows ``words``,
+    likeliest first; see ``frequent_words``.
 
     A null or empty text has no secrets. Every row is scanned on its own, repeated or not, and an
     empty table stays empty.
@@ -111,7 +118,7 @@ def redact_secrets(
     text_column: str = "text",
     length_column: str | None = None,
 ) -> DataFrame:
-    """Put ``placeholder`` over what ``scan_secrets`` finds, once for spans that overlap.
+    """Put ``placeholder`` over the values that ``scan_secrets`` finds, once for those that overlap.
 
     All rows stay, and a text without secrets, null included, is unchanged. If the table has
     ``length_column``, it is set to the new length of each changed text.
@@ -154,17 +161,17 @@ def find_secrets(text: str, guesser: Guesser, min_bits: float = MIN_BITS) -> lis
     """The secrets of one text, as ``scan_secrets`` reports them."""
     fixed = sorted(
         (
-            Secret(kind, *match.span(group), guesser.bits(match[group]) if group else None)
+            Secret(kind, *m.span(), guesser.bits(m[group]) if group else None, m.start(group))
             for kind, (pattern, group, least) in _PATTERNS.items()
-            for match in re.finditer(pattern, text)
-            if len(match[group]) >= least
+            for m in re.finditer(pattern, text)
+            if len(m[group]) >= least
         ),
-        key=lambda secret: secret.start,
+        key=lambda secret: secret.value_start,
     )
-    starts, reach = [s.start for s in fixed], [0, *accumulate((s.end for s in fixed), max)]
+    starts, reach = [s.value_start for s in fixed], [0, *accumulate((s.end for s in fixed), max)]
     values = {m.span(m.lastindex) for context in _CONTEXTS for m in re.finditer(context, text)}
     costly = [
-        Secret(COSTLY_KIND, start, end, bits)
+        Secret(COSTLY_KIND, start, end, bits, start)
         for start, end in sorted(values)
         if end > reach[bisect_right(starts, start)]
         and not _INDIRECT.fullmatch(text, start, end)
@@ -180,10 +187,10 @@ def _suspects(texts: pa.Array) -> Iterator[tuple[int, str]]:
 
 
 def _outside(text: str, secrets: Sequence[Secret]) -> Iterator[str]:
-    """The stretches before, between and after the runs of overlapping secrets."""
+    """The stretches before, between and after the runs of overlapping secret values."""
     reached = -1
-    for secret in secrets:
-        if secret.start > reached:
-            yield text[max(reached, 0) : secret.start]
-        reached = max(reached, secret.end)
+    for start, end in sorted((secret.value_start, secret.end) for secret in secrets):
+        if start > reached:
+            yield text[max(reached, 0) : start]
+        reached = max(reached, end)
     yield text[max(reached, 0) :]

@@ -10,7 +10,7 @@ import pytest
 from caremill.llm import jobs, secret_scan
 from caremill.llm.guess_cost import ALPHABET_CHOICE_BITS, JOIN_BITS, Guesser
 from tests.llm.texts import documents, odd_documents, prose
-from tests.support import assert_rows, source_rows, tuples
+from tests.support import add_rows, assert_rows, source_rows, tuples
 
 GUESSER = Guesser([secret_scan.COMMON_WORDS])
 HEX = sha256(b"made up").hexdigest()[:40]
@@ -19,12 +19,12 @@ ACCESS_KEY = "AKIA" + "MADEUP2TEST4ONLY"
 
 def plain_base(text: str) -> list[tuple]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [
-        *((m.span(2), 0, 8) for m in re.finditer(assign, text, re.ASCII | re.IGNORECASE)),
-        *((m.span(), 1, 16) for m in re.finditer("AKIA[A-Z0-9]+", text)),
-        *((m.span(), 2, 32) for m in re.finditer("[0-9a-f]+", text)),
+    matches = [
+        *((m, 0, len(m[2]) >= 8) for m in re.finditer(assign, text, re.ASCII | re.IGNORECASE)),
+        *((m, 1, len(m[0]) >= 16) for m in re.finditer("AKIA[A-Z0-9]+", text)),
+        *((m, 2, len(m[0]) >= 32) for m in re.finditer("[0-9a-f]+", text)),
     ]
-    kept = sorted((start, kind, end) for (start, end), kind, least in spans if end - start >= least)
+    kept = sorted((m.start(), kind, m.end()) for m, kind, long_enough in matches if long_enough)
     return [(secret_scan.PATTERN_KINDS[kind], start, end) for start, kind, end in kept]
 
 
@@ -117,6 +117,16 @@ def test_redaction_covers_overlaps_once_and_leaves_nothing_to_find(spark):
     assert not secret_scan.find_secrets(expected, GUESSER)
 
 
+def test_redaction_keeps_a_name_unless_it_is_part_of_another_secret(spark):
+    texts = {
+        "api_key: 'k7Qz9Xv2'": "api_key: '[REDACTED]'",
+        "pwd: token=k7Qz9Xv2": "pwd: [REDACTED]",
+        f"{HEX}api_key=k7Qz9Xv2": "[REDACTED]pi_key=[REDACTED]",
+    }
+    redacted = secret_scan.redact_secrets(documents(spark, list(texts)))
+    assert_rows(redacted.select("doc_id", "text"), list(enumerate(texts.values())))
+
+
 def test_odd_rows_and_an_empty_table(spark):
     docs, rows = odd_documents(spark)
     assert_rows(
@@ -135,3 +145,20 @@ def test_the_job_digests_the_fixed_spans_and_adds_none_to_prose(spark, sample_di
         counts = (sum(span[0] == kind for span in spans) for kind in secret_scan.PATTERN_KINDS)
         expected.append((doc_id, *counts, sha256(listed.encode()).hexdigest(), listed))
     assert_rows(jobs.document_secrets(spark, sample_dir).drop("guess_bits"), expected)
+
+
+def test_the_job_reports_an_assignment_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    cases = [
+        ("password=abcdefgh", (1, 0, 0), "assign:0:17"),
+        ("password=example", (0, 0, 0), ""),
+        ('😀 "API_KEY" : "abcdefgh"', (1, 0, 0), "assign:3:23"),
+        (f"token={HEX}", (1, 0, 1), "assign:0:46,hex:6:46"),
+        (f"{HEX} secret: {ACCESS_KEY}", (1, 1, 1), "hex:0:40,assign:41:69,access:49:69"),
+        (None, (0, 0, 0), ""),
+    ]
+    add_rows(tmp_path, "documents", documents(spark, [text for text, *_ in cases]).toArrow())
+    expected = [
+        (doc_id, *counts, sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (_, counts, spans) in enumerate(cases)
+    ]
+    assert_rows(jobs.document_secrets(spark, str(tmp_path)).drop("guess_bits"), expected)
