Shuffle provider names fewer times in the name search

Symptom: claims_best_match_fuzzy wrote and read 472 MB of shuffle for 38 MB of input.
Evidence: 357 MB were the pooled roster names, in two spellings each, passing through nine exchanges: a join to the searched blocks, deduplication, a join on equal names, packing, and further moves of the finished packs.
Fix: Names travel in one spelling, once to be deduplicated and once to the task that packs and scores them; joins by name run only in blocks whose searches fill more than a pack, and a member in very many cells is split over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1051 -> 1035 s, shuffle 3.63 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.85 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 906 -> 424 MB; at 6 GB of input CPU 6058 -> 3597 s, shuffle 48.67 -> 13.19 GB, spill 0.00 -> 0.00 GB, read 6.73 -> 5.74 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 772 -> 814 MB; with hot keys, at 1 GB of input CPU 990 -> 888 s, shuffle 2.94 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.86 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 763 -> 289 MB.

@@ -36,16 +36,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def join_many(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    tile_pairs: int | None = None,
 ) -> DataFrame:
     """An inner or left join for keys that may repeat on both sides.
 
-    Keys with more than ``TILE_PAIRS`` result rows are tiled as in ``tiled_join``. All other rows,
-    null and unmatched ones included, take the join that Spark can split.
+    Keys with more than ``tile_pairs`` result rows, by default ``TILE_PAIRS``, are tiled as in
+    ``tiled_join``. All other rows, null and unmatched ones included, take the join that Spark can
+    split.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"The join must be 'inner' or 'left', not {how!r}.")
-    heavy = materialize(_grids(left, right, keys, TILE_PAIRS, least_pairs=TILE_PAIRS))
+    tile_pairs = tile_pairs or TILE_PAIRS
+    heavy = materialize(_grids(left, right, keys, tile_pairs, least_pairs=tile_pairs))
     if heavy.isEmpty():
         return lookup(left, right, keys, how)
     lefts, rights = (lookup(side, heavy, keys, "left_anti") for side in (left, right))
@@ -55,7 +61,11 @@ def join_many(
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_pairs: int
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    tile_pairs: int,
+    packs: tuple[Column, Column] | None = None,
 ) -> DataFrame:
     """An inner join whose rows are costly to process, spread evenly over all tasks.
 
@@ -63,37 +73,57 @@ def tiled_join(
     execution does not see. Both sides are counted first, and a key with more than ``tile_pairs``
     result rows is cut into a grid: each row falls into one slice of its side and meets every slice
     of the other.
+
+    With ``packs``, an aggregate for each side, a tile gives one row that holds its two slices. They
+    are gathered in the task that joins them, which saves shuffling them a second time.
     """
-    return _join_tiles(left, right, keys, _grids(left, right, keys, tile_pairs, least_pairs=0))
+    grids = _grids(left, right, keys, tile_pairs, least_pairs=0, packed=bool(packs))
+    if packs:
+        # Unless it knows their size, Spark shuffles both sides to meet even a few grids.
+        grids = materialize(grids)
+    return _join_tiles(left, right, keys, grids, packs)
 
 
 def _join_tiles(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], grids: DataFrame
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    grids: DataFrame,
+    packs: tuple[Column, Column] | None = None,
 ) -> DataFrame:
     tile = [*keys, "_left_slice", "_right_slice"]
     tasks = task_count(left.sparkSession)
     lefts = _deal(left, grids, keys, "_left", "_right").repartition(tasks, *tile)
     rights = _deal(right, grids, keys, "_right", "_left").repartition(tasks, *tile)
+    if packs:
+        lefts, rights = lefts.groupBy(tile).agg(packs[0]), rights.groupBy(tile).agg(packs[1])
     return lefts.join(rights, tile).drop("_left_slice", "_right_slice")
 
 
 def _grids(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_pairs: int, least_pairs: int
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    tile_pairs: int,
+    least_pairs: int,
+    packed: bool = False,
 ) -> DataFrame:
     """Slices per side for keys with over ``least_pairs``. Square tiles need the fewest copies.
 
     Spark cannot split the right side of a left join, so its keys count even without a partner.
+    For ``packed`` tiles they do not, and no slice is longer than the side of a square tile.
     """
     left_rows = left.groupBy(*keys).agg(F.count("*").cast("double").alias("_left"))
     right_rows = right.groupBy(*keys).agg(F.count("*").cast("double").alias("_right"))
 
     def slices(side: str, other: str) -> Column:
-        partners = F.least(other, F.lit(tile_pairs**0.5))
+        square = F.lit(tile_pairs**0.5)
+        partners = square if packed else F.least(other, square)
         return F.ceil(F.col(side) * partners / tile_pairs).alias(f"{side}_slices")
 
     return (
         right_rows.dropna()
-        .join(left_rows, list(keys), "left")
+        .join(left_rows, list(keys), "inner" if packed else "left")
         .fillna({"_left": 1})
         .where(F.col("_left") * F.col("_right") > least_pairs)
         .select(*keys, slices("_left", "_right"), slices("_right", "_left"))

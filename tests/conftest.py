@@ -6,7 +6,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from caremill.session import build_session
 from tests import odd_tables
-from tests.support import physical_plan
+from tests.support import physical_plan, shuffled_columns
 
 
 @pytest.fixture(scope="session")
@@ -73,3 +73,16 @@ def written_plans(monkeypatch) -> list[str]:
 
     monkeypatch.setattr(DataFrame, "write", property(recording_writer))
     return plans
+
+
+@pytest.fixture
+def written_shuffles(monkeypatch) -> list[set[str]]:
+    """The columns of each shuffle behind the DataFrames that the test writes."""
+    shuffles, writer = [], DataFrame.write.fget
+
+    def recording_writer(rows: DataFrame):
+        shuffles.extend(shuffled_columns(rows))
+        return writer(rows)
+
+    monkeypatch.setattr(DataFrame, "write", property(recording_writer))
+    return shuffles

@@ -1,7 +1,7 @@
 import json
 from collections import Counter
 from datetime import date, timedelta
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import pytest
@@ -18,7 +18,7 @@ from caremill.plans.matching import (
 )
 from caremill.sources.tables import read_tables
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_rows, frame, run_sql, source_rows
+from tests.support import add_rows, assert_matches_sql, assert_rows, frame, run_sql, source_rows
 from tests.test_name_operators import mistyped_names
 
 DAY = date(2024, 2, 1)
@@ -74,6 +74,50 @@ def test_long_rosters_and_large_blocks_change_no_match(spark, odd_dir, monkeypat
     assert_matches_sql(matches, odd_dir, plain_sql.CLAIMS_BEST_MATCH_FUZZY)
 
 
+@pytest.fixture
+def tied_dir(tmp_path) -> str:
+    """Made-up tables with nulls, repeated ids, and names that differ only in case."""
+    claims = [
+        claim("a", 0, "1", None, member="no roster"),
+        claim("a", 0, "1", "Ann Lee", member="A", state="QA"),
+        claim("a", 0, "2", "Ann Lee", member="B", state="QB"),
+        claim("b", 0, [None], "", member=None),
+        claim("c", 0, "", "Bo Stone", member="C", state="QB"),
+        claim("c", 40, "3", "Bo Stane", member="A", state="QA"),
+        claim("d", 40, "3", None, member="B"),
+        {**claim("0", 0, "1", "Ann Lee", member="A"), "service_start_date": None},
+    ]
+    names = {"A": ["ann lee", "Ann Lee", None], "B": ["ANN LEE", ""], "C": ["Bo Stone"], None: "x"}
+    rosters = [(member, None, name) for member in names for name in names[member]]
+    requests = product(
+        [None, DAY, DAY + timedelta(20), DAY + timedelta(40)],
+        [None, "1", "3"],
+        [None, "", "Ann Lee", "ann le", "Bo Stonex", "Bo Stxxe"],
+        [None, "QA"],
+    )
+    add_rows(tmp_path, "claims", claims * 2)
+    add_rows(tmp_path, "member_providers", rosters * 2)
+    add_rows(tmp_path, "encounters", [(n, None, *asked) for n, asked in enumerate(requests)])
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize(
+    "small_total, join_above",
+    [(10**9, 10**9), (0, 10**9), (0, 0)],
+    ids=["small blocks", "packs", "joins"],
+)
+def test_roster_names_keep_their_order_among_nulls_repeats_and_cases(
+    spark, tied_dir, monkeypatch, small_total, join_above
+):
+    monkeypatch.setattr(finalists, "POOLED_NAMES_PER_TILE", 4)
+    monkeypatch.setattr(name_search, "SMALL_BLOCK_COMPARISONS", 40)
+    monkeypatch.setattr(name_search, "SMALL_TOTAL_COMPARISONS", small_total)
+    monkeypatch.setattr(name_search, "NAMES_PER_PACK", 3)
+    monkeypatch.setattr(name_search, "JOIN_ABOVE_COMPARISONS_PER_CORE", join_above)
+    matches = jobs.claims_best_match_fuzzy(spark, tied_dir)
+    assert_matches_sql(matches, tied_dir, plain_sql.CLAIMS_BEST_MATCH_FUZZY)
+
+
 @pytest.mark.parametrize("few_encounters", [0, 1000], ids=["all searched", "all compared"])
 @pytest.mark.parametrize("job", [jobs.member_best_match_state, jobs.member_best_match_fuzzy])
 def test_searching_and_comparing_agree(spark, odd_dir, monkeypatch, job, few_encounters):

@@ -95,6 +95,16 @@ def test_heavy_null_and_unmatched_hot_keys_each_span_several_tasks(spark, settin
     assert tasks.keys() == {1, 2, None} and min(tasks.values()) >= 3
 
 
+def test_packs_stay_bounded_even_against_one_partner(spark):
+    left = frame(spark, "key int, ask int", [(1, 0), (2, 0), (None, 0)])
+    right = frame(spark, "key int, value int", [(1, n % 300) for n in range(400)] + [(None, 0)])
+    packs = F.collect_list("ask").alias("asks"), F.collect_list("value").alias("values")
+    tiles = tuples(joins.tiled_join(left, right, ["key"], 50**2, packs))
+    assert [(key, asks) for key, asks, _ in tiles] == [(1, [0])] * 8
+    assert max(len(values) for *_, values in tiles) < 100
+    assert sorted(n for *_, values in tiles for n in values) == sorted(n % 300 for n in range(400))
+
+
 def test_tiled_join_spreads_one_key_over_the_tasks(spark):
     side = spark.range(300).selectExpr("id DIV 300 AS key", "id")
     pairs = joins.tiled_join(side, side.toDF("key", "other"), ["key"], tile_pairs=900)
