@@ -118,6 +118,30 @@ def test_roster_names_keep_their_order_among_nulls_repeats_and_cases(
     assert_matches_sql(matches, tied_dir, plain_sql.CLAIMS_BEST_MATCH_FUZZY)
 
 
+@pytest.mark.parametrize("job", [jobs.claims_best_match_state, jobs.claims_best_match_fuzzy])
+def test_claims_are_shuffled_once_and_narrow_to_find_the_perfect_ones(
+    spark, tied_dir, settings, written_shuffles, job
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_matches_sql(job(spark, tied_dir), tied_dir, getattr(plain_sql, job.__name__.upper()))
+    keys = {"_key_hash", "claim_dos", "claim_npi", "claim_id"}
+    (by_provider,) = [columns for columns in written_shuffles if keys <= columns]
+    assert len(by_provider - keys) == 1
+
+
+@pytest.mark.parametrize("job", [jobs.claims_best_match_state, jobs.claims_best_match_fuzzy])
+@pytest.mark.parametrize("empty", ["claims", "encounters"])
+def test_an_empty_table_gives_no_matches(spark, tmp_path, job, empty):
+    tables = {
+        "claims": [claim("a", 0, "1", "Bo")],
+        "encounters": [(0, "M", DAY, "1", "Bo")],
+        "member_providers": [],
+    }
+    for name, rows in {**tables, empty: []}.items():
+        add_rows(tmp_path, name, rows)
+    assert job(spark, str(tmp_path)).isEmpty()
+
+
 @pytest.mark.parametrize("few_encounters", [0, 1000], ids=["all searched", "all compared"])
 @pytest.mark.parametrize("job", [jobs.member_best_match_state, jobs.member_best_match_fuzzy])
 def test_searching_and_comparing_agree(spark, odd_dir, monkeypatch, job, few_encounters):
